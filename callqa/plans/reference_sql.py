@@ -440,3 +440,386 @@ planned AS (
     FROM selected
 )
 SELECT *, count(*) OVER (PARTITION BY destination) > 1 AS collision FROM planned"""
+
+# Unicode white space as Java's (?U)\s sees it, spelled out for RE2.
+WS = r"\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+
+def words(col: str) -> str:
+    return f"CAST(coalesce(len(regexp_extract_all({col}, '[^{WS}]+')), 0) AS BIGINT)"
+
+
+PROMPT_PATH = r"^prompts_source/([^/]+)/([^/]+)_prompts_source/[^/]+$"
+
+PROMPT_FILE_OUTCOMES = "WITH " + ACCOUNTS_CTE + f""",
+pkeys AS (
+    SELECT prompts_id, account_id, lower(verification_group) AS verification_group, isenable,
+           {prompt_keys('prompts')} AS keys
+    FROM prompt_store
+),
+files AS (
+    SELECT path, content,
+           CASE WHEN regexp_matches(path, '{PROMPT_PATH}') THEN regexp_extract(path, '{PROMPT_PATH}', 1) END AS folder,
+           CASE WHEN regexp_matches(path, '{PROMPT_PATH}') THEN lower(regexp_extract(path, '{PROMPT_PATH}', 2)) END
+               AS verification_group
+    FROM prompt_uploads
+),
+f2 AS (
+    SELECT f.path, a.account_id, f.verification_group,
+           len(regexp_extract_all(f.content, '[^{WS}]+')) AS n_words, {prompt_keys('f.content')} AS tags
+    FROM files f LEFT JOIN accounts a ON a.account_key = lower(f.folder)
+),
+k AS (SELECT path, account_id, verification_group, unnest(tags) AS tag FROM f2),
+kc AS (
+    SELECT path,
+           bool_or(tag NOT IN (SELECT lower(evaluationtag_name) FROM evaluation_tags)) AS unregistered,
+           bool_or(NOT EXISTS (SELECT 1 FROM checklist_rows c WHERE c.account_id = k.account_id
+                   AND lower(trim(c.evaluation_tag)) = k.tag AND lower(trim(c.verificationtype)) = k.verification_group))
+               AS no_scenario,
+           bool_or(EXISTS (SELECT 1 FROM pkeys p WHERE p.isenable AND p.account_id = k.account_id
+                   AND p.verification_group = k.verification_group AND list_contains(p.keys, k.tag))) AS held
+    FROM k GROUP BY path
+),
+early AS (
+    SELECT f2.*,
+           CASE WHEN account_id IS NULL THEN 'account'
+                WHEN n_words > 10000 THEN 'length'
+                WHEN tags IS NULL OR len(tags) = 0 THEN 'format'
+                WHEN kc.unregistered THEN 'unregistered'
+                WHEN kc.no_scenario THEN 'no_scenario'
+                WHEN kc.held THEN 'conflict' END AS early_check
+    FROM f2 LEFT JOIN kc USING (path)
+),
+eligible AS (SELECT path, account_id, verification_group, unnest(tags) AS tag FROM early WHERE early_check IS NULL),
+clash AS (
+    SELECT DISTINCT path FROM (
+        SELECT path, min(path) OVER (PARTITION BY account_id, verification_group, tag) AS holder FROM eligible
+    ) WHERE holder < path
+),
+outcome AS (
+    SELECT e.path, e.account_id, e.verification_group,
+           coalesce(e.early_check, CASE WHEN c.path IS NOT NULL THEN 'conflict' END) AS failed_check, e.tags
+    FROM early e LEFT JOIN clash c USING (path)
+)
+SELECT path, account_id, verification_group,
+       CASE WHEN failed_check IS NULL THEN 'Succeeded' ELSE 'Failed' END AS status, failed_check, tags,
+       CASE WHEN failed_check IS NULL THEN CAST((SELECT coalesce(max(prompts_id), 0) FROM prompt_store)
+            + row_number() OVER (PARTITION BY failed_check IS NULL ORDER BY path) AS INTEGER) END AS prompts_id
+FROM outcome"""
+
+NEW_CHECKLIST_ROWS = f"""
+WITH norm AS (
+    SELECT sheet_file, sheet_row, audit_scenario_id, account_id, lower(trim(evaluation_tag)) AS evaluation_tag,
+           category, source, criticality, {checklist_text('question')} AS question, {checklist_text('criteria')} AS criteria,
+           TRY_CAST(explanation AS INTEGER) AS explanation, example,
+           coalesce(try_strptime(created_date, '%Y-%m-%d %H:%M:%S'), try_strptime(created_date, '%Y-%m-%d'),
+                    try_strptime(created_date, '%d/%m/%Y')) AS created_date,
+           created_by, {text_bool('is_enabled')} AS is_enabled, lower(verificationtype) AS verificationtype,
+           {text_bool('is_unauth_eval_tag')} AS is_unauth_eval_tag, {RUN_TS} AS updated_date
+    FROM checklist_rows
+),
+new_rows AS (SELECT * FROM norm WHERE evaluation_tag NOT IN (SELECT lower(evaluationtag_name) FROM evaluation_tags)),
+firsts AS (SELECT DISTINCT ON (evaluation_tag) * FROM new_rows ORDER BY evaluation_tag, sheet_file, sheet_row),
+ids AS (
+    SELECT evaluation_tag,
+           CAST((SELECT coalesce(max(evaluationtag_id), 0) FROM evaluation_tags)
+                + row_number() OVER (ORDER BY sheet_file, sheet_row) AS INTEGER) AS evaluationtag_id,
+           coalesce(account_id IN (SELECT account_id FROM tenants WHERE accountname = 'StandardCallAudit'), false)
+               AS is_standard
+    FROM firsts
+)
+SELECT n.sheet_file, n.sheet_row, n.audit_scenario_id, n.account_id, n.evaluation_tag, i.evaluationtag_id, i.is_standard,
+       n.category, n.source, n.criticality, n.question, n.criteria, n.explanation, n.example, n.created_date,
+       n.created_by, n.is_enabled, n.verificationtype, n.is_unauth_eval_tag, n.updated_date
+FROM new_rows n JOIN ids i USING (evaluation_tag)"""
+
+PHRASE_TEXTS = """
+WITH f AS (
+    SELECT DISTINCT ON (path) path,
+           CASE WHEN starts_with(content, chr(65279)) THEN substr(content, 2) ELSE content END AS b
+    FROM transcript_docs WHERE contains(string_split(path, '/')[-1], '.json')
+),
+p AS (
+    SELECT path, json_transform(json_extract(b, '$.recognizedPhrases'),
+           '[{"channel":"INTEGER","offsetInTicks":"BIGINT","durationInTicks":"BIGINT","nBest":[{"display":"VARCHAR"}]}]') AS ph
+    FROM f
+    WHERE CASE WHEN json_valid(b) THEN json_type(b) = 'OBJECT' ELSE false END
+      AND CASE WHEN json_valid(b) AND json_type(b) = 'OBJECT' THEN json_type(json_extract(b, '$.recognizedPhrases')) = 'ARRAY'
+               ELSE false END
+),
+e AS (SELECT path, unnest(ph) AS x, unnest(range(1, len(ph) + 1)) AS idx FROM p)
+SELECT path, x.channel AS channel,
+       nullif(string_agg(x.nBest[1].display, ' ' ORDER BY x.offsetInTicks NULLS FIRST, idx)
+              FILTER (WHERE x.nBest[1].display IS NOT NULL AND x.nBest[1].display <> ''), '') AS text,
+       count(*) AS n_phrases, CAST(sum(x.durationInTicks) AS BIGINT) AS talk_ticks
+FROM e GROUP BY path, x.channel"""
+
+SCRIPT_ID = "'^(.*?)_([0-9a-fA-F]{32})_(.*)$'"
+
+KEYWORD_VERDICTS = "WITH " + ACCOUNTS_CTE + "," + TYPED_CALLS_CTE + f""",
+scrubbed AS (
+    SELECT script_guid, {redacted('agent_text')} AS agent_text, {redacted('customer_text')} AS customer_text
+    FROM typed_calls WHERE is_error = false AND coalesce(pii_scrubbed, false) = false
+),
+calls AS (
+    SELECT s.*, a.account_id FROM scrubbed s
+    JOIN accounts a ON regexp_matches(s.script_guid, {SCRIPT_ID})
+                   AND a.account_key = lower(regexp_extract(s.script_guid, {SCRIPT_ID}, 1))
+),
+active AS (
+    SELECT DISTINCT ON (account_id, lower(verification_group))
+           prompts_id, account_id, lower(verification_group) AS verification_group, {prompt_keys('prompts')} AS keys
+    FROM prompt_store WHERE isenable ORDER BY account_id, lower(verification_group), prompts_id DESC
+),
+pairs AS (SELECT c.*, p.prompts_id, p.verification_group, unnest(p.keys) AS tag FROM calls c JOIN active p USING (account_id))
+SELECT script_guid, prompts_id, verification_group, tag,
+       CASE WHEN contains(lower(CASE verification_group WHEN 'agent' THEN agent_text WHEN 'customer' THEN customer_text END),
+                          replace(tag, '_', ' ')) THEN 'Yes' ELSE 'No' END AS status
+FROM pairs"""
+
+STAGE_BACKLOG = "WITH " + TYPED_CALLS_CTE + """
+SELECT account_name, count(*) AS n_calls, count(*) FILTER (WHERE is_error) AS n_errors,
+       count(*) FILTER (WHERE is_error = false AND pii_scrubbed IS NOT true) AS pending_scrub,
+       count(*) FILTER (WHERE is_error = false AND is_audio_archived IS NOT true) AS pending_audio_archive
+FROM typed_calls GROUP BY account_name"""
+
+TRANSCRIPT_ERRORS = "WITH " + PARSED_CTES + """,
+totals AS (SELECT account_name, count(*) AS total FROM parsed GROUP BY account_name)
+SELECT p.account_name, p.details, count(*) AS n_files, count(*) / any_value(t.total) AS share
+FROM parsed p JOIN totals t ON t.account_name IS NOT DISTINCT FROM p.account_name
+WHERE p.is_error GROUP BY p.account_name, p.details"""
+
+CALL_TEXT_SIZES = "WITH " + PARSED_CTES + f"""
+SELECT path, script_guid, account_name, {words('agent_text')} AS agent_words, {words('customer_text')} AS customer_words,
+       CAST(coalesce(length(agent_text), 0) AS BIGINT) AS agent_chars,
+       CAST(coalesce(length(customer_text), 0) AS BIGINT) AS customer_chars
+FROM parsed"""
+
+UNKNOWN_ACCOUNT_FILES = "WITH " + ACCOUNTS_CTE + """
+SELECT path, folder, CASE WHEN a.account_key IS NULL THEN 'unknown' ELSE 'disabled' END AS reason
+FROM (SELECT DISTINCT path, string_split(path, '/')[1] AS folder FROM transcript_docs
+      WHERE contains(string_split(path, '/')[-1], '.json')) f
+LEFT JOIN accounts a ON a.account_key = lower(f.folder)
+WHERE a.account_key IS NULL OR a.is_enabled = false"""
+
+ORPHAN_AUDIO = "WITH " + PARSED_CTES + "," + TYPED_CALLS_CTE + """
+SELECT path, split_part(string_split(path, '/')[-1], '.', 1) AS stem, length, modification_time
+FROM audio_listing
+WHERE split_part(string_split(path, '/')[-1], '.', 1) NOT IN (
+    SELECT audio_id FROM parsed WHERE audio_id IS NOT NULL
+    UNION SELECT audio_id FROM typed_calls WHERE audio_id IS NOT NULL)"""
+
+CALLS_WITHOUT_AUDIO = "WITH " + TYPED_CALLS_CTE + """
+SELECT script_guid, audio_id, created_at FROM typed_calls
+WHERE is_error = false AND is_audio_archived IS NOT true AND audio_id IS NOT NULL
+  AND audio_id NOT IN (SELECT split_part(string_split(path, '/')[-1], '.', 1) FROM audio_listing)"""
+
+ANSWERS_WITHOUT_CALLS = "WITH " + PARSED_CTES + """
+SELECT script_guid, count(*) AS n_answers, min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM model_answers
+WHERE script_guid NOT IN (SELECT script_guid FROM parsed WHERE script_guid IS NOT NULL
+                          UNION SELECT script_guid FROM stored_scripts WHERE script_guid IS NOT NULL)
+GROUP BY script_guid"""
+
+PASS_RATE_BY_ACCOUNT_TAG = "WITH " + VERDICT_CTES + """
+SELECT account_id, evaluation_tag, count(*) AS n_verdicts,
+       count(*) FILTER (WHERE lower(trim(result_status)) = 'yes') AS n_yes,
+       count(*) FILTER (WHERE lower(trim(result_status)) = 'yes') / count(*) AS yes_rate
+FROM verdicts GROUP BY 1, 2"""
+
+PASS_RATE_BY_MONTH = "WITH " + VERDICT_CTES + """
+SELECT account_id, evaluation_tag, strftime(received_at, '%Y%m') AS month, count(*) AS n_verdicts,
+       count(*) FILTER (WHERE lower(trim(result_status)) = 'yes') AS n_yes,
+       count(*) FILTER (WHERE lower(trim(result_status)) = 'yes') / count(*) AS yes_rate
+FROM verdicts GROUP BY 1, 2, 3"""
+
+COMPLETE_CALLS = "WITH " + VERDICT_CTES + """
+SELECT * FROM verdicts WHERE script_guid IN (SELECT script_guid FROM verdicts GROUP BY 1 HAVING count(*) >= 45)"""
+
+VERDICT_CHANGES = "WITH " + ANSWER_ROWS_CTE + f""",
+v AS (SELECT script_guid, tag, received_at, min(lower(trim(status))) AS s
+      FROM ({verdict_rows('answer_rows')}) WHERE payload_ok GROUP BY 1, 2, 3)
+SELECT script_guid, tag, arg_min(s, received_at) AS first_status, arg_max(s, received_at) AS last_status,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at, count(*) AS n_answers
+FROM v GROUP BY 1, 2
+HAVING count(*) >= 2 AND arg_min(s, received_at) IS DISTINCT FROM arg_max(s, received_at)"""
+
+REPORT_CHANGES = "WITH " + VERDICT_CTES + """,
+hist AS (SELECT script_guid, lower(trim(evaluationtag)) AS tag, list_sort(list_distinct(list(lower(trim(resultstatus)))))
+                AS history_statuses FROM report_history GROUP BY 1, 2),
+fresh AS (SELECT DISTINCT script_guid, evaluation_tag AS tag, lower(trim(result_status)) AS fresh_status FROM verdicts)
+SELECT f.script_guid, f.tag, h.history_statuses, f.fresh_status
+FROM fresh f JOIN hist h USING (script_guid, tag)
+WHERE NOT list_contains(h.history_statuses, f.fresh_status)"""
+
+CRITICAL_FAILURES = "WITH " + REPORT_CTES + """
+SELECT script_guid, arg_min(accountname, sl_no) AS accountname, count(*) AS n_failed,
+       list_sort(list_distinct(list(evaluationtag))) AS failed_tags
+FROM report
+WHERE lower(trim(criticality)) IN ('high', 'critical') AND lower(trim(resultstatus)) = 'no'
+GROUP BY script_guid"""
+
+ACCOUNT_SCORECARD = "WITH " + REPORT_CTES + """,
+per_call AS (SELECT accountname, script_guid, count(*) AS n_items,
+                    count(*) FILTER (WHERE lower(trim(resultstatus)) = 'yes') AS n_yes FROM report GROUP BY 1, 2)
+SELECT accountname, count(*) AS n_calls, count(*) FILTER (WHERE n_yes = n_items) AS n_all_pass,
+       avg(n_yes / n_items) AS avg_pass_share
+FROM per_call GROUP BY accountname"""
+
+LANDED_CTE = """
+landed AS (SELECT DISTINCT ON (path) path, modification_time FROM transcript_docs)"""
+
+MONTHLY_AUDIT_SUMMARY = "WITH " + REPORT_CTES + "," + LANDED_CTE + """
+SELECT p.account_name, strftime(l.modification_time, '%Y%m') AS month, count(*) AS n_files,
+       count(*) FILTER (WHERE p.is_error) AS n_errors, count(*) FILTER (WHERE p.is_unauthenticated) AS n_unauthenticated,
+       count(DISTINCT p.script_guid) FILTER (WHERE p.script_guid IN (SELECT script_guid FROM verdicts)) AS n_scored
+FROM parsed p JOIN landed l USING (path)
+GROUP BY 1, 2"""
+
+BATCH_PROGRESS = "WITH " + PARSED_CTES + "," + LANDED_CTE + """
+SELECT p.batch_id, min(p.account_name) AS account_name, count(DISTINCT p.path) AS n_files,
+       count(*) FILTER (WHERE p.is_error) AS n_errors,
+       count(DISTINCT p.script_guid) FILTER (WHERE p.script_guid IN (SELECT script_guid FROM stored_scripts)) AS n_already_stored,
+       count(DISTINCT p.script_guid) FILTER (WHERE p.script_guid IN (SELECT script_guid FROM model_answers)) AS n_answered,
+       min(l.modification_time) AS first_landed, max(l.modification_time) AS last_landed
+FROM parsed p JOIN landed l USING (path)
+WHERE p.batch_id IS NOT NULL GROUP BY p.batch_id"""
+
+ANSWER_LATENCY = "WITH " + PARSED_CTES + "," + LANDED_CTE + """,
+calls AS (SELECT DISTINCT ON (p.script_guid) p.script_guid, p.account_name, l.modification_time
+          FROM parsed p JOIN landed l USING (path) WHERE p.script_guid IS NOT NULL ORDER BY p.script_guid, p.path),
+firsts AS (SELECT script_guid, min(received_at) AS first_at FROM model_answers GROUP BY 1),
+lat AS (SELECT c.account_name, (epoch_us(f.first_at) - epoch_us(c.modification_time)) / 1e6 AS s
+        FROM calls c JOIN firsts f USING (script_guid))
+SELECT account_name, count(*) AS n_calls, avg(s) AS avg_latency_s, max(s) AS max_latency_s FROM lat GROUP BY 1"""
+
+RECOVERED_CALLS = "WITH " + PARSED_CTES + "," + TYPED_CALLS_CTE + """,
+good AS (SELECT DISTINCT ON (script_guid) * FROM parsed WHERE is_error = false AND script_guid IS NOT NULL
+         ORDER BY script_guid, path)
+SELECT t.script_guid, t.details AS old_details, g.path, g.customer_text, g.agent_text, g.is_unauthenticated
+FROM typed_calls t JOIN good g USING (script_guid) WHERE t.is_error"""
+
+LATE_TRANSCRIPTS = "WITH " + PARSED_CTES + """,
+h AS (
+    SELECT DISTINCT ON (path) path, modification_time,
+           CASE WHEN starts_with(content, chr(65279)) THEN substr(content, 2) ELSE content END AS b
+    FROM transcript_docs WHERE contains(string_split(path, '/')[-1], '.json')
+),
+t AS (
+    SELECT path, modification_time,
+           coalesce(try_strptime(ts, '%Y-%m-%dT%H:%M:%SZ'), try_strptime(ts, '%Y-%m-%dT%H:%M:%S.%fZ')) AS call_ts
+    FROM (SELECT *, CASE WHEN json_valid(b) THEN CASE WHEN json_type(b) = 'OBJECT'
+                         THEN json_extract_string(b, '$.timestamp') END END AS ts FROM h)
+)
+SELECT t.path, p.script_guid, strftime(call_ts, '%Y%m') AS call_month, strftime(modification_time, '%Y%m') AS landed_month,
+       CAST(floor((epoch_us(modification_time) - epoch_us(call_ts)) / 1e6 / 86400) AS INTEGER) AS days_late
+FROM t LEFT JOIN parsed p USING (path)
+WHERE call_ts IS NOT NULL AND strftime(modification_time, '%Y%m') > strftime(call_ts, '%Y%m')"""
+
+TALK_TIME = "WITH " + PARSED_CTES + ", phr AS (" + PHRASE_TEXTS + """)
+SELECT q.path, p.script_guid, q.agent_ticks, q.customer_ticks,
+       CASE WHEN q.agent_ticks + q.customer_ticks <> 0 THEN q.agent_ticks / (q.agent_ticks + q.customer_ticks) END AS agent_share
+FROM (SELECT path, CAST(coalesce(sum(talk_ticks) FILTER (WHERE channel = 1), 0) AS BIGINT) AS agent_ticks,
+             CAST(coalesce(sum(talk_ticks) FILTER (WHERE channel = 0), 0) AS BIGINT) AS customer_ticks
+      FROM phr GROUP BY path) q
+LEFT JOIN parsed p USING (path)"""
+
+TAG_COVERAGE = f"""
+WITH pkeys AS (
+    SELECT account_id, trim(lower(verification_group)) AS g, unnest({prompt_keys('prompts')}) AS tag
+    FROM prompt_store WHERE isenable
+)
+SELECT account_id, tag, verification_type, n_rows,
+       tag IN (SELECT lower(evaluationtag_name) FROM evaluation_tags) AS is_registered,
+       EXISTS (SELECT 1 FROM pkeys p WHERE p.account_id = c.account_id AND p.g = c.verification_type
+               AND p.tag = c.tag) AS has_enabled_prompt
+FROM (SELECT account_id, lower(trim(evaluation_tag)) AS tag, lower(trim(verificationtype)) AS verification_type,
+             count(*) AS n_rows
+      FROM checklist_rows GROUP BY 1, 2, 3) c"""
+
+CHECKLIST_VERSION_DIFF = f"""
+WITH sheets AS (
+    SELECT account_id, min(sheet_file) AS old_sheet, max(sheet_file) AS new_sheet
+    FROM checklist_rows GROUP BY account_id HAVING count(DISTINCT sheet_file) >= 2
+),
+firsts AS (
+    SELECT DISTINCT ON (account_id, sheet_file, lower(trim(evaluation_tag)))
+           account_id, sheet_file, lower(trim(evaluation_tag)) AS tag,
+           {checklist_text('question')} AS q, {checklist_text('criteria')} AS c
+    FROM checklist_rows ORDER BY account_id, sheet_file, lower(trim(evaluation_tag)), sheet_row
+),
+o AS (SELECT f.* FROM firsts f JOIN sheets s ON s.account_id = f.account_id AND f.sheet_file = s.old_sheet),
+n AS (SELECT f.* FROM firsts f JOIN sheets s ON s.account_id = f.account_id AND f.sheet_file = s.new_sheet),
+j AS (
+    SELECT coalesce(o.account_id, n.account_id) AS account_id, coalesce(o.tag, n.tag) AS tag,
+           CASE WHEN o.tag IS NULL THEN 'added' WHEN n.tag IS NULL THEN 'removed'
+                WHEN o.q IS DISTINCT FROM n.q OR o.c IS DISTINCT FROM n.c THEN 'changed' END AS change
+    FROM o FULL OUTER JOIN n ON o.account_id = n.account_id AND o.tag = n.tag
+)
+SELECT j.account_id, j.tag, j.change, s.old_sheet, s.new_sheet FROM j JOIN sheets s USING (account_id)
+WHERE j.change IS NOT NULL"""
+
+PII_EXPOSURE = "WITH " + TYPED_CALLS_CTE + f""",
+f AS (
+    SELECT script_guid, account_name, 'agent' AS side, unnest({finding_types('agent_text')}) AS entity_type
+    FROM typed_calls WHERE is_error = false
+    UNION ALL
+    SELECT script_guid, account_name, 'customer', unnest({finding_types('customer_text')})
+    FROM typed_calls WHERE is_error = false
+)
+SELECT account_name, side, entity_type, count(*) AS n_findings, count(DISTINCT script_guid) AS n_calls
+FROM f GROUP BY 1, 2, 3"""
+
+REDACTED_UNTIL_CLEAN = f"""
+SELECT DISTINCT script_guid,
+       {redacted("nullif(script_agent, 'NA')")} AS agent_text,
+       {redacted("nullif(script_customer, 'NA')")} AS customer_text,
+       CAST(coalesce(len(regexp_extract_all(nullif(script_agent, 'NA'), '{RECOGNIZER}')), 0) AS INTEGER) AS agent_rounds,
+       CAST(coalesce(len(regexp_extract_all(nullif(script_customer, 'NA'), '{RECOGNIZER}')), 0) AS INTEGER) AS customer_rounds
+FROM (SELECT DISTINCT script_guid, script_agent, script_customer FROM stored_scripts)"""
+
+# Query name -> reference SQL, for every job whose result is fully determined.
+BY_QUERY = {
+    "parse_transcripts": PARSED_TRANSCRIPTS,
+    "extract_transcripts": EXTRACTED_CALLS,
+    "migrate_stored_scripts": MIGRATED_STORED_SCRIPTS,
+    "scrub_transcripts": SCRUBBED_CALLS,
+    "redact_text_table": REDACTED_DOCUMENTS,
+    "redact_until_clean": REDACTED_UNTIL_CLEAN,
+    "parse_model_answers": PARSED_MODEL_ANSWERS,
+    "store_model_answers": STORED_VERDICTS,
+    "unmatched_verdicts": UNMATCHED_VERDICTS,
+    "publish_audit_report": PUBLISHED_REPORT,
+    "dedupe_report_history": DEDUPED_REPORT_HISTORY,
+    "check_integrity": INTEGRITY_VIOLATIONS,
+    "missing_stage_settings": MISSING_STAGE_SETTINGS,
+    "archive_audio": AUDIO_ARCHIVE_PLAN,
+    "archive_transcripts": TRANSCRIPT_ARCHIVE_PLAN,
+    "register_prompt_files": PROMPT_FILE_OUTCOMES,
+    "upload_checklist": NEW_CHECKLIST_ROWS,
+    "combine_phrases": PHRASE_TEXTS,
+    "evaluate_calls_keyword": KEYWORD_VERDICTS,
+    "stage_backlog": STAGE_BACKLOG,
+    "transcript_error_breakdown": TRANSCRIPT_ERRORS,
+    "call_text_sizes": CALL_TEXT_SIZES,
+    "unknown_account_files": UNKNOWN_ACCOUNT_FILES,
+    "orphan_audio": ORPHAN_AUDIO,
+    "calls_without_audio": CALLS_WITHOUT_AUDIO,
+    "answers_without_calls": ANSWERS_WITHOUT_CALLS,
+    "pass_rate_by_account_tag": PASS_RATE_BY_ACCOUNT_TAG,
+    "pass_rate_by_month": PASS_RATE_BY_MONTH,
+    "complete_calls": COMPLETE_CALLS,
+    "verdict_changes": VERDICT_CHANGES,
+    "report_changes": REPORT_CHANGES,
+    "critical_failures": CRITICAL_FAILURES,
+    "account_scorecard": ACCOUNT_SCORECARD,
+    "monthly_audit_summary": MONTHLY_AUDIT_SUMMARY,
+    "batch_progress": BATCH_PROGRESS,
+    "answer_latency_by_account": ANSWER_LATENCY,
+    "recovered_calls": RECOVERED_CALLS,
+    "late_transcripts": LATE_TRANSCRIPTS,
+    "talk_time_by_channel": TALK_TIME,
+    "tag_coverage": TAG_COVERAGE,
+    "checklist_version_diff": CHECKLIST_VERSION_DIFF,
+    "pii_exposure_by_account": PII_EXPOSURE,
+}

@@ -1,38 +1,16 @@
-"""Each job equals its reference SQL over the sf0.01 tables."""
+"""Each job equals its reference SQL (run in DuckDB) over the sf0.01 tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from callqa.plans import jobs, reference_sql as ref
+from callqa.plans import jobs
+from callqa.plans.reference_sql import BY_QUERY
 from tests.compare import assert_same
 
-CASES = [
-    ("parse_transcripts", ref.PARSED_TRANSCRIPTS),
-    ("extract_transcripts", ref.EXTRACTED_CALLS),
-    ("migrate_stored_scripts", ref.MIGRATED_STORED_SCRIPTS),
-    ("scrub_transcripts", ref.SCRUBBED_CALLS),
-    ("redact_text_table", ref.REDACTED_DOCUMENTS),
-]
+NAMES = sorted(BY_QUERY)
 
 
-@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, name, sql):
-    assert_same(getattr(jobs, name)(spark, sf001), sf001, sql)
-
-MORE = [
-    ("parse_model_answers", ref.PARSED_MODEL_ANSWERS),
-    ("store_model_answers", ref.STORED_VERDICTS),
-    ("unmatched_verdicts", ref.UNMATCHED_VERDICTS),
-    ("publish_audit_report", ref.PUBLISHED_REPORT),
-    ("dedupe_report_history", ref.DEDUPED_REPORT_HISTORY),
-    ("check_integrity", ref.INTEGRITY_VIOLATIONS),
-    ("missing_stage_settings", ref.MISSING_STAGE_SETTINGS),
-    ("archive_audio", ref.AUDIO_ARCHIVE_PLAN),
-    ("archive_transcripts", ref.TRANSCRIPT_ARCHIVE_PLAN),
-]
-
-
-@pytest.mark.parametrize("name,sql", MORE, ids=[c[0] for c in MORE])
-def test_more_jobs_match_reference_sql(spark, sf001, name, sql):
-    assert_same(getattr(jobs, name)(spark, sf001), sf001, sql)
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql(spark, sf001, name):
+    assert_same(getattr(jobs, name)(spark, sf001), sf001, BY_QUERY[name])
