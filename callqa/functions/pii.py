@@ -24,8 +24,22 @@ ENTITY_PATTERNS = (
     ("IP_ADDRESS", IP_PATTERN),
     ("NUMBER", NUMBER_PATTERN),
 )
-# (?U): white space in URLs is Unicode white space.
-RECOGNIZER_PATTERN = "(?U)" + "|".join(f"(?:{p})" for _, p in ENTITY_PATTERNS)
+
+# The same alternation tuned for Java's regex engine, with identical matches:
+# - URLs stop at Unicode white space, spelled out as a class instead of the
+#   global (?U) flag, which slows every other branch;
+# - the e-mail local part never gives characters back ('@' is not among
+#   them, so backtracking could never find a match it missed).
+UNICODE_SPACE = r"\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+_LOCAL = r"[A-Za-z0-9._%+-]"
+RECOGNIZER_PATTERN = "|".join(
+    [
+        rf"(?:{_LOCAL}++@[A-Za-z0-9.-]+\.[A-Za-z]{{2,}})",
+        rf"(?:https?://[^{UNICODE_SPACE}]+)",
+        rf"(?:{IP_PATTERN})",
+        rf"(?:{NUMBER_PATTERN})",
+    ]
+)
 
 FINDING_TYPE = "struct<entity_type:string,start:int,end:int,text:string>"
 
@@ -102,12 +116,12 @@ def findings(text: Column) -> Column:
 def redact_until_clean(text: Column) -> Column:
     """Replace the first finding, analyse the new text again, until none remain.
 
-    Returns ``struct(text, rounds)``.  Every round removes at least one digit,
-    '@' or ':' (each finding holds one and no placeholder does), so the count
-    of those characters bounds the number of rounds exactly; rounds after the
-    text is clean leave it unchanged.
+    Returns ``struct(text, rounds)``.  Every round removes a whole run of
+    digits, an '@' or a '://' (each finding holds one, and placeholders hold
+    none), so the number of those in the original text bounds the number of
+    rounds; rounds after the text is clean leave it unchanged.
     """
-    bound = F.coalesce(F.regexp_count(text, F.lit(r"[0-9@:]")), F.lit(0))
+    bound = F.coalesce(F.regexp_count(text, F.lit(r"[0-9]+|@|://")), F.lit(0))
     initial = F.struct(text.alias("t"), F.lit(0).alias("n"))
 
     def step(acc: Column, _i: Column) -> Column:

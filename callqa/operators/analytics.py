@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from callqa.functions import keys, pii
 from callqa.functions.text import char_count, norm_key, normalise_checklist_text, word_count
-from callqa.operators.dims import account_lookup, broadcast_if_small, registered_tag_keys
+from callqa.operators.dims import account_lookup, dimension, registered_tag_keys, spread_for_cpu
 from callqa.operators.results import stored_prompt_keys
 
 
@@ -72,7 +72,7 @@ def monthly_audit_summary(parsed: DataFrame, landed: DataFrame, verdicts: DataFr
 def transcript_error_breakdown(parsed: DataFrame) -> DataFrame:
     totals = parsed.groupBy("account_name").agg(F.count(F.lit(1)).alias("_total"))
     errors = parsed.filter("is_error").groupBy("account_name", "details").agg(F.count(F.lit(1)).alias("n_files"))
-    t = broadcast_if_small(totals.withColumnRenamed("account_name", "_acc"))
+    t = dimension(totals.withColumnRenamed("account_name", "_acc"))
     joined = errors.join(t, errors["account_name"].eqNullSafe(t["_acc"]))
     return joined.select(
         "account_name",
@@ -202,7 +202,8 @@ def call_duration_quantiles(docs: DataFrame, parsed: DataFrame, accuracy: int =
     from callqa.operators.transcripts import json_files, strip_bom
 
     seconds = F.from_json(strip_bom(F.col("content")), "struct<durationInTicks:double>")["durationInTicks"] / F.lit(1e7)
-    durations = json_files(docs).select("path", seconds.alias("duration_s")).dropDuplicates(["path"])
+    files = spread_for_cpu(json_files(docs).select("path", "content"))
+    durations = files.select("path", seconds.alias("duration_s")).dropDuplicates(["path"])
     rows = durations.filter(F.col("duration_s").isNotNull()).join(parsed.select("path", "account_name"), "path")
     q = F.percentile_approx("duration_s", [0.5, 0.9, 0.99], accuracy)
     g = rows.groupBy("account_name").agg(F.count(F.lit(1)).alias("n_calls"), q.alias("q"))
@@ -233,8 +234,8 @@ def tag_coverage(checklist_rows: DataFrame, evaluation_tags: DataFrame, prompt_s
         norm_key(F.col("evaluation_tag")).alias("tag"),
         norm_key(F.col("verificationtype")).alias("verification_type"),
     ).agg(F.count(F.lit(1)).alias("n_rows"))
-    registered = broadcast_if_small(registered_tag_keys(evaluation_tags))
-    asked = broadcast_if_small(
+    registered = dimension(registered_tag_keys(evaluation_tags))
+    asked = dimension(
         stored_prompt_keys(prompt_store)
         .filter(F.col("isenable") == F.lit(True))
         .select(
@@ -265,7 +266,7 @@ def unknown_account_files(docs: DataFrame, tenants: DataFrame) -> DataFrame:
     from callqa.operators.transcripts import json_files
 
     paths = json_files(docs).select("path", keys.first_segment(F.col("path")).alias("folder")).distinct()
-    lookup = broadcast_if_small(account_lookup(tenants).select("account_key", "is_enabled"))
+    lookup = dimension(account_lookup(tenants).select("account_key", "is_enabled"))
     joined = paths.join(lookup, F.lower(paths["folder"]) == lookup["account_key"], "left")
     reason = F.when(F.col("account_key").isNull(), F.lit("unknown")).when(
         F.col("is_enabled") == F.lit(False), F.lit("disabled")
@@ -350,7 +351,7 @@ def checklist_version_diff(checklist_rows: DataFrame) -> DataFrame:
             F.col("sheet_row"),
         ).alias("v")
     )
-    s = broadcast_if_small(sheets)
+    s = dimension(sheets)
     old = firsts.join(s, (firsts["account_id"] == s["account_id"]) & (firsts["sheet_file"] == s["old_sheet"])).select(
         firsts["account_id"], "tag", F.col("v").alias("old_v")
     )

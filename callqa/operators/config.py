@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callqa.functions.answers import json_object_size
-from callqa.operators.dims import broadcast_if_small
+from callqa.operators.dims import dimension
 
 # (table, primary-key column) pairs.
 PRIMARY_KEYS = (
@@ -42,7 +42,7 @@ def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
             ).filter(F.col("violation").isNotNull())
         )
     for table, col, ref_table, ref_col in FOREIGN_KEYS:
-        ref = broadcast_if_small(tables[ref_table].select(F.col(ref_col).cast("string").alias("value")).distinct())
+        ref = dimension(tables[ref_table].select(F.col(ref_col).cast("string").alias("value")).distinct())
         values = tables[table].select(F.col(col).cast("string").alias("value")).filter(F.col("value").isNotNull())
         missing = values.join(ref, "value", "left_anti").groupBy("value").agg(F.count(F.lit(1)).alias("n_rows"))
         parts.append(
@@ -95,7 +95,7 @@ def stage_settings(tenants: DataFrame, stages: DataFrame, stage_params: DataFram
     pairs = accounts.select("*", F.inline(stage_list(stages))).select(
         "account_id", "accountname", F.col("id").alias("component_id"), F.col("name").alias("component_name")
     )
-    joined = pairs.join(broadcast_if_small(per_pair), ["account_id", "component_id"], "left")
+    joined = pairs.join(dimension(per_pair), ["account_id", "component_id"], "left")
     n = F.coalesce(F.col("n_settings"), F.lit(0))
     is_object = F.coalesce(F.json_object_keys(F.col("parameterjson")).isNotNull(), F.lit(False))
     reason = (

@@ -1,9 +1,12 @@
 """Small configuration dimensions and how they are joined.
 
 Tenants, stages, settings, checklists, tags and stored prompts are configured
-by people and stay small whatever the call volume.  They are still only
-broadcast behind a size check: above the limit the join is left to Spark,
-which plans a shuffle join instead.
+by people and stay small whatever the call volume.  Joins to them are marked
+with ``dimension``: Spark's planner broadcasts a side whose estimated size is
+under ``spark.sql.autoBroadcastJoinThreshold`` (and AQE does so again at run
+time from the actual shuffle size), and plans a shuffle join beyond it.  The
+size check thus happens once, inside the query's own planning, instead of as
+an extra job or optimiser pass per dimension.
 """
 
 from __future__ import annotations
@@ -13,13 +16,51 @@ from pyspark.sql import functions as F
 
 from callqa.functions.text import norm_key
 
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint only when the side holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` (an upper bound for scans, filters and aggregates).
+
+    Taken from the analysed plan, which every DataFrame already has, so no
+    optimisation pass or job runs for the check.
+    """
+    try:
+        return int(df._jdf.queryExecution().analyzed().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Broadcast hint only when the side is estimated at most ``max_bytes``.
+
+    Without an estimate the rows are counted (bounded by a limit).  Beyond the
+    bound the join is left to Spark, which plans a shuffle join.
+    """
+    size = estimated_bytes(df)
+    if size is None:
+        small = df.limit(1_000_001).count() <= 1_000_000
+    else:
+        small = size <= max_bytes
+    return F.broadcast(df) if small else df
+
+
+def dimension(df: DataFrame) -> DataFrame:
+    """A configuration-sized join side, left to Spark's size-checked broadcast."""
+    return df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    Parsing and regex work are CPU-bound per row; a few large files (or one
+    row group) would otherwise leave most cores idle.  Inputs that already
+    have enough partitions are returned unchanged, so no shuffle is added.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def account_lookup(tenants: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callqa.functions.flags import legacy_flag_text, text_to_bool
 from callqa.functions.text import normalise_checklist_text
-from callqa.operators.dims import broadcast_if_small
+from callqa.operators.dims import dimension
 from callqa.operators.numbering import number_rows
 
 BUSINESS_COLUMNS = [
@@ -59,8 +59,8 @@ def fresh_report_rows(verdicts: DataFrame, checklist_rows: DataFrame, tenants: D
 
     ``calls`` holds ``script_guid, is_unauthenticated``, one row per call.
     """
-    scen = broadcast_if_small(scenarios_by_id(checklist_rows))
-    names = broadcast_if_small(tenants.select("account_id", "accountname"))
+    scen = dimension(scenarios_by_id(checklist_rows))
+    names = dimension(tenants.select("account_id", "accountname"))
     joined = verdicts.join(scen, "audit_scenario_id").join(names, "account_id").join(calls, "script_guid")
     return joined.select(
         "script_guid",
@@ -128,7 +128,7 @@ def filter_accounts(verdicts: DataFrame, tenants: DataFrame, accounts: Sequence[
     if missing:
         raise ValueError(f"unknown account names: {missing}")
     ids = tenants.filter(F.lower("accountname").isin(names)).select("account_id")
-    return verdicts.join(broadcast_if_small(ids), "account_id", "left_semi")
+    return verdicts.join(dimension(ids), "account_id", "left_semi")
 
 
 def publish_report(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from callqa.functions import keys
 from callqa.functions.flags import legacy_bool, na_to_null
-from callqa.operators.dims import broadcast_if_small, account_lookup
+from callqa.operators.dims import account_lookup, dimension, spread_for_cpu
 
 FORMAT_ERROR = "Json is not in expected format"
 NO_BATCH = "Batch id not found"
@@ -67,7 +67,7 @@ def parse_transcripts(docs: DataFrame, tenants: DataFrame) -> DataFrame:
     """One call row per distinct transcript path: key parts, texts, flags and error class."""
     body = strip_bom(F.col("content"))
     path = F.col("path")
-    parsed = json_files(docs).select(
+    parsed = spread_for_cpu(json_files(docs).select("path", "content")).select(
         path,
         keys.first_segment(path).alias("_folder"),
         keys.batch_id_from_path(path).alias("batch_id"),
@@ -76,7 +76,7 @@ def parse_transcripts(docs: DataFrame, tenants: DataFrame) -> DataFrame:
         F.from_json(body, COMBINED_SCHEMA)[ROOT_KEY].alias("_phrases"),
         F.get_json_object(body, "$.details").alias("_details"),
     )
-    lookup = broadcast_if_small(account_lookup(tenants).select("account_key", "account_name"))
+    lookup = dimension(account_lookup(tenants).select("account_key", "account_name"))
     joined = parsed.join(lookup, F.lower(parsed["_folder"]) == lookup["account_key"], "left")
 
     phrases = F.col("_phrases")
@@ -154,7 +154,8 @@ def combine_phrases(docs: DataFrame) -> DataFrame:
     """
     body = strip_bom(F.col("content"))
     phrases = F.from_json(body, PHRASES_SCHEMA)["recognizedPhrases"]
-    files = json_files(docs).select("path", phrases.alias("_p")).filter(F.col("_p").isNotNull())
+    files = spread_for_cpu(json_files(docs).select("path", "content"))
+    files = files.select("path", phrases.alias("_p")).filter(F.col("_p").isNotNull())
     indexed = files.select(
         "path",
         F.transform(
@@ -194,7 +195,7 @@ def transcript_header(docs: DataFrame) -> DataFrame:
     """Top-level ``timestamp`` and ``durationInTicks`` text of each JSON path (object documents only)."""
     body = strip_bom(F.col("content"))
     return (
-        json_files(docs)
+        spread_for_cpu(json_files(docs).select("path", "modification_time", "content"))
         .select(
             "path",
             "modification_time",

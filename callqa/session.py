@@ -17,6 +17,7 @@ def build_session(master: str | None = None, app_name: str = "callqa", **conf: s
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
         "spark.ui.enabled": "false",
     }
     settings.update(conf)
