@@ -85,11 +85,14 @@ def report_order() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in ["script_guid", "_src", "evaluationtag", *rest]]
 
 
-def merge_and_number(history: DataFrame, fresh: DataFrame, run_ts: Column) -> DataFrame:
+def merge_and_number(history: DataFrame, fresh: DataFrame, run_ts: Column, refilter_history: bool = True) -> DataFrame:
     """Union history and fresh rows, drop repeats, filter by authentication and number.
 
     Everything is range-partitioned by call once: the de-duplication, the
     per-call first-row flag and the numbering all reuse that partitioning.
+    With ``refilter_history=False`` calls that have no fresh row keep their
+    published rows as they are, so publishing again without new verdicts
+    changes nothing.
     """
     both = history.select(*BUSINESS_COLUMNS, F.lit(0).alias("_src")).unionByName(
         fresh.select(*BUSINESS_COLUMNS, F.lit(1).alias("_src"))
@@ -101,14 +104,18 @@ def merge_and_number(history: DataFrame, fresh: DataFrame, run_ts: Column) -> Da
     first_flag = F.min_by(
         "isunauthenticatedscript", F.struct(*[c for c in ["_src", "evaluationtag"] + BUSINESS_COLUMNS[3:]])
     ).over(Window.partitionBy("script_guid"))
-    flagged = unique.withColumn("_first", first_flag)
+    flagged = unique.withColumn("_first", first_flag).withColumn(
+        "_touched", F.max("_src").over(Window.partitionBy("script_guid")) == 1
+    )
     tag_flag = F.col("is_unauth_eval_tag")
     keep = (
         F.when(F.col("_first") == "True", tag_flag.eqNullSafe(True))
         .when(F.col("_first") == "False", tag_flag.eqNullSafe(False))
         .otherwise(F.lit(True))
     )
-    kept = flagged.filter(keep).drop("_first")
+    if not refilter_history:
+        keep = ~F.col("_touched") | keep
+    kept = flagged.filter(keep).drop("_first", "_touched")
     numbered = number_rows(kept, order, name="sl_no", already_ranged=True)
     return numbered.select(
         "sl_no",
@@ -140,6 +147,7 @@ def publish_report(
     run_ts: Column,
     accounts: Sequence[str] | None = None,
     month: str | None = None,
+    refilter_history: bool = True,
 ) -> DataFrame:
     """The full report: fresh rows merged with history, filtered and numbered.
 
@@ -151,7 +159,7 @@ def publish_report(
     fresh = fresh_report_rows(v, checklist_rows, tenants, calls)
     if history is None:
         history = fresh.limit(0)
-    return merge_and_number(history, fresh, run_ts)
+    return merge_and_number(history, fresh, run_ts, refilter_history)
 
 
 def dedupe_history(history: DataFrame) -> DataFrame:

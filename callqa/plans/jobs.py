@@ -327,3 +327,17 @@ def recovered_calls(spark: SparkSession, root: str) -> DataFrame:
     """Calls stored as failed whose re-landed file now parses cleanly."""
     t = Tables(spark, root)
     return analytics.recovered_calls(typed_stored_calls(t), parsed_calls(t))
+
+
+# ---------------------------------------------------------------- whole pipeline
+
+
+def audit_all_calls(spark: SparkSession, root: str) -> DataFrame:
+    """The whole audit from landed transcripts to the report, state kept under the checkpoint folder."""
+    import uuid
+
+    from callqa.plans.pipeline import audit_all_calls as run_pipeline
+    from callqa.session import ensure_checkpoint_dir
+
+    state = f"{ensure_checkpoint_dir(spark).rstrip('/')}/audit-state-{uuid.uuid4().hex}"
+    return run_pipeline(spark, Tables(spark, root), state, DEFAULT_RUN_TS)
