@@ -1,0 +1,35 @@
+"""Recognisers for personal data that the pattern redactor does not cover.
+
+Names, places, dates, nationality/religious/political groups and phone
+numbers are what a trained named-entity model finds.  These rules are the
+built-in fallback: they find the forms in which callers state such data
+(\"my name is ...\", \"... branch\", dates with month names, formatted phone
+numbers) and are meant to be replaced by a model through
+``callqa.operators.entities.detect_with_model``.
+"""
+
+from __future__ import annotations
+
+MONTHS = (
+    "January|February|March|April|May|June|July|August|September|October|November|December"
+)
+# Nationality, religious and political group words matched as whole words.
+NRP_WORDS = (
+    "American|British|Canadian|Australian|Irish|Scottish|Welsh|English|French|German|Italian|Spanish|"
+    "Portuguese|Dutch|Polish|Mexican|Brazilian|Indian|Pakistani|Chinese|Japanese|Korean|Nigerian|"
+    "Christian|Catholic|Protestant|Muslim|Jewish|Hindu|Buddhist|Sikh|Atheist|"
+    "Democrat|Republican|Conservative|Liberal|Labour|Socialist|Communist"
+)
+_NAME = r"[A-Z][a-z]+(?: [A-Z][a-z]+){0,2}"
+
+ENTITY_RULES = (
+    ("PHONE_NUMBER", r"\+?[0-9]{1,3}[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-][0-9]{4}"),
+    (
+        "DATE_TIME",
+        rf"\b[0-9]{{1,2}} (?:{MONTHS}) [0-9]{{4}}\b|\b(?:{MONTHS}) [0-9]{{1,2}}(?:, [0-9]{{4}})?\b"
+        r"|\b[0-9]{4}-[0-9]{2}-[0-9]{2}\b|\b[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\b",
+    ),
+    ("PERSON", rf"(?<=(?i:my name is|this is|speaking with|name's) ){_NAME}"),
+    ("LOCATION", r"(?<=\bat the )[a-z]+ [A-Z][a-z]+(?: [A-Z][a-z]+)?(?= branch)|(?<=\b(?:in|from|to) )[A-Z][a-z]+(?:ford|ton|bay|ville|burg|by)\b"),
+    ("NRP", rf"\b(?:{NRP_WORDS})\b"),
+)

@@ -92,17 +92,23 @@ def redact(text: Column) -> Column:
     return F.when(text.isNotNull(), F.concat(F.get(g, 0), F.array_join(tail, "")))
 
 
-def findings(text: Column) -> Column:
-    """Findings with 0-based start and exclusive end offsets (code points)."""
-    g = gaps(text)
-    pairs = F.arrays_zip(matches(text).alias("m"), F.slice(g, 2, F.size(g) - 1).alias("g"))
+def findings(text: Column, pattern: str = RECOGNIZER_PATTERN, kind=None) -> Column:
+    """Findings with 0-based start and exclusive end offsets (code points).
+
+    ``pattern`` defaults to the recogniser; ``kind`` maps a match to its
+    entity type (default: read from the match's shape).
+    """
+    kind = kind or entity_type
+    g = F.split(text, pattern, -1)
+    found_all = F.regexp_extract_all(text, F.lit(pattern), 0)
+    pairs = F.arrays_zip(found_all.alias("m"), F.slice(g, 2, F.size(g) - 1).alias("g"))
     empty = F.array().cast(f"array<{FINDING_TYPE}>")
 
     def step(acc: Column, p: Column) -> Column:
         start = acc["pos"]
         end = start + F.length(p["m"])
         found = F.struct(
-            entity_type(p["m"]).alias("entity_type"),
+            kind(p["m"]).alias("entity_type"),
             start.cast("int").alias("start"),
             end.cast("int").alias("end"),
             p["m"].alias("text"),

@@ -1,0 +1,71 @@
+"""Detecting named personal data in call text.
+
+``detect_entities`` applies the built-in rules as Spark expressions (no
+Python in the tasks).  ``detect_with_model`` hands Arrow batches of texts to
+a trained recogniser on the executors; the model is loaded once per task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from callqa.executors import ship_with_tasks
+from callqa.functions import pii
+from callqa.functions.entities import ENTITY_RULES
+
+ship_with_tasks(__name__)
+
+ENTITY_SCHEMA = "key string, side string, entity_type string, start int, end int, score double"
+
+
+def _sides(df: DataFrame, key: str) -> DataFrame:
+    sides = F.array(
+        F.struct(F.lit("agent").alias("side"), F.col("agent_text").alias("text")),
+        F.struct(F.lit("customer").alias("side"), F.col("customer_text").alias("text")),
+    )
+    return df.select(F.col(key).alias("key"), F.inline(sides))
+
+
+def detect_entities(df: DataFrame, key: str) -> DataFrame:
+    """One row per rule finding in ``agent_text`` and ``customer_text`` of ``df``."""
+    texts = _sides(df, key)
+    per_rule = [
+        pii.findings(F.col("text"), pattern, kind=lambda m, t=entity: F.lit(t)) for entity, pattern in ENTITY_RULES
+    ]
+    found = texts.select("key", "side", F.explode(F.flatten(F.array(*[F.coalesce(f, F.array()) for f in per_rule]))).alias("f"))
+    return found.select(
+        "key",
+        "side",
+        F.col("f.entity_type").alias("entity_type"),
+        F.col("f.start").alias("start"),
+        F.col("f.end").alias("end"),
+        F.lit(None).cast("double").alias("score"),
+    )
+
+
+def _model_batches(model):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model.load()
+        for pdf in batches:
+            rows = []
+            for key, side, text in zip(pdf["key"], pdf["side"], pdf["text"]):
+                if text is None:
+                    continue
+                for entity_type, start, end, score in model.find(text):
+                    rows.append((key, side, entity_type, int(start), int(end), float(score)))
+            yield pd.DataFrame(rows, columns=["key", "side", "entity_type", "start", "end", "score"])
+
+    return run
+
+
+def detect_with_model(df: DataFrame, key: str, model) -> DataFrame:
+    """Findings of a trained recogniser: ``model.load()`` once per task, ``model.find(text)`` per text.
+
+    ``find`` returns ``(entity_type, start, end, score)`` tuples.
+    """
+    return _sides(df, key).mapInPandas(_model_batches(model), ENTITY_SCHEMA)
+

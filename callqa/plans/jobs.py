@@ -341,3 +341,24 @@ def audit_all_calls(spark: SparkSession, root: str) -> DataFrame:
 
     state = f"{ensure_checkpoint_dir(spark).rstrip('/')}/audit-state-{uuid.uuid4().hex}"
     return run_pipeline(spark, Tables(spark, root), state, DEFAULT_RUN_TS)
+
+
+def detect_pii_model(spark: SparkSession, root: str) -> DataFrame:
+    """Names, places, dates, groups and phone numbers in stored and landed call text."""
+    from callqa.operators import entities
+
+    t = Tables(spark, root)
+    stored = typed_stored_calls(t).select(
+        F.concat(F.lit("stored:"), "script_guid").alias("key"), "agent_text", "customer_text"
+    )
+    landed = parsed_calls(t).select(F.concat(F.lit("landed:"), "path").alias("key"), "agent_text", "customer_text")
+    found = entities.detect_entities(stored.unionByName(landed), "key")
+    source = F.substring_index("key", ":", 1)
+    return found.select(
+        source.alias("source"),
+        F.expr("substring(key, length(substring_index(key, ':', 1)) + 2)").alias("call"),
+        "side",
+        "entity_type",
+        "start",
+        "end",
+    )
