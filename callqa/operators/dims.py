@@ -16,35 +16,6 @@ from pyspark.sql import functions as F
 
 from callqa.functions.text import norm_key
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` (an upper bound for scans, filters and aggregates).
-
-    Taken from the analysed plan, which every DataFrame already has, so no
-    optimisation pass or job runs for the check.
-    """
-    try:
-        return int(df._jdf.queryExecution().analyzed().stats().sizeInBytes().toString())
-    except Exception:
-        return None
-
-
-def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Broadcast hint only when the side is estimated at most ``max_bytes``.
-
-    Without an estimate the rows are counted (bounded by a limit).  Beyond the
-    bound the join is left to Spark, which plans a shuffle join.
-    """
-    size = estimated_bytes(df)
-    if size is None:
-        small = df.limit(1_000_001).count() <= 1_000_000
-    else:
-        small = size <= max_bytes
-    return F.broadcast(df) if small else df
-
-
 def dimension(df: DataFrame) -> DataFrame:
     """A configuration-sized join side, left to Spark's size-checked broadcast."""
     return df
