@@ -255,7 +255,8 @@ class AuditRun:
     def run(self, fail_on_error: bool = True) -> DataFrame:
         prev = self.previous_run()
         t = self.inputs
-        parsed = transcripts.parse_transcripts(t.transcript_docs, t.tenants)
+        # Parsed once and stored: extraction, its log and the report all read it.
+        parsed = self.write(transcripts.parse_transcripts(t.transcript_docs, t.tenants), "landed_calls")
         scripts = self.extract(prev, parsed)
         scripts, scrubbed = self.scrub(prev, scripts)
         self.evaluate(scrubbed)

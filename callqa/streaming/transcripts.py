@@ -68,7 +68,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, tenants: DataFrame, stored_key
     earlier = store.read_or_empty(spark, sink, _sink_schema()).filter(F.col("batch_id_n") < batch_id)
     seen = stored_keys.select("script_guid").unionByName(earlier.select("script_guid"))
     run_ts = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
-    parsed = transcripts.parse_transcripts(batch, tenants)
+    # Parsed once, used for the stored calls and for the log.
+    parsed = transcripts.parse_transcripts(batch, tenants).persist()
     fresh = transcripts.new_calls(parsed, seen, run_ts).select(*CALL_COLUMNS)
     (
         fresh.withColumn("batch_id_n", F.lit(batch_id))
@@ -92,6 +93,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, tenants: DataFrame, stored_key
         .partitionBy("batch_id_n")
         .parquet(log)
     )
+    parsed.unpersist()
 
 
 def _sink_schema():
