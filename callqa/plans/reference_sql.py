@@ -424,7 +424,7 @@ FROM audio_listing WHERE split_part(string_split(path, '/')[-1], '.', 1) IN (SEL
 
 TRANSCRIPT_ARCHIVE_PLAN = f"""
 WITH batches AS (
-    SELECT DISTINCT regexp_replace(lower(regexp_extract(script_guid, '^(.*?)_([0-9a-fA-F]{{32}})_(.*)$', 2)),
+    SELECT DISTINCT regexp_replace(regexp_extract(script_guid, '^(.*?)_([0-9a-fA-F]{{32}})_(.*)$', 2),
            '^(.{{8}})(.{{4}})(.{{4}})(.{{4}})(.{{12}})$', '\\1-\\2-\\3-\\4-\\5') AS batch_uuid
     FROM stored_scripts WHERE regexp_matches(script_guid, '^(.*?)_([0-9a-fA-F]{{32}})_(.*)$')
 ),
