@@ -65,20 +65,24 @@ def _has_channel(phrases: Column, channel: int) -> Column:
 
 def parse_transcripts(docs: DataFrame, tenants: DataFrame) -> DataFrame:
     """One call row per distinct transcript path: key parts, texts, flags and error class."""
-    body = strip_bom(F.col("content"))
     path = F.col("path")
-    parsed = spread_for_cpu(json_files(docs).select("path", "content")).select(
-        path,
+    files = spread_for_cpu(json_files(docs).select("path", "content")).select(
+        "path",
+        strip_bom(F.col("content")).alias("_body"),
         keys.first_segment(path).alias("_folder"),
         keys.batch_id_from_path(path).alias("batch_id"),
         keys.file_stem(path).alias("audio_id"),
-        F.json_object_keys(body).alias("_keys"),
-        F.from_json(body, COMBINED_SCHEMA)[ROOT_KEY].alias("_phrases"),
-        F.get_json_object(body, "$.details").alias("_details"),
     )
     lookup = dimension(account_lookup(tenants).select("account_key", "account_name"))
-    joined = parsed.join(lookup, F.lower(parsed["_folder"]) == lookup["account_key"], "left")
-
+    joined = files.join(lookup, F.lower(files["_folder"]) == lookup["account_key"], "left").select(
+        "path",
+        "_body",
+        "batch_id",
+        "audio_id",
+        "account_name",
+        F.json_object_keys("_body").alias("_keys"),
+        F.from_json("_body", COMBINED_SCHEMA)[ROOT_KEY].alias("_phrases"),
+    )
     phrases = F.col("_phrases")
     c0 = _first_display(phrases, 0)
     c1 = _first_display(phrases, 1)
@@ -89,7 +93,8 @@ def parse_transcripts(docs: DataFrame, tenants: DataFrame) -> DataFrame:
         (~is_object, F.lit(FORMAT_ERROR)),
         (F.col("batch_id").isNull(), F.lit(NO_BATCH)),
         (F.col("account_name").isNull(), F.lit(NO_ACCOUNT)),
-        (~has_root, F.col("_details")),
+        # Read only for documents that reach this rule.
+        (~has_root, F.get_json_object(F.col("_body"), "$.details")),
         (~_has_channel(phrases, 1), F.lit(NO_AGENT)),
         (c1.isNull(), F.lit(FORMAT_ERROR)),
         (~_has_channel(phrases, 0), F.lit(NO_CUSTOMER)),

@@ -362,3 +362,48 @@ def detect_pii_model(spark: SparkSession, root: str) -> DataFrame:
         "start",
         "end",
     )
+
+
+# ---------------------------------------------------------------- further stage outputs
+
+
+def pii_entity_details(spark: SparkSession, root: str) -> DataFrame:
+    """Per pending call and side, each finding's type and offsets (removed values are not kept)."""
+    t = Tables(spark, root)
+    return pii.entity_details(pii.pending_scrub(typed_stored_calls(t)), run_ts_col())
+
+
+def stage_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Every enabled account and stage with its parsed settings and whether the stage can run."""
+    t = Tables(spark, root)
+    return config.stage_settings(t.tenants, t.stages, t.stage_params)
+
+
+def new_evaluation_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Tag rows the checklist upload adds to the tag registry."""
+    t = Tables(spark, root)
+    _rows, new_tags, _skipped = scenarios.upload_checklist(t.checklist_rows, t.evaluation_tags, t.tenants, run_ts_col())
+    return new_tags
+
+
+def skipped_checklist_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised checklist rows whose tag is already registered, so the upload skips them."""
+    t = Tables(spark, root)
+    _rows, _tags, skipped = scenarios.upload_checklist(t.checklist_rows, t.evaluation_tags, t.tenants, run_ts_col())
+    return skipped
+
+
+def prompt_archive_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted prompt files and the dated archive folder they move to; rejected files stay."""
+    outcome = register_prompt_files(spark, root)
+    return archive.plan_prompt_archive(outcome, run_ts_col())
+
+
+def answer_run_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per call: answers received, how many had an empty payload, and whether the call failed."""
+    rows = results.answer_rows(Tables(spark, root).model_answers)
+    return rows.groupBy("script_guid").agg(
+        F.count(F.lit(1)).alias("n_answers"),
+        F.count_if(~F.col("payload_ok")).alias("n_empty"),
+        F.bool_or(~F.col("payload_ok")).alias("failed"),
+    )

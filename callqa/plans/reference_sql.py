@@ -823,3 +823,24 @@ BY_QUERY = {
     "checklist_version_diff": CHECKLIST_VERSION_DIFF,
     "pii_exposure_by_account": PII_EXPOSURE,
 }
+
+NEW_EVALUATION_TAGS = f"""
+WITH new_rows AS (
+    SELECT sheet_file, sheet_row, account_id, lower(trim(evaluation_tag)) AS tag FROM checklist_rows
+    WHERE lower(trim(evaluation_tag)) NOT IN (SELECT lower(evaluationtag_name) FROM evaluation_tags)
+),
+firsts AS (SELECT DISTINCT ON (tag) * FROM new_rows ORDER BY tag, sheet_file, sheet_row)
+SELECT CAST((SELECT coalesce(max(evaluationtag_id), 0) FROM evaluation_tags)
+            + row_number() OVER (ORDER BY sheet_file, sheet_row) AS INTEGER) AS evaluationtag_id,
+       tag AS evaluationtag_name, {RUN_TS} AS created_date, {RUN_TS} AS updated_date, 'callqa' AS createdby,
+       coalesce(account_id IN (SELECT account_id FROM tenants WHERE accountname = 'StandardCallAudit'), false)
+           AS isstandardcallaudit
+FROM firsts"""
+
+ANSWER_RUN_STATUS = "WITH " + ANSWER_ROWS_CTE + """
+SELECT script_guid, count(*) AS n_answers, count(*) FILTER (WHERE NOT payload_ok) AS n_empty,
+       bool_or(NOT payload_ok) AS failed
+FROM answer_rows GROUP BY script_guid"""
+
+BY_QUERY["new_evaluation_tags"] = NEW_EVALUATION_TAGS
+BY_QUERY["answer_run_status"] = ANSWER_RUN_STATUS
