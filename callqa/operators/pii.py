@@ -15,11 +15,12 @@ def pending_scrub(calls: DataFrame) -> DataFrame:
     return calls.filter((F.col("is_error") == F.lit(False)) & ~F.coalesce(F.col("pii_scrubbed"), F.lit(False)))
 
 
-def scrub_calls(pending: DataFrame, run_ts: Column) -> DataFrame:
+def scrub_calls(pending: DataFrame, run_ts: Column, carry: tuple[str, ...] = ()) -> DataFrame:
     """Redact both sides of each pending call in one projection.
 
     A side is scrubbed when it has text; a side without text stays NULL and is
     reported as not scrubbed, so the original can never leak through.
+    ``carry`` names input columns passed through unchanged.
     """
     return pending.select(
         "script_guid",
@@ -30,6 +31,7 @@ def scrub_calls(pending: DataFrame, run_ts: Column) -> DataFrame:
         F.col("is_unauthenticated"),
         run_ts.cast("timestamp").alias("scrubbed_at"),
         F.lit(False).alias("is_qa_completed"),
+        *carry,
     )
 
 

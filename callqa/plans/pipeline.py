@@ -1,27 +1,34 @@
 """The whole audit, from landed transcripts to the published report, for all accounts.
 
-Each stage writes its table before the next stage reads it, and nothing is
-ever written over a table being read:
-
-    <state>/runs/<run id>/<table>/      full tables after this run
-    <state>/runs/<run id>/_COMPLETE     written last; marks the run usable
-    <state>/raw_answers/run_id=<id>/    evaluator output, append-only
+State is append-only: every run writes only its own partition of each table,
+so a run never rewrites history and never writes over a table it reads.
+
+    <state>/scripts/run_id=<id>/        calls stored by the run (the first run also stores the legacy calls)
+    <state>/scrubbed/run_id=<id>/       calls redacted by the run
+    <state>/pii_entities/run_id=<id>/   what the redaction found (types and offsets)
+    <state>/raw_answers/run_id=<id>/    evaluator output, written before it is used
+    <state>/qa_done/run_id=<id>/        calls whose verdicts were stored by the run
+    <state>/audit_results/run_id=<id>/  verdicts re-derived for the calls the run touched, plus one marker per call
+    <state>/report/run_id=<id>/         the published report after the run
     <state>/log/run_id=<id>/            one row per stage outcome
     <state>/archive_plans/run_id=<id>/  audio and transcript move plans
-
-A run starts from the newest complete earlier run (or from the legacy tables
-on the first run), so a second run does only unfinished work, and a run
-stopped at any stage is simply started again with the same run id.
-Accounts that are disabled or lack usable settings for a stage are skipped
-at that stage.
+    <state>/runs/<id>/_COMPLETE         written last; only complete runs are read by later runs
+
+Stage flags are derived, not updated: a call is scrubbed when it appears in
+``scrubbed`` (or was flagged so in the legacy store), and QA-completed when it
+appears in ``qa_done``.  A call's current verdicts are those of the newest run
+that touched it.  A run stopped at any stage is started again with the same
+run id; it replaces its own partitions.  Accounts that are disabled or lack
+usable settings for a stage are skipped at that stage.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, _parse_datatype_string
 
 from callqa.operators import archive, config, evaluate, pii, report, results, transcripts
 from callqa.operators.dims import dimension
@@ -36,23 +43,31 @@ PROMPT_EXECUTION = "PromptExecution"
 PROMPT_RESULT = "PromptResult"
 RESULT_PRESENTATION = "ResultPresentation"
 
-SCRIPT_COLUMNS = [
-    "script_guid",
-    "account_name",
-    "batch_id",
-    "audio_id",
-    "customer_text",
-    "agent_text",
-    "is_unauthenticated",
-    "is_error",
-    "details",
-    "created_at",
-    "month",
-    "pii_scrubbed",
-    "is_audio_archived",
-    "is_transcript_archived",
-    "is_qa_completed",
-]
+SCRIPT_SCHEMA = (
+    "script_guid string, account_name string, batch_id string, audio_id string, customer_text string, "
+    "agent_text string, is_unauthenticated boolean, is_error boolean, details string, created_at timestamp, "
+    "month string, pii_scrubbed boolean, is_audio_archived boolean"
+)
+SCRUBBED_SCHEMA = (
+    "script_guid string, agent_text string, customer_text string, is_agent_scrubbed boolean, "
+    "is_customer_scrubbed boolean, is_unauthenticated boolean, scrubbed_at timestamp, is_qa_completed boolean, "
+    "account_name string"
+)
+RESULT_SCHEMA = (
+    "script_guid string, account_id string, evaluation_tag string, evaluation_tag_id int, audit_scenario_id bigint, "
+    "prompts_id int, verification_type string, result_status string, result_summary string, received_at timestamp, "
+    "is_marker boolean"
+)
+KEY_SCHEMA = "script_guid string"
+REPORT_SCHEMA = (
+    "sl_no bigint, "
+    + ", ".join(f"{c} {'boolean' if c == 'is_unauth_eval_tag' else 'string'}" for c in report.BUSINESS_COLUMNS)
+    + ", executiondate string"
+)
+
+
+def _columns(schema: str) -> list[str]:
+    return [f.name for f in _parse_datatype_string(schema).fields]
 
 
 class RunFailed(RuntimeError):
@@ -66,33 +81,30 @@ class AuditRun:
     state: str
     run_id: str
     run_ts: str
+    visible: list[str] = field(default_factory=list)
+    written: set[str] = field(default_factory=set)
 
-    # ------------------------------------------------------------ layout
+    # ------------------------------------------------------------ state layout
 
-    def run_path(self, table: str, run_id: str | None = None) -> str:
-        return f"{self.state}/runs/{run_id or self.run_id}/{table}"
-
-    def previous_run(self) -> str | None:
+    def _fs(self, path: str):
         sc = self.spark.sparkContext
-        jvm = sc._jvm
-        runs = jvm.org.apache.hadoop.fs.Path(f"{self.state}/runs")
-        fs = runs.getFileSystem(sc._jsc.hadoopConfiguration())
+        p = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(sc._jsc.hadoopConfiguration())
+
+    def complete_runs(self) -> list[str]:
+        runs, fs = self._fs(f"{self.state}/runs")
         if not fs.exists(runs):
-            return None
+            return []
+        jvm = self.spark.sparkContext._jvm
         done = []
         for status in fs.listStatus(runs):
             name = status.getPath().getName()
             if name < self.run_id and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_COMPLETE")):
                 done.append(name)
-        return max(done) if done else None
+        return sorted(done)
 
-    def write(self, df: DataFrame, table: str, partition_by=()) -> DataFrame:
-        path = self.run_path(table)
-        store.write_table(df, path, mode="overwrite", partition_by=partition_by)
-        return store.normalise_timestamps(self.spark.read.parquet(path))
-
-    def append_run(self, df: DataFrame, table: str) -> None:
-        """Replace this run's partition of an append-only table (a rerun writes it again)."""
+    def append(self, df: DataFrame, table: str) -> None:
+        """Write ``df`` as this run's partition of ``table``, replacing it on a rerun."""
         (
             df.withColumn("run_id", F.lit(self.run_id))
             .write.mode("overwrite")
@@ -100,13 +112,21 @@ class AuditRun:
             .partitionBy("run_id")
             .parquet(f"{self.state}/{table}")
         )
-
-    def read_appended(self, table: str, schema: str) -> DataFrame:
-        from pyspark.sql.types import _parse_datatype_string
-
-        path = f"{self.state}/{table}"
-        full = _parse_datatype_string(schema + ", run_id string")
-        return store.read_or_empty(self.spark, path, full)
+        self.written.add(table)
+
+    def read(self, table: str, schema: str, runs: list[str] | None = None) -> DataFrame:
+        """Rows of ``table`` written by complete earlier runs and, once written, by this attempt.
+
+        A rerun of a stopped run must not see the partitions its earlier
+        attempt left behind until it has replaced them.
+        """
+        full: StructType = _parse_datatype_string(schema + ", run_id string")
+        df = store.read_or_empty(self.spark, f"{self.state}/{table}", full)
+        mine = [self.run_id] if table in self.written else []
+        keep = runs if runs is not None else [*self.visible, *mine]
+        if runs is not None and self.run_id in runs and table not in self.written:
+            keep = [r for r in runs if r != self.run_id]
+        return df.filter(F.col("run_id").isin(keep))
 
     # ------------------------------------------------------------ helpers
 
@@ -127,144 +147,158 @@ class AuditRun:
         return df.join(ready, F.lower(df[name_col]) == ready["_ready_key"], "left_semi")
 
     def log(self, outcomes: DataFrame, stage: str) -> None:
-        self.append_run(store.audit_log(outcomes, stage, self.ts), f"log/stage={stage}")
+        self.append(store.audit_log(outcomes, stage, self.ts), f"log/stage={stage}")
 
-    # ------------------------------------------------------------ stages
+    @staticmethod
+    def _outcomes(keys: DataFrame, ok: Column, details: Column, file_name: Column | None = None) -> DataFrame:
+        return keys.select(
+            F.lit(None).cast("string").alias("account_id"),
+            F.col("script_guid").alias("guid"),
+            (file_name if file_name is not None else F.lit(None).cast("string")).alias("file_name"),
+            ok.alias("ok"),
+            details.alias("details"),
+        )
+
+    # ------------------------------------------------------------ derived state
 
-    def initial_scripts(self) -> DataFrame:
-        legacy = transcripts.migrate_stored_scripts(self.inputs.stored_scripts)
-        return legacy.select(
-            *[c for c in SCRIPT_COLUMNS if c not in ("is_transcript_archived", "is_qa_completed")],
-            F.lit(False).alias("is_transcript_archived"),
-            F.lit(False).alias("is_qa_completed"),
-        ).select(*SCRIPT_COLUMNS)
-
-    def extract(self, prev: str | None, parsed: DataFrame) -> DataFrame:
-        before = (
-            store.normalise_timestamps(self.spark.read.parquet(self.run_path("scripts", prev)))
-            if prev
-            else self.initial_scripts()
+    def calls(self) -> DataFrame:
+        """Stored calls with their current stage flags."""
+        scripts = self.read("scripts", SCRIPT_SCHEMA).drop("run_id")
+        scrubbed = self.read("scrubbed", SCRUBBED_SCHEMA).select("script_guid").distinct()
+        done = self.read("qa_done", KEY_SCHEMA).select("script_guid").distinct()
+        flagged = (
+            scripts.join(scrubbed.withColumn("_s", F.lit(True)), "script_guid", "left")
+            .join(done.withColumn("_q", F.lit(True)), "script_guid", "left")
         )
+        return flagged.withColumn("pii_scrubbed", F.coalesce("_s", "pii_scrubbed", F.lit(False))).withColumn(
+            "is_qa_completed", F.coalesce("_q", F.lit(False))
+        ).drop("_s", "_q")
+
+    def current_results(self) -> DataFrame:
+        """Verdicts from the newest run that touched each call."""
+        rows = self.read("audit_results", RESULT_SCHEMA)
+        newest = F.max("run_id").over(Window.partitionBy("script_guid"))
+        latest = rows.withColumn("_newest", newest).filter(F.col("run_id") == F.col("_newest"))
+        return latest.filter(~F.col("is_marker")).select(*_columns(RESULT_SCHEMA)[:-1])
+
+    # ------------------------------------------------------------ stages
+
+    def extract(self, parsed: DataFrame) -> None:
+        t = self.inputs
+        stored = self.read("scripts", SCRIPT_SCHEMA).select("script_guid")
+        known = t.stored_scripts.select("script_guid").unionByName(stored)
         landed = self.only_ready(parsed, TRANSCRIPT)
-        fresh = transcripts.new_calls(landed, before, self.ts)
+        fresh = transcripts.new_calls(landed, known, self.ts).drop("is_transcript_archived", "is_qa_completed")
+        if not self.visible:
+            legacy = transcripts.migrate_stored_scripts(t.stored_scripts)
+            fresh = legacy.select(*_columns(SCRIPT_SCHEMA)).unionByName(fresh.select(*_columns(SCRIPT_SCHEMA)))
+        self.append(fresh.select(*_columns(SCRIPT_SCHEMA)), "scripts")
         unkeyed = parsed.filter(F.col("script_guid").isNull())
-        outcomes = landed.unionByName(unkeyed).select(
-            F.lit(None).cast("string").alias("account_id"),
-            F.col("script_guid").alias("guid"),
-            F.col("path").alias("file_name"),
-            (~F.col("is_error") & F.col("script_guid").isNotNull()).alias("ok"),
-            F.coalesce("details", F.when(F.col("script_guid").isNull(), F.lit("call key could not be derived"))).alias(
-                "details"
-            ),
-        )
-        self.log(outcomes, TRANSCRIPT)
-        return self.write(before.unionByName(fresh.select(*SCRIPT_COLUMNS)), "scripts_extracted", ["month"])
-
-    def scrub(self, prev: str | None, scripts: DataFrame):
-        pending = self.only_ready(pii.pending_scrub(scripts), PII_SCRUB)
-        fresh = pii.scrub_calls(pending, self.ts).join(scripts.select("script_guid", "account_name"), "script_guid")
-        if prev:
-            before = store.normalise_timestamps(self.spark.read.parquet(self.run_path("scrubbed", prev)))
-            scrubbed = store.upsert(before, fresh.select(*before.columns), ["script_guid"], before.columns)
-        else:
-            scrubbed = fresh
-        scrubbed = self.write(scrubbed, "scrubbed_calls")
-        self.append_run(pii.entity_details(pending, self.ts), "pii_entities")
-        done = scrubbed.filter(F.col("scrubbed_at") == self.ts).select("script_guid")
+        files = landed.unionByName(unkeyed)
         self.log(
-            done.select(
-                F.lit(None).cast("string").alias("account_id"),
-                F.col("script_guid").alias("guid"),
-                F.lit(None).cast("string").alias("file_name"),
-                F.lit(True).alias("ok"),
-                F.lit(None).cast("string").alias("details"),
+            self._outcomes(
+                files,
+                ~F.col("is_error") & F.col("script_guid").isNotNull(),
+                F.coalesce("details", F.when(F.col("script_guid").isNull(), F.lit("call key could not be derived"))),
+                F.col("path"),
             ),
-            PII_SCRUB,
+            TRANSCRIPT,
         )
-        scripts = self.write(store.mark_stage(scripts, done, "pii_scrubbed"), "scripts_scrubbed", ["month"])
-        return scripts, scrubbed
 
-    def evaluate(self, scrubbed: DataFrame) -> None:
+    def scrub(self) -> None:
+        # Used twice (redaction and entity details), so computed once.
+        pending = self.only_ready(pii.pending_scrub(self.calls()), PII_SCRUB).persist()
+        fresh = pii.scrub_calls(pending, self.ts, carry=("account_name",))
+        self.append(fresh.select(*_columns(SCRUBBED_SCHEMA)), "scrubbed")
+        self.append(pii.entity_details(pending, self.ts), "pii_entities")
+        pending.unpersist()
+        done = self.read("scrubbed", SCRUBBED_SCHEMA, [self.run_id])
+        self.log(self._outcomes(done, F.lit(True), F.lit(None).cast("string")), PII_SCRUB)
+
+    def evaluate(self) -> None:
         t = self.inputs
-        queue = scrubbed.filter(
-            F.col("is_agent_scrubbed") & F.col("is_customer_scrubbed") & ~F.coalesce("is_qa_completed", F.lit(False))
+        scrubbed = self.read("scrubbed", SCRUBBED_SCHEMA).drop("run_id")
+        done = self.read("qa_done", KEY_SCHEMA).select("script_guid")
+        queue = scrubbed.filter(F.col("is_agent_scrubbed") & F.col("is_customer_scrubbed")).join(
+            done, "script_guid", "left_anti"
         )
         queue = self.only_ready(queue, PROMPT_EXECUTION)
         verdicts = evaluate.keyword_verdicts(queue, t.prompt_store, t.tenants)
-        self.append_run(evaluate.verdicts_as_answers(verdicts, t.tenants, self.ts), "raw_answers")
+        self.append(evaluate.verdicts_as_answers(verdicts, t.tenants, self.ts), "raw_answers")
 
-    def store_results(self, scrubbed: DataFrame):
+    def store_results(self) -> bool:
         t = self.inputs
-        raw = self.read_appended("raw_answers", evaluate.ANSWER_SCHEMA).drop("run_id")
-        stored = results.store_model_answers(raw, t.tenants, t.evaluation_tags, t.checklist_rows, t.prompt_store)
-        ready = self.ready(PROMPT_RESULT)
-        stored = self.write(stored.join(ready.select("account_id"), "account_id", "left_semi"), "audit_results")
-        this_run = raw.filter(F.col("received_at") == self.ts)
-        payload = results.answer_rows(this_run).groupBy("script_guid").agg(F.bool_and("payload_ok").alias("ok"))
+        raw = self.read("raw_answers", evaluate.ANSWER_SCHEMA)
+        touched = raw.filter(F.col("run_id") == self.run_id).select("script_guid").distinct()
+        answers = raw.drop("run_id").join(touched, "script_guid", "left_semi")
+        stored = results.store_model_answers(answers, t.tenants, t.evaluation_tags, t.checklist_rows, t.prompt_store)
+        stored = stored.join(self.ready(PROMPT_RESULT).select("account_id"), "account_id", "left_semi")
+        markers = touched.select("script_guid", F.lit(True).alias("is_marker"))
+        rows = stored.withColumn("is_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
+        self.append(rows.select(*_columns(RESULT_SCHEMA)), "audit_results")
+        payload = results.answer_rows(answers.join(touched, "script_guid", "left_semi")).groupBy("script_guid").agg(
+            F.bool_and("payload_ok").alias("ok")
+        )
         self.log(
-            payload.select(
-                F.lit(None).cast("string").alias("account_id"),
-                F.col("script_guid").alias("guid"),
-                F.lit(None).cast("string").alias("file_name"),
-                "ok",
-                F.when(~F.col("ok"), F.lit("empty evaluator payload")).alias("details"),
-            ),
+            self._outcomes(payload, F.col("ok"), F.when(~F.col("ok"), F.lit("empty evaluator payload"))),
             PROMPT_RESULT,
         )
-        done = payload.filter("ok").select("script_guid").join(stored.select("script_guid").distinct(), "script_guid")
-        scrubbed = self.write(store.mark_stage(scrubbed, done, "is_qa_completed"), "scrubbed")
-        failed = payload.filter(~F.col("ok")).limit(1).count() > 0
-        return stored, failed
+        written = self.read("audit_results", RESULT_SCHEMA, [self.run_id]).filter(~F.col("is_marker"))
+        done = payload.filter("ok").select("script_guid").join(
+            written.select("script_guid").distinct(), "script_guid", "left_semi"
+        )
+        self.append(done, "qa_done")
+        return payload.filter(~F.col("ok")).limit(1).count() > 0
 
-    def plan_archives(self, scripts: DataFrame) -> None:
+    def plan_archives(self) -> None:
         t = self.inputs
-        audio_calls = self.only_ready(scripts, AUDIO_ARCHIVE)
-        audio = archive.plan_audio_archive(t.audio_listing, archive.pending_audio_ids(audio_calls))
-        self.append_run(audio.select("path", "destination", F.lit("audio").alias("kind")), "archive_plans")
-        batch_calls = self.only_ready(scripts, TRANSCRIPT_ARCHIVE)
-        pending = batch_calls.filter(~F.coalesce("is_transcript_archived", F.lit(False)))
-        plan = archive.plan_transcript_archive(t.transcript_docs, archive.pending_batches(pending), self.ts)
-        self.append_run(
-            plan.select("path", "destination", F.lit("transcript").alias("kind"), "collision"), "archive_plans"
+        calls = self.calls()
+        audio = archive.plan_audio_archive(
+            t.audio_listing, archive.pending_audio_ids(self.only_ready(calls, AUDIO_ARCHIVE))
+        )
+        batches = archive.pending_batches(self.only_ready(calls, TRANSCRIPT_ARCHIVE))
+        moves = archive.plan_transcript_archive(t.transcript_docs, batches, self.ts)
+        self.append(
+            audio.select("path", "destination", F.lit("audio").alias("kind"), F.lit(False).alias("collision")).unionByName(
+                moves.select("path", "destination", F.lit("transcript").alias("kind"), "collision")
+            ),
+            "archive_plans",
         )
 
-    def publish(self, prev: str | None, stored: DataFrame, parsed: DataFrame) -> DataFrame:
+    def publish(self, parsed: DataFrame) -> DataFrame:
         t = self.inputs
-        history = (
-            store.normalise_timestamps(self.spark.read.parquet(self.run_path("report", prev)))
-            if prev
-            else t.report_history
-        )
-        ready = self.ready(RESULT_PRESENTATION)
-        verdicts = stored.join(ready.select("account_id"), "account_id", "left_semi")
-        if prev:
-            # After the first run only this run's verdicts are new; calls without
-            # one keep their published rows untouched.
-            verdicts = verdicts.filter(F.col("received_at") == self.ts)
+        first = not self.visible
+        if first:
+            history = t.report_history
+        else:
+            history = self.read("report", REPORT_SCHEMA, [self.visible[-1]]).drop("run_id")
+        touched = self.read("audit_results", RESULT_SCHEMA, [self.run_id]).select("script_guid").distinct()
+        verdicts = self.current_results().join(touched, "script_guid", "left_semi")
+        verdicts = verdicts.join(self.ready(RESULT_PRESENTATION).select("account_id"), "account_id", "left_semi")
         out = report.publish_report(
-            verdicts,
-            t.checklist_rows,
-            t.tenants,
-            report.call_flags(parsed),
-            history,
-            self.ts,
-            refilter_history=prev is None,
+            verdicts, t.checklist_rows, t.tenants, report.call_flags(parsed), history, self.ts, refilter_history=first
         )
-        return self.write(out, "report")
+        self.append(out, "report")
+        return self.read("report", REPORT_SCHEMA, [self.run_id]).drop("run_id")
 
     def run(self, fail_on_error: bool = True) -> DataFrame:
-        prev = self.previous_run()
+        self.visible = self.complete_runs()
         t = self.inputs
         # Parsed once and stored: extraction, its log and the report all read it.
-        parsed = self.write(transcripts.parse_transcripts(t.transcript_docs, t.tenants), "landed_calls")
-        scripts = self.extract(prev, parsed)
-        scripts, scrubbed = self.scrub(prev, scripts)
-        self.evaluate(scrubbed)
-        stored, failed = self.store_results(scrubbed)
-        self.plan_archives(scripts)
-        self.write(scripts, "scripts", ["month"])
-        out = self.publish(prev, stored, parsed)
-        store.write_table(self.spark.createDataFrame([(self.run_id,)], "run_id string"), self.run_path("_COMPLETE"), "overwrite")
+        self.append(transcripts.parse_transcripts(t.transcript_docs, t.tenants), "landed_calls")
+        parsed = store.normalise_timestamps(
+            self.spark.read.parquet(f"{self.state}/landed_calls/run_id={self.run_id}")
+        )
+        self.extract(parsed)
+        self.scrub()
+        self.evaluate()
+        failed = self.store_results()
+        self.plan_archives()
+        out = self.publish(parsed)
+        store.write_table(
+            self.spark.createDataFrame([(self.run_id,)], "run_id string"), f"{self.state}/runs/{self.run_id}/_COMPLETE",
+            "overwrite",
+        )
         if failed and fail_on_error:
             raise RunFailed(f"run {self.run_id}: at least one call failed; see the log")
         return out

@@ -22,8 +22,9 @@ def test_second_run_adds_nothing(spark):
     second = audit_all_calls(spark, Tables(spark, root), state, "2024-10-16 00:00:00")
     assert _business(second) == rows
     assert sorted(r.sl_no for r in second.collect()) == list(range(1, len(rows) + 1))
-    scripts = spark.read.parquet(f"{state}/runs/20241016T000000/scripts")
+    scripts = spark.read.parquet(f"{state}/scripts")
     assert scripts.count() == scripts.select("script_guid").distinct().count()
+    assert spark.read.parquet(f"{state}/scripts").filter("run_id = '20241016T000000'").count() == 0
 
 
 def test_rerun_of_a_stopped_run_reaches_the_same_report(spark):
@@ -33,3 +34,21 @@ def test_rerun_of_a_stopped_run_reaches_the_same_report(spark):
     # Same run id again, as after a stop: it starts from the same earlier state.
     again = _business(audit_all_calls(spark, Tables(spark, root), state, "2024-10-15 00:00:00"))
     assert first == again
+
+
+def test_run_stopped_after_redaction_then_restarted(spark):
+    from callqa.operators import transcripts
+    from callqa.plans.pipeline import AuditRun
+
+    root = data_dir("sf0.001")
+    clean = _business(audit_all_calls(spark, Tables(spark, root), tempfile.mkdtemp(prefix="callqa-state-"),
+                                      "2024-10-15 00:00:00"))
+    state = tempfile.mkdtemp(prefix="callqa-state-")
+    partial = AuditRun(spark, Tables(spark, root), state, "20241015T000000", "2024-10-15 00:00:00")
+    partial.visible = partial.complete_runs()
+    partial.append(transcripts.parse_transcripts(partial.inputs.transcript_docs, partial.inputs.tenants), "landed_calls")
+    parsed = spark.read.parquet(f"{state}/landed_calls/run_id=20241015T000000")
+    partial.extract(parsed)
+    partial.scrub()
+    restarted = audit_all_calls(spark, Tables(spark, root), state, "2024-10-15 00:00:00")
+    assert _business(restarted) == clean
