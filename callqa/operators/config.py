@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callqa.functions.answers import json_object_size
 from callqa.operators.dims import dimension
 
 # (table, primary-key column) pairs.
@@ -129,6 +128,3 @@ def accounts_ready_for(tenants: DataFrame, stages: DataFrame, stage_params: Data
     return s.filter((F.col("component_name") == stage) & F.col("reason").isNull()).select(
         "account_id", "accountname", "settings"
     )
-
-
-__all__ = ["check_integrity", "stage_settings", "missing_stage_settings", "accounts_ready_for", "json_object_size"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callqa.functions import answers as A
@@ -174,7 +174,5 @@ def unmatched_verdicts(model_answers, tenants, evaluation_tags, checklist_rows,
 
 def complete_calls(verdicts: DataFrame, min_rows: int = 45) -> DataFrame:
     """All verdicts of calls having at least ``min_rows`` verdicts."""
-    from pyspark.sql import Window
-
     counted = verdicts.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("script_guid")))
     return counted.filter(F.col("_n") >= min_rows).drop("_n")

@@ -10,6 +10,7 @@ skipped, so a replay or a re-landed file adds nothing.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def landed_file_stream(spark: SparkSession, root: str) -> DataFrame:
     )
     # File paths arrive as URIs; '+' is literal there, so protect it before decoding.
     full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    relative = F.regexp_replace(full, r"^.*?" + _escape(base.split("://")[-1].lstrip("/")) + "/", "")
+    relative = F.regexp_replace(full, r"^.*?" + re.escape(base.split("://")[-1].lstrip("/")) + "/", "")
     return raw.select(
         relative.alias("path"),
         F.col("value").alias("content"),
@@ -57,12 +58,6 @@ def landed_file_stream(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
-
-
 def ingest_batch(batch: DataFrame, batch_id: int, tenants: DataFrame, stored_keys: DataFrame, sink: str, log: str):
     spark = batch.sparkSession
     earlier = store.read_or_empty(spark, sink, _sink_schema()).filter(F.col("batch_id_n") < batch_id)
