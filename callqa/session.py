@@ -18,6 +18,8 @@ def build_session(master: str | None = None, app_name: str = "callqa", **conf: s
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+        # Text stages are CPU-bound per row: keep small post-shuffle inputs spread over cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
         "spark.ui.enabled": "false",
     }
     settings.update(conf)
