@@ -101,9 +101,10 @@ def merge_and_number(history: DataFrame, fresh: DataFrame, run_ts: Column, refil
     ranged = both.repartitionByRange(n, F.col("script_guid").asc_nulls_first())
     unique = ranged.groupBy(*BUSINESS_COLUMNS).agg(F.min("_src").alias("_src"))
     order = report_order()
-    first_flag = F.min_by(
-        "isunauthenticatedscript", F.struct(*[c for c in ["_src", "evaluationtag"] + BUSINESS_COLUMNS[3:]])
-    ).over(Window.partitionBy("script_guid"))
+    rest = [c for c in BUSINESS_COLUMNS if c not in ("script_guid", "evaluationtag")]
+    first_flag = F.min_by("isunauthenticatedscript", F.struct("_src", "evaluationtag", *rest)).over(
+        Window.partitionBy("script_guid")
+    )
     flagged = unique.withColumn("_first", first_flag).withColumn(
         "_touched", F.max("_src").over(Window.partitionBy("script_guid")) == 1
     )

@@ -328,7 +328,7 @@ BUSINESS = (
     "criticality, question, criteria, verificationtype, resultstatus, resultsummary"
 )
 _REST_ORDER = (
-    "isunauthenticatedscript NULLS FIRST, is_unauth_eval_tag NULLS FIRST, category NULLS FIRST, "
+    "accountname NULLS FIRST, isunauthenticatedscript NULLS FIRST, is_unauth_eval_tag NULLS FIRST, category NULLS FIRST, "
     "source NULLS FIRST, criticality NULLS FIRST, question NULLS FIRST, criteria NULLS FIRST, "
     "verificationtype NULLS FIRST, resultstatus NULLS FIRST, resultsummary NULLS FIRST"
 )
