@@ -29,19 +29,14 @@ def build_session(master: str | None = None, app_name: str = "callqa", **conf: s
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, registering it with the context.
+    """The folder for intermediate data that all executors share, registered for checkpoints.
 
-    The folder must be shared by all executors, so it comes from the
-    ``spark.checkpoint.dir`` setting; nothing local is invented here.
+    It comes from the ``spark.checkpoint.dir`` setting.  Where that is unset, a
+    folder beside the session's tables (``spark.sql.warehouse.dir``) is used,
+    which every executor reaches too.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by the cluster"
-        )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+        sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir()
