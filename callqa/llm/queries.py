@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callqa.llm.bpe import decode_ids, encode_texts
+from callqa.llm.simhash import near_duplicates
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -21,6 +22,12 @@ def _sha256(column: Column) -> Column:
     return F.sha2(column.cast("binary"), 256)
 
 
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate group of every document: three-word shingles, at most two differing bits."""
+    groups = near_duplicates(_table(spark, root, "documents"), shingle_words=3, radius=2)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def tokenize_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     encoded = encode_texts(_table(spark, root, "documents").select("doc_id", "text")).drop("text")
