@@ -13,8 +13,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 SLICE_BYTES = 4 << 20
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Cut batches into slices of at most ``limit`` bytes of text (one row at least), with the texts as UTF-8.
+def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES, rows: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Cut batches into slices of at most ``rows`` rows and ``limit`` bytes of text (one row at least), with the texts as UTF-8.
 
     A null text counts as an empty one.  Slicing bounds the memory of a task by
     its longest text rather than by the number of rows in a batch.
@@ -25,7 +25,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLI
         start = 0
         while start < len(ends):
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+            stop = max(start + 1, min(start + rows, int(np.searchsorted(ends, before + limit, side="right"))))
             yield batch.slice(start, stop - start), texts.slice(start, stop - start).to_pylist()
             start = stop
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callqa.llm.bpe import decode_ids, encode_texts
+from callqa.llm.language import fit_language_model, fold, identify_language
 from callqa.llm.simhash import near_duplicates
 
 
@@ -22,6 +23,14 @@ def _sha256(column: Column) -> Column:
     return F.sha2(column.cast("binary"), 256)
 
 
+def predict_language(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learnt from two thirds of those with a known one."""
+    documents = _table(spark, root, "documents")
+    model = fit_language_model(documents.where(fold("doc_id", 3) != 1))
+    predicted = identify_language(documents.select("doc_id", "text"), model)
+    return predicted.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "lang_pred", "score")
+
+
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document: three-word shingles, at most two differing bits."""
     groups = near_duplicates(_table(spark, root, "documents"), shingle_words=3, radius=2)
