@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from callqa.llm.bpe import decode_ids, encode_texts
 from callqa.llm.language import fit_language_model, fold, identify_language
+from callqa.llm.line_dedup import drop_shared_lines, insert_documents
 from callqa.llm.simhash import near_duplicates
 
 
@@ -37,6 +38,13 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines of ten characters or more that a smaller document holds too."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    cleaned = drop_shared_lines(insert_documents(None, documents), documents)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", _sha256(F.coalesce("text", F.lit(""))).alias("kept_sha256"))
+
+
 def tokenize_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     encoded = encode_texts(_table(spark, root, "documents").select("doc_id", "text")).drop("text")
