@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callqa.llm.bpe import decode_ids, encode_texts
+from callqa.llm.decontaminate import find_benchmark_leaks
 from callqa.llm.language import fit_language_model, fold, identify_language
 from callqa.llm.line_dedup import drop_shared_lines, insert_documents
 from callqa.llm.simhash import near_duplicates
@@ -45,6 +46,11 @@ def drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", _sha256(F.coalesce("text", F.lit(""))).alias("kept_sha256"))
 
 
+def find_leaked_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Each document that holds a benchmark question, with the question and how much of it was found."""
+    return find_benchmark_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
 def tokenize_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     encoded = encode_texts(_table(spark, root, "documents").select("doc_id", "text")).drop("text")
