@@ -14,6 +14,7 @@ from callqa.llm.bpe import decode_ids, encode_texts
 from callqa.llm.decontaminate import find_benchmark_leaks
 from callqa.llm.language import fit_language_model, fold, identify_language
 from callqa.llm.line_dedup import drop_shared_lines, insert_documents
+from callqa.llm.neighbours import nearest_neighbours
 from callqa.llm.simhash import near_duplicates
 
 
@@ -51,6 +52,11 @@ def find_leaked_questions(spark: SparkSession, root: str) -> DataFrame:
     return find_benchmark_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
 
 
+def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings to every twentieth one."""
+    return nearest_neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, neighbours=20)
+
+
 def tokenize_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     encoded = encode_texts(_table(spark, root, "documents").select("doc_id", "text")).drop("text")
