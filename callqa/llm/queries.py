@@ -15,6 +15,8 @@ from callqa.llm.decontaminate import find_benchmark_leaks
 from callqa.llm.language import fit_language_model, fold, identify_language
 from callqa.llm.line_dedup import drop_shared_lines, insert_documents
 from callqa.llm.neighbours import nearest_neighbours
+from callqa.llm.personal_data import KINDS, find_personal_data, fit_field
+from callqa.llm.quality import fit_classifier, judge_documents
 from callqa.llm.simhash import near_duplicates
 
 
@@ -26,6 +28,28 @@ def _sha256(column: Column) -> Column:
     return F.sha2(column.cast("binary"), 256)
 
 
+def list_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the pattern matches, and the places of all findings."""
+    documents = _table(spark, root, "documents")
+    found = find_personal_data(documents, fit_field(documents))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    certain = F.filter("spans", lambda s: s["certain"])
+    kinds = F.transform(certain, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, _sha256(written(certain)).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is good and that it is toxic, and whether to keep it.
+
+    A source is the site; its documents in one language are a section of it.
+    """
+    documents = _table(spark, root, "documents")
+    classifier = fit_classifier(documents, _table(spark, root, "labels"), ("quality", "toxic"))
+    judged = judge_documents(documents, classifier, ("quality", "toxic"), ("source", "lang"))
+    return judged.withColumn("keep", F.coalesce((F.col("quality") >= 0.5) & (F.col("toxic") < 0.5), F.lit(True)))
+
+
 def predict_language(spark: SparkSession, root: str) -> DataFrame:
     """Language of every document, learnt from two thirds of those with a known one."""
     documents = _table(spark, root, "documents")
