@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from callqa.llm.bpe import decode_ids, encode_texts
 from callqa.llm.decontaminate import find_benchmark_leaks
 from callqa.llm.language import fit_language_model, fold, identify_language
+from callqa.llm.language_score import score_texts
 from callqa.llm.line_dedup import drop_shared_lines, insert_documents
 from callqa.llm.neighbours import nearest_neighbours
 from callqa.llm.personal_data import KINDS, find_personal_data, fit_field
@@ -64,6 +65,12 @@ def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document, learnt from six sevenths of them."""
+    scored = score_texts(_table(spark, root, "documents"), fold("doc_id", 7) != 2)
+    return scored.withColumn("held_out", fold("doc_id", 7) == 2)
+
+
 def drop_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines of ten characters or more that a smaller document holds too."""
     documents = _table(spark, root, "documents").select("doc_id", "text")
