@@ -16,6 +16,7 @@ from callqa.llm.language import fit_language_model, fold, identify_language
 from callqa.llm.language_score import score_texts
 from callqa.llm.line_dedup import drop_shared_lines, insert_documents
 from callqa.llm.neighbours import nearest_neighbours
+from callqa.llm.passages import remove_repeated_passages
 from callqa.llm.personal_data import KINDS, find_personal_data, fit_field
 from callqa.llm.quality import fit_classifier, judge_documents
 from callqa.llm.simhash import near_duplicates
@@ -40,6 +41,12 @@ def list_personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *counts, _sha256(written(certain)).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 
 
+def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without passages of 20 words or more that occurred earlier."""
+    cut = remove_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"), length=20)
+    return cut.select("doc_id", "n_words", "n_removed", _sha256(F.coalesce("text", F.lit(""))).alias("kept_sha256"))
+
+
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each document is good and that it is toxic, and whether to keep it.
 
