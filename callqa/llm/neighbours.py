@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BRANCHES = 8
-MEAN_LEAF_SHARE = 256
+MEAN_LEAF_ROWS = 1024
 LARGEST_TREE = 8192
 TILE_ROWS = 4096
+HELD_ROWS = 1_000_000
 
 
 class VectorTree:
@@ -106,16 +107,31 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.array(column.flatten(), np.float64).reshape(len(column), -1)
 
 
-def _best(own: np.ndarray, own_ids: np.ndarray, query: np.ndarray, query_id: int, scores: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the nearest vectors; equal scores go by id."""
-    others = np.flatnonzero(own_ids != query_id)
-    if len(others) > neighbours:
-        # The matrix product may differ in the last digits between equal vectors: keep all near the limit and score them alike.
-        limit = np.partition(scores[others], -neighbours)[-neighbours]
-        others = others[scores[others] >= limit - 1e-9 * (1 + abs(limit))]
-    exact = (own[others] * query).sum(axis=1)
-    order = np.lexsort((own_ids[others], -exact))[:neighbours]
-    return own_ids[others][order], exact[order]
+def _best(own: np.ndarray, own_ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(query id, id, score)`` of the nearest vectors of one tile to each query; equal scores go by id."""
+    scores = queries @ own.T
+    scores[query_ids[:, None] == own_ids] = -np.inf
+    cut = max(0, len(own) - neighbours)
+    # The matrix product may differ in the last digits between equal vectors: keep all near the limit and score them alike.
+    limit = np.partition(scores, cut, axis=1)[:, cut]
+    near = np.isfinite(scores) & (scores >= np.where(np.isfinite(limit), limit - 1e-9 * (1 + np.abs(limit)), limit)[:, None])
+    query, other = np.nonzero(near)
+    exact = np.empty(len(query))
+    for at in range(0, len(query), 65_536):
+        some = slice(at, at + 65_536)
+        exact[some] = (own[other[some]] * queries[query[some]]).sum(axis=1)
+    return _best_of_all([(query_ids[query], own_ids[other], exact)], neighbours)
+
+
+def _best_of_all(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], neighbours: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of ``(query id, id, score)`` from several tiles, the nearest of each query."""
+    queries, ids, scores = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.lexsort((ids, -scores, queries))
+    queries = queries[order]
+    first = np.flatnonzero(np.r_[True, queries[1:] != queries[:-1]]) if len(queries) else order
+    rank = np.arange(len(queries)) - np.repeat(first, np.diff(np.r_[first, len(queries)]))
+    kept = rank < neighbours
+    return queries[kept], ids[order][kept], scores[order][kept]
 
 
 def nearest_neighbours(df: DataFrame, is_query: Column, neighbours: int = 20, recall: float = 0.97, id: str = "vec_id", vector: str = "embedding", max_sample: int = 20_000) -> DataFrame:
@@ -129,7 +145,7 @@ def nearest_neighbours(df: DataFrame, is_query: Column, neighbours: int = 20, re
     rows without an id or with fewer parts than the longest vector.  Rows that
     repeat an id count as one.
     """
-    values = F.col(vector).cast("array<double>")
+    values, kind = F.col(vector), df.schema[vector].dataType.simpleString()
     usable = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(values, lambda x: x != 0)
     rows = df.where(F.col(id).isNotNull() & usable).select(F.col(id).cast("long").alias("id"), values.alias("vector"), is_query.alias("asks"))
     total, parts = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -137,7 +153,7 @@ def nearest_neighbours(df: DataFrame, is_query: Column, neighbours: int = 20, re
     share = max_sample / max(total, 1)
     drawn = rows.where(F.pmod(F.xxhash64("id", F.lit("tree sample")), F.lit(1 << 30)) / (1 << 30) < share)
     sample = np.array([r[1] for r in sorted(drawn.select("id", "vector").collect())] or [[0.0] * (parts or 1)])
-    leaves = min(LARGEST_TREE, max(1, total // MEAN_LEAF_SHARE))
+    leaves = min(LARGEST_TREE, max(1, total // MEAN_LEAF_ROWS))
     tree = VectorTree(sample, max(1, len(sample) // leaves))
     visits = leaves_needed(tree, sample, neighbours, recall)
     shared = df.sparkSession.sparkContext.broadcast(tree)
@@ -158,15 +174,16 @@ def nearest_neighbours(df: DataFrame, is_query: Column, neighbours: int = 20, re
                 yield pa.RecordBatch.from_arrays([leaf, some.column("id").take(row), some.column("vector").take(row)], ["leaf", "id", "vector"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each tile's own vectors come first, then the queries that visit it."""
+        """Each tile's own vectors come first, then the queries that visit it; a query's finds are merged over the tiles of a task."""
         tile, own, own_ids = None, np.zeros((0, parts or 1)), np.zeros(0, np.int64)
+        out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        held = 0
         for batch in batches:
             if not batch.num_rows:
                 continue
             leaf, block, visits, ids = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(4))
             vectors = _matrix(batch.column("vector"))
             cuts = np.flatnonzero((np.diff(leaf) != 0) | (np.diff(block) != 0) | (np.diff(visits.astype(np.int8)) != 0)) + 1
-            out = []
             for start, stop in zip([0, *cuts], [*cuts, len(leaf)], strict=True):
                 if (leaf[start], block[start]) != tile:
                     tile, own, own_ids = (leaf[start], block[start]), vectors[:0], ids[:0]
@@ -175,17 +192,23 @@ def nearest_neighbours(df: DataFrame, is_query: Column, neighbours: int = 20, re
                     continue
                 for at in range(start, stop, 512):
                     some = slice(at, min(stop, at + 512))
-                    for query_id, query, scores in zip(ids[some], vectors[some], vectors[some] @ own.T, strict=True):
-                        near, exact = _best(own, own_ids, query, query_id, scores, neighbours)
-                        out.append((np.full(len(near), query_id), near, exact))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out, strict=True)], ["query_id", "id", "score"])
-
-    placed = rows.select("id", "vector").mapInArrow(place, "leaf int, id long, vector array<double>")
+                    if len(own):
+                        out.append(_best(own, own_ids, vectors[some], ids[some], neighbours))
+                        held += len(out[-1][0])
+            if held > HELD_ROWS:
+                out = [_best_of_all(out, neighbours)]
+                held = len(out[0][0])
+                if held > HELD_ROWS // 2:  # too many queries to go on holding
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in out[0]], ["query_id", "id", "score"])
+                    out, held = [], 0
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _best_of_all(out, neighbours)], ["query_id", "id", "score"])
+
+    placed = rows.select("id", "vector").mapInArrow(place, f"leaf int, id long, vector {kind}")
     # The tree has at most LARGEST_TREE leaves, so this table is small whatever the input.
     sizes = F.broadcast(placed.groupBy("leaf").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("blocks")))
     own = placed.join(sizes, "leaf").select("leaf", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.lit(False).alias("visits"), "id", "vector")
-    asked = rows.where("asks").select("id", "vector").mapInArrow(ask, "leaf int, id long, vector array<double>").join(sizes, "leaf")
+    asked = rows.where("asks").select("id", "vector").mapInArrow(ask, f"leaf int, id long, vector {kind}").join(sizes, "leaf")
     asked = asked.select("leaf", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("visits"), "id", "vector")
     tiles = own.union(asked).repartition("leaf", "block").sortWithinPartitions("leaf", "block", "visits")
     found = tiles.mapInArrow(compare, "query_id long, id long, score double")
