@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES, rows: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -30,6 +30,21 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLI
             start = stop
 
 
+def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
+    """The rows of sorted batches, those with one key together; one group at a time is in Python's memory."""
+    last, rows = None, []
+    for batch in batches:
+        keys = batch.column(key).to_pylist()
+        for at, value in enumerate(keys):
+            if rows and value != last:
+                yield rows
+                rows = []
+            last = value
+            rows += batch.slice(at, 1).to_pylist()
+    if rows:
+        yield rows
+
+
 def gather(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenate the runs ``pool[start : start + length]``."""
     ends = np.cumsum(lengths)

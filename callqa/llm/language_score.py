@@ -17,17 +17,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callqa.llm.batches import offsets, text_slices
+from callqa.llm.batches import groups, offsets, text_slices
 from callqa.llm.ngram_trie import NgramTrie
 from callqa.llm.staging import staged
 
 FREQUENT_SHARE = 20_000
-SHARD_PAIRS = 3_000_000
+SHARD_PAIRS = 2_000_000
 BACKOFF_COUNTS = 4.0
 SLICE_ROWS = 60_000
+SLICE_BYTES = 3 << 20
 END = np.uint64(1)
 _RARE, _RARE_WORD = np.uint64(1 << 63), np.uint32(1 << 31)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -57,7 +59,7 @@ class WordCounts:
         """One word of probability is shared by all that are not frequent, and by one unseen word."""
         rest = self.tokens - self.counts.sum() + 1
         self.frequent_log = np.log10(self.counts / (self.tokens + 1))
-        self.rare_log = float(np.log10(rest / (self.tokens + 1) / (self.words - len(self.counts) + 1)))
+        self.rare_log = float(np.log10(rest / (self.tokens + 1) / max(1, self.words - len(self.counts) + 1)))
 
     def place(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each token among the frequent words, and whether it is one."""
@@ -69,7 +71,7 @@ def count_words(df: DataFrame) -> tuple[DataFrame, WordCounts, int]:
     """Counts of ``(text, learns)``: a table of all words, the totals with the frequent ones, and the tokens of all texts."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_slices(batches, "text", rows=SLICE_ROWS):
+        for part, texts in text_slices(batches, "text", limit=SLICE_BYTES, rows=SLICE_ROWS):
             tokens, lengths = _tokens(texts)
             learns = np.repeat(part.column("learns").to_numpy(zero_copy_only=False), lengths)
             words, index = np.unique(tokens, return_inverse=True)
@@ -104,7 +106,7 @@ def score_texts(df: DataFrame, learns: Column, id: str = "doc_id", text: str = "
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pack the pairs of each slice of texts by shard; what needs no look-up goes along with the first."""
         known = shared.value
-        for turn, (part, texts) in enumerate(text_slices(batches, "text", rows=SLICE_ROWS)):
+        for turn, (part, texts) in enumerate(text_slices(batches, "text", limit=SLICE_BYTES, rows=SLICE_ROWS)):
             tokens, lengths = _tokens(texts)
             row = np.repeat(np.arange(len(texts)), lengths)
             place, frequent = known.place(tokens)
@@ -122,64 +124,76 @@ def score_texts(df: DataFrame, learns: Column, id: str = "doc_id", text: str = "
             order = np.argsort((shard.astype(np.uint64) << np.uint64(48)) | (context * _MIX >> np.uint64(16)))
             shard, context, word, owner = shard[order], context[order], word[order], owner[order]
             bounds = np.searchsorted(shard, np.arange(shards + 1))
-            ids, learning = part.column("id").to_pylist(), np.packbits(part.column("learns").to_numpy(zero_copy_only=False)).tobytes()
-            carrier, out = turn % shards, []
+            learning = np.packbits(part.column("learns").to_numpy(zero_copy_only=False)).tobytes()
+            name, carrier, out = (TaskContext.get().partitionId() << 32) + turn, turn % shards, []
             for k in range(shards):
                 a, b = bounds[k], bounds[k + 1]
                 if a == b and k != carrier:
                     continue
-                run = np.flatnonzero(np.r_[a < b, context[a + 1 : b] != context[a : b - 1]]) if a < b else np.zeros(0, np.int64)
-                own = np.concatenate([lengths, np.bincount(row, seen, len(texts)), base, start]) if k == carrier else np.zeros(0)
+                run = np.flatnonzero(np.r_[True, context[a + 1 : b] != context[a : b - 1]]) if a < b else np.zeros(0, np.int64)
                 runs = np.diff(np.r_[run, b - a]).astype(np.uint32)
-                out.append((k, ids, learning, context[a:b][run].tobytes(), runs.tobytes(), word[a:b].tobytes(), owner[a:b].tobytes(), own.tobytes()))
+                ids = own = None
+                if k == carrier:
+                    ids, own = part.column("id").to_pylist(), np.concatenate([lengths, np.bincount(row, seen, len(texts)), base, start]).tobytes()
+                out.append((k, name, learning, context[a:b][run].tobytes(), runs.tobytes(), word[a:b].tobytes(), owner[a:b].tobytes(), ids, own))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), _PACKED.types, strict=True)], schema=_PACKED)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, parts = None, []
-        for batch in batches:
-            for item in batch.to_pylist():
-                if item["shard"] != shard and parts:
-                    yield _score_shard(parts, shared.value)
-                    parts = []
-                shard = item["shard"]
-                parts.append(item)
-        if parts:
+        for parts in groups(batches, "shard"):
             yield _score_shard(parts, shared.value)
 
-    packed = rows.mapInArrow(deal, "shard int, ids array<long>, learns binary, contexts binary, runs binary, words binary, owners binary, own binary")
-    sums = packed.repartition("shard").sortWithinPartitions("shard").mapInArrow(score, "id long, rows long, tokens long, known long, base double, score double")
-    total = sums.where("id is not null").groupBy("id").agg(*(F.sum(c).alias(c) for c in ("rows", "tokens", "known", "base", "score")))
+    def sum_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What all shards say of the texts of one slice."""
+        for parts in groups(batches, "slice"):
+            whole = next(p for p in parts if p["own"])
+            sums = np.frombuffer(whole["own"]).reshape(4, -1).copy()
+            for p in parts:
+                owner = np.frombuffer(p["owners"], np.uint16)
+                for total, name, kind in zip(sums[1:], ("known", "base", "score"), (np.uint32, np.float64, np.float32), strict=True):
+                    total[owner] += np.frombuffer(p[name], kind)
+            yield pa.RecordBatch.from_arrays([pa.array(whole["ids"], pa.int64()), *map(pa.array, sums)], ["id", "tokens", "known", "base", "score"])
+
+    packed = rows.mapInArrow(deal, "shard int, slice long, learns binary, contexts binary, runs binary, words binary, owners binary, ids array<long>, own binary")
+    parts = packed.repartition("shard").sortWithinPartitions("shard").mapInArrow(
+        score, "slice long, owners binary, known binary, base binary, score binary, ids array<long>, own binary"
+    )
+    sums = parts.repartition("slice").sortWithinPartitions("slice").mapInArrow(sum_up, "id long, tokens double, known double, base double, score double")
+    mean = sums.where("id is not null").groupBy("id").agg(*(F.avg(c).alias(c) for c in ("tokens", "known", "base", "score")))
     smoothed = float(np.log10(counts.tokens + counts.words + 1))
-    return total.select(
+    return mean.select(
         F.col("id").alias(id),
-        (F.col("tokens") / F.col("rows")).cast("long").alias("n_tokens"),
-        (F.col("known") / F.col("rows")).cast("long").alias("n_known"),
+        F.col("tokens").cast("long").alias("n_tokens"),
+        F.col("known").cast("long").alias("n_known"),
         F.lit(counts.tokens).cast("long").alias("train_tokens"),
-        ((F.col("base") - F.col("tokens") * smoothed) / F.col("rows")).alias("base_score"),
-        (F.col("score") / F.col("rows")).alias("score"),
+        (F.col("base") - F.col("tokens") * smoothed).alias("base_score"),
+        "score",
     )
 
 
 _PACKED = pa.schema([
-    ("shard", pa.int32()), ("ids", pa.list_(pa.int64())), ("learns", pa.binary()), ("contexts", pa.binary()),
-    ("runs", pa.binary()), ("words", pa.binary()), ("owners", pa.binary()), ("own", pa.binary()),
+    ("shard", pa.int32()), ("slice", pa.int64()), ("learns", pa.binary()), ("contexts", pa.binary()), ("runs", pa.binary()),
+    ("words", pa.binary()), ("owners", pa.binary()), ("ids", pa.list_(pa.int64())), ("own", pa.binary()),
+])
+_PARTS = pa.schema([
+    ("slice", pa.int64()), ("owners", pa.binary()), ("known", pa.binary()), ("base", pa.binary()), ("score", pa.binary()),
+    ("ids", pa.list_(pa.int64())), ("own", pa.binary()),
 ])
 
 
 def _score_shard(parts: list[dict], known: WordCounts) -> pa.RecordBatch:
     """Build the trie of one shard from its training pairs, and sum up what its pairs give each text."""
     read = lambda name, kind: np.concatenate([np.frombuffer(p[name], kind) for p in parts])
-    sizes = np.array([len(p["ids"]) for p in parts])
-    learns = np.concatenate([np.unpackbits(np.frombuffer(p["learns"], np.uint8), count=n) for p, n in zip(parts, sizes, strict=True)]).astype(bool)
+    sizes = np.array([8 * len(p["learns"]) for p in parts])
+    learns = np.unpackbits(read("learns", np.uint8)).astype(bool)
     pairs = [len(p["words"]) // 4 for p in parts]
     context, word = np.repeat(read("contexts", np.uint64), read("runs", np.uint32)), read("words", np.uint32)
-    owner = read("owners", np.uint16) + np.repeat(offsets(sizes)[:-1], pairs)
+    owner = read("owners", np.uint16) + np.repeat(offsets(sizes)[:-1].astype(np.int32), pairs)
     order = np.lexsort((word, context))
     context, word, owner = context[order], word[order], owner[order]
     weight = learns[owner]
 
     new = np.r_[True, (context[1:] != context[:-1]) | (word[1:] != word[:-1])] if len(word) else np.zeros(0, bool)
-    pair = np.cumsum(new) - 1
+    pair = np.cumsum(new, dtype=np.int32) - 1
     context, word = context[new], word[new]
     times = np.bincount(pair, weight, len(word))
     # How often each context was seen: frequent words bring the count along, others are all in this shard.
@@ -197,14 +211,13 @@ def _score_shard(parts: list[dict], known: WordCounts) -> pa.RecordBatch:
     log = np.where(found, log, np.log10(BACKOFF_COUNTS / (whole + BACKOFF_COUNTS)) + alone)
 
     total = int(sizes.sum())
-    out = {"rows": np.zeros(total), "tokens": np.zeros(total), "known": np.bincount(owner, (rare & (whole > 0))[pair], total)}
-    out["base"] = np.bincount(owner, np.where(rare, np.log10(whole + 1), 0)[pair], total)
-    out["score"] = np.bincount(owner, log[pair], total)
-    for p, start, size in zip(parts, offsets(sizes), sizes, strict=False):
-        if p["own"]:
-            for name, values in zip(("tokens", "known", "base", "score"), np.frombuffer(p["own"]).reshape(4, size), strict=True):
-                out[name][start : start + size] += values
-            out["rows"][start : start + size] = 1
-    ids = pa.array([i for p in parts for i in p["ids"]], pa.int64())
-    counts = [pa.array(out[name].astype(np.int64)) for name in ("rows", "tokens", "known")]
-    return pa.RecordBatch.from_arrays([ids, *counts, pa.array(out["base"]), pa.array(out["score"])], ["id", "rows", "tokens", "known", "base", "score"])
+    touched = np.bincount(owner, minlength=total) > 0
+    known_rare = np.bincount(owner, (rare & (whole > 0))[pair], total).astype(np.uint32)
+    base = np.bincount(owner, np.where(rare, np.log10(whole + 1), 0)[pair], total)
+    score = np.bincount(owner, log[pair], total).astype(np.float32)
+    out = []
+    for p, a, size in zip(parts, offsets(sizes), sizes, strict=False):
+        some = np.flatnonzero(touched[a : a + size])
+        sums = (x[a + some].tobytes() for x in (known_rare, base, score))
+        out.append((p["slice"], some.astype(np.uint16).tobytes(), *sums, p["ids"], p["own"]))
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), _PARTS.types, strict=True)], schema=_PARTS)

@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callqa.llm.batches import offsets, text_slices, with_columns, with_fields
+from callqa.llm.batches import groups, offsets, text_slices, with_columns, with_fields
 
 GROUP_SUFFIXES = 3_000_000
 SLICE_ROWS = 60_000
+SLICE_BYTES = 3 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xC2B2AE3D27D4EB4F)
 _PACKED = pa.schema([("shard", pa.int32()), ("ids", pa.list_(pa.int64())), ("runs", pa.binary()), ("nodes", pa.binary()), ("marked", pa.binary())])
@@ -70,7 +71,7 @@ def repeated_passages(df: DataFrame, length: int = 20, id: str = "doc_id", text:
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pack the suffixes of each slice by group; those that repeat within the slice are marked at once."""
-        for turn, (part, texts) in enumerate(text_slices(batches, "text", rows=SLICE_ROWS)):
+        for turn, (part, texts) in enumerate(text_slices(batches, "text", limit=SLICE_BYTES, rows=SLICE_ROWS)):
             ids = part.column("id").to_numpy()
             order = np.argsort(ids, kind="stable")
             words = [texts[k].split() for k in order]
@@ -102,15 +103,7 @@ def repeated_passages(df: DataFrame, length: int = 20, id: str = "doc_id", text:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), _PACKED.types, strict=True)], schema=_PACKED)
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, parts = None, []
-        for batch in batches:
-            for item in batch.to_pylist():
-                if item["shard"] != shard and parts:
-                    yield _marked(parts, length)
-                    parts = []
-                shard = item["shard"]
-                parts.append(item)
-        if parts:
+        for parts in groups(batches, "shard"):
             yield _marked(parts, length)
 
     packed = rows.mapInArrow(deal, "shard int, ids array<long>, runs binary, nodes binary, marked binary")
