@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callqa.operators.report import BUSINESS_COLUMNS
 from callqa.functions import keys, pii
 from callqa.functions.text import char_count, norm_key, normalise_checklist_text, word_count
-from callqa.operators.dims import account_lookup, dimension, registered_tag_keys, spread_for_cpu
+from callqa.operators.dims import account_lookup, registered_tag_keys
 from callqa.operators.results import stored_prompt_keys
 
 
@@ -44,11 +45,17 @@ def pass_rate_by_month(verdicts: DataFrame) -> DataFrame:
 
 
 def _flag_keys(df: DataFrame, key_sets: dict[str, DataFrame]) -> DataFrame:
-    """Add a boolean column per entry: does ``script_guid`` occur in that key set."""
+    """Add a boolean column per entry: does ``script_guid`` occur in that key set.
+
+    Rows without a key match nothing; they go round the joins, where they would
+    all meet in one task.
+    """
+    keyless = df.filter(F.col("script_guid").isNull()).withColumns({name: F.lit(False) for name in key_sets})
+    df = df.filter(F.col("script_guid").isNotNull())
     for name, ks in key_sets.items():
         marked = ks.select("script_guid").filter(F.col("script_guid").isNotNull()).distinct().withColumn(name, F.lit(True))
         df = df.join(marked, "script_guid", "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
-    return df
+    return df.unionByName(keyless)
 
 
 def monthly_audit_summary(parsed: DataFrame, landed: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -72,7 +79,7 @@ def monthly_audit_summary(parsed: DataFrame, landed: DataFrame, verdicts: DataFr
 def transcript_error_breakdown(parsed: DataFrame) -> DataFrame:
     totals = parsed.groupBy("account_name").agg(F.count(F.lit(1)).alias("_total"))
     errors = parsed.filter("is_error").groupBy("account_name", "details").agg(F.count(F.lit(1)).alias("n_files"))
-    t = dimension(totals.withColumnRenamed("account_name", "_acc"))
+    t = totals.withColumnRenamed("account_name", "_acc")
     joined = errors.join(t, errors["account_name"].eqNullSafe(t["_acc"]))
     return joined.select(
         "account_name",
@@ -123,11 +130,14 @@ def report_changes(history: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def critical_failures(report: DataFrame, levels: Sequence[str] = ("high", "critical")) -> DataFrame:
+    """Per call with a failed item of these levels: how many and which; ``report`` has its rows before numbering."""
     failing = report.filter(
         F.lower(F.trim("criticality")).isin([lv.lower() for lv in levels]) & (F.lower(F.trim("resultstatus")) == "no")
     )
+    rest = [c for c in BUSINESS_COLUMNS if c not in ("script_guid", "evaluationtag")]
     return failing.groupBy("script_guid").agg(
-        F.min_by("accountname", F.col("sl_no")).alias("accountname"),
+        # The account named in the call's first failing row, in report order.
+        F.min_by("accountname", F.struct("_src", "evaluationtag", *rest)).alias("accountname"),
         F.count(F.lit(1)).alias("n_failed"),
         F.array_sort(F.collect_set("evaluationtag")).alias("failed_tags"),
     )
@@ -160,12 +170,10 @@ def calls_without_audio(calls: DataFrame, listing: DataFrame) -> DataFrame:
     return waiting.join(stems, "audio_id", "left_anti").select("script_guid", "audio_id", "created_at")
 
 
-# ISO 8601 UTC timestamps, with and without fractional seconds.
-ISO_UTC_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss'Z'", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
-
-
 def late_transcripts(header: DataFrame, parsed: DataFrame) -> DataFrame:
-    call_ts = F.coalesce(*[F.try_to_timestamp(F.col("call_timestamp"), F.lit(f)) for f in ISO_UTC_FORMATS])
+    # ISO 8601 in UTC, with any number of fraction digits.
+    iso = F.col("call_timestamp").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.]\d+)?)?Z$")
+    call_ts = F.when(iso, F.regexp_replace("call_timestamp", r"([.]\d{6})\d+", "$1").try_cast("timestamp"))
     timed = header.filter("is_object").select("path", "modification_time", call_ts.alias("call_ts")).filter(
         F.col("call_ts").isNotNull()
     )
@@ -202,7 +210,7 @@ def call_duration_quantiles(docs: DataFrame, parsed: DataFrame, accuracy: int =
     from callqa.operators.transcripts import json_files, strip_bom
 
     seconds = F.from_json(strip_bom(F.col("content")), "struct<durationInTicks:double>")["durationInTicks"] / F.lit(1e7)
-    files = spread_for_cpu(json_files(docs).select("path", "content"))
+    files = json_files(docs).select("path", "content")
     durations = files.select("path", seconds.alias("duration_s")).dropDuplicates(["path"])
     rows = durations.filter(F.col("duration_s").isNotNull()).join(parsed.select("path", "account_name"), "path")
     q = F.percentile_approx("duration_s", [0.5, 0.9, 0.99], accuracy)
@@ -234,8 +242,8 @@ def tag_coverage(checklist_rows: DataFrame, evaluation_tags: DataFrame, prompt_s
         norm_key(F.col("evaluation_tag")).alias("tag"),
         norm_key(F.col("verificationtype")).alias("verification_type"),
     ).agg(F.count(F.lit(1)).alias("n_rows"))
-    registered = dimension(registered_tag_keys(evaluation_tags))
-    asked = dimension(
+    registered = registered_tag_keys(evaluation_tags)
+    asked = (
         stored_prompt_keys(prompt_store)
         .filter(F.col("isenable") == F.lit(True))
         .select(
@@ -266,7 +274,7 @@ def unknown_account_files(docs: DataFrame, tenants: DataFrame) -> DataFrame:
     from callqa.operators.transcripts import json_files
 
     paths = json_files(docs).select("path", keys.first_segment(F.col("path")).alias("folder")).distinct()
-    lookup = dimension(account_lookup(tenants).select("account_key", "is_enabled"))
+    lookup = account_lookup(tenants).select("account_key", "is_enabled")
     joined = paths.join(lookup, F.lower(paths["folder"]) == lookup["account_key"], "left")
     reason = F.when(F.col("account_key").isNull(), F.lit("unknown")).when(
         F.col("is_enabled") == F.lit(False), F.lit("disabled")
@@ -308,15 +316,24 @@ def answer_latency_by_account(parsed: DataFrame, landed: DataFrame, answers: Dat
 def batch_progress(parsed: DataFrame, landed: DataFrame, stored: DataFrame, answers: DataFrame) -> DataFrame:
     rows = parsed.filter(F.col("batch_id").isNotNull()).join(landed, "path")
     rows = _flag_keys(rows, {"_stored": stored, "_answered": answers})
-    guid = F.col("script_guid")
-    return rows.groupBy("batch_id").agg(
+    # Paths are distinct already; a call may have several, so files are counted per call first.
+    per_call = rows.groupBy("batch_id", "script_guid").agg(
+        F.min("account_name").alias("account_name"),
+        F.count("*").alias("n"),
+        F.count_if("is_error").alias("e"),
+        F.bool_or("_stored").alias("s"),
+        F.bool_or("_answered").alias("a"),
+        F.min("modification_time").alias("first"),
+        F.max("modification_time").alias("last"),
+    )
+    return per_call.groupBy("batch_id").agg(
         F.min("account_name").alias("account_name"),
-        F.count_distinct("path").alias("n_files"),
-        F.count_if("is_error").alias("n_errors"),
-        F.count_distinct(F.when(F.col("_stored"), guid)).alias("n_already_stored"),
-        F.count_distinct(F.when(F.col("_answered"), guid)).alias("n_answered"),
-        F.min("modification_time").alias("first_landed"),
-        F.max("modification_time").alias("last_landed"),
+        F.sum("n").alias("n_files"),
+        F.sum("e").alias("n_errors"),
+        F.count_if("s").alias("n_already_stored"),
+        F.count_if("a").alias("n_answered"),
+        F.min("first").alias("first_landed"),
+        F.max("last").alias("last_landed"),
     )
 
 
@@ -351,7 +368,7 @@ def checklist_version_diff(checklist_rows: DataFrame) -> DataFrame:
             F.col("sheet_row"),
         ).alias("v")
     )
-    s = dimension(sheets)
+    s = sheets
     old = firsts.join(s, (firsts["account_id"] == s["account_id"]) & (firsts["sheet_file"] == s["old_sheet"])).select(
         firsts["account_id"], "tag", F.col("v").alias("old_v")
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callqa.operators.dims import dimension
 
 # (table, primary-key column) pairs.
 PRIMARY_KEYS = (
@@ -41,7 +40,7 @@ def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
             ).filter(F.col("violation").isNotNull())
         )
     for table, col, ref_table, ref_col in FOREIGN_KEYS:
-        ref = dimension(tables[ref_table].select(F.col(ref_col).cast("string").alias("value")).distinct())
+        ref = tables[ref_table].select(F.col(ref_col).cast("string").alias("value")).distinct()
         values = tables[table].select(F.col(col).cast("string").alias("value")).filter(F.col("value").isNotNull())
         missing = values.join(ref, "value", "left_anti").groupBy("value").agg(F.count(F.lit(1)).alias("n_rows"))
         parts.append(
@@ -59,72 +58,36 @@ def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-MAX_STAGES = 1000
-
-
-def stage_list(stages: DataFrame):
-    """The configured pipeline stages as a literal array of ``struct(id, name)``.
-
-    Stages are a short configuration list (one row per pipeline step), so the
-    list is read once and attached to each account row instead of pairing
-    tables.
-    """
-    rows = stages.select("component_id", "component_name").limit(MAX_STAGES + 1).collect()
-    if len(rows) > MAX_STAGES:
-        raise ValueError(f"more than {MAX_STAGES} stages configured")
-    items = [F.struct(F.lit(r.component_id).cast("int").alias("id"), F.lit(r.component_name).alias("name")) for r in rows]
-    return F.array(*items) if items else F.array().cast("array<struct<id:int,name:string>>")
-
-
 def stage_settings(tenants: DataFrame, stages: DataFrame, stage_params: DataFrame) -> DataFrame:
-    """Every enabled account and stage with its enabled settings rows summarised.
+    """The enabled settings that enabled accounts have, one row per account and stage.
 
-    ``n_settings`` counts enabled rows; ``settings`` is the parsed JSON of the
-    single row when there is exactly one; ``reason`` is NULL when usable, else
-    'missing', 'ambiguous' or 'bad_json'.
+    ``n_settings`` counts enabled rows.  With exactly one, ``settings`` is its
+    parsed JSON; with more, nothing tells which row holds, so all values are
+    NULL.  ``reason`` is NULL when the stage can run, else 'ambiguous' or 'bad_json'.
     """
     enabled = stage_params.filter(F.col("isenable") == F.lit(True))
+    values = F.struct("parameterjson", "timeout_seconds", "num_workers")
     per_pair = enabled.groupBy(F.col("accountid").alias("account_id"), F.col("componentid").alias("component_id")).agg(
-        F.count(F.lit(1)).alias("n_settings"),
-        F.first("parameterjson").alias("parameterjson"),
-        F.first("timeout_seconds").alias("timeout_seconds"),
-        F.first("num_workers").alias("num_workers"),
+        F.count(F.lit(1)).alias("n_settings"), F.first(values).alias("v")
     )
     accounts = tenants.filter(F.col("is_enabled") == F.lit(True)).select("account_id", "accountname")
-    pairs = accounts.select("*", F.inline(stage_list(stages))).select(
-        "account_id", "accountname", F.col("id").alias("component_id"), F.col("name").alias("component_name")
-    )
-    joined = pairs.join(dimension(per_pair), ["account_id", "component_id"], "left")
-    n = F.coalesce(F.col("n_settings"), F.lit(0))
-    is_object = F.coalesce(F.json_object_keys(F.col("parameterjson")).isNotNull(), F.lit(False))
-    reason = (
-        F.when(n == 0, F.lit("missing"))
-        .when(n > 1, F.lit("ambiguous"))
-        .when(~is_object, F.lit("bad_json"))
-    )
-    settings = F.when(n == 1, F.from_json("parameterjson", "map<string,string>"))
+    joined = per_pair.join(accounts, "account_id").join(stages.select("component_id", "component_name"), "component_id")
+    only = F.when(F.col("n_settings") == 1, F.col("v"))
+    is_object = F.coalesce(F.json_object_keys(only["parameterjson"]).isNotNull(), F.lit(False))
     return joined.select(
         "account_id",
         "accountname",
         "component_id",
         "component_name",
-        n.alias("n_settings"),
-        "timeout_seconds",
-        "num_workers",
-        settings.alias("settings"),
-        reason.alias("reason"),
+        "n_settings",
+        only["timeout_seconds"].alias("timeout_seconds"),
+        only["num_workers"].alias("num_workers"),
+        F.from_json(only["parameterjson"], "map<string,string>").alias("settings"),
+        F.when(F.col("n_settings") > 1, F.lit("ambiguous")).when(~is_object, F.lit("bad_json")).alias("reason"),
     )
 
 
-def missing_stage_settings(tenants: DataFrame, stages: DataFrame, stage_params: DataFrame) -> DataFrame:
-    """Enabled accounts whose settings for a stage are missing, ambiguous or unreadable."""
-    s = stage_settings(tenants, stages, stage_params)
-    return s.filter(F.col("reason").isNotNull()).select("account_id", "component_name", "reason")
-
-
 def accounts_ready_for(tenants: DataFrame, stages: DataFrame, stage_params: DataFrame, stage: str) -> DataFrame:
     """Enabled accounts with exactly one readable enabled settings row for ``stage``."""
-    s = stage_settings(tenants, stages, stage_params)
-    return s.filter((F.col("component_name") == stage) & F.col("reason").isNull()).select(
-        "account_id", "accountname", "settings"
-    )
+    named = stages.filter(F.col("component_name") == stage)
+    return stage_settings(tenants, named, stage_params).filter(F.col("reason").isNull()).select("account_id", "accountname", "settings")

@@ -1,12 +1,10 @@
-"""Small configuration dimensions and how they are joined.
+"""Small configuration tables in the form that joins need.
 
 Tenants, stages, settings, checklists, tags and stored prompts are configured
-by people and stay small whatever the call volume.  Joins to them are marked
-with ``dimension``: Spark's planner broadcasts a side whose estimated size is
-under ``spark.sql.autoBroadcastJoinThreshold`` (and AQE does so again at run
-time from the actual shuffle size), and plans a shuffle join beyond it.  The
-size check thus happens once, inside the query's own planning, instead of as
-an extra job or optimiser pass per dimension.
+by people and stay small whatever the call volume.  Joins to them carry no
+hint: Spark sends a side to all tasks when its size is under
+``spark.sql.autoBroadcastJoinThreshold``, also at run time, and shuffles both
+sides beyond it.
 """
 
 from __future__ import annotations
@@ -16,23 +14,6 @@ from pyspark.sql import functions as F
 
 from callqa.functions.text import norm_key
 
-def dimension(df: DataFrame) -> DataFrame:
-    """A configuration-sized join side, left to Spark's size-checked broadcast."""
-    return df
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
-
-    Parsing and regex work are CPU-bound per row; a few large files (or one
-    row group) would otherwise leave most cores idle.  Inputs that already
-    have enough partitions are returned unchanged, so no shuffle is added.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
 
 def account_lookup(tenants: DataFrame) -> DataFrame:
     """One row per case-folded account name: ``account_key, account_id, account_name, is_enabled``."""
@@ -44,19 +25,6 @@ def account_lookup(tenants: DataFrame) -> DataFrame:
     )
 
 
-def attach_account(df: DataFrame, tenants: DataFrame, name_col: str, how: str = "left") -> DataFrame:
-    """Add ``account_id``, ``account_name`` and ``account_enabled`` by case-insensitive name."""
-    lookup = broadcast_if_small(
-        account_lookup(tenants).select(
-            "account_key",
-            "account_id",
-            "account_name",
-            F.col("is_enabled").alias("account_enabled"),
-        )
-    )
-    return df.join(lookup, F.lower(df[name_col]) == lookup["account_key"], how).drop("account_key")
-
-
 def tag_ids(evaluation_tags: DataFrame) -> DataFrame:
     """Registered tag names with their smallest id: ``tag, evaluation_tag_id``."""
     return evaluation_tags.groupBy(F.col("evaluationtag_name").alias("tag")).agg(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from callqa.executors import ship_with_tasks
 from callqa.functions.keys import script_part
 from callqa.functions.prompts import prompt_map
-from callqa.operators.dims import account_lookup, dimension
+from callqa.operators.dims import account_lookup
 from callqa.operators.results import stored_prompt_keys
 
 ship_with_tasks(__name__)
@@ -44,10 +44,10 @@ def active_prompts(prompt_store: DataFrame) -> DataFrame:
 def calls_with_prompts(calls: DataFrame, prompt_store: DataFrame, tenants: DataFrame) -> DataFrame:
     """Each call paired with its account's active prompts and the text that prompt reads."""
     account = script_part(F.col("script_guid"), 1)
-    lookup = dimension(account_lookup(tenants).select("account_key", "account_id", "account_name"))
+    lookup = account_lookup(tenants).select("account_key", "account_id", "account_name")
     keyed = calls.select("script_guid", "agent_text", "customer_text", F.lower(account).alias("_acc"))
     keyed = keyed.join(lookup, keyed["_acc"] == lookup["account_key"]).drop("_acc", "account_key")
-    prompts = dimension(active_prompts(prompt_store))
+    prompts = active_prompts(prompt_store)
     paired = keyed.join(prompts, "account_id")
     text = F.when(F.col("verification_group") == "agent", F.col("agent_text")).when(
         F.col("verification_group") == "customer", F.col("customer_text")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from callqa.functions import pii
 from callqa.functions.flags import na_to_null
-from callqa.operators.dims import spread_for_cpu
 
 
 def pending_scrub(calls: DataFrame) -> DataFrame:
@@ -75,7 +74,7 @@ def redact_until_clean(stored: DataFrame) -> DataFrame:
 def redact_text_table(df: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Redacted text and finding count for every row of a text table."""
     text = F.col(text_col)
-    return spread_for_cpu(df.select(key, text_col)).select(
+    return df.select(key, text_col).select(
         key,
         pii.redact(text).alias("text_redacted"),
         pii.finding_count(text).cast("int").alias("n_findings"),

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from callqa.functions.flags import legacy_flag_text, text_to_bool
 from callqa.functions.text import normalise_checklist_text
-from callqa.operators.dims import dimension
 from callqa.operators.numbering import number_rows
 
 BUSINESS_COLUMNS = [
@@ -59,8 +58,8 @@ def fresh_report_rows(verdicts: DataFrame, checklist_rows: DataFrame, tenants: D
 
     ``calls`` holds ``script_guid, is_unauthenticated``, one row per call.
     """
-    scen = dimension(scenarios_by_id(checklist_rows))
-    names = dimension(tenants.select("account_id", "accountname"))
+    scen = scenarios_by_id(checklist_rows)
+    names = tenants.select("account_id", "accountname")
     joined = verdicts.join(scen, "audit_scenario_id").join(names, "account_id").join(calls, "script_guid")
     return joined.select(
         "script_guid",
@@ -85,11 +84,11 @@ def report_order() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in ["script_guid", "_src", "evaluationtag", *rest]]
 
 
-def merge_and_number(history: DataFrame, fresh: DataFrame, run_ts: Column, refilter_history: bool = True) -> DataFrame:
-    """Union history and fresh rows, drop repeats, filter by authentication and number.
+def merge_rows(history: DataFrame, fresh: DataFrame, refilter_history: bool = True) -> DataFrame:
+    """Union history and fresh rows, drop repeats and filter by authentication; ``_src`` is 1 for fresh rows.
 
     Everything is range-partitioned by call once: the de-duplication, the
-    per-call first-row flag and the numbering all reuse that partitioning.
+    per-call first-row flag and a later numbering all reuse that partitioning.
     With ``refilter_history=False`` calls that have no fresh row keep their
     published rows as they are, so publishing again without new verdicts
     changes nothing.
@@ -97,10 +96,8 @@ def merge_and_number(history: DataFrame, fresh: DataFrame, run_ts: Column, refil
     both = history.select(*BUSINESS_COLUMNS, F.lit(0).alias("_src")).unionByName(
         fresh.select(*BUSINESS_COLUMNS, F.lit(1).alias("_src"))
     )
-    n = int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = both.repartitionByRange(n, F.col("script_guid").asc_nulls_first())
+    ranged = both.repartitionByRange(F.col("script_guid").asc_nulls_first())
     unique = ranged.groupBy(*BUSINESS_COLUMNS).agg(F.min("_src").alias("_src"))
-    order = report_order()
     rest = [c for c in BUSINESS_COLUMNS if c not in ("script_guid", "evaluationtag")]
     first_flag = F.min_by("isunauthenticatedscript", F.struct("_src", "evaluationtag", *rest)).over(
         Window.partitionBy("script_guid")
@@ -116,8 +113,12 @@ def merge_and_number(history: DataFrame, fresh: DataFrame, run_ts: Column, refil
     )
     if not refilter_history:
         keep = ~F.col("_touched") | keep
-    kept = flagged.filter(keep).drop("_first", "_touched")
-    numbered = number_rows(kept, order, name="sl_no", already_ranged=True)
+    return flagged.filter(keep).drop("_first", "_touched")
+
+
+def number_report(merged: DataFrame, run_ts: Column) -> DataFrame:
+    """Merged rows with serial numbers in report order and the run time."""
+    numbered = number_rows(merged, report_order(), name="sl_no", already_ranged=True)
     return numbered.select(
         "sl_no",
         *BUSINESS_COLUMNS,
@@ -136,21 +137,20 @@ def filter_accounts(verdicts: DataFrame, tenants: DataFrame, accounts: Sequence[
     if missing:
         raise ValueError(f"unknown account names: {missing}")
     ids = tenants.filter(F.lower("accountname").isin(names)).select("account_id")
-    return verdicts.join(dimension(ids), "account_id", "left_semi")
+    return verdicts.join(ids, "account_id", "left_semi")
 
 
-def publish_report(
+def report_rows(
     verdicts: DataFrame,
     checklist_rows: DataFrame,
     tenants: DataFrame,
     calls: DataFrame,
     history: DataFrame | None,
-    run_ts: Column,
     accounts: Sequence[str] | None = None,
     month: str | None = None,
     refilter_history: bool = True,
 ) -> DataFrame:
-    """The full report: fresh rows merged with history, filtered and numbered.
+    """The full report without numbers: fresh rows merged with history and filtered.
 
     ``month`` (yyyyMM) optionally limits fresh verdicts to those received in it.
     """
@@ -160,7 +160,7 @@ def publish_report(
     fresh = fresh_report_rows(v, checklist_rows, tenants, calls)
     if history is None:
         history = fresh.limit(0)
-    return merge_and_number(history, fresh, run_ts, refilter_history)
+    return merge_rows(history, fresh, refilter_history)
 
 
 def dedupe_history(history: DataFrame) -> DataFrame:

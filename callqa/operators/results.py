@@ -9,7 +9,6 @@ from callqa.functions import answers as A
 from callqa.functions.prompts import prompt_keys
 from callqa.operators.dims import (
     account_lookup,
-    dimension,
     scenario_by_account_tag,
     tag_ids,
 )
@@ -88,7 +87,7 @@ def latest_answers(model_answers: DataFrame, tenants: DataFrame) -> DataFrame:
     accounts keep a NULL ``account_id``.
     """
     rows = answer_rows(model_answers).filter("payload_ok")
-    lookup = dimension(account_lookup(tenants).select("account_key", "account_id"))
+    lookup = account_lookup(tenants).select("account_key", "account_id")
     rows = rows.join(lookup, F.lower(rows["account_name"]) == lookup["account_key"], "left").drop("account_key")
     group = ["script_guid", "account_id", "agent_prompts_id", "customer_prompts_id"]
     payload = F.struct(*[F.col(c) for c in rows.columns if c not in group])
@@ -112,13 +111,13 @@ def stored_prompt_keys(prompt_store: DataFrame) -> DataFrame:
 def candidate_verdicts(model_answers, tenants, evaluation_tags, checklist_rows) -> DataFrame:
     """Latest-answer verdicts with their tag id and checklist scenario (NULL when absent)."""
     verdicts = explode_verdicts(latest_answers(model_answers, tenants))
-    tags = dimension(tag_ids(evaluation_tags))
-    scen = dimension(scenario_by_account_tag(checklist_rows))
+    tags = tag_ids(evaluation_tags)
+    scen = scenario_by_account_tag(checklist_rows)
     return verdicts.join(tags, "tag", "left").join(scen, ["account_id", "tag"], "left")
 
 
 def _prompt_hits(cands: DataFrame, prompt_store: DataFrame) -> DataFrame:
-    prompts = dimension(stored_prompt_keys(prompt_store).drop("account_id", "isenable"))
+    prompts = stored_prompt_keys(prompt_store).drop("account_id", "isenable")
     ready = cands.filter(
         F.col("account_id").isNotNull()
         & F.col("evaluation_tag_id").isNotNull()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from callqa.functions import keys
 from callqa.functions.flags import legacy_bool, na_to_null
-from callqa.operators.dims import account_lookup, dimension, spread_for_cpu
+from callqa.operators.dims import account_lookup
 
 FORMAT_ERROR = "Json is not in expected format"
 NO_BATCH = "Batch id not found"
@@ -63,24 +63,33 @@ def _has_channel(phrases: Column, channel: int) -> Column:
     return F.coalesce(F.exists(phrases, lambda p: p["channel"] == channel), F.lit(False))
 
 
-def parse_transcripts(docs: DataFrame, tenants: DataFrame) -> DataFrame:
-    """One call row per distinct transcript path: key parts, texts, flags and error class."""
+def call_keys(files: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Add what a transcript's path alone says: account, batch, audio and call key."""
     path = F.col("path")
-    files = spread_for_cpu(json_files(docs).select("path", "content")).select(
-        "path",
-        strip_bom(F.col("content")).alias("_body"),
-        keys.first_segment(path).alias("_folder"),
+    parts = files.select(
+        "*",
+        F.lower(keys.first_segment(path)).alias("_folder"),
         keys.batch_id_from_path(path).alias("batch_id"),
         keys.file_stem(path).alias("audio_id"),
     )
-    lookup = dimension(account_lookup(tenants).select("account_key", "account_name"))
-    joined = files.join(lookup, F.lower(files["_folder"]) == lookup["account_key"], "left").select(
-        "path",
-        "_body",
-        "batch_id",
-        "audio_id",
-        "account_name",
-        F.json_object_keys("_body").alias("_keys"),
+    lookup = account_lookup(tenants).select("account_key", "account_name")
+    named = parts.join(lookup, parts["_folder"] == lookup["account_key"], "left").drop("_folder", "account_key")
+    guid = keys.script_guid(F.col("account_name"), F.col("batch_id"), F.col("audio_id"))
+    return named.withColumn("script_guid", guid)
+
+
+def is_json_object(body: Column) -> Column:
+    """True for one whole JSON object; text after its closing brace makes it false."""
+    whole = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.json_object_keys(body).isNotNull() & F.coalesce(whole, F.lit(False))
+
+
+def parse_transcripts(docs: DataFrame, tenants: DataFrame) -> DataFrame:
+    """One call row per distinct transcript path: key parts, texts, flags and error class."""
+    files = json_files(docs).select("path", strip_bom(F.col("content")).alias("_body"))
+    joined = call_keys(files, tenants).select(
+        "*",
+        F.when(is_json_object(F.col("_body")), F.json_object_keys("_body")).alias("_keys"),
         F.from_json("_body", COMBINED_SCHEMA)[ROOT_KEY].alias("_phrases"),
     )
     phrases = F.col("_phrases")
@@ -110,7 +119,7 @@ def parse_transcripts(docs: DataFrame, tenants: DataFrame) -> DataFrame:
 
     out = joined.select(
         "path",
-        keys.script_guid(F.col("account_name"), F.col("batch_id"), F.col("audio_id")).alias("script_guid"),
+        "script_guid",
         "account_name",
         "batch_id",
         "audio_id",
@@ -123,13 +132,26 @@ def parse_transcripts(docs: DataFrame, tenants: DataFrame) -> DataFrame:
     return out.dropDuplicates(["path"])
 
 
-def new_calls(parsed: DataFrame, stored_keys: DataFrame, run_ts: Column) -> DataFrame:
+def new_files(docs: DataFrame, tenants: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """The files of calls that are not stored yet, one per call (smallest path).
+
+    Which files these are follows from their paths, so no content is read or
+    moved for the others.  ``stored_keys`` has a ``script_guid`` column.
+    """
+    landed = call_keys(json_files(docs).select("path"), tenants).filter(F.col("script_guid").isNotNull())
+    fresh = landed.join(stored_keys.select("script_guid").distinct(), "script_guid", "left_anti")
+    return docs.join(fresh.groupBy("script_guid").agg(F.min("path").alias("path")).select("path"), "path", "left_semi")
+
+
+def new_calls(parsed: DataFrame, stored_keys: DataFrame | None, run_ts: Column) -> DataFrame:
     """Calls not stored yet, one per key (smallest path), stamped with the run time.
 
-    ``stored_keys`` holds a ``script_guid`` column of calls already stored.
+    ``stored_keys`` holds a ``script_guid`` column of calls already stored;
+    ``None`` says that ``parsed`` has none of these.
     """
-    keyed = parsed.filter(F.col("script_guid").isNotNull())
-    fresh = keyed.join(stored_keys.select("script_guid").distinct(), "script_guid", "left_anti")
+    fresh = parsed.filter(F.col("script_guid").isNotNull())
+    if stored_keys is not None:
+        fresh = fresh.join(stored_keys.select("script_guid").distinct(), "script_guid", "left_anti")
     payload = F.struct(*[F.col(c) for c in PARSED_COLUMNS if c != "script_guid"])
     one = fresh.groupBy("script_guid").agg(F.min_by(payload, F.col("path")).alias("c")).select("script_guid", "c.*")
     return one.select(
@@ -159,7 +181,7 @@ def combine_phrases(docs: DataFrame) -> DataFrame:
     """
     body = strip_bom(F.col("content"))
     phrases = F.from_json(body, PHRASES_SCHEMA)["recognizedPhrases"]
-    files = spread_for_cpu(json_files(docs).select("path", "content"))
+    files = json_files(docs).select("path", "content")
     files = files.select("path", phrases.alias("_p")).filter(F.col("_p").isNotNull())
     indexed = files.select(
         "path",
@@ -200,11 +222,11 @@ def transcript_header(docs: DataFrame) -> DataFrame:
     """Top-level ``timestamp`` and ``durationInTicks`` text of each JSON path (object documents only)."""
     body = strip_bom(F.col("content"))
     return (
-        spread_for_cpu(json_files(docs).select("path", "modification_time", "content"))
+        json_files(docs).select("path", "modification_time", "content")
         .select(
             "path",
             "modification_time",
-            F.json_object_keys(body).isNotNull().alias("is_object"),
+            is_json_object(body).alias("is_object"),
             F.get_json_object(body, "$.timestamp").alias("call_timestamp"),
             F.get_json_object(body, "$.durationInTicks").alias("duration_ticks"),
         )

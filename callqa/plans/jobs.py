@@ -34,15 +34,10 @@ def stored_verdicts(t: Tables) -> DataFrame:
     return results.store_model_answers(t.model_answers, t.tenants, t.evaluation_tags, t.checklist_rows, t.prompt_store)
 
 
-def published_report(t: Tables, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    parsed = parsed_calls(t)
-    return report.publish_report(
-        stored_verdicts(t),
-        t.checklist_rows,
-        t.tenants,
-        report.call_flags(parsed),
-        t.report_history,
-        run_ts_col(run_ts),
+def report_rows(t: Tables) -> DataFrame:
+    """The rows of the published report, not numbered yet."""
+    return report.report_rows(
+        stored_verdicts(t), t.checklist_rows, t.tenants, report.call_flags(parsed_calls(t)), t.report_history
     )
 
 
@@ -57,7 +52,8 @@ def parse_transcripts(spark: SparkSession, root: str) -> DataFrame:
 def extract_transcripts(spark: SparkSession, root: str) -> DataFrame:
     """Calls from landed files that are not stored yet, ready to append to the scripts table."""
     t = Tables(spark, root)
-    return transcripts.new_calls(parsed_calls(t), t.stored_scripts, run_ts_col())
+    files = transcripts.new_files(t.transcript_docs, t.tenants, t.stored_scripts)
+    return transcripts.new_calls(transcripts.parse_transcripts(files, t.tenants), None, run_ts_col())
 
 
 def combine_phrases(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +197,7 @@ def answer_latency_by_account(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_audit_report(spark: SparkSession, root: str) -> DataFrame:
     """The numbered per-call, per-item report merged with its history."""
-    return published_report(Tables(spark, root))
+    return report.number_report(report_rows(Tables(spark, root)), run_ts_col())
 
 
 def dedupe_report_history(spark: SparkSession, root: str) -> DataFrame:
@@ -217,12 +213,12 @@ def report_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def critical_failures(spark: SparkSession, root: str) -> DataFrame:
     """Calls failing at least one high or critical checklist item in the report."""
-    return analytics.critical_failures(published_report(Tables(spark, root)))
+    return analytics.critical_failures(report_rows(Tables(spark, root)))
 
 
 def account_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per account: calls passing every item and the mean share of items passed."""
-    return analytics.account_scorecard(published_report(Tables(spark, root)))
+    return analytics.account_scorecard(report_rows(Tables(spark, root)))
 
 
 # ---------------------------------------------------------------- archiving
@@ -262,12 +258,6 @@ def check_integrity(spark: SparkSession, root: str) -> DataFrame:
     return config.check_integrity({n: getattr(t, n) for n in names})
 
 
-def missing_stage_settings(spark: SparkSession, root: str) -> DataFrame:
-    """Enabled accounts whose settings for a stage are missing, ambiguous or unreadable."""
-    t = Tables(spark, root)
-    return config.missing_stage_settings(t.tenants, t.stages, t.stage_params)
-
-
 def monthly_audit_summary(spark: SparkSession, root: str) -> DataFrame:
     """Files, failures, unauthenticated and scored calls per account and landing month."""
     t = Tables(spark, root)
@@ -374,7 +364,7 @@ def pii_entity_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_settings(spark: SparkSession, root: str) -> DataFrame:
-    """Every enabled account and stage with its parsed settings and whether the stage can run."""
+    """The settings that enabled accounts have for each stage, and whether the stage can run with them."""
     t = Tables(spark, root)
     return config.stage_settings(t.tenants, t.stages, t.stage_params)
 

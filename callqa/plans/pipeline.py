@@ -3,16 +3,21 @@
 State is append-only: every run writes only its own partition of each table,
 so a run never rewrites history and never writes over a table it reads.
 
-    <state>/scripts/run_id=<id>/        calls stored by the run (the first run also stores the legacy calls)
+    <state>/landed_calls/run_id=<id>/   transcript files parsed by the run, each file once in all runs
+    <state>/scripts/run_id=<id>/        calls stored by the run
     <state>/scrubbed/run_id=<id>/       calls redacted by the run
     <state>/pii_entities/run_id=<id>/   what the redaction found (types and offsets)
     <state>/raw_answers/run_id=<id>/    evaluator output, written before it is used
+    <state>/evaluated/run_id=<id>/      calls that the evaluator has seen, whether or not a verdict could be stored
     <state>/qa_done/run_id=<id>/        calls whose verdicts were stored by the run
     <state>/audit_results/run_id=<id>/  verdicts re-derived for the calls the run touched, plus one marker per call
     <state>/report/run_id=<id>/         the published report after the run
     <state>/log/run_id=<id>/            one row per stage outcome
     <state>/archive_plans/run_id=<id>/  audio and transcript move plans
-    <state>/runs/<id>/_COMPLETE         written last; only complete runs are read by later runs
+    <state>/runs/<id>/_COMPLETE         written last, with the run's place in the order of completion
+
+Only complete runs are read by later ones, in the order in which they were
+completed, whatever their ids.
 
 Stage flags are derived, not updated: a call is scrubbed when it appears in
 ``scrubbed`` (or was flagged so in the legacy store), and QA-completed when it
@@ -30,8 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from callqa.operators import archive, config, evaluate, pii, report, results, transcripts
-from callqa.operators.dims import dimension
+from callqa.operators import archive, config, evaluate, pii, report, results, stage_log, transcripts
 from callqa.sources import store
 from callqa.sources.tables import Tables
 
@@ -43,6 +47,10 @@ PROMPT_EXECUTION = "PromptExecution"
 PROMPT_RESULT = "PromptResult"
 RESULT_PRESENTATION = "ResultPresentation"
 
+LANDED_SCHEMA = (
+    "path string, script_guid string, account_name string, batch_id string, audio_id string, customer_text string, "
+    "agent_text string, is_unauthenticated boolean, is_error boolean, details string"
+)
 SCRIPT_SCHEMA = (
     "script_guid string, account_name string, batch_id string, audio_id string, customer_text string, "
     "agent_text string, is_unauthenticated boolean, is_error boolean, details string, created_at timestamp, "
@@ -92,16 +100,16 @@ class AuditRun:
         return p, p.getFileSystem(sc._jsc.hadoopConfiguration())
 
     def complete_runs(self) -> list[str]:
+        """Ids of the other complete runs, in the order of their completion."""
         runs, fs = self._fs(f"{self.state}/runs")
         if not fs.exists(runs):
             return []
         jvm = self.spark.sparkContext._jvm
-        done = []
-        for status in fs.listStatus(runs):
-            name = status.getPath().getName()
-            if name < self.run_id and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_COMPLETE")):
-                done.append(name)
-        return sorted(done)
+        marks = [jvm.org.apache.hadoop.fs.Path(s.getPath(), "_COMPLETE") for s in fs.listStatus(runs)]
+        done = [str(m) for m in marks if fs.exists(m) and m.getParent().getName() != self.run_id]
+        if not done:
+            return []
+        return [r.run_id for r in self.spark.read.schema("run_id string, place int").parquet(*done).orderBy("place", "run_id").collect()]
 
     def append(self, df: DataFrame, table: str) -> None:
         """Write ``df`` as this run's partition of ``table``, replacing it on a rerun."""
@@ -136,28 +144,17 @@ class AuditRun:
 
     def ready(self, stage: str) -> DataFrame:
         t = self.inputs
-        return dimension(
-            config.accounts_ready_for(t.tenants, t.stages, t.stage_params, stage).select(
-                "account_id", F.lower("accountname").alias("_ready_key")
-            )
-        )
+        ready = config.accounts_ready_for(t.tenants, t.stages, t.stage_params, stage)
+        return ready.select("account_id", F.lower("accountname").alias("_ready_key"))
 
     def only_ready(self, df: DataFrame, stage: str, name_col: str = "account_name") -> DataFrame:
         ready = self.ready(stage)
         return df.join(ready, F.lower(df[name_col]) == ready["_ready_key"], "left_semi")
 
-    def log(self, outcomes: DataFrame, stage: str) -> None:
-        self.append(store.audit_log(outcomes, stage, self.ts), f"log/stage={stage}")
-
-    @staticmethod
-    def _outcomes(keys: DataFrame, ok: Column, details: Column, file_name: Column | None = None) -> DataFrame:
-        return keys.select(
-            F.lit(None).cast("string").alias("account_id"),
-            F.col("script_guid").alias("guid"),
-            (file_name if file_name is not None else F.lit(None).cast("string")).alias("file_name"),
-            ok.alias("ok"),
-            details.alias("details"),
-        )
+    def log(self, items: DataFrame, stage: str) -> None:
+        """Log ``items`` (``stage_log.ITEM_COLUMNS``) with the account that each belongs to."""
+        rows = stage_log.with_account(items, self.inputs.tenants)
+        self.append(store.audit_log(rows, stage, self.ts), f"log/stage={stage}")
 
     # ------------------------------------------------------------ derived state
 
@@ -177,33 +174,32 @@ class AuditRun:
     def current_results(self) -> DataFrame:
         """Verdicts from the newest run that touched each call."""
         rows = self.read("audit_results", RESULT_SCHEMA)
-        newest = F.max("run_id").over(Window.partitionBy("script_guid"))
-        latest = rows.withColumn("_newest", newest).filter(F.col("run_id") == F.col("_newest"))
+        order = F.array(*(F.lit(r) for r in [*self.visible, self.run_id]))
+        rows = rows.withColumn("_place", F.array_position(order, F.col("run_id")))
+        newest = F.max("_place").over(Window.partitionBy("script_guid"))
+        latest = rows.withColumn("_newest", newest).filter(F.col("_place") == F.col("_newest"))
         return latest.filter(~F.col("is_marker")).select(*_columns(RESULT_SCHEMA)[:-1])
 
     # ------------------------------------------------------------ stages
 
+    def parse_new(self) -> DataFrame:
+        """Parse the files that no complete run has parsed; extraction, its log and the report read the result."""
+        t = self.inputs
+        seen = self.read("landed_calls", LANDED_SCHEMA).select("path")
+        self.append(transcripts.parse_transcripts(t.transcript_docs.join(seen, "path", "left_anti"), t.tenants), "landed_calls")
+        return self.read("landed_calls", LANDED_SCHEMA, [self.run_id])
+
     def extract(self, parsed: DataFrame) -> None:
         t = self.inputs
         stored = self.read("scripts", SCRIPT_SCHEMA).select("script_guid")
         known = t.stored_scripts.select("script_guid").unionByName(stored)
         landed = self.only_ready(parsed, TRANSCRIPT)
         fresh = transcripts.new_calls(landed, known, self.ts).drop("is_transcript_archived", "is_qa_completed")
-        if not self.visible:
-            legacy = transcripts.migrate_stored_scripts(t.stored_scripts)
-            fresh = legacy.select(*_columns(SCRIPT_SCHEMA)).unionByName(fresh.select(*_columns(SCRIPT_SCHEMA)))
         self.append(fresh.select(*_columns(SCRIPT_SCHEMA)), "scripts")
         unkeyed = parsed.filter(F.col("script_guid").isNull())
-        files = landed.unionByName(unkeyed)
-        self.log(
-            self._outcomes(
-                files,
-                ~F.col("is_error") & F.col("script_guid").isNotNull(),
-                F.coalesce("details", F.when(F.col("script_guid").isNull(), F.lit("call key could not be derived"))),
-                F.col("path"),
-            ),
-            TRANSCRIPT,
-        )
+        failure = F.when(F.col("script_guid").isNull(), F.lit("call key could not be derived"))
+        files = landed.unionByName(unkeyed).withColumn("details", F.coalesce("details", failure))
+        self.log(stage_log.transcript_items(files), TRANSCRIPT)
 
     def scrub(self) -> None:
         # Used twice (redaction and entity details), so computed once.
@@ -213,18 +209,20 @@ class AuditRun:
         self.append(pii.entity_details(pending, self.ts), "pii_entities")
         pending.unpersist()
         done = self.read("scrubbed", SCRUBBED_SCHEMA, [self.run_id])
-        self.log(self._outcomes(done, F.lit(True), F.lit(None).cast("string")), PII_SCRUB)
+        self.log(stage_log.call_items(done), PII_SCRUB)
 
     def evaluate(self) -> None:
         t = self.inputs
         scrubbed = self.read("scrubbed", SCRUBBED_SCHEMA).drop("run_id")
-        done = self.read("qa_done", KEY_SCHEMA).select("script_guid")
+        done = self.read("evaluated", KEY_SCHEMA).select("script_guid")
         queue = scrubbed.filter(F.col("is_agent_scrubbed") & F.col("is_customer_scrubbed")).join(
             done, "script_guid", "left_anti"
         )
         queue = self.only_ready(queue, PROMPT_EXECUTION)
         verdicts = evaluate.keyword_verdicts(queue, t.prompt_store, t.tenants)
         self.append(evaluate.verdicts_as_answers(verdicts, t.tenants, self.ts), "raw_answers")
+        self.append(queue.select("script_guid"), "evaluated")
+        self.log(stage_log.call_items(self.read("evaluated", KEY_SCHEMA, [self.run_id])), PROMPT_EXECUTION)
 
     def store_results(self) -> bool:
         t = self.inputs
@@ -239,10 +237,7 @@ class AuditRun:
         payload = results.answer_rows(answers.join(touched, "script_guid", "left_semi")).groupBy("script_guid").agg(
             F.bool_and("payload_ok").alias("ok")
         )
-        self.log(
-            self._outcomes(payload, F.col("ok"), F.when(~F.col("ok"), F.lit("empty evaluator payload"))),
-            PROMPT_RESULT,
-        )
+        self.log(stage_log.call_items(payload, F.when(~F.col("ok"), F.lit("empty payload"))), PROMPT_RESULT)
         written = self.read("audit_results", RESULT_SCHEMA, [self.run_id]).filter(~F.col("is_marker"))
         done = payload.filter("ok").select("script_guid").join(
             written.select("script_guid").distinct(), "script_guid", "left_semi"
@@ -252,7 +247,9 @@ class AuditRun:
 
     def plan_archives(self) -> None:
         t = self.inputs
-        calls = self.calls()
+        legacy = transcripts.migrate_stored_scripts(t.stored_scripts)
+        columns = ["script_guid", "account_name", "audio_id", "is_error", "is_audio_archived"]
+        calls = self.calls().select(*columns).unionByName(legacy.select(*columns))
         audio = archive.plan_audio_archive(
             t.audio_listing, archive.pending_audio_ids(self.only_ready(calls, AUDIO_ARCHIVE))
         )
@@ -264,6 +261,10 @@ class AuditRun:
             ),
             "archive_plans",
         )
+        plans = self.spark.read.parquet(f"{self.state}/archive_plans").filter(F.col("run_id") == self.run_id)
+        for kind, stage in (("audio", AUDIO_ARCHIVE), ("transcript", TRANSCRIPT_ARCHIVE)):
+            failure = F.when(F.col("collision"), F.lit("collision"))
+            self.log(stage_log.file_items(plans.filter(F.col("kind") == kind), failure), stage)
 
     def publish(self, parsed: DataFrame) -> DataFrame:
         t = self.inputs
@@ -275,28 +276,25 @@ class AuditRun:
         touched = self.read("audit_results", RESULT_SCHEMA, [self.run_id]).select("script_guid").distinct()
         verdicts = self.current_results().join(touched, "script_guid", "left_semi")
         verdicts = verdicts.join(self.ready(RESULT_PRESENTATION).select("account_id"), "account_id", "left_semi")
-        out = report.publish_report(
-            verdicts, t.checklist_rows, t.tenants, report.call_flags(parsed), history, self.ts, refilter_history=first
+        merged = report.report_rows(
+            verdicts, t.checklist_rows, t.tenants, report.call_flags(parsed), history, refilter_history=first
         )
-        self.append(out, "report")
+        self.append(report.number_report(merged, self.ts), "report")
+        self.log(stage_log.call_items(touched), RESULT_PRESENTATION)
         return self.read("report", REPORT_SCHEMA, [self.run_id]).drop("run_id")
 
     def run(self, fail_on_error: bool = True) -> DataFrame:
         self.visible = self.complete_runs()
         t = self.inputs
-        # Parsed once and stored: extraction, its log and the report all read it.
-        self.append(transcripts.parse_transcripts(t.transcript_docs, t.tenants), "landed_calls")
-        parsed = store.normalise_timestamps(
-            self.spark.read.parquet(f"{self.state}/landed_calls/run_id={self.run_id}")
-        )
+        parsed = self.parse_new()
         self.extract(parsed)
         self.scrub()
         self.evaluate()
         failed = self.store_results()
         self.plan_archives()
-        out = self.publish(parsed)
+        out = self.publish(self.read("landed_calls", LANDED_SCHEMA))
         store.write_table(
-            self.spark.createDataFrame([(self.run_id,)], "run_id string"), f"{self.state}/runs/{self.run_id}/_COMPLETE",
+            self.spark.createDataFrame([(self.run_id, len(self.visible))], "run_id string, place int").coalesce(1), f"{self.state}/runs/{self.run_id}/_COMPLETE",
             "overwrite",
         )
         if failed and fail_on_error:

@@ -401,17 +401,6 @@ SELECT table_name, column_name, 'pk_null' AS violation, value, n_rows FROM pk WH
 UNION ALL SELECT table_name, column_name, 'pk_duplicate', value, n_rows FROM pk WHERE value IS NOT NULL AND n_rows > 1
 UNION ALL SELECT table_name, column_name, 'fk_missing', value, n_rows FROM fk"""
 
-MISSING_STAGE_SETTINGS = """
-WITH settings AS (
-    SELECT accountid, componentid, count(*) AS n, min(parameterjson) AS j
-    FROM stage_params WHERE isenable GROUP BY 1, 2
-)
-SELECT t.account_id, s.component_name,
-       CASE WHEN coalesce(x.n, 0) = 0 THEN 'missing' WHEN x.n > 1 THEN 'ambiguous' ELSE 'bad_json' END AS reason
-FROM tenants t, stages s
-LEFT JOIN settings x ON x.accountid = t.account_id AND x.componentid = s.component_id
-WHERE t.is_enabled AND (coalesce(x.n, 0) <> 1 OR NOT coalesce(CASE WHEN json_valid(x.j) THEN json_type(x.j) = 'OBJECT' END, false))"""
-
 AUDIO_ARCHIVE_PLAN = """
 WITH pending AS (
     SELECT DISTINCT regexp_extract(script_guid, '^(.*?)_([0-9a-fA-F]{32})_(.*)$', 3) AS audio_id
@@ -792,7 +781,6 @@ BY_QUERY = {
     "publish_audit_report": PUBLISHED_REPORT,
     "dedupe_report_history": DEDUPED_REPORT_HISTORY,
     "check_integrity": INTEGRITY_VIOLATIONS,
-    "missing_stage_settings": MISSING_STAGE_SETTINGS,
     "archive_audio": AUDIO_ARCHIVE_PLAN,
     "archive_transcripts": TRANSCRIPT_ARCHIVE_PLAN,
     "register_prompt_files": PROMPT_FILE_OUTCOMES,

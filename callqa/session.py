@@ -20,6 +20,8 @@ def build_session(master: str | None = None, app_name: str = "callqa", **conf: s
         "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
         # Text stages are CPU-bound per row: keep small post-shuffle inputs spread over cores.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+        # Parsing text costs far more than reading it, so scans are cut finer than usual.
+        "spark.sql.files.maxPartitionBytes": "64MB",
         "spark.ui.enabled": "false",
     }
     settings.update(conf)

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
+from callqa.operators import config, evaluate, pii, report, results
+from callqa.plans import jobs
 from callqa.plans.pipeline import audit_all_calls
 from callqa.sources.tables import Tables
 from tests.conftest import data_dir
@@ -11,7 +15,7 @@ from tests.conftest import data_dir
 
 def _business(df):
     cols = [c for c in df.columns if c not in ("sl_no", "executiondate")]
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
 def test_second_run_adds_nothing(spark):
@@ -24,7 +28,40 @@ def test_second_run_adds_nothing(spark):
     assert sorted(r.sl_no for r in second.collect()) == list(range(1, len(rows) + 1))
     scripts = spark.read.parquet(f"{state}/scripts")
     assert scripts.count() == scripts.select("script_guid").distinct().count()
-    assert spark.read.parquet(f"{state}/scripts").filter("run_id = '20241016T000000'").count() == 0
+    for table in ("scripts", "landed_calls", "evaluated", "raw_answers"):
+        assert spark.read.parquet(f"{state}/{table}").filter("run_id = '20241016T000000'").count() == 0, table
+
+
+def test_a_run_dated_before_a_complete_one_adds_no_call(spark):
+    root = data_dir("sf0.001")
+    state = tempfile.mkdtemp(prefix="callqa-state-")
+    rows = _business(audit_all_calls(spark, Tables(spark, root), state, "2024-10-15 00:00:00"))
+    assert _business(audit_all_calls(spark, Tables(spark, root), state, "2024-09-01 00:00:00")) == rows
+    scripts = spark.read.parquet(f"{state}/scripts")
+    assert scripts.count() == scripts.select("script_guid").distinct().count()
+
+
+def test_report_equals_the_single_steps(spark):
+    """Extraction, redaction, keyword scoring and publishing, one after the other."""
+    root = data_dir("sf0.001")
+    t, ts = Tables(spark, root), F.to_timestamp(F.lit("2024-10-15 00:00:00"))
+    calls = jobs.extract_transcripts(spark, root)
+    for stage in ("Transcript", "PIIScrub", "PromptExecution"):
+        ready = config.accounts_ready_for(t.tenants, t.stages, t.stage_params, stage)
+        calls = calls.join(ready.select(F.lower("accountname").alias("_n")), F.lower("account_name") == F.col("_n"), "left_semi")
+    scrubbed = pii.scrub_calls(pii.pending_scrub(calls), ts, carry=("account_name",))
+    answers = evaluate.verdicts_as_answers(evaluate.keyword_verdicts(scrubbed, t.prompt_store, t.tenants), t.tenants, ts)
+    verdicts = results.store_model_answers(answers, t.tenants, t.evaluation_tags, t.checklist_rows, t.prompt_store)
+    for stage in ("PromptResult", "ResultPresentation"):
+        verdicts = verdicts.join(config.accounts_ready_for(t.tenants, t.stages, t.stage_params, stage), "account_id", "left_semi")
+    flags = report.call_flags(jobs.parse_transcripts(spark, root))
+    expected = report.number_report(report.report_rows(verdicts, t.checklist_rows, t.tenants, flags, t.report_history), ts)
+    state = tempfile.mkdtemp(prefix="callqa-state-")
+    assert _business(audit_all_calls(spark, t, state, "2024-10-15 00:00:00")) == _business(expected)
+    log = spark.read.parquet(f"{state}/log")
+    stages = {r["component"] for r in log.select("component").distinct().collect()}
+    assert stages == {"Transcript", "PIIScrub", "PromptExecution", "PromptResult", "AudioArchive", "TranscriptArchive", "ResultPresentation"}
+    assert log.filter("account_id is null").count() == 0 < log.filter("account_id <> '-1'").count()
 
 
 def test_rerun_of_a_stopped_run_reaches_the_same_report(spark):
@@ -37,7 +74,6 @@ def test_rerun_of_a_stopped_run_reaches_the_same_report(spark):
 
 
 def test_run_stopped_after_redaction_then_restarted(spark):
-    from callqa.operators import transcripts
     from callqa.plans.pipeline import AuditRun
 
     root = data_dir("sf0.001")
@@ -46,9 +82,7 @@ def test_run_stopped_after_redaction_then_restarted(spark):
     state = tempfile.mkdtemp(prefix="callqa-state-")
     partial = AuditRun(spark, Tables(spark, root), state, "20241015T000000", "2024-10-15 00:00:00")
     partial.visible = partial.complete_runs()
-    partial.append(transcripts.parse_transcripts(partial.inputs.transcript_docs, partial.inputs.tenants), "landed_calls")
-    parsed = spark.read.parquet(f"{state}/landed_calls/run_id=20241015T000000")
-    partial.extract(parsed)
+    partial.extract(partial.parse_new())
     partial.scrub()
     restarted = audit_all_calls(spark, Tables(spark, root), state, "2024-10-15 00:00:00")
     assert _business(restarted) == clean

@@ -18,7 +18,7 @@ def ts():
 
 def test_numbering_is_gap_free_across_partitions(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), (F.col("id") % 3).alias("g"))
-    out = numbering.number_rows(df, [F.col("g").asc(), F.col("k").asc()], num_partitions=13)
+    out = numbering.number_rows(df, [F.col("g").asc(), F.col("k").asc()])
     rows = out.orderBy("row_no").collect()
     assert [r.row_no for r in rows] == list(range(1, 5001))
     assert [(r.g, r.k) for r in rows] == sorted((r.g, r.k) for r in rows)
@@ -46,7 +46,7 @@ def test_authentication_filter_and_history_merge(spark):
         ],
         BUSINESS,
     )
-    out = report.merge_and_number(history, fresh, ts()).orderBy("sl_no").collect()
+    out = report.number_report(report.merge_rows(history, fresh), ts()).orderBy("sl_no").collect()
     assert [(r.sl_no, r.script_guid, r.evaluationtag) for r in out] == [
         (1, "c1", "a"),
         (2, "c2", "a"),
@@ -58,8 +58,8 @@ def test_authentication_filter_and_history_merge(spark):
 
 def test_republishing_without_new_rows_changes_nothing(spark):
     fresh = spark.createDataFrame([_row("c1", "a", "False", False), _row("c1", "b", "False", True)], BUSINESS)
-    first = report.merge_and_number(fresh.limit(0), fresh, ts())
-    again = report.merge_and_number(first.select(*report.BUSINESS_COLUMNS), fresh.limit(0), ts(), refilter_history=False)
+    first = report.number_report(report.merge_rows(fresh.limit(0), fresh), ts())
+    again = report.number_report(report.merge_rows(first.select(*report.BUSINESS_COLUMNS), fresh.limit(0), refilter_history=False), ts())
     def key(rows):
         return sorted(tuple(r[c] for c in report.BUSINESS_COLUMNS) for r in rows)
 
