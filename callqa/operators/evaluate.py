@@ -1,30 +1,18 @@
 """Scoring calls against each account's prompts.
 
-Two evaluators share one shape.  ``keyword_verdicts`` is a repeatable
-stand-in expressed entirely in Spark expressions.  ``evaluate_calls`` hands
-Arrow batches of (call, prompt) pairs to any evaluator object on the
-executors through ``mapInPandas`` and returns raw answers in the same form a
-language model's answers are stored in; write its output before reusing it,
-since Spark may recompute a plan.
+``keyword_verdicts`` is a repeatable evaluator that needs no training; its
+verdicts can be written in the form in which raw answers are stored.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callqa.executors import ship_with_tasks
 from callqa.functions.keys import script_part
-from callqa.functions.prompts import prompt_map
 from callqa.operators.dims import account_lookup
 from callqa.operators.results import stored_prompt_keys
 
-ship_with_tasks(__name__)
-
 ANSWER_SCHEMA = (
     "script_guid string, account_name string, prompts_id_json string, prompts_result string, received_at timestamp"
 )
@@ -98,71 +86,3 @@ def verdicts_as_answers(verdicts: DataFrame, tenants: DataFrame, received_at: Co
         F.to_json("results").alias("prompts_result"),
         received_at.cast("timestamp").alias("received_at"),
     )
-
-
-class KeywordModel:
-    """A stand-in evaluator with the interface a language-model client implements.
-
-    ``answer(text, tag, question)`` returns ``(status, summary)``.  A real
-    client is created once per partition in ``open`` (for example a model
-    session) and called per pair.
-    """
-
-    def open(self) -> None:
-        return None
-
-    def answer(self, text: str | None, tag: str, question: str) -> tuple[str, str]:
-        hit = text is not None and tag.replace("_", " ") in text.lower()
-        return ("Yes" if hit else "No", "keyword found" if hit else "keyword not found")
-
-
-def _answer_batches(model, received_at: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model.open()
-        for pdf in batches:
-            rows = []
-            for rec in pdf.itertuples(index=False):
-                questions = json.loads(rec.questions) if rec.questions else {}
-                result = {}
-                for tag, question in questions.items():
-                    status, summary = model.answer(rec.text, tag.strip().lower(), question)
-                    result[tag] = {"result": repr({"Status": status, "Summary": summary})}
-                ids = {"agent_prompts_id": "", "customer_prompts_id": ""}
-                ids[f"{rec.verification_group}_prompts_id"] = int(rec.prompts_id)
-                rows.append(
-                    (rec.script_guid, rec.account_name, json.dumps(ids), json.dumps(result), pd.Timestamp(received_at))
-                )
-            yield pd.DataFrame(
-                rows, columns=["script_guid", "account_name", "prompts_id_json", "prompts_result", "received_at"]
-            )
-
-    return run
-
-
-def evaluate_calls(
-    calls: DataFrame,
-    prompt_store: DataFrame,
-    tenants: DataFrame,
-    model=None,
-    received_at: str = "2024-10-15 00:00:00",
-    max_parallel: int | None = None,
-) -> DataFrame:
-    """Raw answers per call and prompt from ``model`` (default: ``KeywordModel``).
-
-    ``max_parallel`` caps how many tasks call the model at once, for services
-    with a concurrency limit.
-    """
-    model = model or KeywordModel()
-    pairs = calls_with_prompts(calls, prompt_store, tenants)
-
-    work = pairs.select(
-        "script_guid",
-        "account_name",
-        "prompts_id",
-        "verification_group",
-        "text",
-        F.to_json(prompt_map(F.col("prompts"))).alias("questions"),
-    )
-    if max_parallel:
-        work = work.repartition(max_parallel, "script_guid")
-    return work.mapInPandas(_answer_batches(model, received_at), ANSWER_SCHEMA)

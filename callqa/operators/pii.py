@@ -106,3 +106,34 @@ def pii_exposure_by_account(calls: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("n_findings"),
         F.count("*").cast("bigint").alias("n_calls"),
     )
+
+
+def latest_scrubbed(scrubbed: DataFrame) -> DataFrame:
+    """The latest row per call of the redacted calls that earlier runs stored."""
+    row = F.struct("script_piiscrubbeddate", *(c for c in scrubbed.columns if c not in ("script_guid", "script_piiscrubbeddate")))
+    return scrubbed.groupBy("script_guid").agg(F.max(row).alias("r")).select("script_guid", "r.*")
+
+
+def audit_scrubbed_calls(calls: DataFrame, scrubbed: DataFrame) -> DataFrame:
+    """Redacted calls against the flags of stored ones: one row per call and problem.
+
+    'no_result': flagged but never redacted; 'not_flagged': redacted but not
+    flagged; 'failed_side': flagged though a side failed; 'unknown_call': not
+    stored; 'leftover': personal data is still in the redacted text, with the
+    number of findings.
+    """
+    stored = calls.select("script_guid", F.lit(True).alias("stored"), F.coalesce("pii_scrubbed", F.lit(False)).alias("flagged"))
+    sides = F.col("is_agent_piiscrubbed").eqNullSafe("True") & F.col("is_customer_piiscrubbed").eqNullSafe("True")
+    left = pii.finding_count(F.col("script_agent_piiscrubbed")) + pii.finding_count(F.col("script_customer_piiscrubbed"))
+    redacted = latest_scrubbed(scrubbed).select("script_guid", F.lit(True).alias("redacted"), sides.alias("both"), left.cast("int").alias("left"))
+    both = stored.join(redacted, "script_guid", "full_outer").fillna({"stored": False, "flagged": False, "redacted": False})
+    problems = {
+        "no_result": F.col("flagged") & ~F.col("redacted"),
+        "not_flagged": F.col("stored") & ~F.col("flagged") & F.col("redacted") & F.col("both"),
+        "failed_side": F.col("flagged") & F.col("redacted") & ~F.col("both"),
+        "unknown_call": ~F.col("stored"),
+        "leftover": F.col("left") > 0,
+    }
+    found = F.array_compact(F.array(*(F.when(when, F.lit(name)) for name, when in problems.items())))
+    rows = both.select("script_guid", F.explode(found).alias("problem"), "left")
+    return rows.select("script_guid", "problem", F.when(F.col("problem") == "leftover", F.col("left")).otherwise(0).alias("n_findings"))

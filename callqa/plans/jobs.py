@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callqa import DEFAULT_RUN_TS
-from callqa.operators import analytics, archive, config, evaluate, pii, prompts, report, results, scenarios, transcripts
+from callqa.operators import analytics, archive, config, evaluate, evaluator, pii, prompts, recogniser, report, results, scenarios, stage_log, transcripts
+from callqa.sources import files, store
 from callqa.sources.tables import Tables
 
 
@@ -52,8 +53,8 @@ def parse_transcripts(spark: SparkSession, root: str) -> DataFrame:
 def extract_transcripts(spark: SparkSession, root: str) -> DataFrame:
     """Calls from landed files that are not stored yet, ready to append to the scripts table."""
     t = Tables(spark, root)
-    files = transcripts.new_files(t.transcript_docs, t.tenants, t.stored_scripts)
-    return transcripts.new_calls(transcripts.parse_transcripts(files, t.tenants), None, run_ts_col())
+    landed = transcripts.new_files(t.transcript_docs, t.tenants, t.stored_scripts)
+    return transcripts.new_calls(transcripts.parse_transcripts(landed, t.tenants), None, run_ts_col())
 
 
 def combine_phrases(spark: SparkSession, root: str) -> DataFrame:
@@ -136,9 +137,19 @@ def evaluate_calls_keyword(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluate_calls(spark: SparkSession, root: str) -> DataFrame:
-    """Raw evaluator answers per scrubbed call and prompt, from a pluggable model."""
+    """Raw answers for stored calls as soon as they are redacted, from an evaluator trained on reviews."""
     t = Tables(spark, root)
-    return evaluate.evaluate_calls(scrubbed_calls(t), t.prompt_store, t.tenants)
+    rules = evaluator.train_evaluator(evaluator.reviewed_calls(t.scrubbed_calls, t.call_reviews))
+    return evaluator.answer_checklists(scrubbed_calls(t), rules, t.prompt_store, t.tenants)
+
+
+def evaluate_pending_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Raw answers for redacted calls that await their audit, from an evaluator trained on reviews of the others."""
+    t = Tables(spark, root)
+    rules = evaluator.train_evaluator(evaluator.reviewed_calls(t.scrubbed_calls, t.call_reviews))
+    pending = pii.latest_scrubbed(t.scrubbed_calls).filter(evaluator.is_pending())
+    texts = pending.select("script_guid", F.col("script_agent_piiscrubbed").alias("agent_text"), F.col("script_customer_piiscrubbed").alias("customer_text"))
+    return evaluator.answer_checklists(texts, rules, t.prompt_store, t.tenants)
 
 
 def parse_model_answers(spark: SparkSession, root: str) -> DataFrame:
@@ -333,25 +344,22 @@ def audit_all_calls(spark: SparkSession, root: str) -> DataFrame:
     return run_pipeline(spark, Tables(spark, root), state, DEFAULT_RUN_TS)
 
 
+def find_annotated_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Names, places, dates, groups and phone numbers in the annotated texts, learnt from those not set aside."""
+    texts = Tables(spark, root).annotated_texts
+    trained = recogniser.train_recogniser(texts.filter("not is_control"))
+    return recogniser.find_entities(texts, trained, ["text_id"])
+
+
 def detect_pii_model(spark: SparkSession, root: str) -> DataFrame:
     """Names, places, dates, groups and phone numbers in stored and landed call text."""
-    from callqa.operators import entities
-
     t = Tables(spark, root)
-    stored = typed_stored_calls(t).select(
-        F.concat(F.lit("stored:"), "script_guid").alias("key"), "agent_text", "customer_text"
-    )
-    landed = parsed_calls(t).select(F.concat(F.lit("landed:"), "path").alias("key"), "agent_text", "customer_text")
-    found = entities.detect_entities(stored.unionByName(landed), "key")
-    source = F.substring_index("key", ":", 1)
-    return found.select(
-        source.alias("source"),
-        F.expr("substring(key, length(substring_index(key, ':', 1)) + 2)").alias("call"),
-        "side",
-        "entity_type",
-        "start",
-        "end",
-    )
+    stored = typed_stored_calls(t).select(F.lit("stored").alias("source"), F.col("script_guid").alias("call"), "agent_text", "customer_text")
+    landed = parsed_calls(t).select(F.lit("landed").alias("source"), F.col("path").alias("call"), "agent_text", "customer_text")
+    sides = F.array(*(F.struct(F.lit(s).alias("side"), F.col(f"{s}_text").alias("text")) for s in ("agent", "customer")))
+    texts = stored.unionByName(landed).select("source", "call", F.inline(sides))
+    trained = recogniser.train_recogniser(t.annotated_texts.filter("not is_control"))
+    return recogniser.find_entities(texts, trained, ["source", "call", "side"])
 
 
 # ---------------------------------------------------------------- further stage outputs
@@ -397,3 +405,64 @@ def answer_run_status(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(~F.col("payload_ok")).alias("n_empty"),
         F.bool_or(~F.col("payload_ok")).alias("failed"),
     )
+
+
+# ---------------------------------------------------------------- stored state and its checks
+
+
+def store_raw_answers(spark: SparkSession, root: str) -> DataFrame:
+    """The raw-answer table after all deliveries: the current answer per call, account and prompt pair."""
+    t = Tables(spark, root)
+    return results.raw_answer_table(t.model_answers, t.tenants)
+
+
+def audit_scrubbed_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Redacted calls that disagree with the stored flags or still hold personal data."""
+    t = Tables(spark, root)
+    return pii.audit_scrubbed_calls(typed_stored_calls(t), t.scrubbed_calls)
+
+
+def scenario_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Checklist rows as they stand in the landed workbooks."""
+    return files.workbook_rows(files.decode_workbooks(Tables(spark, root).workbook_files))
+
+
+def write_stage_log(spark: SparkSession, root: str) -> DataFrame:
+    """What each stage did with every file or call, for which account, and why it failed."""
+    t = Tables(spark, root)
+    answers = results.answer_rows(t.model_answers).groupBy("script_guid").agg(F.bool_and("payload_ok").alias("ok"))
+    prompt_account = F.get(F.split("path", "/"), 1)
+    return stage_log.log_rows(
+        {
+            "Transcript": stage_log.transcript_items(parsed_calls(t)),
+            "PIIScrub": stage_log.call_items(scrubbed_calls(t)),
+            "AudioArchive": stage_log.file_items(archive_audio(spark, root)),
+            "TranscriptArchive": stage_log.file_items(archive_transcripts(spark, root), F.when(F.col("collision"), F.lit("collision"))),
+            "PromptInsert": stage_log.file_items(register_prompt_files(spark, root), F.col("failed_check"), prompt_account),
+            "PromptResult": stage_log.call_items(answers, F.when(~F.col("ok"), F.lit("empty payload"))),
+        },
+        t.tenants,
+        t.stages,
+    )
+
+
+def run_archive(spark: SparkSession, tables: str, storage: str, state: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Move the audio and transcript files of stored calls below ``storage`` into its archive.
+
+    Writes the manifest, the stored calls' archive flags and the log below
+    ``state``, a new folder for each run, and returns the manifest.
+    """
+    t, ts = Tables(spark, tables), run_ts_col(run_ts)
+    audio = archive.plan_audio_archive(t.audio_listing, archive.pending_audio_ids_legacy(t.stored_scripts))
+    texts = archive.plan_transcript_archive(t.transcript_docs, archive.pending_batches(t.stored_scripts), ts)
+    plan = audio.select(F.lit("audio").alias("kind"), F.concat(F.lit("audio/"), "path").alias("path"), "destination").unionByName(
+        texts.select(F.lit("transcript").alias("kind"), F.concat(F.lit("transcripts/"), "path").alias("path"), F.concat(F.lit("archive/"), "destination").alias("destination"))
+    )
+    store.write_table(archive.apply_archive(plan, storage), f"{state}/manifest")
+    manifest = spark.read.parquet(f"{state}/manifest")
+    store.write_table(archive.moved_calls(typed_stored_calls(t), manifest, t.tenants), f"{state}/archived_calls")
+    for kind, stage in (("audio", "AudioArchive"), ("transcript", "TranscriptArchive")):
+        failure = F.when(F.col("outcome") != archive.MOVED, F.col("outcome"))
+        items = stage_log.file_items(manifest.filter(F.col("kind") == kind), failure, F.get(F.split("path", "/"), 1))
+        store.write_table(store.audit_log(stage_log.with_account(items, t.tenants), stage, ts), f"{state}/log")
+    return manifest

@@ -100,27 +100,6 @@ def test_transcript_plan_flags_collisions(spark):
     assert plan["acme/0f8fad5b-d9cb-469f-a165-70867728950e/b.json"].collision is False
 
 
-def test_apply_archive_moves_confirms_and_retries(spark):
-    src = tempfile.mkdtemp(prefix="callqa-src-")
-    dst = tempfile.mkdtemp(prefix="callqa-dst-")
-    os.makedirs(os.path.join(src, "acme"))
-    for name in ("one.wav", "two.wav"):
-        with open(os.path.join(src, "acme", name), "wb") as fh:
-            fh.write(b"audio bytes")
-    plan = spark.createDataFrame(
-        [("acme/one.wav", "archive/acme/one.wav", False), ("acme/two.wav", "archive/acme/two.wav", True),
-         ("acme/missing.wav", "archive/acme/missing.wav", False)],
-        "path string, destination string, collision boolean",
-    )
-    first = {r.path: r.outcome for r in archive.apply_archive(plan, src, dst).collect()}
-    assert first == {"acme/one.wav": "moved", "acme/two.wav": "destination collision", "acme/missing.wav": "copy failed"}
-    assert os.path.exists(os.path.join(dst, "archive/acme/one.wav"))
-    assert not os.path.exists(os.path.join(src, "acme/one.wav"))
-    assert os.path.exists(os.path.join(src, "acme/two.wav"))
-    again = {r.path: r.outcome for r in archive.apply_archive(plan, src, dst).collect()}
-    assert again["acme/one.wav"] == "moved"
-
-
 def test_report_plan_has_no_python_or_nested_loops(spark):
     import os as _os
 

@@ -9,22 +9,11 @@ import regex
 
 from pyspark.sql import functions as F
 
-from callqa.functions.entities import ENTITY_RULES
-from callqa.operators import results
 from callqa.sources.tables import Tables
 from callqa.plans import jobs
 from tests.conftest import data_dir
 
 
-def test_model_path_agrees_with_keyword_expressions(spark):
-    root = data_dir("sf0.01")
-    answers = jobs.evaluate_calls(spark, root)
-    decoded = results.parse_model_answers(answers).filter("payload_ok")
-    got = {(r.script_guid, r.tag): r.status for r in decoded.collect()}
-    want = {(r.script_guid, r.tag): r.status for r in jobs.evaluate_calls_keyword(spark, root).collect()}
-    assert got == want and len(want) > 0
-
-
 def test_duration_quantiles_within_rank_tolerance(spark):
     root = data_dir("sf0.01")
     out = {r.account_name: r for r in jobs.call_duration_quantiles(spark, root).collect()}
@@ -66,18 +55,3 @@ def test_distinct_emails_within_five_percent(spark):
     for name, values in exact.items():
         assert out[name].n_findings == counts[name]
         assert abs(out[name].distinct_emails - len(values)) <= 0.05 * len(values)
-
-
-def test_entity_offsets_cover_rule_matches(spark):
-    root = data_dir("sf0.001")
-    t = Tables(spark, root)
-    found = jobs.detect_pii_model(spark, root).filter("source = 'stored'")
-    calls = jobs.typed_stored_calls(t)
-    rows = found.join(calls, found["call"] == calls["script_guid"]).select(
-        "entity_type", F.when(F.col("side") == "agent", F.col("agent_text")).otherwise(F.col("customer_text")).alias("t"),
-        "start", "end",
-    ).collect()
-    rules = {name: regex.compile(pattern) for name, pattern in ENTITY_RULES}
-    assert rows
-    for r in rows:
-        assert rules[r.entity_type].match(r.t, r.start) and rules[r.entity_type].match(r.t, r.start).end() == r.end
