@@ -41,9 +41,6 @@ RECOGNIZER_PATTERN = "|".join(
     ]
 )
 
-FINDING_TYPE = "struct<entity_type:string,start:int,end:int,text:string>"
-
-
 def entity_type(match: Column) -> Column:
     """Type of a recogniser match, read from its shape.
 
@@ -92,59 +89,20 @@ def redact(text: Column) -> Column:
     return F.when(text.isNotNull(), F.concat(F.get(g, 0), F.array_join(tail, "")))
 
 
-def findings(text: Column, pattern: str = RECOGNIZER_PATTERN, kind=None) -> Column:
-    """Findings with 0-based start and exclusive end offsets (code points).
-
-    ``pattern`` defaults to the recogniser; ``kind`` maps a match to its
-    entity type (default: read from the match's shape).
-    """
-    kind = kind or entity_type
-    g = F.split(text, pattern, -1)
-    found_all = F.regexp_extract_all(text, F.lit(pattern), 0)
-    pairs = F.arrays_zip(found_all.alias("m"), F.slice(g, 2, F.size(g) - 1).alias("g"))
-    empty = F.array().cast(f"array<{FINDING_TYPE}>")
-
-    def step(acc: Column, p: Column) -> Column:
-        start = acc["pos"]
-        end = start + F.length(p["m"])
-        found = F.struct(
-            kind(p["m"]).alias("entity_type"),
-            start.cast("int").alias("start"),
-            end.cast("int").alias("end"),
-            p["m"].alias("text"),
-        )
-        return F.struct((end + F.length(p["g"])).alias("pos"), F.array_append(acc["found"], found).alias("found"))
-
-    initial = F.struct(F.length(F.get(g, 0)).alias("pos"), empty.alias("found"))
-    return F.when(text.isNotNull(), F.aggregate(pairs, initial, step, lambda acc: acc["found"]))
+def pieces(text: Column) -> Column:
+    """Findings in order, each with the lengths of the text before, of itself and of the text up to the next."""
+    g, m = gaps(text), matches(text)
+    return F.zip_with(
+        m,
+        F.slice(g, 1, F.size(m)),
+        lambda match, before: F.struct(entity_type(match).alias("entity_type"), F.length(before).alias("before"), match.alias("text")),
+    )
 
 
 def redact_until_clean(text: Column) -> Column:
-    """Replace the first finding, analyse the new text again, until none remain.
+    """What replacing the first finding again and again leads to: ``struct(t, n)`` with the number of rounds.
 
-    Returns ``struct(text, rounds)``.  Every round removes a whole run of
-    digits, an '@' or a '://' (each finding holds one, and placeholders hold
-    none), so the number of those in the original text bounds the number of
-    rounds; rounds after the text is clean leave it unchanged.
+    A placeholder neither starts nor extends a finding, so each round removes
+    one finding of the first text, and a single pass gives the same.
     """
-    bound = F.coalesce(F.regexp_count(text, F.lit(r"[0-9]+|@|://")), F.lit(0))
-    initial = F.struct(text.alias("t"), F.lit(0).alias("n"))
-
-    def step(acc: Column, _i: Column) -> Column:
-        t = acc["t"]
-        pos = F.regexp_instr(t, F.lit(RECOGNIZER_PATTERN))
-        m = F.regexp_extract(t, RECOGNIZER_PATTERN, 0)
-        replaced = F.concat(
-            F.substring(t, F.lit(1), pos - 1),
-            placeholder(m),
-            F.substring(t, pos + F.length(m), F.lit(2147483647)),
-        )
-        found = pos > 0
-        return F.struct(
-            F.when(found, replaced).otherwise(t).alias("t"),
-            (acc["n"] + F.when(found, 1).otherwise(0)).alias("n"),
-        )
-
-    rounds = F.sequence(F.lit(1), bound)
-    looped = F.aggregate(F.when(bound > 0, rounds).otherwise(F.array().cast("array<int>")), initial, step)
-    return F.when(text.isNull(), F.struct(F.lit(None).cast("string").alias("t"), F.lit(0).alias("n"))).otherwise(looped)
+    return F.struct(redact(text).alias("t"), finding_count(text).alias("n"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callqa.functions import pii
@@ -34,27 +36,26 @@ def scrub_calls(pending: DataFrame, run_ts: Column, carry: tuple[str, ...] = ())
     )
 
 
-def entity_details(pending: DataFrame, run_ts: Column, keep_values: bool = False) -> DataFrame:
-    """What the recogniser found per call and side: type and offsets, values only on request."""
-    sides = F.array(
-        F.struct(F.lit("agent").alias("side"), pii.findings(F.col("agent_text")).alias("found")),
-        F.struct(F.lit("customer").alias("side"), pii.findings(F.col("customer_text")).alias("found")),
-    )
-    long = pending.select("script_guid", "account_name", F.inline(sides)).select(
-        "script_guid", "account_name", "side", F.posexplode("found").alias("n", "f")
+def find_offsets(texts: DataFrame, keys: Sequence[str], text: str = "text") -> DataFrame:
+    """One row per finding of each text: ``finding_no``, ``entity_type``, ``start``, ``end`` and its ``value``.
+
+    ``keys`` identify a text.  Its findings are spread over rows and placed by
+    running sums of the lengths before them.
+    """
+    found = texts.select(*keys, F.posexplode(pii.pieces(F.col(text))).alias("finding_no", "p"))
+    so_far = Window.partitionBy(*keys).orderBy("finding_no").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("p.before") + F.length("p.text")).over(so_far).cast("int")
+    placed = found.withColumn("end", end)
+    return placed.select(
+        *keys, "finding_no", F.col("p.entity_type").alias("entity_type"), (F.col("end") - F.length("p.text")).alias("start"), "end", F.col("p.text").alias("value")
     )
-    cols = [
-        "script_guid",
-        "account_name",
-        "side",
-        F.col("n").alias("finding_no"),
-        F.col("f.entity_type").alias("entity_type"),
-        F.col("f.start").alias("start"),
-        F.col("f.end").alias("end"),
-    ]
-    if keep_values:
-        cols.append(F.col("f.text").alias("value"))
-    return long.select(*cols, run_ts.cast("timestamp").alias("scrubbed_at"))
+
+
+def entity_details(pending: DataFrame, run_ts: Column) -> DataFrame:
+    """What the recogniser found per call and side: type and offsets, never the values."""
+    sides = F.array(*(F.struct(F.lit(s).alias("side"), F.col(f"{s}_text").alias("text")) for s in ("agent", "customer")))
+    texts = pending.select("script_guid", "account_name", F.inline(sides))
+    return find_offsets(texts, ["script_guid", "account_name", "side"]).drop("value").withColumn("scrubbed_at", run_ts.cast("timestamp"))
 
 
 def redact_until_clean(stored: DataFrame) -> DataFrame:

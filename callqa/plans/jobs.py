@@ -7,11 +7,14 @@ their results are repeatable; the pipeline passes its own run time.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callqa import DEFAULT_RUN_TS
 from callqa.operators import analytics, archive, config, evaluate, evaluator, pii, prompts, recogniser, report, results, scenarios, stage_log, transcripts
+from callqa.session import ensure_checkpoint_dir
 from callqa.sources import files, store
 from callqa.sources.tables import Tables
 
@@ -335,10 +338,7 @@ def recovered_calls(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_all_calls(spark: SparkSession, root: str) -> DataFrame:
     """The whole audit from landed transcripts to the report, state kept under the checkpoint folder."""
-    import uuid
-
     from callqa.plans.pipeline import audit_all_calls as run_pipeline
-    from callqa.session import ensure_checkpoint_dir
 
     state = f"{ensure_checkpoint_dir(spark).rstrip('/')}/audit-state-{uuid.uuid4().hex}"
     return run_pipeline(spark, Tables(spark, root), state, DEFAULT_RUN_TS)
@@ -466,3 +466,40 @@ def run_archive(spark: SparkSession, tables: str, storage: str, state: str, run_
         items = stage_log.file_items(manifest.filter(F.col("kind") == kind), failure, F.get(F.split("path", "/"), 1))
         store.write_table(store.audit_log(stage_log.with_account(items, t.tenants), stage, ts), f"{state}/log")
     return manifest
+
+
+def configure_checklists(
+    spark: SparkSession, root: str, state: str | None = None, run_ts: str = DEFAULT_RUN_TS, earlier: str | None = None
+) -> DataFrame:
+    """Bring landed workbooks and prompt files into force, and list what each account's calls are checked for.
+
+    Writes the tag, scenario and prompt tables as they stand afterwards, every
+    file's outcome, the archive plan of accepted files and the log below
+    ``state``, a new folder for each run.  ``earlier`` names the state of the run
+    before; without it, the tables below ``root`` are the first state.
+    """
+    t, ts = Tables(spark, root), run_ts_col(run_ts)
+    state = state or f"{ensure_checkpoint_dir(spark).rstrip('/')}/checklists-{uuid.uuid4().hex}"
+    tags = spark.read.parquet(f"{earlier}/evaluation_tags") if earlier else t.evaluation_tags
+    prompt_table = spark.read.parquet(f"{earlier}/prompt_store") if earlier else t.prompt_store
+    decoded = files.decode_workbooks(t.workbook_files)
+    store.write_table(files.unreadable_workbooks(decoded), f"{state}/unreadable_workbooks")
+    complete = F.col("account_id").isNotNull() & F.col("evaluation_tag").isNotNull() & F.col("verificationtype").isNotNull()
+    store.write_table(files.workbook_rows(decoded).filter(complete), f"{state}/scenarios")
+    rows = spark.read.parquet(f"{state}/scenarios")
+
+    # Tags are stored before the prompt files are checked against them.
+    _new_rows, new_tags, _skipped = scenarios.upload_checklist(rows, tags, t.tenants, ts)
+    store.write_table(tags.unionByName(new_tags.select(*tags.columns)), f"{state}/evaluation_tags")
+    tags = spark.read.parquet(f"{state}/evaluation_tags")
+
+    outcome = prompts.register_prompt_files(t.prompt_uploads, t.tenants, tags, rows, prompt_table)
+    store.write_table(outcome.withColumn("message", prompts.status_message(outcome)), f"{state}/prompt_outcomes")
+    outcome = spark.read.parquet(f"{state}/prompt_outcomes")
+    accepted = prompts.new_prompt_rows(outcome, t.prompt_uploads, ts)
+    store.write_table(prompt_table.unionByName(accepted.select(*prompt_table.columns)), f"{state}/prompt_store")
+    store.write_table(archive.plan_prompt_archive(outcome, ts), f"{state}/prompt_archive_plan")
+    items = stage_log.file_items(outcome, F.col("failed_check"), F.get(F.split("path", "/"), 1))
+    store.write_table(store.audit_log(stage_log.with_account(items, t.tenants), "PromptInsert", ts), f"{state}/log")
+    enabled = spark.read.parquet(f"{state}/prompt_store").filter("isenable")
+    return scenarios.checks_in_force(rows, tags, enabled)

@@ -2,8 +2,8 @@
 
 A checkpointed file stream lists new files under a landing folder; each
 micro-batch is parsed like the batch extraction and its new calls are
-written to ``<sink>/batch_id=<n>``, replacing that partition if the batch is
-replayed.  Keys already stored, or stored by an earlier micro-batch, are
+written to ``<sink>/bucket=<k>/batch_id_n=<n>``, replacing those partitions if
+the batch is replayed.  Keys already stored, or stored by an earlier micro-batch, are
 skipped, so a replay or a re-landed file adds nothing.
 """
 
@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callqa.operators import transcripts
+from callqa.operators import stage_log, transcripts
 from callqa.sources import store
 
+#: Files taken up by one micro-batch at most; the others follow in the next.
+FILES_AT_ONCE = 100_000
+
 CALL_COLUMNS = [
     "script_guid",
     "account_name",
@@ -34,7 +37,7 @@ CALL_COLUMNS = [
 ]
 
 
-def landed_file_stream(spark: SparkSession, root: str) -> DataFrame:
+def landed_file_stream(spark: SparkSession, root: str, files_at_once: int = FILES_AT_ONCE) -> DataFrame:
     """Streaming ``path, content, modification_time`` of files under ``root`` named ``*.json*``.
 
     Paths are relative to ``root`` and URL-decoded.  Empty files and names
@@ -46,6 +49,7 @@ def landed_file_stream(spark: SparkSession, root: str) -> DataFrame:
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json*")
+        .option("maxFilesPerTrigger", files_at_once)
         .load(base)
     )
     # File paths arrive as URIs; '+' is literal there, so protect it before decoding.
@@ -59,27 +63,29 @@ def landed_file_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, tenants: DataFrame, stored_keys: DataFrame, sink: str, log: str):
+    """Store the new calls of one arrival and log all its files; a repeated arrival replaces its own rows.
+
+    Stored calls lie in buckets by their key, and only the buckets that the
+    arrival touches are read.
+    """
     spark = batch.sparkSession
-    earlier = store.read_or_empty(spark, sink, _sink_schema()).filter(F.col("batch_id_n") < batch_id)
+    keyed = transcripts.call_keys(transcripts.json_files(batch).select("path"), tenants)
+    touched = store.touched_buckets(keyed, "script_guid")
+    earlier = store.read_or_empty(spark, sink, _sink_schema()).filter(F.col("bucket").isin(touched) & (F.col("batch_id_n") < batch_id))
     seen = stored_keys.select("script_guid").unionByName(earlier.select("script_guid"))
     run_ts = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
     # Parsed once, used for the stored calls and for the log.
     parsed = transcripts.parse_transcripts(batch, tenants).persist()
     fresh = transcripts.new_calls(parsed, seen, run_ts).select(*CALL_COLUMNS)
     (
-        fresh.withColumn("batch_id_n", F.lit(batch_id))
+        fresh.withColumns({"batch_id_n": F.lit(batch_id), "bucket": store.bucket("script_guid")})
+        .repartition("bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id_n")
+        .partitionBy("bucket", "batch_id_n")
         .parquet(sink)
     )
-    outcomes = parsed.select(
-        F.lit(None).cast("string").alias("account_id"),
-        F.col("script_guid").alias("guid"),
-        F.col("path").alias("file_name"),
-        (~F.col("is_error") & F.col("script_guid").isNotNull()).alias("ok"),
-        "details",
-    )
+    outcomes = stage_log.with_account(stage_log.transcript_items(parsed), tenants)
     (
         store.audit_log(outcomes, "Transcript", run_ts)
         .withColumn("batch_id_n", F.lit(batch_id))
@@ -97,7 +103,7 @@ def _sink_schema():
     return _parse_datatype_string(
         "script_guid string, account_name string, batch_id string, audio_id string, customer_text string, "
         "agent_text string, is_unauthenticated boolean, is_error boolean, details string, created_at timestamp, "
-        "month string, batch_id_n bigint"
+        "month string, bucket int, batch_id_n bigint"
     )
 
 

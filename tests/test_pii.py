@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from callqa.functions import pii
+from callqa.operators.pii import find_offsets
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 URL = r"https?://\S+"
@@ -70,7 +71,6 @@ def redacted(spark):
         pii.redact(F.col("t")).alias("r"),
         pii.finding_count(F.col("t")).alias("n"),
         pii.redact_until_clean(F.col("t")).alias("loop"),
-        pii.findings(F.col("t")).alias("f"),
     ).collect()
     return {r.i: r for r in rows}
 
@@ -89,11 +89,20 @@ def test_loop_matches_python_loop(redacted, i):
     assert redacted[i].loop.n == rounds
 
 
-@pytest.mark.parametrize("i", range(len(TEXTS)))
-def test_offsets_point_at_findings(redacted, i):
-    text = TEXTS[i]
-    for f in redacted[i].f or []:
-        assert PY_PATTERN.fullmatch(text[f.start:f.end])
+def test_offsets_equal_python_scan(spark):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "i int, t string")
+    got = [(r.i, r.finding_no, r.entity_type, r.start, r.end) for r in find_offsets(df, ["i"], "t").orderBy("i", "finding_no").collect()]
+    assert got == [
+        (i, n, TYPES[m.lastindex - 1], m.start(), m.end()) for i, t in enumerate(TEXTS) if t for n, m in enumerate(PY_PATTERN.finditer(t))
+    ]
+
+
+def test_many_findings_take_linear_time(spark):
+    text = "call 12 now, " * 100_000
+    df = spark.createDataFrame([(1, text)], "i int, t string")
+    row = df.select(pii.redact_until_clean(F.col("t")).alias("x")).first().x
+    assert row.n == 100_000 and row.t == "call <NUMBER> now, " * 100_000
+    assert find_offsets(df, ["i"], "t").agg(F.max("end")).first()[0] == len(text) - len(" now, ")
 
 
 def test_redaction_is_idempotent(spark):
