@@ -55,7 +55,7 @@ def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     documents = _table(spark, root, "documents")
     classifier = fit_classifier(documents, _table(spark, root, "labels"), ("quality", "toxic"))
     judged = judge_documents(documents, classifier, ("quality", "toxic"), ("source", "lang"))
-    return judged.withColumn("keep", F.coalesce((F.col("quality") >= 0.5) & (F.col("toxic") < 0.5), F.lit(True)))
+    return judged.withColumn("keep", F.coalesce((F.col("quality") >= 0.5) & (F.col("toxic") < 0.4), F.lit(True)))
 
 
 def predict_language(spark: SparkSession, root: str) -> DataFrame:
