@@ -503,3 +503,23 @@ def configure_checklists(
     store.write_table(store.audit_log(stage_log.with_account(items, t.tenants), "PromptInsert", ts), f"{state}/log")
     enabled = spark.read.parquet(f"{state}/prompt_store").filter("isenable")
     return scenarios.checks_in_force(rows, tags, enabled)
+
+
+def replace_recovered_calls(spark: SparkSession, root: str, state: str) -> DataFrame:
+    """Write the stored calls anew below ``state``, failed ones replaced where their file now parses.
+
+    Replaced calls await redaction and archiving again.
+    """
+    t = Tables(spark, root)
+    calls = typed_stored_calls(t)
+    good = analytics.recovered_calls(calls, parsed_calls(t)).select("script_guid", "customer_text", "agent_text", "is_unauthenticated")
+    reset = {"is_error": F.lit(False), "pii_scrubbed": F.lit(False), "is_audio_archived": F.lit(False), "details": F.lit(None).cast("string")}
+    updates = good.withColumns(reset)
+    store.write_table(store.upsert(calls, updates, ["script_guid"], updates.columns), f"{state}/scripts", partition_by=["month"])
+    return spark.read.schema(calls.schema).parquet(f"{state}/scripts")
+
+
+def repair_report_history(spark: SparkSession, root: str, state: str) -> DataFrame:
+    """Write the report history anew below ``state``, each business content once."""
+    store.write_table(dedupe_report_history(spark, root), f"{state}/report_history")
+    return spark.read.parquet(f"{state}/report_history")

@@ -111,13 +111,13 @@ class AuditRun:
             return []
         return [r.run_id for r in self.spark.read.schema("run_id string, place int").parquet(*done).orderBy("place", "run_id").collect()]
 
-    def append(self, df: DataFrame, table: str) -> None:
-        """Write ``df`` as this run's partition of ``table``, replacing it on a rerun."""
+    def append(self, df: DataFrame, table: str, *within: str) -> None:
+        """Write ``df`` as this run's partition of ``table``, parted further by ``within``, replacing it on a rerun."""
         (
             df.withColumn("run_id", F.lit(self.run_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
+            .partitionBy("run_id", *within)
             .parquet(f"{self.state}/{table}")
         )
         self.written.add(table)
@@ -195,7 +195,7 @@ class AuditRun:
         known = t.stored_scripts.select("script_guid").unionByName(stored)
         landed = self.only_ready(parsed, TRANSCRIPT)
         fresh = transcripts.new_calls(landed, known, self.ts).drop("is_transcript_archived", "is_qa_completed")
-        self.append(fresh.select(*_columns(SCRIPT_SCHEMA)), "scripts")
+        self.append(fresh.select(*_columns(SCRIPT_SCHEMA)), "scripts", "month")
         unkeyed = parsed.filter(F.col("script_guid").isNull())
         failure = F.when(F.col("script_guid").isNull(), F.lit("call key could not be derived"))
         files = landed.unionByName(unkeyed).withColumn("details", F.coalesce("details", failure))

@@ -87,3 +87,24 @@ def test_configuring_again_accepts_nothing_and_changes_nothing(spark, tmp_path):
     accepted = [spark.read.parquet(f"{tmp_path}/{n}/prompt_outcomes").filter("status = 'Succeeded'").count() for n in (1, 2)]
     assert accepted[0] > 0 == accepted[1]
     assert spark.read.parquet(f"{tmp_path}/1/unreadable_workbooks").count() == 1
+
+
+def test_recovered_calls_replace_the_failed_ones(spark, tmp_path):
+    root = data_dir("sf0.1")
+    before = {r.script_guid: r for r in jobs.migrate_stored_scripts(spark, root).collect()}
+    recovered = {r.script_guid: r for r in jobs.recovered_calls(spark, root).collect()}
+    after = {r.script_guid: r for r in jobs.replace_recovered_calls(spark, root, str(tmp_path)).collect()}
+    assert recovered and after.keys() == before.keys()
+    for guid, row in after.items():
+        if guid in recovered:
+            assert (row.agent_text, row.is_error, row.details, row.pii_scrubbed) == (recovered[guid].agent_text, False, None, False)
+            assert before[guid].is_error and row.created_at == before[guid].created_at
+        else:
+            assert row.asDict() == before[guid].asDict()
+
+
+def test_repaired_history_stays_as_it_is(spark, tmp_path):
+    once = jobs.repair_report_history(spark, data_dir("sf0.01"), f"{tmp_path}/1").cache()
+    once.write.parquet(f"{tmp_path}/tables/report_history.parquet")
+    again = jobs.repair_report_history(spark, f"{tmp_path}/tables", f"{tmp_path}/2")
+    assert sorted(map(tuple, again.select(*once.columns).collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
