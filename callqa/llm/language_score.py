@@ -1,9 +1,11 @@
 """Scoring texts with a word-pair language model learnt from the corpus itself.
 
-Every word with the word that follows it goes to the shard of the first, its
-context.  There the pairs of training texts become a trie of smoothed
-probabilities, and the same pairs of all texts are looked up in it, so neither
-the counts nor the trie are ever in one place.  The most frequent words make up
+Every word goes to its shard with the word before it.  There the pairs of
+training texts become a trie of counts, and the same pairs of all texts are
+looked up in it, so neither the counts nor the trie are ever in one place.  A
+pair never seen falls back on the count of its second word, which that word's
+shard knows.  What a word lends to the pair that it begins depends on its own
+count alone, so the same shard adds that too.  The most frequent words make up
 more than a fair share of all pairs; they are known to every task and their
 pairs are spread over all shards.
 """
@@ -56,10 +58,13 @@ class WordCounts:
     counts: np.ndarray
 
     def __post_init__(self) -> None:
-        """One word of probability is shared by all that are not frequent, and by one unseen word."""
-        rest = self.tokens - self.counts.sum() + 1
-        self.frequent_log = np.log10(self.counts / (self.tokens + 1))
-        self.rare_log = float(np.log10(rest / (self.tokens + 1) / max(1, self.words - len(self.counts) + 1)))
+        """Add-one counts: all words never seen score as one that was seen no time."""
+        self.smoothed = float(np.log10(self.tokens + self.words + 1))
+        self.end = int(np.searchsorted(self.hashes, END))
+
+    def alone(self, counts: np.ndarray) -> np.ndarray:
+        """Log10 probability of words with these counts, whatever stands before them."""
+        return np.log10(counts + 1) - self.smoothed
 
     def place(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each token among the frequent words, and whether it is one."""
@@ -113,16 +118,21 @@ def score_texts(df: DataFrame, learns: Column, id: str = "doc_id", text: str = "
             first = offsets(lengths)[:-1]
             seen = frequent & (known.counts[place] >= 1)
             base = np.bincount(row, np.where(frequent, np.log10(np.where(seen, known.counts[place], 0) + 1), 0), len(texts))
-            start = np.where(frequent[first], known.frequent_log[place[first]], known.rare_log)
-
-            context = np.where(frequent, place.astype(np.uint64), tokens | _RARE)[:-1]
-            word = np.where(frequent, place.astype(np.uint32), (tokens >> np.uint64(32)).astype(np.uint32) | _RARE_WORD)[1:]
-            within = np.flatnonzero(row[1:] == row[:-1])
-            context, word, owner = context[within], word[within], row[:-1][within].astype(np.uint16)
-            mixed = (np.where(context >= _RARE, context, context * _MIX ^ word) * _MIX) >> np.uint64(16)
+            # Frequent words that open a text need no look-up.
+            opens = place[first]
+            lent = np.where(opens == known.end, 0, np.log10(known.counts[opens] + BACKOFF_COUNTS))
+            start = np.where(frequent[first], known.alone(known.counts[opens]) - lent, 0)
+
+            word = np.where(frequent, place.astype(np.uint64), tokens | _RARE)
+            before = np.where(frequent, place.astype(np.uint32), (tokens >> np.uint64(32)).astype(np.uint32) | _RARE_WORD)
+            before = np.roll(before, 1)  # an end stands before the first word of each text
+            asked = np.ones(len(tokens), bool)
+            asked[first[frequent[first]]] = False
+            word, before, owner = word[asked], before[asked], row[asked].astype(np.uint16)
+            mixed = (np.where(word >= _RARE, word, word * _MIX ^ before) * _MIX) >> np.uint64(16)
             shard = (mixed % np.uint64(shards)).astype(np.int64)
-            order = np.argsort((shard.astype(np.uint64) << np.uint64(48)) | (context * _MIX >> np.uint64(16)))
-            shard, context, word, owner = shard[order], context[order], word[order], owner[order]
+            order = np.argsort((shard.astype(np.uint64) << np.uint64(48)) | (word * _MIX >> np.uint64(16)))
+            shard, word, before, owner = shard[order], word[order], before[order], owner[order]
             bounds = np.searchsorted(shard, np.arange(shards + 1))
             learning = np.packbits(part.column("learns").to_numpy(zero_copy_only=False)).tobytes()
             name, carrier, out = (TaskContext.get().partitionId() << 32) + turn, turn % shards, []
@@ -130,12 +140,12 @@ def score_texts(df: DataFrame, learns: Column, id: str = "doc_id", text: str = "
                 a, b = bounds[k], bounds[k + 1]
                 if a == b and k != carrier:
                     continue
-                run = np.flatnonzero(np.r_[True, context[a + 1 : b] != context[a : b - 1]]) if a < b else np.zeros(0, np.int64)
+                run = np.flatnonzero(np.r_[True, word[a + 1 : b] != word[a : b - 1]]) if a < b else np.zeros(0, np.int64)
                 runs = np.diff(np.r_[run, b - a]).astype(np.uint32)
                 ids = own = None
                 if k == carrier:
                     ids, own = part.column("id").to_pylist(), np.concatenate([lengths, np.bincount(row, seen, len(texts)), base, start]).tobytes()
-                out.append((k, name, learning, context[a:b][run].tobytes(), runs.tobytes(), word[a:b].tobytes(), owner[a:b].tobytes(), ids, own))
+                out.append((k, name, learning, word[a:b][run].tobytes(), runs.tobytes(), before[a:b].tobytes(), owner[a:b].tobytes(), ids, own))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), _PACKED.types, strict=True)], schema=_PACKED)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,26 +163,25 @@ def score_texts(df: DataFrame, learns: Column, id: str = "doc_id", text: str = "
                     total[owner] += np.frombuffer(p[name], kind)
             yield pa.RecordBatch.from_arrays([pa.array(whole["ids"], pa.int64()), *map(pa.array, sums)], ["id", "tokens", "known", "base", "score"])
 
-    packed = rows.mapInArrow(deal, "shard int, slice long, learns binary, contexts binary, runs binary, words binary, owners binary, ids array<long>, own binary")
+    packed = rows.mapInArrow(deal, "shard int, slice long, learns binary, words binary, runs binary, before binary, owners binary, ids array<long>, own binary")
     parts = packed.repartition("shard").sortWithinPartitions("shard").mapInArrow(
         score, "slice long, owners binary, known binary, base binary, score binary, ids array<long>, own binary"
     )
     sums = parts.repartition("slice").sortWithinPartitions("slice").mapInArrow(sum_up, "id long, tokens double, known double, base double, score double")
     mean = sums.where("id is not null").groupBy("id").agg(*(F.avg(c).alias(c) for c in ("tokens", "known", "base", "score")))
-    smoothed = float(np.log10(counts.tokens + counts.words + 1))
     return mean.select(
         F.col("id").alias(id),
         F.col("tokens").cast("long").alias("n_tokens"),
         F.col("known").cast("long").alias("n_known"),
         F.lit(counts.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("tokens") * smoothed).alias("base_score"),
+        (F.col("base") - F.col("tokens") * counts.smoothed).alias("base_score"),
         "score",
     )
 
 
 _PACKED = pa.schema([
-    ("shard", pa.int32()), ("slice", pa.int64()), ("learns", pa.binary()), ("contexts", pa.binary()), ("runs", pa.binary()),
-    ("words", pa.binary()), ("owners", pa.binary()), ("ids", pa.list_(pa.int64())), ("own", pa.binary()),
+    ("shard", pa.int32()), ("slice", pa.int64()), ("learns", pa.binary()), ("words", pa.binary()), ("runs", pa.binary()),
+    ("before", pa.binary()), ("owners", pa.binary()), ("ids", pa.list_(pa.int64())), ("own", pa.binary()),
 ])
 _PARTS = pa.schema([
     ("slice", pa.int64()), ("owners", pa.binary()), ("known", pa.binary()), ("base", pa.binary()), ("score", pa.binary()),
@@ -185,30 +194,32 @@ def _score_shard(parts: list[dict], known: WordCounts) -> pa.RecordBatch:
     read = lambda name, kind: np.concatenate([np.frombuffer(p[name], kind) for p in parts])
     sizes = np.array([8 * len(p["learns"]) for p in parts])
     learns = np.unpackbits(read("learns", np.uint8)).astype(bool)
-    pairs = [len(p["words"]) // 4 for p in parts]
-    context, word = np.repeat(read("contexts", np.uint64), read("runs", np.uint32)), read("words", np.uint32)
+    pairs = [len(p["before"]) // 4 for p in parts]
+    word, before = np.repeat(read("words", np.uint64), read("runs", np.uint32)), read("before", np.uint32)
     owner = read("owners", np.uint16) + np.repeat(offsets(sizes)[:-1].astype(np.int32), pairs)
-    order = np.lexsort((word, context))
-    context, word, owner = context[order], word[order], owner[order]
+    order = np.lexsort((before, word))
+    word, before, owner = word[order], before[order], owner[order]
     weight = learns[owner]
 
-    new = np.r_[True, (context[1:] != context[:-1]) | (word[1:] != word[:-1])] if len(word) else np.zeros(0, bool)
+    new = np.r_[True, (word[1:] != word[:-1]) | (before[1:] != before[:-1])] if len(word) else np.zeros(0, bool)
     pair = np.cumsum(new, dtype=np.int32) - 1
-    context, word = context[new], word[new]
+    word, before = word[new], before[new]
     times = np.bincount(pair, weight, len(word))
-    # How often each context was seen: frequent words bring the count along, others are all in this shard.
-    group = np.cumsum(np.r_[True, context[1:] != context[:-1]]) - 1 if len(word) else np.zeros(0, np.int64)
-    rare = context >= _RARE
+    # How often each word was seen: frequent words bring the count along, others are all in this shard.
+    group = np.cumsum(np.r_[True, word[1:] != word[:-1]]) - 1 if len(word) else np.zeros(0, np.int64)
+    rare = word >= _RARE
     whole = np.bincount(group, times)[group] if len(word) else times
-    whole[~rare] = np.maximum(known.counts[context[~rare].astype(np.int64)], times[~rare])
+    whole[~rare] = known.counts[word[~rare].astype(np.int64)]
 
-    learnt = times > 0
-    trie = NgramTrie.build(context[learnt], word[learnt], np.log10(times[learnt] / (whole[learnt] + BACKOFF_COUNTS)))
+    opens = before == known.end
+    learnt = (times > 0) & ~opens
+    trie = NgramTrie.build(word[learnt], before[learnt], np.log10(times[learnt]))
     with tempfile.TemporaryDirectory() as folder:
         trie.save(folder)
-        found, log = NgramTrie.open(folder).find(context, word)
-    alone = np.where(word >= _RARE_WORD, known.rare_log, known.frequent_log[np.where(word >= _RARE_WORD, 0, word)])
-    log = np.where(found, log, np.log10(BACKOFF_COUNTS / (whole + BACKOFF_COUNTS)) + alone)
+        found, log = NgramTrie.open(folder).find(word, before)
+    log = np.where(found, log, known.alone(whole) + np.where(opens, 0, np.log10(BACKOFF_COUNTS)))
+    # The pair that a word begins is divided by the word's count, whether it was seen or not; an end begins none.
+    log -= np.where(word == known.end, 0, np.log10(whole + BACKOFF_COUNTS))
 
     total = int(sizes.sum())
     touched = np.bincount(owner, minlength=total) > 0

@@ -43,6 +43,24 @@ def test_word_counts_and_gain_over_them(documents, monkeypatch, shard):
     assert sum(r["score"] for r in held_out) > 0.8 * sum(r["base_score"] for r in held_out)
 
 
+@pytest.mark.parametrize("share", [20_000, 12])
+def test_pairs_never_seen_fall_back_on_the_count_of_their_word(documents, monkeypatch, share):
+    """Whether or not a word is among the frequent ones."""
+    monkeypatch.setattr(language_score, "FREQUENT_SHARE", share)
+    monkeypatch.setattr(language_score, "SHARD_PAIRS", 50)
+    rows = [(i, "the cat saw the dog " + "owl " * (i % 3) + ("elk" if i == 2 else "fox the")) for i in range(40)]
+    rows += [(100 + i, t) for i, t in enumerate(["owl cat", "elk cat", "yak cat", "cat owl", "cat elk", "cat yak gnu", "the cat elk fox", "", "dog"])]
+    words = {i: t.split() + [None] for i, t in rows}
+    counts = Counter(w for i in range(40) for w in words[i])
+    pairs = Counter(p for i in range(40) for p in zip(words[i], words[i][1:], strict=False))
+    alone = lambda w: (counts[w] + 1) / (sum(counts.values()) + len(counts) + 1)
+    after = lambda u, w: (pairs[u, w] or language_score.BACKOFF_COUNTS * alone(w)) / (counts[u] + language_score.BACKOFF_COUNTS)
+    for r in language_score.score_texts(documents(rows), F.col("doc_id") < 100).collect():
+        ws = words[r["doc_id"]]
+        expected = math.log10(alone(ws[0])) + sum(math.log10(after(u, w)) for u, w in zip(ws, ws[1:], strict=False))
+        assert r["score"] == pytest.approx(expected, abs=0.005 * len(ws)), ws
+
+
 def test_odd_tables(documents):
     score = lambda rows, learns: language_score.score_texts(documents(rows), F.lit(learns)).collect()
     assert score([], True) == []
