@@ -4,13 +4,14 @@ Words become templates: numbers, names and units turn into typed placeholders,
 all others into their lower-case form.  Windows of five template words from
 documents and questions meet in a hash join.  A document holds a question if
 enough of the question's windows are found and the placeholders agree: the same
-value in the question must stand for the same value in the document throughout.
+value in the question must stand for the same value throughout the passage.  A
+document may hold several versions of a question, each with values of its own.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -143,6 +144,23 @@ def agreeing_windows(pairs: list[dict]) -> int:
     return len({p["question_at"] for p in pairs if all(there.get(v) == w for v, w in zip(p["theirs"], p["slots"], strict=True))})
 
 
+def best_passage(pairs: list[dict], least: float) -> int:
+    """The most windows of a question that agree in one passage; 0 if no passage has ``least``.
+
+    Matches belong together if they put the start of the question at the same
+    word, or nearly so, since a changed value may have more words.  The whole
+    document counts as a passage too, for questions with text put in between.
+    """
+    slack = max(1, (max(p["question_at"] for p in pairs) + WINDOW_WORDS) // 3)
+    passages = defaultdict(list)
+    for p in pairs:
+        start = p["at"] - p["question_at"]
+        # Stretches of twice the slack overlap by half, so that one of them holds all of a passage.
+        for key in ("all", 0), ("exact", start), ("near", start // slack), ("near", start // slack + 1):
+            passages[key].append(p)
+    return max((agreeing_windows(some) for some in passages.values() if len(some) >= least), default=0)
+
+
 def find_benchmark_leaks(df: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text", share: float = 0.8) -> DataFrame:
     """Documents that hold a benchmark question: ``(id, item, found)`` with the share of its windows found.
 
@@ -163,7 +181,7 @@ def find_benchmark_leaks(df: DataFrame, benchmark: DataFrame, id: str = "doc_id"
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            agreeing = [agreeing_windows(p) if len(p) >= share * n else 0 for p, n in zip(part.column("pairs").to_pylist(), part.column("windows").to_pylist(), strict=True)]
+            agreeing = [best_passage(p, share * n) for p, n in zip(part.column("pairs").to_pylist(), part.column("windows").to_pylist(), strict=True)]
             found = np.array(agreeing, np.float64) / part.column("windows").to_numpy()
             yield pa.RecordBatch.from_arrays([part.column("id"), part.column("item"), pa.array(found)], ["id", "item", "found"])
 

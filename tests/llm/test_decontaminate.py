@@ -26,6 +26,14 @@ def test_values_must_agree_over_the_passage(spark, documents):
     assert _leaks(spark, documents, [(1, MIXED), (2, CHANGED)]) == {(2, 1)}
 
 
+def test_each_version_in_a_document_has_its_own_values(spark, documents):
+    """Versions with other values, also with values of more words, back to back or with text between them."""
+    second = "Clara has 44 apples and gives 17 apples to Peter. Then Peter walks 6 yards to the market and sells them. How much money does Peter get for 17 apples?"
+    longer = second.replace("Clara", "Clara Jane")
+    rows = [(1, f"{CHANGED} {second}"), (2, f"{second}\n{OTHER}\n{CHANGED}"), (3, f"{CHANGED} {longer} {QUESTION.replace('12', '13').replace('5', '7')}"), (4, f"{MIXED} {OTHER} {MIXED}")]
+    assert _leaks(spark, documents, rows) == {(1, 1), (2, 1), (3, 1)}
+
+
 def test_part_of_a_question_is_no_leak(spark, documents):
     assert _leaks(spark, documents, [(1, QUESTION[: len(QUESTION) // 2])]) == set()
     assert _leaks(spark, documents, []) == set()
