@@ -3,7 +3,8 @@
 The tree is built from a bounded sample and then holds every vector.  A search
 walks it best bin first: a priority queue gives the most promising branch or
 leaf next.  How many leaves a search visits is set by widening it on sampled
-queries until enough of their true neighbours are reached.
+queries until enough of their true neighbours are reached; a search whose leaves
+hold too few vectors goes on.
 """
 
 from __future__ import annotations
@@ -68,17 +69,18 @@ class VectorTree:
                 todo += [(child, rows[nearest == k]) for k, child in enumerate(self.children[node])]
         return out
 
-    def visit(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first ``leaves`` leaves that a best-bin-first walk reaches."""
+    def visit(self, query: np.ndarray, leaves: int, sizes: np.ndarray | None = None, rows: int = 0) -> list[int]:
+        """The first leaves that a best-bin-first walk reaches: at least ``leaves``, and until their ``sizes`` add up to ``rows``."""
         worth = -(self.centres @ query)
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < leaves:
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < leaves or held < rows):
             node = heapq.heappop(queue)[1]
             if self.children[node]:
                 for child in self.children[node]:
                     heapq.heappush(queue, (worth[child], child))
             else:
                 found.append(self.leaf[node])
+                held += sizes[self.leaf[node]] if sizes is not None else 0
         return found
 
 
@@ -140,7 +142,8 @@ def nearest_neighbours(df: DataFrame, is_query: Column, neighbours: int = 20, re
     Every row but the query itself is a candidate, and all are in the index;
     only the tree's shape and the number of visits come from a sample of about
     ``max_sample`` rows.  ``recall`` is the share of true neighbours that the
-    visits reach on that sample.  Equal scores go by the smaller id.  Vectors
+    visits reach on that sample.  A query has fewer than ``neighbours`` only if
+    there are no more candidates.  Equal scores go by the smaller id.  Vectors
     that are null, zero, or hold null or non-finite parts take no part, nor do
     rows without an id or with fewer parts than the longest vector.  Rows that
     repeat an id count as one.
@@ -168,7 +171,7 @@ def nearest_neighbours(df: DataFrame, is_query: Column, neighbours: int = 20, re
         for part in batches:
             for at in range(0, part.num_rows, 256):
                 some = part.slice(at, 256)
-                found = [shared.value.visit(q, visits) for q in _matrix(some.column("vector"))]
+                found = [shared.value.visit(q, visits, held, neighbours + 1) for q in _matrix(some.column("vector"))]
                 row = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
                 leaf = pa.array(np.concatenate(found), pa.int32())
                 yield pa.RecordBatch.from_arrays([leaf, some.column("id").take(row), some.column("vector").take(row)], ["leaf", "id", "vector"])
@@ -206,7 +209,11 @@ def nearest_neighbours(df: DataFrame, is_query: Column, neighbours: int = 20, re
 
     placed = rows.select("id", "vector").mapInArrow(place, f"leaf int, id long, vector {kind}")
     # The tree has at most LARGEST_TREE leaves, so this table is small whatever the input.
-    sizes = F.broadcast(placed.groupBy("leaf").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("blocks")))
+    held = np.zeros(tree.leaves, np.int64)
+    for leaf, count in placed.groupBy("leaf").count().collect():
+        held[leaf] = count
+    blocks = [(leaf, -(-count // TILE_ROWS)) for leaf, count in enumerate(held.tolist()) if count]
+    sizes = F.broadcast(df.sparkSession.createDataFrame(blocks, "leaf int, blocks int"))
     own = placed.join(sizes, "leaf").select("leaf", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.lit(False).alias("visits"), "id", "vector")
     asked = rows.where("asks").select("id", "vector").mapInArrow(ask, f"leaf int, id long, vector {kind}").join(sizes, "leaf")
     asked = asked.select("leaf", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("visits"), "id", "vector")

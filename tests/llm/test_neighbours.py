@@ -35,6 +35,17 @@ def test_recall_on_clusters(spark, monkeypatch):
     assert hits >= 0.9 * 20 * len(expected)
 
 
+def test_small_leaves_do_not_shorten_the_list(spark, monkeypatch):
+    """Also when one leaf is enough for most queries."""
+    monkeypatch.setattr(neighbours, "MEAN_LEAF_ROWS", 30)
+    monkeypatch.setattr(neighbours, "leaves_needed", lambda *_: 1)
+    random = np.random.default_rng(3)
+    rows = [(i, (random.normal(size=6) / 9 + np.eye(6)[0] * 5).tolist(), None) for i in range(900)]
+    rows += [(900 + i, (np.eye(6)[1 + i // 3] * 40 + random.normal(size=6) / 99).tolist(), None) for i in range(15)]
+    found = _found(spark.createDataFrame(rows, SCHEMA), 20)
+    assert {i: len(x) for i, x in found.items()} == {i: 20 for i in range(0, 915, 4)}
+
+
 def test_ties_and_unusable_vectors(spark):
     good = [(i, [1.0, 2.0], None) for i in range(40)] + [(40, [0.5, 0.1], None), (44, [-1.0, 3.0], None)]
     bad = [(100, None, None), (104, [0.0, 0.0], None), (108, [1.0, None], None), (112, [float("nan"), 1.0], None), (116, [float("inf"), 1.0], None), (120, [], None), (None, [1.0, 1.0], None)]
