@@ -19,8 +19,15 @@ from callqa.llm.staging import staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in no known language, such as those without letters; ``lang`` becomes the language found."""
-    found = identify_language(docs, fit_language_model(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop texts in no known language, such as those without letters; ``lang`` becomes the language found.
+
+    If no document says its language, none can be learnt: then only texts that
+    are null or without letters go, and ``lang`` stays as it is.
+    """
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 

@@ -39,6 +39,13 @@ def test_stages_keep_the_columns(spark, folder):
         assert stage(spark, docs.limit(0), folder).count() == 0
 
 
+def test_documents_without_a_language_are_kept(spark, documents):
+    docs = documents([*ROWS, (10, "é"), (11, "")])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.dtypes == docs.dtypes
+    assert sorted((r["doc_id"], r["lang"]) for r in kept.collect()) == [(i, None) for i in (1, 2, 5, 6, 7, 8, 9, 10)]
+
+
 def test_queries_return_every_document(spark, folder):
     spark.createDataFrame([(1, 1, 0), (2, 0, 1)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     for query in (
