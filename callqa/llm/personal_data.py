@@ -2,8 +2,10 @@
 
 Patterns find what is certain.  A random field then labels every word with a
 digit or an at sign.  Its potentials come from the shape of the word, from the
-word before it, and from distant mentions of the same value in the document, so
-that a number once written as a phone number is one wherever it returns.  The
+word before it, and from distant mentions of the same value in the document.  All
+mentions of a value are joined to one node for that value, which takes its label
+from the patterns, so that a number once written as a phone number is one
+wherever it returns.  The
 tables behind the potentials are counted over all documents, with the labels
 that the patterns give.
 """
@@ -13,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +79,7 @@ class Mentions:
 
     def __init__(self, text: str, spans: list[Span]):
         self.places, self.shapes, self.before = [], [], []
-        links, last = [], {}
+        values: dict[str, list[int]] = {}
         for place, m in enumerate(_WORD.finditer(text)):
             word = m[0].strip(_EDGES)
             if not _CARRIER.search(word.encode()):
@@ -90,10 +93,8 @@ class Mentions:
             letters = any(c.isalpha() for c in word)
             self.shapes.append(f"{min(len(digits), 20)}{'@' * ('@' in word)}{'a' * letters}{signs}{'L' * (12 <= len(digits) <= 19 and passes_luhn(digits))}")
             for key in {word.lower(), digits[-7:] if len(digits) >= 7 and not letters else word.lower()}:
-                if key in last:
-                    links.append((last[key], here))
-                last[key] = here
-        self.links = links
+                values.setdefault(key, []).append(here)
+        self.values = [some for some in values.values() if len(some) > 1]
         self.labels = np.zeros(len(self.places), int)
         self.covered = np.zeros(len(self.places), bool)
         starts, at = [p[0] for p in self.places], 0
@@ -114,7 +115,7 @@ def _factors(text: str) -> Iterator[tuple[str, int]]:
         yield f"shape {shape}", label
         if before >= 0:
             yield f"next {labels[before]}", label
-    for a, b in found.links:
+    for a, b in (pair for some in found.values for pair in pairwise(some)):
         if found.covered[a] == found.covered[b]:  # one mention alone within a pattern says nothing about the other
             yield f"same {labels[a]}", labels[b]
 
@@ -138,13 +139,22 @@ class SkipChainField:
         return np.log(pairs * pairs.sum() / np.outer(pairs.sum(axis=1), pairs.sum(axis=0)))
 
     def beliefs(self, found: Mentions) -> np.ndarray:
-        """Label probabilities of each mention after loopy message passing along neighbours and equal values."""
+        """Label probabilities of each mention after loopy message passing along neighbours and through shared values.
+
+        A value that a pattern has found has the labels of its matches, however
+        often it returns without one.
+        """
         own = np.array([self.shape.get(s, self.base) for s in found.shapes])
         own[found.covered] = -30.0
         own[found.covered, found.labels[found.covered]] = 0.0
+        mentions = len(own)
+        matches = np.array([np.bincount(found.labels[some], found.covered[some], LABELS) for some in found.values]).reshape(-1, LABELS)
+        known = matches.sum(axis=1, keepdims=True)
+        own = np.concatenate([own, np.where(known > 0, np.log(np.maximum(matches / np.maximum(known, 1), np.exp(-30.0))), 0.0)])
         chain = [(b, k) for k, b in enumerate(found.before) if b >= 0]
-        edges = np.array([*chain, *found.links], int).reshape(-1, 2)
-        pairs = np.concatenate([np.repeat(self.next[None], len(chain), 0), np.repeat(self.same[None], len(found.links), 0)])
+        shared = [(k, mentions + value) for value, some in enumerate(found.values) for k in some]
+        edges = np.array([*chain, *shared], int).reshape(-1, 2)
+        pairs = np.concatenate([np.repeat(self.next[None], len(chain), 0), np.repeat(self.same[None], len(shared), 0)])
         source, target = np.concatenate([edges, edges[:, ::-1]]).T
         pairs = np.concatenate([pairs, pairs.transpose(0, 2, 1)])
         messages, back = np.zeros((len(source), LABELS)), np.roll(np.arange(len(source)), len(edges))
@@ -154,6 +164,7 @@ class SkipChainField:
             sent = np.logaddexp.reduce((belief[source] - messages[back])[:, :, None] + pairs, axis=1)
             messages = (messages + sent - np.logaddexp.reduce(sent, axis=1)[:, None]) / 2
         np.add.at(own, target, messages)
+        own = own[:mentions]
         return np.exp(own - np.logaddexp.reduce(own, axis=1)[:, None])
 
 

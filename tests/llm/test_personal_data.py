@@ -53,5 +53,15 @@ def test_later_mentions_follow_the_first(documents):
     assert all([s["certain"] for s in found[i]] == [True, True] for i in range(60))
 
 
+def test_all_later_mentions_follow_the_first(documents):
+    """Numbers here are made up; most of that shape are order numbers."""
+    text = "Call +1 (212) 555-0143 today." + " Again: 555-0143." * 40
+    orders = [(i, f"Order {100 + i % 900}-{1000 + i % 9000} came in {1990 + i % 40}.") for i in range(30_000)]
+    phones = [(40_000 + i, f"Ring +1 (646) 555-01{i:02d} about item {i} of 7. Part 44{i:02d}-{i + 300} fits, see 44{i:02d}-{i + 300}.") for i in range(60)]
+    field = fit_field(documents([*orders, *phones]))
+    found = find_personal_data(documents([(1, text), orders[0]]), field).orderBy("doc_id", "spans").collect()
+    assert sorted(len(r["spans"]) for r in found) == [0, 41]
+
+
 def test_empty_table(documents):
     assert find_personal_data(documents([]), fit_field(documents([]))).count() == 0
