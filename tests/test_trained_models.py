@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from callqa.operators import evaluator, recogniser, results
@@ -51,6 +52,16 @@ def test_evaluator_learns_the_phrase_that_decides():
     assert sum((odds(text) > 0) == ("thank" in text) for _, text, _ in rows) == len(rows)
 
 
+def test_tags_with_few_reviews_are_learnt_beside_large_ones(spark):
+    rows = [(f"call {i}", "greeting", " a: hello ", i % 2 == 0, False) for i in range(5000)]
+    rows += [(f"call {i}", "farewell", " a: bye ", True, False) for i in range(12)]
+    reviewed = spark.createDataFrame(rows, "script_guid string, tag string, spoken string, passed boolean, pending boolean")
+    start = {r.tag: r.start for r in evaluator.train_evaluator(reviewed, max_reviews=200).collect()}
+    assert start.keys() == {"greeting", "farewell"} and round(start["farewell"], 6) == round(float(np.log(13)), 6)
+    assert evaluator.reviews_per_tag([5000, 12], 200) == 188 and evaluator.reviews_per_tag([60, 90], 200) == 90
+    assert evaluator.train_evaluator(reviewed.limit(0)).count() == 0
+
+
 def test_answers_agree_with_reviews_they_were_not_learnt_from(spark):
     root = data_dir("sf0.1")
     t = Tables(spark, root)
