@@ -35,7 +35,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from callqa.functions import keys
 from callqa.operators import archive, config, evaluate, pii, report, results, stage_log, transcripts
+from callqa.operators.dims import account_lookup
 from callqa.sources import store
 from callqa.sources.tables import Tables
 
@@ -156,6 +158,10 @@ class AuditRun:
         rows = stage_log.with_account(items, self.inputs.tenants)
         self.append(store.audit_log(rows, stage, self.ts), f"log/stage={stage}")
 
+    def logged_files(self, stage: str) -> DataFrame:
+        """Files that earlier complete runs have logged for ``stage``."""
+        return self.read(f"log/stage={stage}", "file_name string").select("file_name").filter("file_name is not null").distinct()
+
     # ------------------------------------------------------------ derived state
 
     def calls(self) -> DataFrame:
@@ -183,22 +189,34 @@ class AuditRun:
     # ------------------------------------------------------------ stages
 
     def parse_new(self) -> DataFrame:
-        """Parse the files that no complete run has parsed; extraction, its log and the report read the result."""
+        """Parse the files that no complete run has parsed, and those whose account was unknown then but is no longer."""
         t = self.inputs
-        seen = self.read("landed_calls", LANDED_SCHEMA).select("path")
+        seen = self.read("landed_calls", LANDED_SCHEMA).select("path", "account_name")
+        known = account_lookup(t.tenants).select("account_key")
+        unnamed = seen.groupBy("path").agg(F.count("account_name").alias("named")).filter("named = 0")
+        again = unnamed.join(known, F.lower(keys.first_segment(F.col("path"))) == known["account_key"], "left_semi")
+        seen = seen.select("path").join(again, "path", "left_anti")
         self.append(transcripts.parse_transcripts(t.transcript_docs.join(seen, "path", "left_anti"), t.tenants), "landed_calls")
         return self.read("landed_calls", LANDED_SCHEMA, [self.run_id])
 
+    def landed(self) -> DataFrame:
+        """The files parsed by all runs; one that was parsed again, once its account was known, counts as it is now."""
+        rows = self.read("landed_calls", LANDED_SCHEMA)
+        named = rows.filter(F.col("account_name").isNotNull())
+        return named.unionByName(rows.filter(F.col("account_name").isNull()).join(named.select("path"), "path", "left_anti"))
+
     def extract(self, parsed: DataFrame) -> None:
+        """Store the calls of all landed files whose account is ready by now; log those files once, and new ones without a key."""
         t = self.inputs
         stored = self.read("scripts", SCRIPT_SCHEMA).select("script_guid")
         known = t.stored_scripts.select("script_guid").unionByName(stored)
-        landed = self.only_ready(parsed, TRANSCRIPT)
+        landed = self.only_ready(self.landed(), TRANSCRIPT)
         fresh = transcripts.new_calls(landed, known, self.ts).drop("is_transcript_archived", "is_qa_completed")
         self.append(fresh.select(*_columns(SCRIPT_SCHEMA)), "scripts", "month")
         unkeyed = parsed.filter(F.col("script_guid").isNull())
         failure = F.when(F.col("script_guid").isNull(), F.lit("call key could not be derived"))
-        files = landed.unionByName(unkeyed).withColumn("details", F.coalesce("details", failure))
+        logged = self.logged_files(TRANSCRIPT).join(parsed.select(F.col("path").alias("file_name")), "file_name", "left_anti")
+        files = landed.join(logged, landed["path"] == logged["file_name"], "left_anti").unionByName(unkeyed).withColumn("details", F.coalesce("details", failure))
         self.log(stage_log.transcript_items(files), TRANSCRIPT)
 
     def scrub(self) -> None:
@@ -292,7 +310,7 @@ class AuditRun:
         self.evaluate()
         failed = self.store_results()
         self.plan_archives()
-        out = self.publish(self.read("landed_calls", LANDED_SCHEMA))
+        out = self.publish(self.landed())
         store.write_table(
             self.spark.createDataFrame([(self.run_id, len(self.visible))], "run_id string, place int").coalesce(1), f"{self.state}/runs/{self.run_id}/_COMPLETE",
             "overwrite",

@@ -32,6 +32,25 @@ def test_second_run_adds_nothing(spark):
         assert spark.read.parquet(f"{state}/{table}").filter("run_id = '20241016T000000'").count() == 0, table
 
 
+def test_calls_that_landed_before_their_account_was_set_up_are_audited_later(spark):
+    """One account is disabled in the first run, another is not yet known."""
+    root = data_dir("sf0.001")
+    clean, state = (tempfile.mkdtemp(prefix="callqa-state-") for _ in range(2))
+    audit_all_calls(spark, Tables(spark, root), clean, "2024-10-15 00:00:00")
+    calls = lambda folder, table: sorted(r.script_guid for r in spark.read.parquet(f"{folder}/{table}").select("script_guid").collect())
+    names = [r.n for r in spark.read.parquet(f"{clean}/scripts").select(F.lower("account_name").alias("n")).distinct().orderBy("n").collect()]
+    early = Tables(spark, root)
+    name = F.lower("accountname")
+    early._read["tenants"] = early.tenants.filter(name != names[0]).withColumn("is_enabled", F.when(name == names[1], F.lit(False)).otherwise(F.col("is_enabled")))
+    audit_all_calls(spark, early, state, "2024-10-14 00:00:00")
+    assert len(calls(state, "scripts")) < len(calls(clean, "scripts"))
+    audit_all_calls(spark, Tables(spark, root), state, "2024-10-15 00:00:00")
+    for table in ("scripts", "evaluated"):
+        assert calls(state, table) == calls(clean, table), table
+    files = lambda folder: {r.file_name for r in spark.read.parquet(f"{folder}/log/stage=Transcript").filter("status = 'Succeeded'").collect()}
+    assert files(state) == files(clean)
+
+
 def test_a_run_dated_before_a_complete_one_adds_no_call(spark):
     root = data_dir("sf0.001")
     state = tempfile.mkdtemp(prefix="callqa-state-")
