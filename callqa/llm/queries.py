@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callqa.llm.bpe import decode_ids, encode_texts
+from callqa.llm.collocations import mine_collocations
 from callqa.llm.decontaminate import find_benchmark_leaks
 from callqa.llm.language import fit_language_model, fold, identify_language
 from callqa.llm.language_score import score_texts
@@ -20,6 +21,9 @@ from callqa.llm.passages import remove_repeated_passages
 from callqa.llm.personal_data import KINDS, find_personal_data, fit_field
 from callqa.llm.quality import fit_classifier, judge_documents
 from callqa.llm.simhash import near_duplicates
+from callqa.llm.url_filter import judge_urls
+
+URL_RULES = "SELECT * FROM VALUES ('net/', 'block'), ('example.net/en/', 'allow'), ('example.com/de/', 'block'), ('org/fr/', 'allow') AS rules(entry, verdict)"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -104,3 +108,13 @@ def tokenize_documents(spark: SparkSession, root: str) -> DataFrame:
         _sha256(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def filter_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Host, path and verdict of every page's URL, and the rule that decided it."""
+    return judge_urls(_table(spark, root, "pages").select("page_id", "url"), spark.sql(URL_RULES)).drop("url")
+
+
+def list_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language that are used most beyond what their words suggest."""
+    return mine_collocations(_table(spark, root, "documents").select("lang", "text")).withColumnRenamed("group", "lang")
