@@ -7,15 +7,15 @@ word have reached the threshold in what was scanned so far, and is counted
 until it has seen every shard once.  Scans so serve phrases of all lengths at a
 time, and phrases that cannot reach the threshold are never counted.
 
-Which phrases have reached it is recorded in a bit table.  Bits are only ever
-added, so a phrase joins once and stays; a bit set by chance only makes a scan
-count a phrase in vain.  Counts themselves are exact.
+During the scans, phrases are counted in hashed counters that a few may share,
+and a table of bits says which have reached the threshold.  Bits are only ever
+added, so a phrase joins once and stays.  Sharing can only make a phrase join in
+vain: a last scan counts the phrases themselves wherever a counter is full.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,153 +25,206 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callqa.llm.batches import text_slices
+from callqa.llm.batches import groups, text_slices
 from callqa.llm.staging import new_folder, staged
 
 SLICE_BYTES = 4 << 20
 LARGEST_TABLE_BITS = 1 << 27
+PART_COUNTERS = 1 << 22
+COUNTED_AT_ONCE = 1 << 23
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BREAK = b"."
 _FOLDED = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _FOLDED = _FOLDED.translate(bytes.maketrans(b".,;:!?\n\v\f\r", _BREAK * 10))
-_PACKED = "shard int, groups array<string>, words array<binary>, owners binary, codes binary"
+_PACKED = "shard int, groups array<string>, words array<binary>, owners binary, hashes binary, codes binary"
 
 
 def _packed(df: DataFrame, by: str, text: str, shards: int) -> DataFrame:
     """The words of slices of texts as numbers.
 
-    ``words`` and ``owners`` list the distinct words with the group each was
-    found in, ``codes`` the text as positions in that list, with -1 between pieces.
+    ``words``, ``owners`` and ``hashes`` list the distinct words with the group
+    each was found in, ``codes`` the text as positions in that list, with -1
+    between pieces.
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for turn, (part, texts) in enumerate(text_slices(batches, "text", limit=SLICE_BYTES)):
             found = [t.translate(_FOLDED).replace(_BREAK, b" . ").split() for t in texts]
-            groups = part.column("group").dictionary_encode()
-            owner = np.repeat(groups.indices.to_numpy(), [len(f) + 1 for f in found])
+            names = part.column("group").dictionary_encode()
+            owner = np.repeat(names.indices.to_numpy(), [len(f) + 1 for f in found])
             words = pa.array([w for f in found for w in (*f, _BREAK)], pa.binary()).dictionary_encode()
             numbers = words.indices.to_numpy()
             codes, distinct = pd.factorize(owner.astype(np.int64) * len(words.dictionary) + numbers)
             codes[words.dictionary.to_numpy(zero_copy_only=False)[numbers] == _BREAK] = -1
             owners, entries = np.divmod(distinct, len(words.dictionary))
-            row = [turn % shards, groups.dictionary.to_pylist(), words.dictionary.take(pa.array(entries)), owners.astype(np.int32).tobytes(), codes.astype(np.int32).tobytes()]
-            types = [pa.int32(), pa.list_(pa.string()), pa.list_(pa.binary()), pa.binary(), pa.binary()]
-            lists = pa.ListArray.from_arrays(pa.array([0, len(entries)], pa.int32()), row[2])
-            yield pa.RecordBatch.from_arrays([lists if k == 2 else pa.array([x], t) for k, (x, t) in enumerate(zip(row, types, strict=True))], ["shard", "groups", "words", "owners", "codes"])
+            listed = words.dictionary.take(pa.array(entries))
+            hashes = _word_hashes(names.dictionary.take(pa.array(owners)).to_pylist(), listed.to_pylist())
+            row = {
+                "shard": pa.array([turn % shards], pa.int32()),
+                "groups": pa.array([names.dictionary.to_pylist()], pa.list_(pa.string())),
+                "words": pa.ListArray.from_arrays(pa.array([0, len(entries)], pa.int32()), listed),
+                "owners": pa.array([owners.astype(np.int32).tobytes()]),
+                "hashes": pa.array([hashes.tobytes()]),
+                "codes": pa.array([codes.astype(np.int32).tobytes()]),
+            }
+            yield pa.RecordBatch.from_pydict(row)
 
     rows = df.select(F.coalesce(F.col(by).cast("string"), F.lit("und")).alias("group"), F.col(text).alias("text"))
     return rows.where("text is not null").mapInArrow(pack, _PACKED)
 
 
-def _word_hashes(groups: Iterable[str], words: Iterable[bytes]) -> np.ndarray:
-    return np.fromiter((xxhash.xxh3_64_intdigest(w, xxhash.xxh32_intdigest(g)) for g, w in zip(groups, words, strict=True)), np.uint64)
+def _word_hashes(names: list[str], words: list[bytes]) -> np.ndarray:
+    seeds = {name: xxhash.xxh32_intdigest(name) for name in set(names)}
+    return np.fromiter((xxhash.xxh3_64_intdigest(w, seeds[name]) for name, w in zip(names, words, strict=True)), np.uint64, len(words))
 
 
-def _place(hashes: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number in the bit table and the bit in it that stand for each phrase."""
-    mixed = hashes ^ (hashes >> np.uint64(32))
-    return ((mixed >> np.uint64(6)) & np.uint64(len(table) - 1)).astype(np.int64), np.uint64(1) << (mixed & np.uint64(63))
-
-
-def _active(table: np.ndarray | None, hashes: np.ndarray, words: np.ndarray, longest: int) -> Iterator[np.ndarray]:
-    """For each length from 1 on, whether a phrase to count starts at each word; none without a table."""
-    good, whole = words, hashes
+def _active(now: np.ndarray, before: np.ndarray | None, hashes: np.ndarray, words: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from 1 on: the places where phrases to count start, their hashes, and which were counted ``before``."""
+    at, whole = np.flatnonzero(words), hashes
+    known = np.full(len(at), before is not None)
     for length in range(1, longest + 1):
-        yield good if table is not None else np.zeros(len(good), bool)
-        if length == longest or table is None or len(good) < 2:
-            good = good[1:]
-            continue
-        at = np.flatnonzero(good)
-        place, bit = _place(whole[at], table)
-        held = np.zeros(len(good), bool)
-        held[at] = (table[place] & bit) != 0
-        good = held[:-1] & held[1:]
+        here = whole[at]
+        yield at, here, known
+        held, known = _held(now, here), known & _held(before, here) if known.any() else known
+        at, known = at[held], known[held]
+        # A longer phrase starts where this one and the one a word later are both frequent.
+        both = np.flatnonzero(at[1:] == at[:-1] + 1)
+        at, known = at[both], known[both] & known[both + 1]
         whole = whole[:-1] * _BASE + hashes[length:]
 
 
-def _count_new(slices: DataFrame, before: np.ndarray | None, now: np.ndarray, longest: int) -> DataFrame:
-    """Counts of the phrases that are active ``now`` and were not ``before``, as ``(group, phrase, size, times)``."""
+def _held(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each phrase has its bit set."""
+    bits = hashes & np.uint64(64 * len(table) - 1)
+    return (table[(bits >> np.uint64(6)).view(np.int64)] >> (bits & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, dict[str, pa.Scalar]]]:
+    """Of each slice, the text as positions in its list of words, the hash of every word of the text, and the row itself."""
+    for batch in batches:
+        for k in range(len(batch)):
+            row = {name: batch.column(name)[k] for name in batch.schema.names}
+            codes = np.frombuffer(row["codes"].as_buffer(), np.int32)
+            yield codes, np.append(np.frombuffer(row["hashes"].as_buffer(), np.uint64), np.uint64(0))[codes], row
+
+
+def _add_counts(counters: DataFrame | None, slices: DataFrame, before: np.ndarray | None, now: np.ndarray, size: int, longest: int, least: int) -> DataFrame:
+    """The counters after a scan of ``slices`` for the phrases that are active ``now`` and were not ``before``.
+
+    Counters stop at ``least``.  Tasks send the sorted numbers of counters as differences, which take few bytes.
+    """
     sent = slices.sparkSession.sparkContext.broadcast((before, now))
+    part, kind = min(size, PART_COUNTERS), np.min_scalar_type(least)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(found: list[np.ndarray]) -> pa.RecordBatch:
+        places, times = np.unique(np.concatenate(found), return_counts=True)
+        ends = np.searchsorted(places, np.arange(0, size + 1, part))
+        rows = [(k, places[i:j], times[i:j]) for k, (i, j) in enumerate(zip(ends, ends[1:], strict=False)) if i < j]
+        steps = [np.diff(p.astype(np.int64), prepend=k * part).astype(np.uint32).tobytes() for k, p, _ in rows]
+        columns = [pa.array([k for k, _, _ in rows], pa.int32()), pa.array(steps, pa.binary()), pa.array([np.minimum(t, least).astype(kind).tobytes() for *_, t in rows], pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["part", "steps", "counts"])
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, now = sent.value
+        found: list[np.ndarray] = []
+        for codes, hashes, _ in _texts(batches):
+            for _, whole, known in _active(now, before, hashes, codes >= 0, longest):
+                found.append((whole[~known] & np.uint64(size - 1)).astype(np.min_scalar_type(size)))
+            if sum(map(len, found)) > COUNTED_AT_ONCE:
+                yield dealt(found)
+                found = []
+        if found:
+            yield dealt(found)
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in groups(batches, "part"):
+            total = np.zeros(part, np.uint32)
+            for row in rows:
+                counts = np.frombuffer(row["counts"], kind)
+                if row["steps"] is None:
+                    total += counts
+                else:
+                    total[np.cumsum(np.frombuffer(row["steps"], np.uint32), dtype=np.int64)] += counts
+            counts = np.minimum(total, least).astype(kind).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([rows[0]["part"]], pa.int32()), pa.array([None], pa.binary()), pa.array([counts], pa.binary())], ["part", "steps", "counts"])
+
+    schema = "part int, steps binary, counts binary"
+    changes = slices.select("hashes", "codes").mapInArrow(scan, schema)
+    together = changes if counters is None else changes.unionByName(counters)
+    return staged(together.repartition("part").sortWithinPartitions("part").mapInArrow(add, schema))
+
+
+def _reached(counters: DataFrame, size: int, least: int, numbers: int) -> np.ndarray:
+    """A table of ``numbers`` 64-bit numbers with the bits of all counters that stand at ``least``; no more than it comes to the driver."""
+    part, kind = min(size, PART_COUNTERS), np.min_scalar_type(least)
+
+    def bits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(len(batch)):
-                groups, words, owners, codes = (batch.column(c)[k] for c in ("groups", "words", "owners", "codes"))
-                owners, codes = np.frombuffer(owners.as_py(), np.int32), np.frombuffer(codes.as_py(), np.int32)
-                names, words = groups.values.take(pa.array(owners)), words.values
-                hashes = np.append(_word_hashes(names.to_pylist(), words.to_pylist()), np.uint64(0))[codes]
-                known = _active(before, hashes, codes >= 0, longest)
-                for size, (new, old) in enumerate(zip(_active(now, hashes, codes >= 0, longest), known, strict=True), 1):
-                    at = np.flatnonzero(new & ~old)
-                    if not len(at):
-                        continue
-                    phrase = codes[at].astype(np.int64)
-                    for further in range(1, size):
-                        phrase = pd.factorize(phrase)[0] * len(words) + codes[at + further]
-                    _, first, times = np.unique(phrase, return_index=True, return_counts=True)
-                    at = at[first]
-                    parts = [words.take(pa.array(codes[at + j])) for j in range(size)]
-                    text = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary())) if size > 1 else parts[0]
-                    columns = [names.take(pa.array(codes[at])), text.cast(pa.string()), pa.array(np.full(len(at), size, np.int32)), pa.array(times.astype(np.int64))]
-                    yield pa.RecordBatch.from_arrays(columns, ["group", "phrase", "size", "times"])
+            for k, counts in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
+                whole = np.packbits(np.frombuffer(counts.as_buffer(), kind) >= least, bitorder="little").view(np.uint64)
+                at = np.flatnonzero(whole)
+                yield pa.RecordBatch.from_arrays([pa.array((at + k * part // 64) % numbers), pa.array(whole[at].view(np.int64))], ["place", "bits"])
 
-    counted = slices.mapInArrow(count, "group string, phrase string, size int, times long")
-    return staged(counted.groupBy("group", "phrase", "size").agg(F.sum("times").alias("times")))
+    found = counters.mapInArrow(bits, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
+    table = np.zeros(numbers, np.uint64)
+    table[found.column("place").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return table
 
 
-def _with_bits(table: np.ndarray, phrases: DataFrame) -> np.ndarray:
-    """The bit table with the bits of ``phrases`` added; what comes to the driver is no larger than the table."""
+def _count_exactly(slices: DataFrame, table: np.ndarray, longest: int) -> DataFrame:
+    """Counts of all phrases with a bit in the table, as ``(group, phrase, size, times)``; size 0 has the words of a group."""
+    sent = slices.sparkSession.sparkContext.broadcast(table)
 
-    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [p.encode().split(b" ") for p in batch.column("phrase").to_pylist()]
-            sizes = np.array([len(w) for w in words], np.int64)
-            names = np.repeat(np.array(batch.column("group").to_pylist(), object), sizes)
-            single = _word_hashes(names, [w for some in words for w in some])
-            first = np.cumsum(sizes) - sizes
-            whole = single[first]
-            for k in range(1, int(sizes.max(initial=0))):
-                longer = sizes > k
-                whole[longer] = whole[longer] * _BASE + single[first[longer] + k]
-            place, bit = _place(whole, table)
-            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(bit.view(np.int64))], ["place", "bits"])
-
-    bits = phrases.select("group", "phrase").mapInArrow(hashed, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
-    out = table.copy()
-    out[bits.column("place").to_numpy()] |= bits.column("bits").to_numpy().view(np.uint64)
-    return out
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, hashes, row in _texts(batches):
+            words = row["words"].values
+            names = row["groups"].values.take(pa.array(np.frombuffer(row["owners"].as_buffer(), np.int32)))
+            inside = codes[codes >= 0]
+            total = names.take(pa.array(inside)).value_counts()
+            yield _counted(total.field("values"), pa.nulls(len(total), pa.string()), 0, total.field("counts"))
+            for size, (at, whole, _) in enumerate(_active(sent.value, None, hashes, codes >= 0, longest), 1):
+                at = at[_held(sent.value, whole)]
+                phrase = codes[at].astype(np.int64)
+                for further in range(1, size):
+                    phrase = pd.factorize(phrase)[0] * len(words) + codes[at + further]
+                _, first, times = np.unique(phrase, return_index=True, return_counts=True)
+                at = at[first]
+                parts = [words.take(pa.array(codes[at + j])) for j in range(size)]
+                text = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary())) if size > 1 else parts[0]
+                yield _counted(names.take(pa.array(codes[at])), text.cast(pa.string()), size, pa.array(times.astype(np.int64)))
+
+    counted = slices.mapInArrow(count, "group string, phrase string, size int, times long")
+    return counted.groupBy("group", "phrase", "size").agg(F.sum("times").alias("times"))
+
+
+def _counted(group: pa.Array, phrase: pa.Array, size: int, times: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([group, phrase, pa.array(np.full(len(group), size, np.int32)), times], ["group", "phrase", "size", "times"])
 
 
 def count_phrases(df: DataFrame, by: str, text: str, longest: int, least: int, shards: int = 3) -> DataFrame:
     """Exact counts of all phrases of up to ``longest`` words that occur ``least`` times or more in a group.
 
-    Returns ``(group, phrase, size, times)`` with all single words besides.
+    Returns ``(group, phrase, size, times)``; rows of size 0 have all words of a group.
     """
     spark = df.sparkSession
     folder = new_folder(spark)
     _packed(df, by, text, shards).write.partitionBy("shard").parquet(folder)
     slices = spark.read.schema(_PACKED).parquet(folder)
-    # No more phrases of one length can reach the threshold than there are words for; eight bits for each keep chance hits few.
-    most = (df.agg(F.sum(F.octet_length(text))).first()[0] or 0) / 6 / least * longest
-    now = np.zeros(1 << int(np.clip(np.ceil(np.log2(8 * most + 1)), 12, np.log2(LARGEST_TABLE_BITS)) - 6), np.uint64)
+    # At a few active phrases a word, counters then stand at a fifth of the threshold on average.
+    words = (df.agg(F.sum(F.octet_length(text))).first()[0] or 0) / 6
+    size = 1 << max(12, round(np.log2(10 * words / least + 1)))
+    now = np.zeros(min(size, LARGEST_TABLE_BITS) // 64, np.uint64)
     scanned: list[np.ndarray | None] = [None] * shards
-    counts: list[DataFrame] = []
-    step = 0
+    counters, step = None, 0
     while any(table is not now for table in scanned):
         shard = step % shards
         step += 1
-        if scanned[shard] is now:
-            continue
-        fresh = _count_new(slices.where(F.col("shard") == shard), scanned[shard], now, longest)
-        scanned[shard] = now
-        earlier = [c.join(fresh, ["group", "phrase"], "left_semi") for c in counts]
-        counts.append(fresh)
-        total = reduce(DataFrame.unionByName, [fresh, *earlier]).groupBy("group", "phrase").agg(F.sum("times").alias("times"))
-        grown = _with_bits(now, total.where(F.col("times") >= least))
-        now = now if (grown == now).all() else grown
-    total = reduce(DataFrame.unionByName, counts).groupBy("group", "phrase", "size").agg(F.sum("times").alias("times"))
-    return total.where((F.col("times") >= least) | (F.col("size") == 1))
+        if scanned[shard] is not now:
+            counters = _add_counts(counters, slices.where(F.col("shard") == shard), scanned[shard], now, size, longest, least)
+            scanned[shard] = now
+            grown = _reached(counters, size, least, len(now))
+            now = now if (grown == now).all() else grown
+    return _count_exactly(slices, now, longest).where((F.col("times") >= least) | (F.col("size") == 0))
 
 
 def mine_collocations(
@@ -191,8 +244,8 @@ def mine_collocations(
     texts have no words, and repeated rows count as often as they occur.
     """
     counted = staged(count_phrases(df, by, text, longest, least))
-    words = counted.where("size = 1").groupBy("group").agg(F.sum("times").alias("n"))
-    frequent = counted.where(F.col("times") >= least)
+    words = counted.where("size = 0").select("group", F.col("times").alias("n"))
+    frequent = counted.where("size > 0")
     candidates = frequent.where("size > 1").withColumn("parts", F.split("phrase", " "))
     inner = candidates.where("size > 2").select(
         "group", "times", F.explode(F.array(*(F.array_join(F.expr(f"slice(parts, {at}, size - 1)"), " ") for at in (1, 2)))).alias("phrase")
