@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 SLICE_BYTES = 1 << 20
@@ -64,6 +65,21 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data, np.uint8))])
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column."""
+    while name in df.columns:
+        name += "_"
+    return name
+
+
+def joined_by_id(df: DataFrame, found: DataFrame, id: str) -> DataFrame:
+    """``df`` with the last column of ``found``, which has one row for each of its ids; other columns keep their names and order."""
+    added = found.columns[-1]
+    own = df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("own"), F.col(f"`{id}`").alias("key"))
+    both = own.join(found.select(F.col(id).alias("key"), added), "key", "left")
+    return both.select(*(F.col("own").getField(c).alias(c) for c in df.columns), added)
+
+
 def with_fields(df: DataFrame, **fields: DataType) -> StructType:
     """The schema of ``df`` with ``fields`` added at the end; equal names are replaced."""
     kept = [f for f in df.schema.fields if f.name not in fields]

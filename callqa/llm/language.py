@@ -25,7 +25,7 @@ LONGEST_GRAM = 3
 TABLE_BITS = 20
 ROWS_AT_ONCE = 256
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = re.compile(r"[^\W\d_]")  # also matches fractions and other signs that count as numbers
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -78,7 +78,7 @@ class LanguageModel:
         best = raw.argmax(axis=1)
         shares = np.clip(raw, 1e-9, 1)
         scores = shares[np.arange(len(texts)), best] / shares.sum(axis=1)
-        lettered = np.array([bool(_LETTER.search(t)) for t in texts], bool)
+        lettered = np.array([any(m.group().isalpha() for m in _LETTER.finditer(t)) for t in texts], bool)
         return [self.languages[k] if ok else UNKNOWN for k, ok in zip(best, lettered, strict=True)], np.where(lettered, scores, 0.0)
 
 

@@ -100,8 +100,8 @@ def score_texts(df: DataFrame, learns: Column, id: str = "doc_id", text: str = "
     n_known, train_tokens, base_score, score)``: the tokens with the end of the
     text, those seen in training, the size of the training corpus, and the log
     probabilities with add-one word counts and with the model.  A null or empty
-    text is its end alone.  Rows with equal ids make one row with their mean;
-    rows without an id train the model but are not returned.
+    text is its end alone.  Each row is scored for itself, also those that
+    repeat an id or have none.
     """
     rows = df.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
     _, counts, everything = count_words(rows)
@@ -131,15 +131,13 @@ def score_texts(df: DataFrame, learns: Column, id: str = "doc_id", text: str = "
             word, before, owner = word[asked], before[asked], row[asked].astype(np.uint16)
             mixed = (np.where(word >= _RARE, word, word * _MIX ^ before) * _MIX) >> np.uint64(16)
             shard = (mixed % np.uint64(shards)).astype(np.int64)
-            order = np.argsort((shard.astype(np.uint64) << np.uint64(48)) | (word * _MIX >> np.uint64(16)))
+            order = np.lexsort((word, shard.astype(np.min_scalar_type(shards))))
             shard, word, before, owner = shard[order], word[order], before[order], owner[order]
             bounds = np.searchsorted(shard, np.arange(shards + 1))
             learning = np.packbits(part.column("learns").to_numpy(zero_copy_only=False)).tobytes()
             name, carrier, out = (TaskContext.get().partitionId() << 32) + turn, turn % shards, []
-            for k in range(shards):
+            for k in np.union1d(np.flatnonzero(np.diff(bounds)), carrier).tolist():
                 a, b = bounds[k], bounds[k + 1]
-                if a == b and k != carrier:
-                    continue
                 run = np.flatnonzero(np.r_[True, word[a + 1 : b] != word[a : b - 1]]) if a < b else np.zeros(0, np.int64)
                 runs = np.diff(np.r_[run, b - a]).astype(np.uint32)
                 ids = own = None
@@ -168,8 +166,7 @@ def score_texts(df: DataFrame, learns: Column, id: str = "doc_id", text: str = "
         score, "slice long, owners binary, known binary, base binary, score binary, ids array<long>, own binary"
     )
     sums = parts.repartition("slice").sortWithinPartitions("slice").mapInArrow(sum_up, "id long, tokens double, known double, base double, score double")
-    mean = sums.where("id is not null").groupBy("id").agg(*(F.avg(c).alias(c) for c in ("tokens", "known", "base", "score")))
-    return mean.select(
+    return sums.select(
         F.col("id").alias(id),
         F.col("tokens").cast("long").alias("n_tokens"),
         F.col("known").cast("long").alias("n_known"),

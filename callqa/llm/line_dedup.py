@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callqa.llm.batches import text_slices, with_columns, with_fields
+from callqa.llm.batches import joined_by_id, spare_name, text_slices, with_columns, with_fields
 from callqa.llm.cuckoo import CuckooFilter
 from callqa.llm.staging import staged
 
@@ -147,12 +147,13 @@ def drop_shared_lines(index: LineIndex, df: DataFrame, id: str = "doc_id", text:
         for row in index.filters.collect():
             filters.setdefault(row["shard"], []).append(np.frombuffer(row["slots"], np.uint16).reshape(-1, 4))
     lines = _document_lines(df, id, text, min_length, filters)
-    dropped = lines.join(index.shared, "key").where("id <> first_id").groupBy("id").agg(F.collect_set("key").alias("_dropped"))
-    marked = df.join(dropped.withColumnRenamed("id", "_id"), F.col(id) == F.col("_id"), "left").drop("_id")
+    extra = spare_name(df, "dropped")
+    dropped = lines.join(index.shared, "key").where("id <> first_id").groupBy("id").agg(F.collect_set("key").alias(extra))
+    marked = joined_by_id(df, dropped.withColumnRenamed("id", id), id)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, text):
-            gone = part.column("_dropped").to_pylist()
+            gone = part.column(extra).to_pylist()
             counts, kept = [t.count(b"\n") + 1 for t in texts], []
             for at, keys in enumerate(gone):
                 if keys:
@@ -164,7 +165,7 @@ def drop_shared_lines(index: LineIndex, df: DataFrame, id: str = "doc_id", text:
                     kept.append(counts[at])
             null = part.column(text).is_null().to_numpy(zero_copy_only=False)
             changed = pa.array([t.decode() for t in texts], pa.string(), mask=null)
-            part = part.set_column(part.schema.get_field_index(text), text, changed).drop_columns(["_dropped"])
+            part = part.set_column(part.schema.get_field_index(text), text, changed).drop_columns([extra])
             yield with_columns(part, n_lines=np.array(counts, np.int64), n_dropped=np.array(counts, np.int64) - np.array(kept, np.int64))
 
     return marked.mapInArrow(run, with_fields(df, n_lines=T.LongType(), n_dropped=T.LongType()))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -145,21 +146,28 @@ def nearest_neighbours(df: DataFrame, is_query: Column, neighbours: int = 20, re
     visits reach on that sample.  A query has fewer than ``neighbours`` only if
     there are no more candidates.  Equal scores go by the smaller id.  Vectors
     that are null, zero, or hold null or non-finite parts take no part, nor do
-    rows without an id or with fewer parts than the longest vector.  Rows that
-    repeat an id count as one.
+    rows without an id.  Vectors of different lengths have no product, so each
+    length is searched for itself.  Rows that repeat an id count as one.
     """
-    values, kind = F.col(vector), df.schema[vector].dataType.simpleString()
+    values = F.col(vector)
     usable = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(values, lambda x: x != 0)
     rows = df.where(F.col(id).isNotNull() & usable).select(F.col(id).cast("long").alias("id"), values.alias("vector"), is_query.alias("asks"))
-    total, parts = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    rows = rows.where(F.size("vector") == (parts or 0)).dropDuplicates(["id"])
+    sizes = rows.groupBy(F.size("vector").alias("parts")).agg(F.count("*").alias("rows"), F.count_if("asks").alias("queries")).collect()
+    asked = [(r["parts"], r["rows"]) for r in sizes if r["queries"]] or [(0, 0)]
+    found = [_search(rows.where(F.size("vector") == parts).dropDuplicates(["id"]), total, parts, neighbours, recall, max_sample) for parts, total in asked]
+    return reduce(DataFrame.unionByName, found).withColumnRenamed("id", id)
+
+
+def _search(rows: DataFrame, total: int, parts: int, neighbours: int, recall: float, max_sample: int) -> DataFrame:
+    """Nearest neighbours among ``total`` rows ``(id, vector, asks)`` with vectors of ``parts`` parts."""
+    kind = rows.schema["vector"].dataType.simpleString()
     share = max_sample / max(total, 1)
     drawn = rows.where(F.pmod(F.xxhash64("id", F.lit("tree sample")), F.lit(1 << 30)) / (1 << 30) < share)
     sample = np.array([r[1] for r in sorted(drawn.select("id", "vector").collect())] or [[0.0] * (parts or 1)])
     leaves = min(LARGEST_TREE, max(1, total // MEAN_LEAF_ROWS))
     tree = VectorTree(sample, max(1, len(sample) // leaves))
     visits = leaves_needed(tree, sample, neighbours, recall)
-    shared = df.sparkSession.sparkContext.broadcast(tree)
+    shared = rows.sparkSession.sparkContext.broadcast(tree)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
@@ -213,7 +221,7 @@ def nearest_neighbours(df: DataFrame, is_query: Column, neighbours: int = 20, re
     for leaf, count in placed.groupBy("leaf").count().collect():
         held[leaf] = count
     blocks = [(leaf, -(-count // TILE_ROWS)) for leaf, count in enumerate(held.tolist()) if count]
-    sizes = F.broadcast(df.sparkSession.createDataFrame(blocks, "leaf int, blocks int"))
+    sizes = F.broadcast(rows.sparkSession.createDataFrame(blocks, "leaf int, blocks int"))
     own = placed.join(sizes, "leaf").select("leaf", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.lit(False).alias("visits"), "id", "vector")
     asked = rows.where("asks").select("id", "vector").mapInArrow(ask, f"leaf int, id long, vector {kind}").join(sizes, "leaf")
     asked = asked.select("leaf", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("visits"), "id", "vector")
@@ -221,4 +229,4 @@ def nearest_neighbours(df: DataFrame, is_query: Column, neighbours: int = 20, re
     found = tiles.mapInArrow(compare, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours)
-    return ranked.select("query_id", "rank", F.col("id").alias(id), "score")
+    return ranked.select("query_id", "rank", "id", "score")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callqa.llm.batches import groups, offsets, text_slices, with_columns, with_fields
+from callqa.llm.batches import groups, joined_by_id, offsets, spare_name, text_slices, with_columns, with_fields
 
 GROUP_SUFFIXES = 3_000_000
 SLICE_ROWS = 60_000
@@ -89,17 +89,18 @@ def repeated_passages(df: DataFrame, length: int = 20, id: str = "doc_id", text:
             marked = _stretches(ids[row[repeats]], start[repeats], length)
             once = np.sort(first)
             shard = (prefix[once] * _BASE >> np.uint64(20)) % np.uint64(shards)
-            once = once[np.argsort(shard.astype(np.uint16), kind="stable")]
+            once = once[np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")]
             bounds = offsets(np.bincount(shard.astype(np.int64), minlength=shards))
             nodes, row, start = nodes[once], row[once], start[once]
             carrier, out = turn % shards, []
-            for k in range(shards):
+            for k in np.union1d(np.flatnonzero(np.diff(bounds)), carrier).tolist():
                 a, b = bounds[k], bounds[k + 1]
-                if a < b or k == carrier:
-                    r, s = row[a:b], start[a:b]
-                    new = np.flatnonzero(np.r_[True, (r[1:] != r[:-1]) | (s[1:] != s[:-1] + 1)]) if a < b else np.zeros(0, int)
-                    runs = np.concatenate([r[new], s[new], np.diff(np.r_[new, b - a])]).astype(np.uint32)
-                    out.append((k, ids, runs.tobytes(), nodes[a:b].tobytes(), marked.tobytes() if k == carrier else b""))
+                r, s = row[a:b], start[a:b]
+                new = np.flatnonzero(np.r_[True, (r[1:] != r[:-1]) | (s[1:] != s[:-1] + 1)]) if a < b else np.zeros(0, int)
+                # Only the ids of rows with suffixes in the group go along.
+                own, r = np.unique(r[new], return_inverse=True)
+                runs = np.concatenate([r, s[new], np.diff(np.r_[new, b - a])]).astype(np.uint32)
+                out.append((k, ids[own], runs.tobytes(), nodes[a:b].tobytes(), marked.tobytes() if k == carrier else b""))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), _PACKED.types, strict=True)], schema=_PACKED)
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,12 +142,13 @@ def remove_repeated_passages(df: DataFrame, length: int = 20, id: str = "doc_id"
     and has no words; rows without an id lose nothing, and rows with equal ids
     and texts stay equal.
     """
-    stretches = repeated_passages(df, length, id, text).groupBy(id).agg(F.collect_list(F.struct("start", "stop")).alias("_stretches"))
-    marked = df.join(stretches.withColumnRenamed(id, "_id"), F.col(id) == F.col("_id"), "left").drop("_id")
+    extra = spare_name(df, "stretches")
+    stretches = repeated_passages(df, length, id, text).groupBy(id).agg(F.collect_list(F.struct("start", "stop")).alias(extra))
+    marked = joined_by_id(df, stretches, id)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, text):
-            column = part.column("_stretches")
+            column = part.column(extra)
             bounds = offsets(np.array(column.value_lengths().fill_null(0), np.int64))
             starts, stops = (x.to_numpy(zero_copy_only=False) for x in column.flatten().flatten())
             kept, before, removed = [], [], []
@@ -163,7 +165,7 @@ def remove_repeated_passages(df: DataFrame, length: int = 20, id: str = "doc_id"
                 before.append(len(words))
                 removed.append(len(words) - len(stay))
             null = part.column(text).is_null().to_numpy(zero_copy_only=False)
-            part = part.set_column(part.schema.get_field_index(text), text, pa.array(kept, pa.string(), mask=null)).drop_columns(["_stretches"])
+            part = part.set_column(part.schema.get_field_index(text), text, pa.array(kept, pa.string(), mask=null)).drop_columns([extra])
             yield with_columns(part, n_words=np.array(before, np.int64), n_removed=np.array(removed, np.int64))
 
     return marked.mapInArrow(cut, with_fields(df, n_words=T.LongType(), n_removed=T.LongType()))

@@ -39,6 +39,17 @@ def test_stages_keep_the_columns(spark, folder):
         assert stage(spark, docs.limit(0), folder).count() == 0
 
 
+def test_other_columns_pass_unchanged(spark, folder):
+    """Also those named like columns that the stages use."""
+    extra = ["score", "lang_pred", "n_lines", "n_dropped", "_id", "dropped", "own", "document", "decoded", "component_id", "fingerprint"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", *(f"concat('{name} ', doc_id) AS {name}" for name in extra))
+    for _, stage in corpus_pipeline.STAGES:
+        found = stage(spark, docs, folder)
+        assert found.columns[: len(docs.columns)] == docs.columns
+        rows = found.select("doc_id", *extra).collect()
+        assert rows and all(r[name] == f"{name} {r['doc_id']}" for r in rows for name in extra)
+
+
 def test_documents_without_a_language_are_kept(spark, documents):
     docs = documents([*ROWS, (10, "é"), (11, "")])
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")

@@ -26,9 +26,9 @@ def test_held_out_texts_are_recognised(spark):
 
 def test_texts_without_letters_are_undetermined(spark):
     table = spark.createDataFrame(list(_texts(60, 2)), "doc_id long, text string, lang string")
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "123 !?"), (4, "漢字"), (5, "kalomi " * 40_000)], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "123 !?"), (6, "½ ² 10 Ⅷ"), (4, "漢字"), (5, "kalomi " * 40_000)], "doc_id long, text string")
     found = {r["doc_id"]: r for r in identify_language(odd, fit_language_model(table)).collect()}
-    assert [found[i]["lang_pred"] for i in (1, 2, 3)] == ["und"] * 3 and found[1]["score"] == 0
+    assert [found[i]["lang_pred"] for i in (1, 2, 3, 6)] == ["und"] * 4 and found[1]["score"] == 0
     assert found[4]["lang_pred"] in SYLLABLES and found[5]["lang_pred"] == "aa"
 
 

@@ -66,7 +66,20 @@ def test_odd_tables(documents):
     assert score([], True) == []
     assert score([(1, "a b")], False)[0]["n_known"] == 0
     rows = score([(1, "a b"), (1, "a b"), (None, "a")], True)
-    assert [(r["doc_id"], r["n_tokens"], r["train_tokens"]) for r in rows] == [(1, 3, 8)]
+    assert sorted((r["doc_id"] or 0, r["n_tokens"], r["train_tokens"]) for r in rows) == [(0, 2, 8), (1, 3, 8), (1, 3, 8)]
+
+
+def test_scores_do_not_depend_on_the_number_of_shards(documents, monkeypatch):
+    """Also beyond what 16 bits can number, and with texts in several slices."""
+    draw = random.Random(3)
+    rows = [(i, " ".join(str(min(draw.randrange(1, 400), draw.randrange(1, 400))) for _ in range(400))) for i in range(170)]
+    monkeypatch.setattr(language_score, "SLICE_ROWS", 10)
+    found = []
+    for pairs in (10**9, 1):
+        monkeypatch.setattr(language_score, "SHARD_PAIRS", pairs)
+        found.append({r["doc_id"]: r["score"] for r in language_score.score_texts(documents(rows), F.col("doc_id") % 7 != 2).collect()})
+    assert found[0].keys() == found[1].keys() and all(found[1][i] == pytest.approx(s, abs=0.02 * 400) for i, s in found[0].items())
+    assert sum(found[1].values()) == pytest.approx(sum(found[0].values()), rel=1e-3)
 
 
 def test_rising_numbers_are_found_again():

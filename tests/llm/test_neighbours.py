@@ -56,3 +56,10 @@ def test_few_and_no_candidates(spark):
     rows = [(0, [1.0], None), (1, [2.0], None)]
     assert _found(spark.createDataFrame(rows, SCHEMA)) == {0: [(1, 1, 2.0)]}
     assert _found(spark.createDataFrame(rows[:1], SCHEMA)) == {} and _found(spark.createDataFrame([], SCHEMA)) == {}
+
+
+def test_vectors_of_each_length_are_searched_for_themselves(spark):
+    rows = [(i, [float(i), 1.0], None) for i in range(1, 30)]
+    longer = [(100 + i, [1.0, float(i), 2.0], None) for i in range(6)]
+    single = [(200, [1.0] * 5, None), (203, [1.0] * 6, None)]
+    assert _found(spark.createDataFrame(rows + longer + single, SCHEMA)) == _expected(rows) | _expected(longer)

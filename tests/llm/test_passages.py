@@ -42,3 +42,15 @@ def test_odd_tables(documents):
     text = " ".join(map(str, range(30)))
     rows = passages.remove_repeated_passages(documents([(1, text), (1, text), (None, text)])).collect()
     assert [r["n_removed"] for r in rows] == [0, 0, 0]
+
+
+def test_many_groups(documents, monkeypatch):
+    """More than 16 bits can number, with documents in several slices and columns named like those used inside."""
+    draw = random.Random(1)
+    rows = [(i, " ".join(str(draw.randrange(50)) for _ in range(300))) for i in range(450)]
+    rows += [(500 + i, t) for i, (_, t) in enumerate(rows[:50])]
+    monkeypatch.setattr(passages, "SLICE_ROWS", 40)
+    monkeypatch.setattr(passages, "GROUP_SUFFIXES", sum(len(t) for _, t in rows) / 5 / 70_000)
+    table = documents(rows).withColumnRenamed("lang", "_id").withColumnRenamed("source", "stretches")
+    found = {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in passages.remove_repeated_passages(table).collect()}
+    assert found == _expected(rows, 20)
