@@ -18,6 +18,18 @@ from callqa.llm.simhash import near_duplicates
 from callqa.llm.staging import staged
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Each document as one column, so that columns of any name stay apart from those that operators add."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+
+
+def _unpacked(found: DataFrame, docs: DataFrame, **changed: str) -> DataFrame:
+    """The columns of ``docs`` again, with those in ``changed`` taken from ``found``."""
+    own = {f.name: F.col("document").getField(f.name) for f in docs.schema}
+    new = {name: F.col(column).cast(docs.schema[name].dataType) for name, column in changed.items()}
+    return found.select(*(column.alias(name) for name, column in (own | new).items()))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in no known language, such as those without letters; ``lang`` becomes the language found.
 
@@ -27,14 +39,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = fit_language_model(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_language(docs, model).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    found = identify_language(_packed(docs).select("document", "document.text"), model).where(F.col("lang_pred") != UNKNOWN)
+    return _unpacked(found, docs, lang="lang_pred")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines out that a smaller document holds too; documents of which no line is left go."""
-    cleaned = drop_shared_lines(insert_documents(None, docs), docs).where("n_dropped < n_lines")
-    return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    rows = _packed(docs).select("document", "document.doc_id", "document.text")
+    cleaned = drop_shared_lines(insert_documents(None, rows), rows).where("n_dropped < n_lines")
+    return _unpacked(cleaned.withColumn("n_chars", F.char_length("text")), docs, text="text", n_chars="n_chars")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +65,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``; ``text`` becomes what these decode to, which is the same text."""
-    decoded = decode_ids(encode_texts(docs).drop("text")).withColumn("text", F.col("decoded").cast("string"))
-    return decoded.select(*docs.columns, F.size("token_ids").alias("n_tokens"), "token_ids")
+    encoded = encode_texts(_packed(docs).select(F.col("document").dropFields("text").alias("document"), "document.text"))
+    decoded = decode_ids(encoded.drop("text")).withColumn("text", F.col("decoded").cast("string"))
+    kept = docs.drop("n_tokens", "token_ids")
+    columns = [F.col("text") if c == "text" else F.col("document").getField(c).alias(c) for c in kept.columns]
+    return decoded.select(*columns, F.size("token_ids").alias("n_tokens"), "token_ids")
 
 
 STAGES = [
