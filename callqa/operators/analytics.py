@@ -207,9 +207,10 @@ def talk_time_by_channel(phrases: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def call_duration_quantiles(docs: DataFrame, parsed: DataFrame, accuracy: int = 10000) -> DataFrame:
-    from callqa.operators.transcripts import json_files, strip_bom
+    from callqa.operators.transcripts import is_json_object, json_files, strip_bom
 
-    seconds = F.from_json(strip_bom(F.col("content")), "struct<durationInTicks:double>")["durationInTicks"] / F.lit(1e7)
+    body = strip_bom(F.col("content"))
+    seconds = F.when(is_json_object(body), F.from_json(body, "struct<durationInTicks:double>")["durationInTicks"] / F.lit(1e7))
     files = json_files(docs).select("path", "content")
     durations = files.select("path", seconds.alias("duration_s")).dropDuplicates(["path"])
     rows = durations.filter(F.col("duration_s").isNotNull()).join(parsed.select("path", "account_name"), "path")

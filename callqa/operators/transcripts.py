@@ -8,6 +8,8 @@ after parsing, when the row no longer carries the file content.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +88,12 @@ def is_json_object(body: Column) -> Column:
 
 def parse_transcripts(docs: DataFrame, tenants: DataFrame) -> DataFrame:
     """One call row per distinct transcript path: key parts, texts, flags and error class."""
-    files = json_files(docs).select("path", strip_bom(F.col("content")).alias("_body"))
+    return parse_files(docs, tenants).dropDuplicates(["path"])
+
+
+def parse_files(docs: DataFrame, tenants: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One call row per transcript file, with the columns named in ``carry``; works on streams too."""
+    files = json_files(docs).select("path", *carry, strip_bom(F.col("content")).alias("_body"))
     joined = call_keys(files, tenants).select(
         "*",
         F.when(is_json_object(F.col("_body")), F.json_object_keys("_body")).alias("_keys"),
@@ -117,7 +124,7 @@ def parse_transcripts(docs: DataFrame, tenants: DataFrame) -> DataFrame:
         details = F.when(cond, message).otherwise(details)
     licence_rule = len(rules) - 1
 
-    out = joined.select(
+    return joined.select(
         "path",
         "script_guid",
         "account_name",
@@ -128,8 +135,8 @@ def parse_transcripts(docs: DataFrame, tenants: DataFrame) -> DataFrame:
         F.lower(c0).contains("unauthenticated").alias("is_unauthenticated"),
         rule.isNotNull().alias("is_error"),
         details.alias("details"),
+        *carry,
     )
-    return out.dropDuplicates(["path"])
 
 
 def new_files(docs: DataFrame, tenants: DataFrame, stored_keys: DataFrame) -> DataFrame:
@@ -180,7 +187,7 @@ def combine_phrases(docs: DataFrame) -> DataFrame:
     row's array, so no shuffle is needed beyond removing repeated listings.
     """
     body = strip_bom(F.col("content"))
-    phrases = F.from_json(body, PHRASES_SCHEMA)["recognizedPhrases"]
+    phrases = F.when(is_json_object(body), F.from_json(body, PHRASES_SCHEMA)["recognizedPhrases"])
     files = json_files(docs).select("path", "content")
     files = files.select("path", phrases.alias("_p")).filter(F.col("_p").isNotNull())
     indexed = files.select(

@@ -1,47 +1,49 @@
 """Ingest each landed transcript file exactly once as a stream.
 
-A checkpointed file stream lists new files under a landing folder; each
-micro-batch is parsed like the batch extraction and its new calls are
-written to ``<sink>/bucket=<k>/batch_id_n=<n>``, replacing those partitions if
-the batch is replayed.  Keys already stored, or stored by an earlier micro-batch, are
-skipped, so a replay or a re-landed file adds nothing.
+A checkpointed file stream lists new files under a landing folder and parses
+them like the batch extraction.  Which calls are stored already is kept as
+state by call key, so an arrival is decided without reading stored calls.
+Each micro-batch writes its own partition of ``<sink>`` and ``<log>`` and
+replaces it when repeated.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Iterator
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.types import StructType, _parse_datatype_string
 
+from callqa.executors import ship_with_tasks
 from callqa.operators import stage_log, transcripts
 from callqa.sources import store
 
+ship_with_tasks(__name__)
+
 #: Files taken up by one micro-batch at most; the others follow in the next.
 FILES_AT_ONCE = 100_000
 
-CALL_COLUMNS = [
-    "script_guid",
-    "account_name",
-    "batch_id",
-    "audio_id",
-    "customer_text",
-    "agent_text",
-    "is_unauthenticated",
-    "is_error",
-    "details",
-    "created_at",
-    "month",
-]
+CALL_SCHEMA = (
+    "script_guid string, account_name string, batch_id string, audio_id string, customer_text string, agent_text string, "
+    "is_unauthenticated boolean, is_error boolean, details string, created_at timestamp, month string"
+)
+FILE_SCHEMA = (
+    "path string, script_guid string, account_name string, batch_id string, audio_id string, customer_text string, "
+    "agent_text string, is_unauthenticated boolean, is_error boolean, details string, is_new boolean"
+)
 
 
 def landed_file_stream(spark: SparkSession, root: str, files_at_once: int = FILES_AT_ONCE) -> DataFrame:
     """Streaming ``path, content, modification_time`` of files under ``root`` named ``*.json*``.
 
-    Paths are relative to ``root`` and URL-decoded.  Empty files and names
-    starting with '_' or '.' are never listed by Spark's file sources.
+    Paths are relative to ``root`` and URL-decoded.  Files may arrive any time
+    after they were last modified.  Empty files and names starting with '_' or
+    '.' are never listed by Spark's file sources.
     """
     base = root.rstrip("/")
     raw = (
@@ -50,6 +52,7 @@ def landed_file_stream(spark: SparkSession, root: str, files_at_once: int = FILE
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json*")
         .option("maxFilesPerTrigger", files_at_once)
+        .option("maxFileAge", "36500d")
         .load(base)
     )
     # File paths arrive as URIs; '+' is literal there, so protect it before decoding.
@@ -62,49 +65,55 @@ def landed_file_stream(spark: SparkSession, root: str, files_at_once: int = FILE
     )
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, tenants: DataFrame, stored_keys: DataFrame, sink: str, log: str):
-    """Store the new calls of one arrival and log all its files; a repeated arrival replaces its own rows.
+class FirstFileOfCall(StatefulProcessor):
+    """Marks the file that a call is stored from: the earliest of the first arrival, of equally old ones the smallest path."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.stored = handle.getValueState("stored", "path string")
+
+    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
+        files = sorted(rows, key=lambda r: (r["modification_time"], r["path"]))
+        new = files[0]["script_guid"] is not None and not self.stored.exists()
+        if new:
+            self.stored.update((files[0]["path"],))
+        for place, file in enumerate(files):
+            values = file.asDict()
+            del values["modification_time"], values["state_key"]
+            yield Row(**values, is_new=new and place == 0)
+
+    def handleInitialState(self, key: Any, initialState: Row, timerValues: Any) -> None:
+        """Calls stored before the stream began count as stored; their file is unknown."""
+        self.stored.update(("",))
+
+
+def new_call_stream(files: DataFrame, tenants: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Parsed files of a stream (``FILE_SCHEMA``), with ``is_new`` for the one that each new call is stored from.
 
-    Stored calls lie in buckets by their key, and only the buckets that the
-    arrival touches are read.
+    ``stored_keys`` holds a ``script_guid`` column of calls stored before the
+    stream's first start; it is read at that start only.  Files without a key
+    are never new.
     """
-    spark = batch.sparkSession
-    keyed = transcripts.call_keys(transcripts.json_files(batch).select("path"), tenants)
-    touched = store.touched_buckets(keyed, "script_guid")
-    earlier = store.read_or_empty(spark, sink, _sink_schema()).filter(F.col("bucket").isin(touched) & (F.col("batch_id_n") < batch_id))
-    seen = stored_keys.select("script_guid").unionByName(earlier.select("script_guid"))
-    run_ts = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
-    # Parsed once, used for the stored calls and for the log.
-    parsed = transcripts.parse_transcripts(batch, tenants).persist()
-    fresh = transcripts.new_calls(parsed, seen, run_ts).select(*CALL_COLUMNS)
-    (
-        fresh.withColumns({"batch_id_n": F.lit(batch_id), "bucket": store.bucket("script_guid")})
-        .repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket", "batch_id_n")
-        .parquet(sink)
-    )
-    outcomes = stage_log.with_account(stage_log.transcript_items(parsed), tenants)
-    (
-        store.audit_log(outcomes, "Transcript", run_ts)
-        .withColumn("batch_id_n", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id_n")
-        .parquet(log)
-    )
-    parsed.unpersist()
+    parsed = transcripts.parse_files(files, tenants, carry=["modification_time"])
+    keyed = parsed.withColumn("state_key", F.coalesce("script_guid", F.concat(F.lit("file "), "path"))).groupBy("state_key")
+    known = stored_keys.where(F.col("script_guid").isNotNull()).select(F.col("script_guid").alias("state_key")).distinct().groupBy("state_key")
+    return keyed.transformWithState(FirstFileOfCall(), _parse_datatype_string(FILE_SCHEMA), "Append", "None", initialState=known)
 
 
-def _sink_schema():
-    from pyspark.sql.types import _parse_datatype_string
+def store_batch(batch: DataFrame, batch_id: int, tenants: DataFrame, sink: str, log: str) -> None:
+    """Store the new calls of one arrival and log all its files; a repeated arrival replaces its own rows."""
+    run_ts = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+    # Used for the stored calls and for the log, and state must be asked only once.
+    files = batch.persist()
+    stamped = files.where("is_new").withColumns({"created_at": run_ts, "month": F.date_format(run_ts, "yyyyMM")})
+    _replace_batch(stamped.select(*_parse_datatype_string(CALL_SCHEMA).names), batch_id, sink)
+    outcomes = stage_log.with_account(stage_log.transcript_items(files), tenants)
+    _replace_batch(store.audit_log(outcomes, "Transcript", run_ts), batch_id, log)
+    files.unpersist()
 
-    return _parse_datatype_string(
-        "script_guid string, account_name string, batch_id string, audio_id string, customer_text string, "
-        "agent_text string, is_unauthenticated boolean, is_error boolean, details string, created_at timestamp, "
-        "month string, bucket int, batch_id_n bigint"
-    )
+
+def _replace_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    writer = rows.withColumn("batch_id_n", F.lit(batch_id)).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch_id_n").parquet(path)
 
 
 def ingest_stream(
@@ -118,9 +127,11 @@ def ingest_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingestion stream; with ``available_now`` it stops once the folder is drained."""
-    stream = landed_file_stream(spark, landing)
+    # State by call key outgrows memory, so it lies on the executors' disks and in the checkpoint.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    stream = new_call_stream(landed_file_stream(spark, landing), tenants, stored_keys)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, i: ingest_batch(df, i, tenants, stored_keys, sink, log)
+        lambda df, i: store_batch(df, i, tenants, sink, log)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -128,4 +139,5 @@ def ingest_stream(
 
 def stored_calls(spark: SparkSession, sink: str) -> DataFrame:
     """All calls stored by the stream so far."""
-    return store.read_or_empty(spark, sink, _sink_schema()).select(*CALL_COLUMNS)
+    schema: StructType = _parse_datatype_string(CALL_SCHEMA)
+    return store.read_or_empty(spark, sink, _parse_datatype_string(CALL_SCHEMA + ", batch_id_n bigint")).select(*schema.names)
