@@ -138,6 +138,14 @@ class AuditRun:
             keep = [r for r in runs if r != self.run_id]
         return df.filter(F.col("run_id").isin(keep))
 
+    def rows_of(self, wanted: DataFrame, table: str, schema: str) -> DataFrame:
+        """Whole rows of ``table`` for the keys in ``wanted``, which has its ``run_id`` too.
+
+        Texts are read only from the runs that wrote these rows, and those of other calls are not moved.
+        """
+        runs = [r["run_id"] for r in wanted.select("run_id").distinct().collect()]
+        return self.read(table, schema, runs).join(wanted, wanted.columns, "left_semi").drop("run_id")
+
     # ------------------------------------------------------------ helpers
 
     @property
@@ -166,7 +174,7 @@ class AuditRun:
 
     def calls(self) -> DataFrame:
         """Stored calls with their current stage flags."""
-        scripts = self.read("scripts", SCRIPT_SCHEMA).drop("run_id")
+        scripts = self.read("scripts", SCRIPT_SCHEMA)
         scrubbed = self.read("scrubbed", SCRUBBED_SCHEMA).select("script_guid").distinct()
         done = self.read("qa_done", KEY_SCHEMA).select("script_guid").distinct()
         flagged = (
@@ -196,7 +204,9 @@ class AuditRun:
         unnamed = seen.groupBy("path").agg(F.count("account_name").alias("named")).filter("named = 0")
         again = unnamed.join(known, F.lower(keys.first_segment(F.col("path"))) == known["account_key"], "left_semi")
         seen = seen.select("path").join(again, "path", "left_anti")
-        self.append(transcripts.parse_transcripts(t.transcript_docs.join(seen, "path", "left_anti"), t.tenants), "landed_calls")
+        # Paths are compared first, so contents are read and moved for new files only.
+        fresh = transcripts.json_files(t.transcript_docs).select("path").distinct().join(seen, "path", "left_anti")
+        self.append(transcripts.parse_transcripts(t.transcript_docs.join(fresh, "path", "left_semi"), t.tenants), "landed_calls")
         return self.read("landed_calls", LANDED_SCHEMA, [self.run_id])
 
     def landed(self) -> DataFrame:
@@ -211,7 +221,9 @@ class AuditRun:
         stored = self.read("scripts", SCRIPT_SCHEMA).select("script_guid")
         known = t.stored_scripts.select("script_guid").unionByName(stored)
         landed = self.only_ready(self.landed(), TRANSCRIPT)
-        fresh = transcripts.new_calls(landed, known, self.ts).drop("is_transcript_archived", "is_qa_completed")
+        pending = landed.filter("script_guid is not null").join(known.distinct(), "script_guid", "left_anti")
+        pending = self.rows_of(pending.select("script_guid", "path", "run_id"), "landed_calls", LANDED_SCHEMA)
+        fresh = transcripts.new_calls(pending, None, self.ts).drop("is_transcript_archived", "is_qa_completed")
         self.append(fresh.select(*_columns(SCRIPT_SCHEMA)), "scripts", "month")
         unkeyed = parsed.filter(F.col("script_guid").isNull())
         failure = F.when(F.col("script_guid").isNull(), F.lit("call key could not be derived"))
@@ -220,8 +232,9 @@ class AuditRun:
         self.log(stage_log.transcript_items(files), TRANSCRIPT)
 
     def scrub(self) -> None:
-        # Used twice (redaction and entity details), so computed once.
-        pending = self.only_ready(pii.pending_scrub(self.calls()), PII_SCRUB).persist()
+        waiting = self.only_ready(pii.pending_scrub(self.calls()), PII_SCRUB)
+        # Used twice (redaction and entity details), so read once.
+        pending = self.rows_of(waiting.select("script_guid", "run_id"), "scripts", SCRIPT_SCHEMA).persist()
         fresh = pii.scrub_calls(pending, self.ts, carry=("account_name",))
         self.append(fresh.select(*_columns(SCRUBBED_SCHEMA)), "scrubbed")
         self.append(pii.entity_details(pending, self.ts), "pii_entities")
@@ -231,12 +244,12 @@ class AuditRun:
 
     def evaluate(self) -> None:
         t = self.inputs
-        scrubbed = self.read("scrubbed", SCRUBBED_SCHEMA).drop("run_id")
+        scrubbed = self.read("scrubbed", SCRUBBED_SCHEMA)
         done = self.read("evaluated", KEY_SCHEMA).select("script_guid")
         queue = scrubbed.filter(F.col("is_agent_scrubbed") & F.col("is_customer_scrubbed")).join(
             done, "script_guid", "left_anti"
         )
-        queue = self.only_ready(queue, PROMPT_EXECUTION)
+        queue = self.rows_of(self.only_ready(queue, PROMPT_EXECUTION).select("script_guid", "run_id"), "scrubbed", SCRUBBED_SCHEMA)
         verdicts = evaluate.keyword_verdicts(queue, t.prompt_store, t.tenants)
         self.append(evaluate.verdicts_as_answers(verdicts, t.tenants, self.ts), "raw_answers")
         self.append(queue.select("script_guid"), "evaluated")

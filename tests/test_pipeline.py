@@ -105,3 +105,23 @@ def test_run_stopped_after_redaction_then_restarted(spark):
     partial.scrub()
     restarted = audit_all_calls(spark, Tables(spark, root), state, "2024-10-15 00:00:00")
     assert _business(restarted) == clean
+
+
+def test_later_runs_read_the_texts_of_their_own_calls_only(spark, monkeypatch):
+    from callqa.plans.pipeline import AuditRun
+
+    root = data_dir("sf0.001")
+    whole, state = Tables(spark, root), tempfile.mkdtemp(prefix="callqa-state-")
+    early = Tables(spark, root)
+    early._read["transcript_docs"] = whole.transcript_docs.filter(F.xxhash64("path") % 3 != 0)
+    audit_all_calls(spark, early, state, "2024-10-14 00:00:00")
+    read, rows_of = {}, AuditRun.rows_of
+
+    def recorded(run, wanted, table, schema):
+        read[table] = {r.run_id for r in wanted.select("run_id").distinct().collect()}
+        return rows_of(run, wanted, table, schema)
+
+    monkeypatch.setattr(AuditRun, "rows_of", recorded)
+    rows = _business(audit_all_calls(spark, whole, state, "2024-10-15 00:00:00"))
+    assert read == {table: {"20241015T000000"} for table in ("landed_calls", "scripts", "scrubbed")}
+    assert rows == _business(audit_all_calls(spark, whole, tempfile.mkdtemp(prefix="callqa-state-"), "2024-10-15 00:00:00"))
