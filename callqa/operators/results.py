@@ -83,23 +83,27 @@ def parse_model_answers(model_answers: DataFrame) -> DataFrame:
 RAW_ANSWER_KEY = ("script_guid", "account_id", "agent_prompts_id", "customer_prompts_id")
 
 
-def raw_answer_table(model_answers: DataFrame, tenants: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The current answer per call, account and prompt pair, after ``model_answers`` came on top of ``stored``.
+def raw_answers(model_answers: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Delivered answers as rows for ``current_answers``.
 
-    The id follows from the key, so it lasts.  An answer delivered again changes
-    nothing, and the order of deliveries does not matter.  Empty payloads are
-    left out; calls of unknown accounts have the account '-1'.
+    Empty payloads are left out; calls of unknown accounts have the account '-1'.
     """
     rows = answer_rows(model_answers).filter("payload_ok")
     lookup = account_lookup(tenants).select("account_key", "account_id")
     rows = rows.join(lookup, F.lower(rows["account_name"]) == lookup["account_key"], "left").withColumn(
         "account_id", F.coalesce("account_id", F.lit("-1"))
     )
-    arrived = rows.select(*RAW_ANSWER_KEY, "prompts_result", F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
-    if stored is not None:
-        arrived = arrived.unionByName(stored.select(*arrived.columns))
+    return rows.select(*RAW_ANSWER_KEY, "prompts_result", F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
+
+
+def current_answers(answers: DataFrame) -> DataFrame:
+    """The current answer per call, account and prompt pair, from new answers or from rows of this table.
+
+    The id follows from the key, so it lasts.  An answer delivered again changes
+    nothing, and the order of deliveries does not matter.
+    """
     latest = F.struct("updated_at", "prompts_result")
-    table = arrived.groupBy(*RAW_ANSWER_KEY).agg(
+    table = answers.groupBy(*RAW_ANSWER_KEY).agg(
         F.max(latest).alias("last"), F.min("created_at").alias("created_at")
     )
     return table.select(

@@ -139,6 +139,20 @@ def parse_files(docs: DataFrame, tenants: DataFrame, carry: Sequence[str] = ())
     )
 
 
+KNOWN, SUPERSEDED, STORED, NO_KEY = "known", "superseded", "stored", "no_key"
+
+
+def with_outcome(parsed: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Add what becomes of each file: no key, known before, superseded by a smaller path of the same call, or stored."""
+    keyed = parsed.filter("script_guid is not null").groupBy("script_guid").agg(F.min("path").alias("_first"))
+    known = stored_keys.select("script_guid", F.lit(True).alias("_known")).distinct()
+    joined = parsed.join(keyed.join(known, "script_guid", "left"), "script_guid", "left")
+    outcome = (
+        F.when(F.col("script_guid").isNull(), NO_KEY).when(F.col("_known"), KNOWN).when(F.col("path") != F.col("_first"), SUPERSEDED).otherwise(STORED)
+    )
+    return joined.select(*parsed.columns, outcome.alias("outcome"))
+
+
 def new_files(docs: DataFrame, tenants: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """The files of calls that are not stored yet, one per call (smallest path).
 

@@ -7,15 +7,18 @@ their results are repeatable; the pipeline passes its own run time.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from callqa import DEFAULT_RUN_TS
 from callqa.operators import analytics, archive, config, evaluate, evaluator, pii, prompts, recogniser, report, results, scenarios, stage_log, transcripts
 from callqa.session import ensure_checkpoint_dir
 from callqa.sources import files, store
+from callqa.sources.merged_table import MergedTable
 from callqa.sources.tables import Tables
 
 
@@ -410,10 +413,45 @@ def answer_run_status(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- stored state and its checks
 
 
-def store_raw_answers(spark: SparkSession, root: str) -> DataFrame:
-    """The raw-answer table after all deliveries: the current answer per call, account and prompt pair."""
+def store_raw_answers(spark: SparkSession, root: str, state: str | None = None, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Add the delivered answers to the raw-answer table below ``state``, and return the current answer per call, account and prompt pair.
+
+    The next run continues from the table; without ``state``, a new one is begun.
+    Calls with an empty payload are logged as failed.
+    """
     t = Tables(spark, root)
-    return results.raw_answer_table(t.model_answers, t.tenants)
+    state = state or f"{ensure_checkpoint_dir(spark).rstrip('/')}/answers-{uuid.uuid4().hex}"
+    table = MergedTable(spark, f"{state}/raw_answers", lambda rows: results.current_answers(rows.select(*results.RAW_ANSWER_KEY, "prompts_result", "created_at", "updated_at")))
+    table.add(results.raw_answers(t.model_answers, t.tenants))
+    payloads = results.answer_rows(t.model_answers).groupBy("script_guid").agg(F.bool_and("payload_ok").alias("ok"))
+    items = stage_log.call_items(payloads, F.when(~F.col("ok"), F.lit("empty payload")))
+    store.write_table(store.audit_log(stage_log.with_account(items, t.tenants), "PromptResult", run_ts_col(run_ts)), f"{state}/log")
+    return table.read()
+
+
+def ingest_landed_files(spark: SparkSession, tables: str, storage: str, state: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Read every transcript file below ``storage`` and say what became of it; new calls are stored below ``state``.
+
+    Runs with a later ``run_ts`` continue from the same state; one that was
+    stopped is started again with its own.
+    """
+    t, ts, run = Tables(spark, tables), run_ts_col(run_ts), re.sub("[^0-9]", "", run_ts)
+    scripts = store.read_or_empty(spark, f"{state}/scripts", T._parse_datatype_string("script_guid string, run_id string"))
+    known = t.stored_scripts.select("script_guid").unionByName(scripts.where(F.col("run_id") != run).select("script_guid"))
+    parsed = transcripts.parse_files(files.scan_transcripts(spark, storage), t.tenants)
+    _write_run(transcripts.with_outcome(parsed, known), f"{state}/files", run)
+    found = spark.read.parquet(f"{state}/files").where(F.col("run_id") == run).drop("run_id")
+    _write_run(transcripts.new_calls(found.where(F.col("outcome") == transcripts.STORED), None, ts), f"{state}/scripts", run)
+    failure = F.when(F.col("is_error"), F.col("details")).when(F.col("script_guid").isNull(), F.lit("call key could not be derived"))
+    items = stage_log.file_items(found, failure)
+    _write_run(store.audit_log(stage_log.with_account(items, t.tenants), "Transcript", ts), f"{state}/log", run)
+    return found.select("path", "script_guid", "is_error", "details", "outcome")
+
+
+def _write_run(rows: DataFrame, path: str, run: str) -> None:
+    """Write a run's partition of a table, replacing it when the run is repeated."""
+    writer = rows.withColumn("run_id", F.lit(f"{run}")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("run_id").parquet(path)
 
 
 def audit_scrubbed_calls(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,10 @@ def test_raw_answers_do_not_depend_on_how_they_arrive(spark):
     tenants = spark.createDataFrame([("A1", "Acme", True)], TENANTS)
     old, new, tie = ('{"t": {"result": "%s"}}' % x for x in ("it's old", "new", "newer"))
     rows = [_answer(old, 1), _answer(new, 5), _answer(new, 5), _answer(tie, 5), _answer("{}", 9), _answer(old, 2, account="nobody"), _answer(old, 3, "g2")]
-    table = lambda some, stored=None: results.raw_answer_table(spark.createDataFrame(some, ANSWERS), tenants, stored)
+    def table(some, stored=None):
+        rows = results.raw_answers(spark.createDataFrame(some, ANSWERS), tenants)
+        return results.current_answers(rows if stored is None else rows.unionByName(stored.select(*rows.columns)))
+
     whole = sorted(map(tuple, table(rows).collect()))
     assert sorted(map(tuple, table(rows[3:], table(rows[:3])).collect())) == whole
     assert sorted(map(tuple, table(rows[:3], table(rows)).collect())) == whole
