@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callqa.llm.batches import text_slices
+from callqa.llm.staging import staged
 
 WINDOW_WORDS = 5
 FIXED_WORDS = 3
 KNOWN_WORDS = 500_000
-SCREEN_BYTES = 64 << 20
+LARGEST_SCREEN = 1 << 25
 #: Kinds of words, in the low bits of a word's code.
 NUMBER, UNIT, NAME, FIXED = 1, 2, 3, 4
 _KIND = np.uint64(7)
@@ -129,6 +130,21 @@ def template_windows(df: DataFrame, id: str, text: str, screen: np.ndarray | Non
     return rows.mapInArrow(run, "id long, window long, at int, slots array<long>")
 
 
+def _screen(questions: DataFrame, size: int) -> np.ndarray:
+    """A table that marks the windows of all questions, which spares most windows of documents the join.
+
+    With very many questions it lets more windows pass, but neither it nor what comes to the driver grows beyond ``size``.
+    """
+
+    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_place(part.column("window").to_numpy().view(np.uint64), size))], ["place"])
+
+    screen = np.zeros(size, bool)
+    screen[questions.select("window").mapInArrow(places, "place long").distinct().toArrow().column("place").to_numpy()] = True
+    return screen
+
+
 def _place(window: np.ndarray, size: int) -> np.ndarray:
     return ((window * _BASE) >> np.uint64(65 - size.bit_length())).astype(np.int64)
 
@@ -170,12 +186,8 @@ def find_benchmark_leaks(df: DataFrame, benchmark: DataFrame, id: str = "doc_id"
     """
     questions = template_windows(benchmark.where(F.col(item_text).isNotNull()).dropDuplicates([item]), item, item_text)
     questions = questions.select("window", F.col("id").alias("item"), F.col("at").alias("question_at"), F.col("slots").alias("theirs"))
-    questions = questions.join(questions.groupBy("item").agg(F.countDistinct("question_at").alias("windows")), "item").cache()
-    # A bit table of all question windows spares most windows of documents the join; it is sent only while it is small.
-    count, screen = questions.count(), None
-    if count * 64 <= SCREEN_BYTES:
-        screen = np.zeros(1 << max(16, (count * 64).bit_length()), bool)
-        screen[_place(np.array([r[0] for r in questions.select("window").collect()], np.int64).view(np.uint64), len(screen))] = True
+    questions = staged(questions.join(questions.groupBy("item").agg(F.countDistinct("question_at").alias("windows")), "item"))
+    screen = _screen(questions, min(1 << max(16, (questions.count() * 64).bit_length()), LARGEST_SCREEN))
     matches = template_windows(df, id, text, screen).join(questions, "window")
     pairs = matches.groupBy("id", "item", "windows").agg(F.collect_set(F.struct("question_at", "at", "theirs", "slots")).alias("pairs"))
 

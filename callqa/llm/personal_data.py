@@ -37,7 +37,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"\S+")
-_SIGNS = re.compile(r"[^0-9@]")
+_SIGNS = re.compile(r"[^\w@]")
+#: Signs that a word's shape names; with all others as one, there are some 20,000 shapes at most, whatever the texts hold.
+_TOLD_APART = frozenset("+-().:/")
 _EDGES = "\"'`.,;:!?*#$%&|<>[]{}="
 
 Span = tuple[int, int, int]
@@ -89,7 +91,7 @@ class Mentions:
             self.before.append(here - 1 if here and self._word == place - 1 else -1)
             self._word = place
             self.places.append((start, start + len(word)))
-            signs = "".join(sorted(set(_SIGNS.sub("", re.sub(r"\w", "", word)) + re.sub(r"[\w@]", "", word))))[:6]
+            signs = "".join(sorted({c if c in _TOLD_APART else "?" for c in _SIGNS.findall(word)}))
             letters = any(c.isalpha() for c in word)
             self.shapes.append(f"{min(len(digits), 20)}{'@' * ('@' in word)}{'a' * letters}{signs}{'L' * (12 <= len(digits) <= 19 and passes_luhn(digits))}")
             for key in {word.lower(), digits[-7:] if len(digits) >= 7 and not letters else word.lower()}:
@@ -181,7 +183,7 @@ def fit_field(df: DataFrame, text: str = "text") -> SkipChainField:
         yield pa.RecordBatch.from_arrays([pa.array(states, pa.string()), pa.array(labels, pa.int32()), pa.array(counts.values(), pa.int64())], ["state", "label", "n"])
 
     counted = df.select(F.col(text).alias("text")).mapInArrow(count, "state string, label int, n long")
-    # Shapes are built from a few signs and capped counts, so this table stays small.
+    # Shapes are built from a fixed set of signs and capped counts, so this table stays small.
     return SkipChainField({(r[0], r[1]): r[2] for r in counted.groupBy("state", "label").agg(F.sum("n")).collect()})
 
 

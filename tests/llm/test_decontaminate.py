@@ -1,3 +1,6 @@
+import random
+
+from callqa.llm import decontaminate
 from callqa.llm.decontaminate import find_benchmark_leaks
 
 QUESTION = "Anna has 12 apples and gives 5 apples to Robert. Then Robert walks 3 miles to the market and sells them. How much money does Robert get for 5 apples?"
@@ -38,3 +41,17 @@ def test_part_of_a_question_is_no_leak(spark, documents):
     assert _leaks(spark, documents, [(1, QUESTION[: len(QUESTION) // 2])]) == set()
     assert _leaks(spark, documents, []) == set()
     assert _leaks(spark, documents, [(1, QUESTION)], questions=()) == set()
+
+
+def test_small_screen_changes_nothing(spark, documents, monkeypatch):
+    """With very many questions, most windows pass the screen and the join decides."""
+    draw = random.Random(7)
+    words = [a + b for a in "bdfgklmn" for b in ("arno", "ilso", "umpet", "ebrak", "olin")]
+    texts = [" ".join(draw.choices(words, k=25)) for _ in range(40)]
+    table = documents([(i, " ".join(draw.choices(words, k=30)) + " " + texts[i] if i % 3 else texts[i - 1][:60]) for i in range(40)])
+    questions = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    found = lambda: sorted(map(tuple, decontaminate.find_benchmark_leaks(table, questions).collect()))
+    expected = [(i, i, 1.0) for i in range(40) if i % 3]
+    assert found() == expected
+    monkeypatch.setattr(decontaminate, "LARGEST_SCREEN", 1 << 7)
+    assert found() == expected
