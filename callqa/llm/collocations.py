@@ -108,10 +108,19 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.n
             yield codes, np.append(np.frombuffer(row["hashes"].as_buffer(), np.uint64), np.uint64(0))[codes], row
 
 
+def _as_bytes(steps: np.ndarray) -> bytes:
+    """Differences as bytes below 255, after a 255 for each time that this fits in before."""
+    long, rest = np.divmod(steps, 255)
+    out = np.full(len(steps) + int(long.sum()), 255, np.uint8)
+    out[np.cumsum(long + 1) - 1] = rest
+    return out.tobytes()
+
+
 def _add_counts(counters: DataFrame | None, slices: DataFrame, before: np.ndarray | None, now: np.ndarray, size: int, longest: int, least: int) -> DataFrame:
     """The counters after a scan of ``slices`` for the phrases that are active ``now`` and were not ``before``.
 
-    Counters stop at ``least``.  Tasks send the sorted numbers of counters as differences, which take few bytes.
+    Counters stop at ``least``.  Tasks send the sorted numbers of counters as
+    differences, one byte for most, and a counter as often as it was hit.
     """
     sent = slices.sparkSession.sparkContext.broadcast((before, now))
     part, kind = min(size, PART_COUNTERS), np.min_scalar_type(least)
@@ -119,9 +128,9 @@ def _add_counts(counters: DataFrame | None, slices: DataFrame, before: np.ndarra
     def dealt(found: list[np.ndarray]) -> pa.RecordBatch:
         places, times = np.unique(np.concatenate(found), return_counts=True)
         ends = np.searchsorted(places, np.arange(0, size + 1, part))
-        rows = [(k, places[i:j], times[i:j]) for k, (i, j) in enumerate(zip(ends, ends[1:], strict=False)) if i < j]
-        steps = [np.diff(p.astype(np.int64), prepend=k * part).astype(np.uint32).tobytes() for k, p, _ in rows]
-        columns = [pa.array([k for k, _, _ in rows], pa.int32()), pa.array(steps, pa.binary()), pa.array([np.minimum(t, least).astype(kind).tobytes() for *_, t in rows], pa.binary())]
+        rows = [(k, np.repeat(places[i:j], np.minimum(times[i:j], least))) for k, (i, j) in enumerate(zip(ends, ends[1:], strict=False)) if i < j]
+        steps = [_as_bytes(np.diff(hit.astype(np.int64), prepend=k * part)) for k, hit in rows]
+        columns = [pa.array([k for k, _ in rows], pa.int32()), pa.array(steps, pa.binary()), pa.nulls(len(rows), pa.binary())]
         return pa.RecordBatch.from_arrays(columns, ["part", "steps", "counts"])
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,11 +149,11 @@ def _add_counts(counters: DataFrame | None, slices: DataFrame, before: np.ndarra
         for rows in groups(batches, "part"):
             total = np.zeros(part, np.uint32)
             for row in rows:
-                counts = np.frombuffer(row["counts"], kind)
                 if row["steps"] is None:
-                    total += counts
+                    total += np.frombuffer(row["counts"], kind)
                 else:
-                    total[np.cumsum(np.frombuffer(row["steps"], np.uint32), dtype=np.int64)] += counts
+                    steps = np.frombuffer(row["steps"], np.uint8)
+                    total += np.bincount(np.cumsum(steps, dtype=np.int64)[steps < 255], minlength=part).astype(np.uint32)
             counts = np.minimum(total, least).astype(kind).tobytes()
             yield pa.RecordBatch.from_arrays([pa.array([rows[0]["part"]], pa.int32()), pa.array([None], pa.binary()), pa.array([counts], pa.binary())], ["part", "steps", "counts"])
 
@@ -201,14 +210,14 @@ def _counted(group: pa.Array, phrase: pa.Array, size: int, times: pa.Array) -> p
     return pa.RecordBatch.from_arrays([group, phrase, pa.array(np.full(len(group), size, np.int32)), times], ["group", "phrase", "size", "times"])
 
 
-def count_phrases(df: DataFrame, by: str, text: str, longest: int, least: int, shards: int = 3) -> DataFrame:
+def count_phrases(df: DataFrame, by: str, text: str, longest: int, least: int, shards: int = 2) -> DataFrame:
     """Exact counts of all phrases of up to ``longest`` words that occur ``least`` times or more in a group.
 
     Returns ``(group, phrase, size, times)``; rows of size 0 have all words of a group.
     """
     spark = df.sparkSession
     folder = new_folder(spark)
-    _packed(df, by, text, shards).write.partitionBy("shard").parquet(folder)
+    _packed(df, by, text, shards).write.option("compression", "zstd").partitionBy("shard").parquet(folder)
     slices = spark.read.schema(_PACKED).parquet(folder)
     # At a few active phrases a word, counters then stand at a fifth of the threshold on average.
     words = (df.agg(F.sum(F.octet_length(text))).first()[0] or 0) / 6
