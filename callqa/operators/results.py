@@ -134,6 +134,23 @@ def latest_answers(model_answers: DataFrame, tenants: DataFrame) -> DataFrame:
     return latest.select(*group, "a.*")
 
 
+def answers_in_force(model_answers: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Each call's latest answer with a payload: ``script_guid, account_id, agent_prompts_id, customer_prompts_id``.
+
+    Of answers received at one time, the one with the greatest texts counts.
+    Calls whose account is no tenant have none.
+    """
+    raw = model_answers.select("script_guid", "account_name", "prompts_id_json", "prompts_result", "received_at")
+    ok = (A.json_object_size(F.col("prompts_id_json")) > 0) & (A.json_object_size(F.col("prompts_result")) > 0)
+    value = F.struct("account_name", A.prompt_id(F.col("prompts_id_json"), "agent_prompts_id").alias("a"), A.prompt_id(F.col("prompts_id_json"), "customer_prompts_id").alias("c"))
+    order = F.struct("received_at", "prompts_result", "prompts_id_json", "account_name")
+    latest = raw.filter(ok).groupBy("script_guid").agg(F.max_by(value, order).alias("v"))
+    lookup = account_lookup(tenants).select("account_key", "account_id")
+    return latest.join(lookup, F.lower("v.account_name") == F.col("account_key")).select(
+        "script_guid", "account_id", F.col("v.a").alias("agent_prompts_id"), F.col("v.c").alias("customer_prompts_id")
+    )
+
+
 def stored_prompt_keys(prompt_store: DataFrame) -> DataFrame:
     """``prompts_id, account_id, verification_group (lower), isenable, keys`` of stored prompts."""
     return prompt_store.select(

@@ -506,15 +506,75 @@ def run_archive(spark: SparkSession, tables: str, storage: str, state: str, run_
     return manifest
 
 
+def replace_prompts(
+    spark: SparkSession, tables: str, storage: str, state: str, run_ts: str = DEFAULT_RUN_TS, retired_before: str = "2024-04-01", earlier: str | None = None
+) -> DataFrame:
+    """Put the prompt files that lie below ``storage`` into force in place of retired prompts.
+
+    Disables prompts created before ``retired_before``, registers the files one by
+    one and moves accepted ones to the dated archive.  The prompt table as it then
+    stands, every file's outcome, the moves and the log are written below
+    ``state``, a new folder for each run; ``earlier`` names that of the run before.
+    Returns each file with its outcome and where it now lies.
+    """
+    t, ts = Tables(spark, tables), run_ts_col(run_ts)
+    stored = spark.read.parquet(f"{earlier}/prompt_store") if earlier else t.prompt_store
+    current = prompts.retire_prompts(stored, retired_before, ts)
+    landed = files.scan_prompt_files(spark, storage)
+    outcome = prompts.register_prompt_files(landed, t.tenants, t.evaluation_tags, t.checklist_rows, current, in_turn=True)
+    store.write_table(outcome.withColumn("message", prompts.status_message(outcome)), f"{state}/prompt_outcomes")
+    outcome = spark.read.parquet(f"{state}/prompt_outcomes")
+    accepted = prompts.new_prompt_rows(outcome, landed, ts)
+    store.write_table(current.unionByName(accepted.select(*current.columns)), f"{state}/prompt_store")
+    log = stage_log.file_items(outcome, F.col("failed_check"), F.get(F.split("path", "/"), 1))
+    store.write_table(store.audit_log(stage_log.with_account(log, t.tenants), "PromptInsert", ts), f"{state}/log")
+    moves = archive_prompt_files(spark, t, outcome, storage, state, ts)
+    moved = moves.filter(F.col("outcome") == archive.MOVED).select("path", "destination")
+    columns = ["path", "account_id", "verification_group", "status", "failed_check", "prompts_id"]
+    return outcome.join(moved, "path", "left").select(*columns, F.coalesce("destination", "path").alias("location"))
+
+
+def archive_prompt_files(spark: SparkSession, t: Tables, outcome: DataFrame, storage: str, state: str, ts: Column) -> DataFrame:
+    """Move accepted prompt files below ``storage`` to the dated archive, log each, and return the moves.
+
+    The prompt table must be written before: a moved file is not read again.
+    """
+    plan = archive.plan_prompt_archive(outcome, ts).withColumn("kind", F.lit("prompt"))
+    store.write_table(archive.apply_archive(plan, storage), f"{state}/prompt_moves")
+    moves = spark.read.parquet(f"{state}/prompt_moves")
+    failure = F.when(F.col("outcome") != archive.MOVED, F.col("outcome"))
+    log = stage_log.file_items(moves, failure, F.get(F.split("path", "/"), 1))
+    store.write_table(store.audit_log(stage_log.with_account(log, t.tenants), "PromptArchive", ts), f"{state}/log")
+    return moves
+
+
+def reaudit_changed_questions(spark: SparkSession, tables: str, prompt_table: str, state: str) -> DataFrame:
+    """Checklist items that answered calls must be asked again now that ``prompt_table`` is in force.
+
+    Writes the items and the redacted calls, with those calls open for the
+    evaluator again, below ``state``, a new folder for each run.
+    """
+    t, now = Tables(spark, tables), spark.read.parquet(prompt_table)
+    latest = results.answers_in_force(t.model_answers, t.tenants)
+    store.write_table(prompts.reworded_questions(latest, t.prompt_store, now), f"{state}/changed_questions")
+    changed = spark.read.parquet(f"{state}/changed_questions")
+    open_again = t.scrubbed_calls.join(changed.select("script_guid").distinct().withColumn("_again", F.lit(True)), "script_guid", "left")
+    completed = F.when(F.col("_again"), F.lit("False")).otherwise(F.col("is_qacompleted"))
+    store.write_table(open_again.withColumn("is_qacompleted", completed).select(*t.scrubbed_calls.columns), f"{state}/scrubbed_calls")
+    return changed
+
+
 def configure_checklists(
-    spark: SparkSession, root: str, state: str | None = None, run_ts: str = DEFAULT_RUN_TS, earlier: str | None = None
+    spark: SparkSession, root: str, state: str | None = None, run_ts: str = DEFAULT_RUN_TS, earlier: str | None = None, storage: str | None = None
 ) -> DataFrame:
     """Bring landed workbooks and prompt files into force, and list what each account's calls are checked for.
 
-    Writes the tag, scenario and prompt tables as they stand afterwards, every
-    file's outcome, the archive plan of accepted files and the log below
-    ``state``, a new folder for each run.  ``earlier`` names the state of the run
-    before; without it, the tables below ``root`` are the first state.
+    Writes the tag, scenario and prompt tables as they stand afterwards, the
+    normalised scenario rows with new tags, every file's outcome, the archive plan
+    of accepted files and the log below ``state``, a new folder for each run.
+    ``earlier`` names the state of the run before; without it, the tables below
+    ``root`` are the first state.  Accepted prompt files move to the archive if
+    ``storage`` names the folder in which they lie.
     """
     t, ts = Tables(spark, root), run_ts_col(run_ts)
     state = state or f"{ensure_checkpoint_dir(spark).rstrip('/')}/checklists-{uuid.uuid4().hex}"
@@ -527,7 +587,8 @@ def configure_checklists(
     rows = spark.read.parquet(f"{state}/scenarios")
 
     # Tags are stored before the prompt files are checked against them.
-    _new_rows, new_tags, _skipped = scenarios.upload_checklist(rows, tags, t.tenants, ts)
+    new_rows, new_tags, _skipped = scenarios.upload_checklist(rows, tags, t.tenants, ts)
+    store.write_table(new_rows, f"{state}/new_scenarios")
     store.write_table(tags.unionByName(new_tags.select(*tags.columns)), f"{state}/evaluation_tags")
     tags = spark.read.parquet(f"{state}/evaluation_tags")
 
@@ -539,6 +600,8 @@ def configure_checklists(
     store.write_table(archive.plan_prompt_archive(outcome, ts), f"{state}/prompt_archive_plan")
     items = stage_log.file_items(outcome, F.col("failed_check"), F.get(F.split("path", "/"), 1))
     store.write_table(store.audit_log(stage_log.with_account(items, t.tenants), "PromptInsert", ts), f"{state}/log")
+    if storage:
+        archive_prompt_files(spark, t, outcome, storage, state, ts)
     enabled = spark.read.parquet(f"{state}/prompt_store").filter("isenable")
     return scenarios.checks_in_force(rows, tags, enabled)
 
