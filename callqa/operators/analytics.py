@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callqa.operators.report import BUSINESS_COLUMNS
@@ -17,6 +17,7 @@ from callqa.functions import keys, pii
 from callqa.functions.text import char_count, norm_key, normalise_checklist_text, word_count
 from callqa.operators.dims import account_lookup, registered_tag_keys
 from callqa.operators.results import stored_prompt_keys
+from callqa.operators.transcripts import call_time, is_json_object, parse_files, strip_bom
 
 
 def _is_yes(c: Column) -> Column:
@@ -171,10 +172,7 @@ def calls_without_audio(calls: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def late_transcripts(header: DataFrame, parsed: DataFrame) -> DataFrame:
-    # ISO 8601 in UTC, with any number of fraction digits.
-    iso = F.col("call_timestamp").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.]\d+)?)?Z$")
-    call_ts = F.when(iso, F.regexp_replace("call_timestamp", r"([.]\d{6})\d+", "$1").try_cast("timestamp"))
-    timed = header.filter("is_object").select("path", "modification_time", call_ts.alias("call_ts")).filter(
+    timed = header.filter("is_object").select("path", "modification_time", call_time(F.col("call_timestamp")).alias("call_ts")).filter(
         F.col("call_ts").isNotNull()
     )
     months = timed.select(
@@ -396,3 +394,64 @@ def answers_without_calls(answers: DataFrame, parsed: DataFrame, stored: DataFra
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )
+
+
+def verdict_accuracy(history: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per checklist tag, how far the newest published verdicts agree with human reviews.
+
+    Pairs of call and tag on which reviewers differ are disputed and only counted.
+    Cohen's kappa covers pairs with 'yes' or 'no' on both sides; it is NULL if there
+    are none or all of them say the same.
+    """
+    pair = ["script_guid", "tag"]
+    human = reviews.groupBy("script_guid", norm_key(F.col("evaluation_tag")).alias("tag")).agg(
+        F.min(norm_key(F.col("status"))).alias("human"), F.max(norm_key(F.col("status"))).alias("_other")
+    )
+    model = history.groupBy("script_guid", norm_key(F.col("evaluationtag")).alias("tag")).agg(F.max_by(norm_key(F.col("resultstatus")), "sl_no").alias("model"))
+    both = human.join(model, pair).withColumn("settled", F.col("human") == F.col("_other"))
+    says = lambda model, human: F.count_if(F.col("settled") & (F.col("model") == model) & (F.col("human") == human))
+    per_tag = both.groupBy("tag").agg(
+        F.count("*").alias("n_pairs"),
+        F.count_if(~F.col("settled")).alias("n_disputed"),
+        F.count_if(F.col("settled") & (F.col("model") == F.col("human"))).alias("n_agree"),
+        says("yes", "no").alias("n_false_yes"),
+        says("no", "yes").alias("n_false_no"),
+        says("yes", "yes").alias("_yes"),
+        says("no", "no").alias("_no"),
+    )
+    yes, no, false_yes, false_no = (F.col(c).cast("double") for c in ("_yes", "_no", "n_false_yes", "n_false_no"))
+    n = yes + no + false_yes + false_no
+    by_chance = ((yes + false_yes) * (yes + false_no) + (no + false_no) * (no + false_yes)) / (n * n)
+    mixed = (yes < n) & (no < n)
+    return per_tag.select(
+        "tag", "n_pairs", "n_disputed", "n_agree", "n_false_yes", "n_false_no",
+        (F.col("n_pairs") - F.col("n_disputed") - F.col("n_agree") - F.col("n_false_yes") - F.col("n_false_no")).alias("n_other"),
+        F.when(mixed, ((yes + no) / n - by_chance) / (1 - by_chance)).alias("kappa"),
+    )
+
+
+def emerging_issues(docs: DataFrame, tenants: DataFrame, least_calls: int = 3, least_rise: int = 2, weeks: int = 4) -> DataFrame:
+    """Two-word phrases of customers whose share of an account's calls in a week is ``least_rise`` times that of the ``weeks`` before.
+
+    Each call counts once per phrase.  Weeks begin on Mondays, in UTC.
+    """
+    body = strip_bom(F.col("content"))
+    timed = docs.withColumn("called", F.when(is_json_object(body), call_time(F.get_json_object(body, "$.timestamp"))))
+    usable = parse_files(timed, tenants, ["called"]).filter("script_guid is not null and customer_text is not null and called is not null")
+    calls = usable.groupBy("script_guid").agg(F.min_by(F.struct("account_name", "called", "customer_text"), "path").alias("c")).select("c.*")
+    words = F.regexp_extract_all(F.lower("customer_text"), F.lit(r"\p{L}+"), 0)
+    # The number of a week since that of 1970-01-05, which was a Monday.
+    week = F.floor((F.unix_date(F.to_date("called")) - 4) / 7).cast("int")
+    calls = calls.select("account_name", week.alias("w"), words.alias("words"))
+    before = lambda *key: Window.partitionBy(*key).orderBy("w").rangeBetween(-weeks, -1)
+    totals = calls.groupBy("account_name", "w").agg(F.count("*").alias("n_week"))
+    totals = totals.withColumn("n_before", F.sum("n_week").over(before("account_name"))).filter("n_before > 0")
+    pairs = F.transform(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), lambda word, at: F.concat(word, F.lit(" "), F.get("words", at + 1)))
+    phrases = calls.select("account_name", "w", F.explode(F.array_distinct(pairs)).alias("phrase"))
+    counts = phrases.groupBy("account_name", "w", "phrase").agg(F.count("*").alias("n_calls"))
+    earlier = F.coalesce(F.sum("n_calls").over(before("account_name", "phrase")), F.lit(0))
+    often = counts.withColumn("earlier_calls", earlier).filter(F.col("n_calls") >= least_calls).join(totals, ["account_name", "w"])
+    now, then = F.col("n_calls") * F.col("n_before"), F.col("earlier_calls") * F.col("n_week")
+    return often.filter(now >= least_rise * then).select(
+        "account_name", F.date_from_unix_date(F.col("w") * 7 + 4).alias("week"), "phrase", "n_calls", "earlier_calls", F.try_divide(now, then).alias("rise")
+    )

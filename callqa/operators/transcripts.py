@@ -47,6 +47,16 @@ PARSED_COLUMNS = [
 ]
 
 
+#: Columns of stored calls with their types.
+CALL_COLUMNS = {
+    **dict.fromkeys(("script_guid", "account_name", "batch_id", "audio_id", "agent_text", "customer_text"), "string"),
+    **dict.fromkeys(("is_error", "is_unauthenticated", "pii_scrubbed", "is_audio_archived"), "boolean"),
+    "details": "string",
+    "created_at": "timestamp",
+    "month": "string",
+}
+
+
 def json_files(docs: DataFrame) -> DataFrame:
     """Listing rows whose file name contains '.json'."""
     return docs.filter(keys.last_segment(F.col("path")).contains(".json"))
@@ -255,6 +265,12 @@ def transcript_header(docs: DataFrame) -> DataFrame:
     )
 
 
+def call_time(timestamp: Column) -> Column:
+    """A transcript's own timestamp: ISO 8601 in UTC with any number of fraction digits, else NULL."""
+    iso = timestamp.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.]\d+)?)?Z$")
+    return F.when(iso, F.regexp_replace(timestamp, r"([.]\d{6})\d+", "$1").try_cast("timestamp"))
+
+
 def landed_paths(docs: DataFrame) -> DataFrame:
     """Distinct JSON paths with their modification time."""
     return json_files(docs).select("path", "modification_time").dropDuplicates(["path"])

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callqa import DEFAULT_RUN_TS
-from callqa.operators import analytics, archive, config, evaluate, evaluator, pii, prompts, recogniser, report, results, scenarios, stage_log, transcripts
+from callqa.functions import keys
+from callqa.operators import analytics, archive, config, evaluate, evaluator, lifecycle, pii, prompts, recogniser, report, results, scenarios, stage_log, transcripts
 from callqa.session import ensure_checkpoint_dir
 from callqa.sources import files, store
 from callqa.sources.merged_table import MergedTable
+from callqa.sources.partitioned_store import PartitionedStore
 from callqa.sources.tables import Tables
 
 
@@ -606,6 +608,69 @@ def configure_checklists(
     return scenarios.checks_in_force(rows, tags, enabled)
 
 
+def trace_calls(spark: SparkSession, root: str) -> DataFrame:
+    """How far each call got, which stages it skipped, and when it was last seen."""
+    t = Tables(spark, root)
+    return lifecycle.trace_calls(t.transcript_docs, t.tenants, t.stored_scripts, t.scrubbed_calls, t.model_answers, t.report_history)
+
+
+def verdict_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per checklist tag, how far published verdicts agree with human reviews."""
+    t = Tables(spark, root)
+    return analytics.verdict_accuracy(t.report_history, t.call_reviews)
+
+
+def emerging_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Phrases that an account's customers suddenly use far more often than in the four weeks before."""
+    t = Tables(spark, root)
+    return analytics.emerging_issues(t.transcript_docs, t.tenants)
+
+
+def purge_expired_calls(spark: SparkSession, root: str, state: str | None = None, run_ts: str = "2025-01-01 00:00:00", days: int = 90) -> DataFrame:
+    """Remove what was said in calls last seen more than ``days`` days before ``run_ts``.
+
+    Writes the tables without those calls, named as they are below ``root``, and a
+    log row per purged call below ``state``, a new folder for each run.  The
+    tables below ``root`` stay, so a stopped run is repeated into another folder.
+    Audio that a call still within its time shares is kept; published verdicts are
+    not touched.  Returns the rows removed per call.
+    """
+    t, ts = Tables(spark, root), run_ts_col(run_ts)
+    state = state or f"{ensure_checkpoint_dir(spark).rstrip('/')}/purge-{uuid.uuid4().hex}"
+    store.write_table(lifecycle.expired_calls(trace_calls(spark, root), ts, days), f"{state}/calls")
+    calls = spark.read.parquet(f"{state}/calls")
+    expired = calls.filter("expired").select("script_guid")
+    store.write_table(lifecycle.doomed_audio(t.audio_listing, calls), f"{state}/audio_ids")
+    audio = spark.read.parquet(f"{state}/audio_ids")
+
+    landed = transcripts.call_keys(transcripts.json_files(t.transcript_docs.select("path")), t.tenants)
+    stem = keys.file_stem(F.col("path"))
+    heard = t.audio_listing.select(stem.alias("audio_id")).join(audio, "audio_id")
+    counted = {"n_transcripts": landed, "n_audio": heard, "n_stored": t.stored_scripts, "n_scrubbed": t.scrubbed_calls, "n_answers": t.model_answers}
+    store.write_table(lifecycle.purged_counts(counted, expired), f"{state}/purged")
+
+    old_files = landed.join(expired, "script_guid", "left_semi").select("path")
+    store.write_table(lifecycle.purge(t.transcript_docs, F.col("path"), old_files), f"{state}/transcript_docs.parquet")
+    store.write_table(lifecycle.purge(t.audio_listing, stem, audio), f"{state}/audio_listing.parquet")
+    for name in ("stored_scripts", "scrubbed_calls", "model_answers"):
+        store.write_table(lifecycle.purge(getattr(t, name), F.col("script_guid"), expired), f"{state}/{name}.parquet")
+    purged = spark.read.parquet(f"{state}/purged")
+    store.write_table(store.audit_log(stage_log.with_account(stage_log.call_items(purged), t.tenants), "Purge", ts), f"{state}/log")
+    return purged
+
+
+def compact_call_store(spark: SparkSession, path: str, state: str) -> DataFrame:
+    """Merge the small files of the call store at ``path``, and return its calls.
+
+    Files and bytes per month, before and after, are written below ``state``, a
+    new folder for each run.
+    """
+    calls = PartitionedStore(spark, path)
+    store.write_table(calls.compact(), f"{state}/sizes")
+    rows = calls.read()
+    return rows.select(*(c if c in rows.columns else F.lit(None).cast(kind).alias(c) for c, kind in transcripts.CALL_COLUMNS.items()), *(c for c in rows.columns if c not in transcripts.CALL_COLUMNS))
+
+
 def replace_recovered_calls(spark: SparkSession, root: str, state: str) -> DataFrame:
     """Write the stored calls anew below ``state``, failed ones replaced where their file now parses.
 

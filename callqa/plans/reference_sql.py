@@ -832,3 +832,112 @@ FROM answer_rows GROUP BY script_guid"""
 
 BY_QUERY["new_evaluation_tags"] = NEW_EVALUATION_TAGS
 BY_QUERY["answer_run_status"] = ANSWER_RUN_STATUS
+
+TRACED_CALLS = "WITH " + PARSED_CTES + """,
+seen AS (
+    SELECT script_guid, 1 AS stage, modification_time AS t FROM parsed JOIN transcript_docs USING (path)
+    UNION ALL SELECT script_guid, 2, try_strptime(script_creationdate, '%Y-%m-%d %H:%M:%S') FROM stored_scripts
+    UNION ALL SELECT script_guid, 3, script_piiscrubbeddate FROM scrubbed_calls
+    UNION ALL SELECT script_guid, 4, received_at FROM model_answers
+    UNION ALL SELECT script_guid, 5, try_strptime(executiondate, '%Y-%m-%d %H:%M:%S') FROM report_history
+),
+calls AS (
+    SELECT script_guid, list(DISTINCT stage) AS had, max(stage) AS last, max(t) AS last_seen
+    FROM seen WHERE script_guid IS NOT NULL GROUP BY script_guid
+)
+SELECT script_guid,
+       CASE WHEN regexp_matches(script_guid, '^(.*?)_([0-9a-fA-F]{32})_(.*)$')
+            THEN regexp_extract(script_guid, '^(.*?)_([0-9a-fA-F]{32})_(.*)$', 1) END AS account_name,
+       ['landed', 'stored', 'scrubbed', 'answered', 'published'][last] AS last_stage,
+       list_transform(list_filter(range(1, last), lambda s: NOT list_contains(had, s)),
+                      lambda s: ['landed', 'stored', 'scrubbed', 'answered', 'published'][s]) AS skipped,
+       last_seen
+FROM calls"""
+
+PURGED_CALLS = "WITH traced AS (" + TRACED_CALLS + ")," + PARSED_CTES + """,
+calls AS (
+    SELECT script_guid, coalesce(last_seen < TIMESTAMP '2025-01-01' - INTERVAL 90 DAY, false) AS expired,
+           CASE WHEN regexp_matches(script_guid, '^(.*?)_([0-9a-fA-F]{32})_(.*)$')
+                THEN regexp_extract(script_guid, '^(.*?)_([0-9a-fA-F]{32})_(.*)$', 3) END AS audio_id
+    FROM traced
+),
+audio AS (
+    SELECT c.script_guid FROM audio_listing a
+    JOIN calls c ON c.audio_id = split_part(string_split(a.path, '/')[-1], '.', 1)
+    WHERE c.audio_id NOT IN (SELECT audio_id FROM calls WHERE NOT expired AND audio_id IS NOT NULL)
+),
+gone AS (
+    SELECT script_guid, 1 AS what FROM parsed JOIN transcript_docs USING (path)
+    UNION ALL SELECT script_guid, 2 FROM audio
+    UNION ALL SELECT script_guid, 3 FROM stored_scripts
+    UNION ALL SELECT script_guid, 4 FROM scrubbed_calls
+    UNION ALL SELECT script_guid, 5 FROM model_answers
+)
+SELECT script_guid, count(*) FILTER (WHERE what = 1) AS n_transcripts, count(*) FILTER (WHERE what = 2) AS n_audio,
+       count(*) FILTER (WHERE what = 3) AS n_stored, count(*) FILTER (WHERE what = 4) AS n_scrubbed,
+       count(*) FILTER (WHERE what = 5) AS n_answers
+FROM gone WHERE script_guid IN (SELECT script_guid FROM calls WHERE expired) GROUP BY script_guid"""
+
+VERDICT_ACCURACY = """
+WITH human AS (
+    SELECT script_guid, lower(trim(evaluation_tag)) AS tag, min(lower(trim(status))) AS h,
+           count(DISTINCT lower(trim(status))) = 1 AS settled
+    FROM call_reviews GROUP BY 1, 2
+),
+model AS (
+    SELECT script_guid, lower(trim(evaluationtag)) AS tag, arg_max(lower(trim(resultstatus)), sl_no) AS m
+    FROM report_history GROUP BY 1, 2
+),
+both_sides AS (SELECT * FROM human JOIN model USING (script_guid, tag)),
+shares AS (
+    SELECT tag, avg(CASE WHEN m = h THEN 1.0 ELSE 0 END) AS po,
+           avg(CASE WHEN m = 'yes' THEN 1.0 ELSE 0 END) AS my, avg(CASE WHEN h = 'yes' THEN 1.0 ELSE 0 END) AS hy
+    FROM both_sides WHERE settled AND m IN ('yes', 'no') AND h IN ('yes', 'no') GROUP BY tag
+)
+SELECT tag, count(*) AS n_pairs, count(*) FILTER (WHERE NOT settled) AS n_disputed,
+       count(*) FILTER (WHERE settled AND m = h) AS n_agree,
+       count(*) FILTER (WHERE settled AND m = 'yes' AND h = 'no') AS n_false_yes,
+       count(*) FILTER (WHERE settled AND m = 'no' AND h = 'yes') AS n_false_no,
+       count(*) FILTER (WHERE settled AND m <> h AND NOT (m IN ('yes', 'no') AND h IN ('yes', 'no'))) AS n_other,
+       any_value(CASE WHEN my * hy + (1 - my) * (1 - hy) < 1
+                      THEN (po - my * hy - (1 - my) * (1 - hy)) / (1 - my * hy - (1 - my) * (1 - hy)) END) AS kappa
+FROM both_sides LEFT JOIN shares USING (tag) GROUP BY tag"""
+
+EMERGING_ISSUES = "WITH " + PARSED_CTES + """,
+stamped AS (
+    SELECT DISTINCT ON (path) path,
+           CASE WHEN starts_with(content, chr(65279)) THEN substr(content, 2) ELSE content END AS b
+    FROM transcript_docs
+),
+timed AS (
+    SELECT path, coalesce(try_strptime(ts, '%Y-%m-%dT%H:%M:%SZ'), try_strptime(ts, '%Y-%m-%dT%H:%M:%S.%fZ')) AS call_ts
+    FROM (SELECT path, CASE WHEN json_valid(b) THEN CASE WHEN json_type(b) = 'OBJECT'
+                            THEN json_extract_string(b, '$.timestamp') END END AS ts FROM stamped)
+),
+calls AS (
+    SELECT DISTINCT ON (script_guid) account_name, CAST(date_trunc('week', call_ts) AS DATE) AS week,
+           regexp_extract_all(lower(customer_text), '\\p{L}+') AS w
+    FROM parsed JOIN timed USING (path)
+    WHERE script_guid IS NOT NULL AND customer_text IS NOT NULL AND call_ts IS NOT NULL ORDER BY script_guid, path
+),
+phrases AS (
+    SELECT account_name, week, unnest(list_distinct(list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1]))) AS phrase
+    FROM calls
+),
+counts AS (SELECT account_name, week, phrase, count(*) AS n FROM phrases GROUP BY ALL),
+totals AS (SELECT account_name, week, count(*) AS n FROM calls GROUP BY ALL),
+compared AS (
+    SELECT c.account_name, c.week, c.phrase, c.n AS n_calls, any_value(t.n) AS n_week,
+           (SELECT coalesce(sum(e.n), 0) FROM counts e WHERE e.account_name = c.account_name AND e.phrase = c.phrase
+              AND e.week < c.week AND e.week >= c.week - 28) AS earlier_calls,
+           (SELECT sum(e.n) FROM totals e WHERE e.account_name = c.account_name AND e.week < c.week AND e.week >= c.week - 28) AS n_before
+    FROM counts c JOIN totals t USING (account_name, week) WHERE c.n >= 3 GROUP BY ALL
+)
+SELECT account_name, week, phrase, n_calls, CAST(earlier_calls AS BIGINT) AS earlier_calls,
+       CASE WHEN earlier_calls > 0 THEN (n_calls * n_before) / (earlier_calls * n_week) END AS rise
+FROM compared WHERE n_before > 0 AND n_calls * n_before >= 2 * earlier_calls * n_week"""
+
+BY_QUERY["trace_calls"] = TRACED_CALLS
+BY_QUERY["purge_expired_calls"] = PURGED_CALLS
+BY_QUERY["verdict_accuracy"] = VERDICT_ACCURACY
+BY_QUERY["emerging_issues"] = EMERGING_ISSUES

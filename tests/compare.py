@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = (
     "tenants stages stage_params checklist_rows evaluation_tags prompt_store transcript_docs audio_listing "
-    "model_answers stored_scripts report_history prompt_uploads documents conversations"
+    "model_answers stored_scripts report_history prompt_uploads scrubbed_calls call_reviews documents conversations"
 ).split()
 
 
@@ -33,7 +33,7 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 9)
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
+    if isinstance(v, (pd.Timestamp, dt.datetime, dt.date)):
         if pd.isna(v):
             return None
         return pd.Timestamp(v).tz_localize(None).isoformat() if getattr(v, "tzinfo", None) else pd.Timestamp(v).isoformat()
