@@ -7,9 +7,7 @@ every inner part follows its own beginning gives the findings.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -25,56 +23,132 @@ ENTITY_TYPES = ("PERSON", "LOCATION", "DATE_TIME", "NRP", "PHONE_NUMBER")
 NEVER_ENTITIES = frozenset({"mm"})
 FINDING_SCHEMA = "entity_type string, start int, end int, score double"
 LABELS = 1 + 2 * len(ENTITY_TYPES)
-SLOTS = 1 << 18
-_TOKEN = re.compile(r"\w+|[^\w\s]")
+SLOT_BITS = 18
+#: Texts are read together up to this many characters; a longer text is read alone.
+SLAB_CHARS = 500_000
 
 Span = tuple[str, int, int]
 
 
-def _shape(word: str) -> str:
-    plain = "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in word)
-    return re.sub(r"(a)a+", r"\1+", plain)
-
-
-def _marks(words: Sequence[str]) -> np.ndarray:
-    """Slots of what tells about each word: the word, its ends and shape, and those beside it."""
-    low = ["", "", *(w.lower() for w in words), "", ""]
-    shape = ["", "", *map(_shape, words), "", ""]
-    rows = []
-    for i in range(2, len(words) + 2):
-        word = low[i]
-        told = (
-            word, word[:3], word[-3:], word[-4:], shape[i], low[i - 1], low[i + 1], low[i - 2], low[i + 2], shape[i - 1], shape[i + 1],
-            f"{low[i - 2]} {low[i - 1]}", f"{low[i + 1]} {low[i + 2]}", f"{low[i - 1]} {shape[i]}", f"{shape[i]} {low[i + 1]}",
-            f"{shape[i - 2]} {shape[i - 1]} {shape[i]}", f"{shape[i]} {shape[i + 1]} {shape[i + 2]}", f"{low[i - 1]} {low[i + 1]}",
-        )
-        rows.append([crc32(f"{k} {mark}".encode()) % SLOTS for k, mark in enumerate(told)])
-    return np.array(rows, np.int64).reshape(len(words), -1)
-
-
-def _gold(tokens: list[re.Match], spans: Sequence[Span]) -> np.ndarray:
-    labels = np.zeros(len(tokens), np.int64)
-    for kind, start, end in spans:
-        inside = [i for i, t in enumerate(tokens) if t.start() < end and t.end() > start]
-        if kind in ENTITY_TYPES and inside:
-            labels[inside] = 2 + 2 * ENTITY_TYPES.index(kind)
-            labels[inside[0]] -= 1
+def _mix(*parts: np.ndarray | int) -> np.ndarray:
+    """One well spread 64-bit number for each row of ``parts``; their order counts."""
+    total = np.uint64(0)
+    for part in parts:
+        total = (total ^ np.atleast_1d(part).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        total = total ^ (total >> np.uint64(29))
+    return total
+
+
+class Words:
+    """The words and single signs of many texts, as arrays: where they stand and what tells about them.
+
+    ``text``, ``start`` and ``end`` say in which text and at which code points a
+    word stands.  ``marks`` has the slots of the word, its ends and shape, and
+    those of the words beside it.
+    """
+
+    def __init__(self, texts: Sequence[str]):
+        signs = np.frombuffer("\n".join(texts).encode("utf-32-le"), np.uint32)
+        known, which = np.unique(signs, return_inverse=True)
+        named = [chr(c) for c in known]
+        table = lambda of, kind: np.array([of(c) for c in named], kind)[which]
+        wordy, filled = table(lambda c: c.isalnum() or c == "_", bool), ~table(str.isspace, bool)
+        lone = np.zeros(1, bool)
+        first = filled & ~(wordy & np.concatenate([lone, wordy])[:-1])
+        last = filled & ~(wordy & np.concatenate([wordy, lone])[1:])
+        begin, stop = np.flatnonzero(first), np.flatnonzero(last) + 1
+        offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        self.text = np.searchsorted(offsets, begin, side="right") - 1
+        self.start, self.end = begin - offsets[self.text], stop - offsets[self.text]
+        if not len(begin):
+            self.marks = np.zeros((0, 18), np.int64)
+            return
+
+        length = stop - begin
+        heads = np.cumsum(length) - length
+        place = np.arange(length.sum()) - np.repeat(heads, length)
+        left = np.repeat(length, length) - 1 - place
+        low = table(lambda c: ord(c.lower()) if len(c.lower()) == 1 else ord(c), np.int64)[filled]
+        kind = table(lambda c: ord("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c), np.int64)[filled]
+        number = lambda keep, *parts: np.add.reduceat(np.where(keep, _mix(*parts), np.uint64(0)), heads)
+        # Of several small letters in a row, the shape keeps two.
+        small = kind == ord("a")
+        kept = ~(small & np.roll(small, 1) & np.roll(small, 2) & (place > 1))
+        rank = np.cumsum(kept)
+        word = number(True, low, place)
+        beginning, ending, longer_ending = number(place < 3, low, place), number(left < 3, low, left), number(left < 4, low, left)
+        shape = number(kept, kind, rank - np.repeat(rank[heads], length))
+
+        def beside(values: np.ndarray, step: int) -> np.ndarray:
+            """The value of the word ``step`` further on; 0 outside the text."""
+            at = np.arange(len(values)) + step
+            inside = np.clip(at, 0, len(values) - 1)
+            return np.where((at == inside) & (self.text[inside] == self.text), values[inside], np.uint64(0))
+
+        w, s = ({step: beside(values, step) for step in range(-2, 3)} for values in (word, shape))
+        told = [
+            (w[0],), (beginning,), (ending,), (longer_ending,), (s[0],), (w[-1],), (w[1],), (w[-2],), (w[2],), (s[-1],), (s[1],),
+            (w[-2], w[-1]), (w[1], w[2]), (w[-1], s[0]), (s[0], w[1]), (s[-2], s[-1], s[0]), (s[0], s[1], s[2]), (w[-1], w[1]),
+        ]
+        self.marks = np.stack([(_mix(k + 1, *parts) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for k, parts in enumerate(told)], axis=1)
+
+    def labels(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
+        """The label of each word, given the entities of each text."""
+        labels = np.zeros(len(self.text), np.int64)
+        edges = np.searchsorted(self.text, np.arange(len(spans) + 1))
+        for own, low, high in zip(spans, edges[:-1], edges[1:], strict=True):
+            for kind, start, end in own:
+                inside = low + np.flatnonzero((self.start[low:high] < end) & (self.end[low:high] > start))
+                if kind in ENTITY_TYPES and len(inside):
+                    labels[inside] = 2 + 2 * ENTITY_TYPES.index(kind)
+                    labels[inside[0]] -= 1
+        return labels
+
+
+_INNER = np.arange(2, LABELS, 2)
+
+
+def best_labels(log: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The likeliest labels of all words in which every inner part follows its own entity.
+
+    The sequence is cut before each word that is likelier to begin an entity than
+    to continue one, for every type: some best sequence has no inner part there, so
+    the pieces can be decided apart.  All pieces advance together, a word at a time.
+    """
+    cut = (log[:, _INNER - 1] > log[:, _INNER]).all(axis=1)
+    cut[:1] = True
+    cut[1:] |= text[1:] != text[:-1]
+    heads = np.flatnonzero(cut)
+    length = np.diff([*heads, len(log)])
+    order = np.argsort(-length, kind="stable")
+    heads, length = heads[order], length[order]
+    active = np.searchsorted(-length, -np.arange(1, length.max(initial=0) + 1), side="right")
+    best, back = log.copy(), np.zeros(log.shape, np.int8)
+    best[np.ix_(heads, _INNER)] = -np.inf
+    for step, n in enumerate(active[1:], 1):
+        at = heads[:n] + step
+        before = best[at - 1]
+        source = np.repeat(before.argmax(axis=1)[:, None], LABELS, axis=1)
+        source[:, _INNER] = np.where(before[:, _INNER - 1] >= before[:, _INNER], _INNER - 1, _INNER)
+        best[at] += np.take_along_axis(before, source, axis=1)
+        back[at] = source
+    labels = np.zeros(len(log), np.int64)
+    ends = heads + length - 1
+    labels[ends] = best[ends].argmax(axis=1)
+    for step in range(len(active) - 1, 0, -1):
+        at = heads[: active[step]] + step
+        labels[at - 1] = back[at, labels[at]]
     return labels
 
 
-#: Label pairs that may follow each other: an inner part only after its own entity.
-_ALLOWED = np.array([[b == 0 or b % 2 == 1 or a in (b - 1, b) for b in range(LABELS)] for a in range(LABELS)])
-
-
 class Recogniser:
     """Weights of every mark for every label."""
 
     def __init__(self, texts: Sequence[tuple[str, Sequence[Span]]], rounds: int = 10, rate: float = 0.3, seed: int = 0):
-        found = [list(_TOKEN.finditer(text)) for text, _ in texts]
-        marks = np.concatenate([np.zeros((0, 18), np.int64), *(_marks([t[0] for t in tokens]) for tokens in found)])
-        truth = np.concatenate([np.zeros(0, np.int64), *(_gold(tokens, spans) for tokens, (_, spans) in zip(found, texts, strict=True))])
-        self.weights = np.zeros((SLOTS, LABELS), np.float32)
-        seen, random = np.full((SLOTS, LABELS), 1e-2, np.float32), np.random.default_rng(seed)
+        words = Words([text for text, _ in texts])
+        marks, truth = words.marks, words.labels([spans for _, spans in texts])
+        self.weights = np.zeros((1 << SLOT_BITS, LABELS), np.float32)
+        seen, random = np.full(self.weights.shape, 1e-2, np.float32), np.random.default_rng(seed)
         for _ in range(rounds):
             for some in np.array_split(random.permutation(len(truth)), max(1, len(truth) // 256)):
                 wrong = self.chances(marks[some])
@@ -86,38 +160,40 @@ class Recogniser:
                 self.weights[slots] -= rate * step / np.sqrt(seen[slots])
 
     def chances(self, marks: np.ndarray) -> np.ndarray:
-        raw = self.weights[marks].sum(axis=1)
+        raw = np.zeros((len(marks), LABELS), np.float32)
+        for column in marks.T:
+            raw += self.weights[column]
         raw = np.exp(raw - raw.max(axis=1, keepdims=True))
         return raw / raw.sum(axis=1, keepdims=True)
 
-    def find(self, text: str) -> list[tuple[str, int, int, float]]:
-        """``(entity type, start, end, score)`` in code points, in order and without overlap."""
-        tokens = list(_TOKEN.finditer(text))
-        if not tokens:
+    def find_all(self, texts: Sequence[str]) -> list[tuple[int, str, int, int, float]]:
+        """``(number of the text, entity type, start, end, score)`` in code points, in order and without overlap."""
+        words = Words(texts)
+        chances = self.chances(words.marks)
+        labels = best_labels(np.log(chances + 1e-9), words.text)
+        held = np.flatnonzero(labels)
+        heads = np.flatnonzero(labels[held] % 2)
+        if not len(heads):
             return []
-        chances = self.chances(_marks([t[0] for t in tokens]))
-        log = np.log(chances + 1e-9)
-        best, back = np.where(_ALLOWED[0], log[0], -np.inf), []
-        for row in log[1:]:
-            paths = np.where(_ALLOWED, best[:, None], -np.inf)
-            back.append(paths.argmax(axis=0))
-            best = paths.max(axis=0) + row
-        labels = [int(best.argmax())]
-        for step in reversed(back):
-            labels.append(int(step[labels[-1]]))
-        labels.reverse()
-        found, at = [], 0
-        while at < len(labels):
-            stop = at + 1
-            if labels[at]:
-                while stop < len(labels) and labels[stop] == labels[at] + 1:
-                    stop += 1
-                start, end = tokens[at].start(), tokens[stop - 1].end()
-                if text[start:end].lower() not in NEVER_ENTITIES:
-                    score = float(chances[range(at, stop), labels[at:stop]].min())
-                    found.append((ENTITY_TYPES[(labels[at] - 1) // 2], start, end, score))
-            at = stop
-        return found
+        scores = np.minimum.reduceat(chances[held, labels[held]], heads)
+        first, last = held[heads], held[np.append(heads[1:], len(held)) - 1]
+        rows = zip(words.text[first].tolist(), labels[first].tolist(), words.start[first].tolist(), words.end[last].tolist(), scores.tolist(), strict=True)
+        return [(n, ENTITY_TYPES[label // 2], start, end, score) for n, label, start, end, score in rows if texts[n][start:end].lower() not in NEVER_ENTITIES]
+
+    def find(self, text: str) -> list[tuple[str, int, int, float]]:
+        """The findings of one text."""
+        return [found[1:] for found in self.find_all([text])]
+
+
+def _slabs(texts: Sequence[str]) -> Iterator[tuple[int, int]]:
+    """Ranges of texts that are read together."""
+    start, held = 0, 0
+    for at, text in enumerate(texts):
+        if at > start and held + len(text) > SLAB_CHARS:
+            yield start, at
+            start, held = at, 0
+        held += len(text)
+    yield start, len(texts)
 
 
 def train_recogniser(annotated: DataFrame, max_texts: int = 20_000) -> Recogniser:
@@ -135,7 +211,8 @@ def find_entities(df: DataFrame, recogniser: Recogniser, keys: Sequence[str], te
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [(i, *f) for i, value in enumerate(rows[text]) for f in shared.value.find(value)]
+            values = rows[text].tolist()
+            found = [(low + n, *f) for low, high in _slabs(values) for n, *f in shared.value.find_all(values[low:high])]
             out = pd.DataFrame(found, columns=["_row", "entity_type", "start", "end", "score"])
             yield pd.concat([rows[list(keys)].iloc[out["_row"]].reset_index(drop=True), out.drop(columns="_row")], axis=1)
 

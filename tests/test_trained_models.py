@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -26,6 +27,34 @@ def test_recogniser_finds_unseen_names_from_context():
     assert trained.find("") == [] and trained.find("my name is Mm") == []
 
 
+def test_words_of_many_texts_equal_a_plain_search():
+    texts = ["Ab cd_1, É½² x", "", "  ", "it's 3.5\n q🙂z", "Ab"]
+    words = recogniser.Words(texts)
+    plain = [(i, *m.span()) for i, text in enumerate(texts) for m in re.finditer(r"\w+|[^\w\s]", text)]
+    assert list(zip(words.text.tolist(), words.start.tolist(), words.end.tolist(), strict=True)) == plain
+    alone = np.concatenate([recogniser.Words([text]).marks for text in texts])
+    assert (words.marks == alone).all()
+    assert list(recogniser._slabs(["x" * 400_000, "y" * 200_000, "z" * 900_000, ""])) == [(0, 1), (1, 2), (2, 3), (3, 4)]
+
+
+def test_labels_of_many_texts_equal_a_plain_search_for_the_best_sequence():
+    draw = np.random.default_rng(4)
+    log = np.log(draw.dirichlet(np.full(recogniser.LABELS, 0.3), 3000) + 1e-9)
+    text = np.sort(draw.integers(0, 40, len(log)))
+    allowed = np.array([[b == 0 or b % 2 == 1 or a in (b - 1, b) for b in range(recogniser.LABELS)] for a in range(recogniser.LABELS)])
+    total = 0.0
+    for n in np.unique(text):
+        rows = log[text == n]
+        best = np.where(allowed[0], rows[0], -np.inf)
+        for row in rows[1:]:
+            best = np.where(allowed, best[:, None], -np.inf).max(axis=0) + row
+        total += best.max()
+    found = recogniser.best_labels(log, text)
+    before = np.where(np.diff(text, prepend=-1) > 0, 0, np.roll(found, 1))
+    assert allowed[before, found].all()
+    assert np.isclose(log[np.arange(len(log)), found].sum(), total)
+
+
 def test_recogniser_reaches_its_quality_on_texts_set_aside(spark):
     root = data_dir("sf0.1")
     found = jobs.find_annotated_entities(spark, root).cache()
@@ -62,6 +91,18 @@ def test_tags_with_few_reviews_are_learnt_beside_large_ones(spark):
     assert evaluator.train_evaluator(reviewed.limit(0)).count() == 0
 
 
+def test_phrases_found_in_one_pass_are_those_the_text_holds(spark):
+    draw = random.Random(5)
+    side = lambda: " ".join(draw.choices("ab cd ef gh".split(), k=draw.randint(0, 6)))
+    calls = spark.createDataFrame([(str(i), side(), side()) for i in range(60)] + [("none", None, None)], "script_guid string, agent string, customer string")
+    texts = calls.select("script_guid", evaluator.spoken(F.col("agent"), F.col("customer")).alias("spoken"))
+    phrases = ["a: ab", "c: ab", "a: ab a: cd", "c: ef c: ef c: gh", "a: ab c: cd", "a: a"]
+    rules = spark.createDataFrame([("t", 0.0, [(p, 1.0, 0.0) for p in phrases]), ("u", 0.0, [("a: gh", 1.0, 0.0)])], evaluator.RULE_SCHEMA)
+    found = {r.script_guid: set(r.held) for r in evaluator.held_phrases(texts, rules).collect()}
+    plain = {r.script_guid: {p for p in [*phrases, "a: gh"] if f" {p} " in r.spoken} for r in texts.collect()}
+    assert found == {call: held for call, held in plain.items() if held}
+
+
 def test_answers_agree_with_reviews_they_were_not_learnt_from(spark):
     root = data_dir("sf0.1")
     t = Tables(spark, root)
