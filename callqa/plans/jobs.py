@@ -151,10 +151,17 @@ def evaluate_calls(spark: SparkSession, root: str) -> DataFrame:
     return evaluator.answer_checklists(scrubbed_calls(t), rules, t.prompt_store, t.tenants)
 
 
-def evaluate_pending_calls(spark: SparkSession, root: str) -> DataFrame:
-    """Raw answers for redacted calls that await their audit, from an evaluator trained on reviews of the others."""
+def evaluate_pending_calls(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Raw answers for redacted calls that await their audit, from an evaluator trained on reviews of the others.
+
+    How far it agrees with reviews it did not learn from is written, by tag, below
+    ``state``, a new folder for each run.
+    """
     t = Tables(spark, root)
-    rules = evaluator.train_evaluator(evaluator.reviewed_calls(t.scrubbed_calls, t.call_reviews))
+    state = state or f"{ensure_checkpoint_dir(spark).rstrip('/')}/evaluation-{uuid.uuid4().hex}"
+    reviewed = evaluator.reviewed_calls(t.scrubbed_calls, t.call_reviews)
+    rules = evaluator.train_evaluator(reviewed)
+    store.write_table(evaluator.agreement(rules, reviewed), f"{state}/agreement")
     pending = pii.latest_scrubbed(t.scrubbed_calls).filter(evaluator.is_pending())
     texts = pending.select("script_guid", F.col("script_agent_piiscrubbed").alias("agent_text"), F.col("script_customer_piiscrubbed").alias("customer_text"))
     return evaluator.answer_checklists(texts, rules, t.prompt_store, t.tenants)
@@ -349,11 +356,19 @@ def audit_all_calls(spark: SparkSession, root: str) -> DataFrame:
     return run_pipeline(spark, Tables(spark, root), state, DEFAULT_RUN_TS)
 
 
-def find_annotated_entities(spark: SparkSession, root: str) -> DataFrame:
-    """Names, places, dates, groups and phone numbers in the annotated texts, learnt from those not set aside."""
+def find_annotated_entities(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Names, places, dates, groups and phone numbers in the annotated texts, learnt from those not set aside.
+
+    Findings, and precision and recall on the texts set aside, are written below
+    ``state``, a new folder for each run.
+    """
     texts = Tables(spark, root).annotated_texts
+    state = state or f"{ensure_checkpoint_dir(spark).rstrip('/')}/entities-{uuid.uuid4().hex}"
     trained = recogniser.train_recogniser(texts.filter("not is_control"))
-    return recogniser.find_entities(texts, trained, ["text_id"])
+    store.write_table(recogniser.find_entities(texts, trained, ["text_id"]), f"{state}/findings")
+    findings = spark.read.parquet(f"{state}/findings")
+    store.write_table(recogniser.recogniser_quality(findings, texts.filter("is_control")), f"{state}/quality")
+    return findings
 
 
 def detect_pii_model(spark: SparkSession, root: str) -> DataFrame:

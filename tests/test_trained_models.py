@@ -55,14 +55,14 @@ def test_labels_of_many_texts_equal_a_plain_search_for_the_best_sequence():
     assert np.isclose(log[np.arange(len(log)), found].sum(), total)
 
 
-def test_recogniser_reaches_its_quality_on_texts_set_aside(spark):
-    root = data_dir("sf0.1")
-    found = jobs.find_annotated_entities(spark, root).cache()
+def test_recogniser_reaches_its_quality_on_texts_set_aside(spark, tmp_path):
+    root, state = data_dir("sf0.1"), str(tmp_path / "entities")
+    found = jobs.find_annotated_entities(spark, root, state)
     control = Tables(spark, root).annotated_texts.filter("is_control")
     truth = {(r.text_id, s.entity_type, s.start, s.end) for r in control.collect() for s in r.spans}
     own = {tuple(r)[:4] for r in found.join(control.select("text_id"), "text_id", "left_semi").collect()}
     assert 2 * len(truth & own) / (len(truth) + len(own)) >= 0.8
-    assert all(r.precision > 0.7 and r.recall > 0.7 for r in recogniser.recogniser_quality(found, control).collect())
+    assert all(r.precision > 0.7 and r.recall > 0.7 for r in spark.read.parquet(f"{state}/quality").collect())
 
 
 def test_evaluator_learns_the_phrase_that_decides():
@@ -103,15 +103,16 @@ def test_phrases_found_in_one_pass_are_those_the_text_holds(spark):
     assert found == {call: held for call, held in plain.items() if held}
 
 
-def test_answers_agree_with_reviews_they_were_not_learnt_from(spark):
-    root = data_dir("sf0.1")
+def test_answers_agree_with_reviews_they_were_not_learnt_from(spark, tmp_path):
+    root, state = data_dir("sf0.1"), str(tmp_path / "evaluation")
     t = Tables(spark, root)
-    answers = jobs.evaluate_pending_calls(spark, root)
+    answers = jobs.evaluate_pending_calls(spark, root, state)
     parsed = results.parse_model_answers(answers.withColumn("received_at", F.lit("2024-10-15").cast("timestamp")))
     assert parsed.filter("not payload_ok").count() == 0
     reviews = t.call_reviews.select("script_guid", F.lower("evaluation_tag").alias("tag"), F.col("status").alias("reviewed"))
     share = parsed.join(reviews, ["script_guid", "tag"]).agg(F.avg((F.col("status") == F.col("reviewed")).cast("int")).alias("x"), F.count("*").alias("n")).first()
     assert share.n > 500 and share.x >= 0.85
+    assert spark.read.parquet(f"{state}/agreement").agg(F.avg("agreement")).first()[0] >= 0.8
 
 
 def test_unreadable_and_missing_prompts_are_left_out(spark):
