@@ -103,6 +103,21 @@ def test_phrases_found_in_one_pass_are_those_the_text_holds(spark):
     assert found == {call: held for call, held in plain.items() if held}
 
 
+def test_only_rules_are_sent_whole_to_every_executor(spark, tmp_path):
+    spark.range(50).selectExpr("cast(id as string) script_guid", "' a: ab a: cd  c: ef ' spoken", "'t' tag").write.parquet(f"{tmp_path}/texts")
+    texts = spark.read.parquet(f"{tmp_path}/texts")
+    rules = spark.createDataFrame([("t", -1.0, [("a: ab", 3.0, 0.0)])], evaluator.RULE_SCHEMA)
+    judged = evaluator.passes(rules, texts.select("script_guid", "tag"), texts.select("script_guid", "spoken"))
+    columns = "script_guid script_agent_piiscrubbed script_customer_piiscrubbed is_agent_piiscrubbed is_customer_piiscrubbed is_qacompleted script_piiscrubbeddate".split()
+    texts.select("script_guid", *(F.lit("True").alias(c) for c in columns[1:])).write.parquet(f"{tmp_path}/scrubbed")
+    reviews = texts.select("script_guid", F.col("tag").alias("evaluation_tag"), F.lit("Yes").alias("status"))
+    reviewed = evaluator.reviewed_calls(spark.read.parquet(f"{tmp_path}/scrubbed"), reviews)
+    assert judged.filter("passed").count() == reviewed.count() == 50
+    joins = lambda df: re.findall(r"(\w+Join) .*?(BuildLeft|BuildRight|\n)", df._jdf.queryExecution().executedPlan().toString())
+    assert joins(judged) == [("BroadcastHashJoin", "BuildRight"), ("SortMergeJoin", "\n"), ("BroadcastHashJoin", "BuildRight")]
+    assert joins(reviewed) == [("SortMergeJoin", "\n")]
+
+
 def test_answers_agree_with_reviews_they_were_not_learnt_from(spark, tmp_path):
     root, state = data_dir("sf0.1"), str(tmp_path / "evaluation")
     t = Tables(spark, root)
