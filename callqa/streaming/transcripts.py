@@ -1,7 +1,7 @@
 """Ingest each landed transcript file exactly once as a stream.
 
-A checkpointed file stream lists new files under a landing folder and parses
-them like the batch extraction.  Which calls are stored already is kept as
+New files under a landing folder are noted in a table beside the checkpoint; a
+stream over that table reads them and parses them like the batch extraction.  Which calls are stored already is kept as
 state by call key, so an arrival is decided without reading stored calls.
 Each micro-batch writes its own partition of ``<sink>`` and ``<log>`` and
 replaces it when repeated.
@@ -10,7 +10,6 @@ replaces it when repeated.
 from __future__ import annotations
 
 import datetime as dt
-import re
 from collections.abc import Iterator
 from typing import Any
 
@@ -22,12 +21,14 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 from callqa.executors import ship_with_tasks
 from callqa.operators import stage_log, transcripts
 from callqa.sources import store
+from callqa.sources.files import list_storage, read_files
 
 ship_with_tasks(__name__)
 
 #: Files taken up by one micro-batch at most; the others follow in the next.
 FILES_AT_ONCE = 100_000
 
+LISTED_SCHEMA = "path string, length bigint, modification_time timestamp"
 CALL_SCHEMA = (
     "script_guid string, account_name string, batch_id string, audio_id string, customer_text string, agent_text string, "
     "is_unauthenticated boolean, is_error boolean, details string, created_at timestamp, month string"
@@ -38,31 +39,32 @@ FILE_SCHEMA = (
 )
 
 
-def landed_file_stream(spark: SparkSession, root: str, files_at_once: int = FILES_AT_ONCE) -> DataFrame:
-    """Streaming ``path, content, modification_time`` of files under ``root`` named ``*.json*``.
+def note_new_files(spark: SparkSession, root: str, noted: str, files_at_once: int = FILES_AT_ONCE) -> None:
+    """Append to the table ``noted`` the files under ``root`` named ``*.json*`` that it does not list yet, oldest first.
 
-    Paths are relative to ``root`` and URL-decoded.  Files may arrive any time
-    after they were last modified.  Empty files and names starting with '_' or
-    '.' are never listed by Spark's file sources.
+    Each of the table's own files lists what one micro-batch takes up.  Folders
+    are listed by the executors, so the driver never holds the names of all files.
+    Files may arrive any time after they were last modified; empty ones wait until
+    they are filled, and names starting with '_' or '.' are left out.
     """
-    base = root.rstrip("/")
-    raw = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json*")
-        .option("maxFilesPerTrigger", files_at_once)
-        .option("maxFileAge", "36500d")
-        .load(base)
-    )
-    # File paths arrive as URIs; '+' is literal there, so protect it before decoding.
-    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    relative = F.regexp_replace(full, r"^.*?" + re.escape(base.split("://")[-1].lstrip("/")) + "/", "")
-    return raw.select(
-        relative.alias("path"),
-        F.col("value").alias("content"),
-        F.col("_metadata.file_modification_time").alias("modification_time"),
-    )
+    name, hidden = F.substring_index("path", "/", -1), F.col("path").rlike(r"(^|/)(\.|_[^/=]*(/|$))")
+    landed = list_storage(spark, root).filter((F.col("length") > 0) & name.contains(".json") & ~hidden)
+    known = store.read_or_empty(spark, noted, _parse_datatype_string(LISTED_SCHEMA)).select("path").hint("merge")
+    new = landed.join(known, "path", "left_anti").select("path", "length", "modification_time").checkpoint()
+    age = ("modification_time", "path")
+    batches = -(-new.count() // files_at_once) or int(not store.table_exists(spark, noted))
+    if batches > 1:
+        new = new.repartitionByRange(batches, *age).withColumn("batch", F.spark_partition_id()).checkpoint()
+    for batch in range(batches):
+        # Written one after the other, since the stream takes them up in the order of their writing.
+        part = new.filter(F.col("batch") == batch).drop("batch") if batches > 1 else new
+        store.write_table(part.repartition(1).sortWithinPartitions(*age), noted)
+
+
+def landed_file_stream(spark: SparkSession, root: str, noted: str) -> DataFrame:
+    """Streaming ``path, content, modification_time`` of the files under ``root`` that ``noted`` lists; paths are relative to ``root``."""
+    listed = spark.readStream.schema(LISTED_SCHEMA).option("maxFilesPerTrigger", 1).option("maxFileAge", "36500d").parquet(noted)
+    return read_files(listed, root).select("path", "content", "modification_time")
 
 
 class FirstFileOfCall(StatefulProcessor):
@@ -126,15 +128,24 @@ def ingest_stream(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the ingestion stream; with ``available_now`` it stops once the folder is drained."""
+    """Start the ingestion stream; with ``available_now`` it stops once the folder is drained.
+
+    Otherwise a second stream, named ``new files of <landing>``, looks for files every
+    minute until it is stopped.
+    """
     # State by call key outgrows memory, so it lies on the executors' disks and in the checkpoint.
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    stream = new_call_stream(landed_file_stream(spark, landing), tenants, stored_keys)
+    noted = f"{checkpoint.rstrip('/')}/landed"
+    note_new_files(spark, landing, noted)
+    stream = new_call_stream(landed_file_stream(spark, landing, noted), tenants, stored_keys)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, i: store_batch(df, i, tenants, sink, log)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if available_now:
+        return writer.trigger(availableNow=True).start()
+    clock = spark.readStream.format("rate").load().writeStream.queryName(f"new files of {landing}").trigger(processingTime="1 minute")
+    clock.foreachBatch(lambda _, i: note_new_files(spark, landing, noted)).start()
+    return writer.trigger(processingTime="1 minute").start()
 
 
 def stored_calls(spark: SparkSession, sink: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from callqa.streaming.transcripts import ingest_stream, stored_calls
+from callqa.streaming.transcripts import ingest_stream, note_new_files, stored_calls
 
 BATCH = "0a1b2c3d-0000-4000-8000-000000000001"
 KEY = "Acme_" + BATCH.replace("-", "")
@@ -64,3 +64,23 @@ def test_later_arrivals_read_no_stored_calls(arrive, tmp_path):
     progress = arrive()[2].lastProgress
     assert sum(s["numInputRows"] for s in progress["sources"]) == 1
     assert progress["stateOperators"][0]["numRowsUpdated"] == 1
+
+
+def test_new_files_are_noted_oldest_first_and_read_from_the_notes(spark, arrive, tmp_path):
+    root, noted = str(tmp_path / "landing"), str(tmp_path / "noted")
+    for i in (3, 1, 4, 0, 2):
+        _land(root, f"{i}.json", f"text {i}", 1_000_000 + i)
+    for name in ("_partial.json", ".hidden.json", "empty.json", "report.txt"):
+        with open(os.path.join(root, "acme", BATCH, name), "w") as f:
+            f.write("" if name == "empty.json" else "{}")
+    note_new_files(spark, root, noted, files_at_once=2)
+    written = sorted((p for p in os.scandir(noted) if p.name.endswith(".parquet")), key=lambda p: p.stat().st_mtime_ns)
+    listed = [[r.path[-6] for r in spark.read.parquet(p.path).collect()] for p in written]
+    assert sum(listed, []) == list("01234") and len(listed) == 3
+    note_new_files(spark, root, noted, files_at_once=2)
+    assert spark.read.parquet(noted).count() == 5
+    calls, logged, query = arrive()
+    assert (len(calls), logged) == (5, 5)
+    assert "checkpoint/landed" in query.lastProgress["sources"][0]["description"]
+    _land(root, "empty.json", "filled since", 1_000_000)
+    assert arrive()[0] == calls | {"empty": "filled since"}
