@@ -61,6 +61,22 @@ def test_a_stopped_run_can_be_repeated(spark, tmp_path):
     assert _all(tmp_path) == {f"archive/{n}.wav": n.encode() * 9 for n in "xyz"}
 
 
+def test_content_is_not_written_again(spark, tmp_path):
+    _put(tmp_path, "audio/1.wav", b"one")
+    file = os.stat(tmp_path / "audio/1.wav").st_ino
+    assert _apply(spark, tmp_path, [("audio", "audio/1.wav", "archive/d/1.wav")]) == {"audio/1.wav": ("moved", _md5(b"one"))}
+    assert os.stat(tmp_path / "archive/d/1.wav").st_ino == file
+
+
+def test_files_are_copied_where_they_cannot_be_renamed(tmp_path, monkeypatch):
+    from pyarrow import fs
+
+    _put(tmp_path, "audio/1.wav", b"one")
+    monkeypatch.setattr(archive, "_renamed", lambda *_: False)
+    assert archive._move_one(fs.LocalFileSystem(), f"{tmp_path}/audio/1.wav", f"{tmp_path}/archive/1.wav") == ("moved", _md5(b"one"))
+    assert _all(tmp_path) == {"archive/1.wav": b"one"}
+
+
 def test_only_calls_whose_files_moved_are_flagged(spark):
     batch = "0f8fad5b-d9cb-469f-a165-70867728950e"
     guid = lambda n: f"Acme_{batch.replace('-', '')}_{n}"
@@ -85,8 +101,7 @@ def test_listing_sees_empty_and_hidden_files_at_any_depth(spark, tmp_path):
 
 @pytest.mark.parametrize("text,ok", [('{"a": 1}', True), ('{"a": 1} rest', False), ('{"a": 1}{"b": 2}', False), ('{"a": 1', False), ("[1]", False), ("", False), ('{"a": "}"} \n', True)])
 def test_only_one_whole_object_is_a_transcript(spark, text, ok):
-    from pyspark.sql import functions as F
-
+    
     from callqa.operators.transcripts import is_json_object
 
     assert bool(spark.range(1).select(is_json_object(F.lit(text)).alias("x")).first().x) is ok
