@@ -6,6 +6,7 @@ import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from callqa.operators import archive
 from callqa.sources import files
@@ -101,7 +102,16 @@ def test_listing_sees_empty_and_hidden_files_at_any_depth(spark, tmp_path):
 
 @pytest.mark.parametrize("text,ok", [('{"a": 1}', True), ('{"a": 1} rest', False), ('{"a": 1}{"b": 2}', False), ('{"a": 1', False), ("[1]", False), ("", False), ('{"a": "}"} \n', True)])
 def test_only_one_whole_object_is_a_transcript(spark, text, ok):
-    
+    from pyspark.sql import functions as F
+
     from callqa.operators.transcripts import is_json_object
 
     assert bool(spark.range(1).select(is_json_object(F.lit(text)).alias("x")).first().x) is ok
+
+
+def test_folders_are_listed_by_many_tasks(spark, tmp_path):
+    for i in range(40):
+        _put(tmp_path, f"audio/a/{i}/1.wav", b"x")
+    listed = files.list_storage(spark, str(tmp_path))
+    assert sorted(r.path for r in listed.collect()) == sorted(f"audio/a/{i}/1.wav" for i in range(40))
+    assert len({r.task for r in listed.select(F.spark_partition_id().alias("task")).collect()}) > 1
