@@ -11,10 +11,15 @@ During the scans, phrases are counted in hashed counters that a few may share,
 and a table of bits says which have reached the threshold.  Bits are only ever
 added, so a phrase joins once and stays.  Sharing can only make a phrase join in
 vain: a last scan counts the phrases themselves wherever a counter is full.
+
+A phrase has seen every shard as many scans after it joined as there are shards.
+So counters are kept for that many scans only, and what a scan sends and stores
+follows the number of phrases that joined lately.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,6 +37,8 @@ SLICE_BYTES = 4 << 20
 LARGEST_TABLE_BITS = 1 << 27
 PART_COUNTERS = 1 << 22
 COUNTED_AT_ONCE = 1 << 23
+MERGED_AT_ONCE = 1 << 19
+WORDS_A_PART = 1 << 23
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BREAK = b"."
 _FOLDED = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -78,14 +85,15 @@ def _word_hashes(names: list[str], words: list[bytes]) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(w, seeds[name]) for name, w in zip(names, words, strict=True)), np.uint64, len(words))
 
 
-def _active(now: np.ndarray, before: np.ndarray | None, hashes: np.ndarray, words: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length from 1 on: the places where phrases to count start, their hashes, and which were counted ``before``."""
+def _active(now: np.ndarray, before: np.ndarray | None, hashes: np.ndarray, words: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from 1 on: the places where phrases to count start, their hashes, which were counted ``before``, and which have their bit set ``now``."""
     at, whole = np.flatnonzero(words), hashes
     known = np.full(len(at), before is not None)
     for length in range(1, longest + 1):
         here = whole[at]
-        yield at, here, known
-        held, known = _held(now, here), known & _held(before, here) if known.any() else known
+        held = _held(now, here)
+        yield at, here, known, held
+        known = known & _held(before, here) if known.any() else known
         at, known = at[held], known[held]
         # A longer phrase starts where this one and the one a word later are both frequent.
         both = np.flatnonzero(at[1:] == at[:-1] + 1)
@@ -116,11 +124,20 @@ def _as_bytes(steps: np.ndarray) -> bytes:
     return out.tobytes()
 
 
-def _add_counts(counters: DataFrame | None, slices: DataFrame, before: np.ndarray | None, now: np.ndarray, size: int, longest: int, least: int) -> DataFrame:
-    """The counters after a scan of ``slices`` for the phrases that are active ``now`` and were not ``before``.
+def _sums(steps: bytes) -> np.ndarray:
+    """The running sums of differences that are stored as bytes."""
+    numbers = np.frombuffer(steps, np.uint8)
+    return np.cumsum(numbers, dtype=np.int64)[numbers < 255]
+
+
+def _add_counts(recent: list[DataFrame], slices: DataFrame, before: np.ndarray | None, now: np.ndarray, size: int, longest: int, least: int) -> DataFrame:
+    """The counters of a scan of ``slices`` for the phrases that are active ``now`` and were not ``before``.
 
-    Counters stop at ``least``.  Tasks send the sorted numbers of counters as
-    differences, one byte for most, and a counter as often as it was hit.
+    ``full`` has a bit for each counter that reaches ``least`` together with
+    those of the ``recent`` scans.  Phrases with their bit set need no more
+    counting.  Counters stop at ``least``.  Tasks send the sorted numbers of
+    counters as differences, one byte for most, and a counter as often as it
+    was hit.
     """
     sent = slices.sparkSession.sparkContext.broadcast((before, now))
     part, kind = min(size, PART_COUNTERS), np.min_scalar_type(least)
@@ -137,8 +154,8 @@ def _add_counts(counters: DataFrame | None, slices: DataFrame, before: np.ndarra
         before, now = sent.value
         found: list[np.ndarray] = []
         for codes, hashes, _ in _texts(batches):
-            for _, whole, known in _active(now, before, hashes, codes >= 0, longest):
-                found.append((whole[~known] & np.uint64(size - 1)).astype(np.min_scalar_type(size)))
+            for _, whole, known, held in _active(now, before, hashes, codes >= 0, longest):
+                found.append((whole[~(known | held)] & np.uint64(size - 1)).astype(np.min_scalar_type(size)))
             if sum(map(len, found)) > COUNTED_AT_ONCE:
                 yield dealt(found)
                 found = []
@@ -147,67 +164,117 @@ def _add_counts(counters: DataFrame | None, slices: DataFrame, before: np.ndarra
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in groups(batches, "part"):
-            total = np.zeros(part, np.uint32)
+            hits, earlier = np.zeros(part, np.uint32), np.zeros(part, np.uint32)
             for row in rows:
                 if row["steps"] is None:
-                    total += np.frombuffer(row["counts"], kind)
+                    earlier += np.frombuffer(row["counts"], kind)
                 else:
-                    steps = np.frombuffer(row["steps"], np.uint8)
-                    total += np.bincount(np.cumsum(steps, dtype=np.int64)[steps < 255], minlength=part).astype(np.uint32)
-            counts = np.minimum(total, least).astype(kind).tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([rows[0]["part"]], pa.int32()), pa.array([None], pa.binary()), pa.array([counts], pa.binary())], ["part", "steps", "counts"])
+                    hits += np.bincount(_sums(row["steps"]), minlength=part).astype(np.uint32)
+            if hits.any():
+                counts, full = np.minimum(hits, least).astype(kind), np.packbits(hits + earlier >= least, bitorder="little")
+                yield pa.RecordBatch.from_arrays([pa.array([rows[0]["part"]], pa.int32()), pa.array([counts.tobytes()]), pa.array([full.tobytes()])], ["part", "counts", "full"])
 
-    schema = "part int, steps binary, counts binary"
-    changes = slices.select("hashes", "codes").mapInArrow(scan, schema)
-    together = changes if counters is None else changes.unionByName(counters)
-    return staged(together.repartition("part").sortWithinPartitions("part").mapInArrow(add, schema))
+    together = slices.select("hashes", "codes").mapInArrow(scan, "part int, steps binary, counts binary")
+    for counters in recent:
+        together = together.unionByName(counters.select("part", F.lit(None).cast("binary").alias("steps"), "counts"))
+    return staged(together.repartition("part").sortWithinPartitions("part").mapInArrow(add, "part int, counts binary, full binary"))
 
 
-def _reached(counters: DataFrame, size: int, least: int, numbers: int) -> np.ndarray:
-    """A table of ``numbers`` 64-bit numbers with the bits of all counters that stand at ``least``; no more than it comes to the driver."""
-    part, kind = min(size, PART_COUNTERS), np.min_scalar_type(least)
+def _reached(counters: DataFrame, size: int, numbers: int) -> np.ndarray:
+    """A table of ``numbers`` 64-bit numbers with the bits of all full counters; no more than it comes to the driver."""
+    part = min(size, PART_COUNTERS)
 
     def bits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, counts in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
-                whole = np.packbits(np.frombuffer(counts.as_buffer(), kind) >= least, bitorder="little").view(np.uint64)
+            for k, full in zip(batch.column("part").to_pylist(), batch.column("full"), strict=True):
+                whole = np.frombuffer(full.as_buffer(), np.uint64)
                 at = np.flatnonzero(whole)
                 yield pa.RecordBatch.from_arrays([pa.array((at + k * part // 64) % numbers), pa.array(whole[at].view(np.int64))], ["place", "bits"])
 
-    found = counters.mapInArrow(bits, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
+    found = counters.select("part", "full").mapInArrow(bits, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
     table = np.zeros(numbers, np.uint64)
     table[found.column("place").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
     return table
 
 
-def _count_exactly(slices: DataFrame, table: np.ndarray, longest: int) -> DataFrame:
-    """Counts of all phrases with a bit in the table, as ``(group, phrase, size, times)``; size 0 has the words of a group."""
+def _count_exactly(slices: DataFrame, table: np.ndarray, longest: int, parts: int) -> DataFrame:
+    """Counts of all phrases with a bit in the table, as ``(group, phrase, size, times)``; size 0 has the words of a group.
+
+    A task adds up its slices and sends the phrases of a group in ``parts``, as
+    compressed sorted lists.  Phrases with the same first two words share a part,
+    so that most of a list repeats what stands before.
+    """
     sent = slices.sparkSession.sparkContext.broadcast(table)
 
+    def found(codes: np.ndarray, hashes: np.ndarray, row: dict[str, pa.Scalar]) -> Iterator[pa.Table]:
+        words = row["words"].values
+        names = row["groups"].values.take(pa.array(np.frombuffer(row["owners"].as_buffer(), np.int32)))
+        total = names.take(pa.array(codes[codes >= 0])).value_counts()
+        yield _counted(np.zeros(len(total), np.int32), total.field("values"), pa.array([b""] * len(total), pa.binary()), total.field("counts"))
+        for size, (at, _, _, held) in enumerate(_active(sent.value, None, hashes, codes >= 0, longest), 1):
+            at = at[held]
+            phrase = codes[at].astype(np.int64)
+            for further in range(1, size):
+                phrase = pd.factorize(phrase)[0] * len(words) + codes[at + further]
+            _, first, times = np.unique(phrase, return_index=True, return_counts=True)
+            at = at[first]
+            taken = [words.take(pa.array(codes[at + j])) for j in range(size)]
+            text = pc.binary_join_element_wise(*taken, pa.scalar(b" ", pa.binary())) if size > 1 else taken[0]
+            start = hashes[at] * _BASE + hashes[at + 1] if size > 1 else hashes[at]
+            part = (start >> np.uint64(32)) % np.uint64(parts)
+            yield _counted(part.astype(np.int32), names.take(pa.array(codes[at])), text, times.astype(np.int64))
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codes, hashes, row in _texts(batches):
-            words = row["words"].values
-            names = row["groups"].values.take(pa.array(np.frombuffer(row["owners"].as_buffer(), np.int32)))
-            inside = codes[codes >= 0]
-            total = names.take(pa.array(inside)).value_counts()
-            yield _counted(total.field("values"), pa.nulls(len(total), pa.string()), 0, total.field("counts"))
-            for size, (at, whole, _) in enumerate(_active(sent.value, None, hashes, codes >= 0, longest), 1):
-                at = at[_held(sent.value, whole)]
-                phrase = codes[at].astype(np.int64)
-                for further in range(1, size):
-                    phrase = pd.factorize(phrase)[0] * len(words) + codes[at + further]
-                _, first, times = np.unique(phrase, return_index=True, return_counts=True)
-                at = at[first]
-                parts = [words.take(pa.array(codes[at + j])) for j in range(size)]
-                text = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary())) if size > 1 else parts[0]
-                yield _counted(names.take(pa.array(codes[at])), text.cast(pa.string()), size, pa.array(times.astype(np.int64)))
-
-    counted = slices.mapInArrow(count, "group string, phrase string, size int, times long")
-    return counted.groupBy("group", "phrase", "size").agg(F.sum("times").alias("times"))
-
-
-def _counted(group: pa.Array, phrase: pa.Array, size: int, times: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([group, phrase, pa.array(np.full(len(group), size, np.int32)), times], ["group", "phrase", "size", "times"])
+        counted = (table for text in _texts(batches) for table in found(*text))
+        for counts in _added_up(counted, MERGED_AT_ONCE // 2):
+            counts = counts.sort_by([("part", "ascending"), ("group", "ascending"), ("phrase", "ascending")]).combine_chunks()
+            part, group, phrase, times = (column.chunk(0) for column in counts.columns)
+            number = group.dictionary_encode().indices.to_numpy()
+            starts = np.flatnonzero((np.diff(part, prepend=-1) != 0) | (np.diff(number, prepend=-1) != 0))
+            ends = np.append(starts[1:], len(counts))
+            lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(starts, len(counts)), pa.int32()), phrase), b"\n")
+            times = [zlib.compress(_as_bytes(times.to_numpy()[i:j])) for i, j in zip(starts, ends, strict=True)]
+            columns = [part.take(pa.array(starts)), group.take(pa.array(starts)), pa.array([zlib.compress(x.as_buffer()) for x in lines]), pa.array(times)]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "group", "phrases", "times"])
+
+    def listed(row: dict) -> pa.Table:
+        phrases, times = zlib.decompress(row["phrases"]).split(b"\n"), zlib.decompress(row["times"])
+        return _counted(np.full(len(phrases), row["part"], np.int32), pa.array([row["group"]] * len(phrases)), pa.array(phrases, pa.binary()), np.diff(_sums(times), prepend=0))
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in groups(batches, "part"):
+            for counts in _added_up(map(listed, rows)):
+                for batch in counts.to_batches():
+                    phrase = batch.column("phrase")
+                    size = pc.if_else(pc.equal(phrase, b""), 0, pc.add(pc.count_substring(phrase, " "), 1)).cast(pa.int32())
+                    yield pa.RecordBatch.from_arrays([batch.column("group"), phrase.cast(pa.string()), size, batch.column("times")], ["group", "phrase", "size", "times"])
+
+    lists = slices.mapInArrow(count, "part int, group string, phrases binary, times binary")
+    return lists.repartition("part").sortWithinPartitions("part").mapInArrow(add, "group string, phrase string, size int, times long")
+
+
+def _counted(part: np.ndarray, group: pa.Array, phrase: pa.Array, times: pa.Array | np.ndarray) -> pa.Table:
+    return pa.table({"part": part, "group": group, "phrase": phrase, "times": times})
+
+
+def _added_up(tables: Iterable[pa.Table], most: float = np.inf) -> Iterator[pa.Table]:
+    """Tables of counts added up, into several if there are more than ``most`` different phrases."""
+    held, rows, merged = [], 0, 0
+    for table in tables:
+        held.append(table)
+        rows += len(table)
+        if rows > max(MERGED_AT_ONCE, 2 * merged):
+            held = [_sum_times(held)]
+            rows = merged = len(held[0])
+            if merged > most:
+                yield held[0]
+                held, rows, merged = [], 0, 0
+    if rows:
+        yield _sum_times(held)
+
+
+def _sum_times(tables: list[pa.Table]) -> pa.Table:
+    return pa.concat_tables(tables).group_by(["part", "group", "phrase"]).aggregate([("times", "sum")]).rename_columns(["part", "group", "phrase", "times"])
 
 
 def count_phrases(df: DataFrame, by: str, text: str, longest: int, least: int, shards: int = 2) -> DataFrame:
@@ -224,16 +291,17 @@ def count_phrases(df: DataFrame, by: str, text: str, longest: int, least: int, s
     size = 1 << max(12, round(np.log2(10 * words / least + 1)))
     now = np.zeros(min(size, LARGEST_TABLE_BITS) // 64, np.uint64)
     scanned: list[np.ndarray | None] = [None] * shards
-    counters, step = None, 0
+    recent, step = [], 0
     while any(table is not now for table in scanned):
         shard = step % shards
         step += 1
         if scanned[shard] is not now:
-            counters = _add_counts(counters, slices.where(F.col("shard") == shard), scanned[shard], now, size, longest, least)
+            counters = _add_counts(recent, slices.where(F.col("shard") == shard), scanned[shard], now, size, longest, least)
+            recent = [counters, *recent][: shards - 1]
             scanned[shard] = now
-            grown = _reached(counters, size, least, len(now))
+            grown = now | _reached(counters, size, len(now))
             now = now if (grown == now).all() else grown
-    return _count_exactly(slices, now, longest).where((F.col("times") >= least) | (F.col("size") == 0))
+    return _count_exactly(slices, now, longest, 64 + int(words / WORDS_A_PART)).where((F.col("times") >= least) | (F.col("size") == 0))
 
 
 def mine_collocations(

@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from callqa.llm import collocations
@@ -48,3 +50,34 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, slice_bytes, absorbed):
 
 def test_empty_table(spark):
     assert collocations.mine_collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_late_scans_keep_counters_of_new_phrases_only(spark, monkeypatch):
+    """Not those of every phrase counted so far."""
+    kept, stage = [], collocations.staged
+    monkeypatch.setattr(collocations, "SLICE_BYTES", 300)
+    monkeypatch.setattr(collocations, "staged", lambda df: kept.append(stage(df)) or kept[-1])
+    draw = random.Random(1)
+    rows = [("en", " ".join(f"w{draw.randrange(400)}" for _ in range(40)) + " one two three four five") for _ in range(100)]
+    found = collocations.count_phrases(spark.createDataFrame(rows, "lang string, text string"), "lang", "text", 5, 60)
+    assert ("en", "one two three four five", 5, 100) in [tuple(r) for r in found.collect()]
+    used = [sum(np.count_nonzero(np.frombuffer(r.counts, np.uint8)) for r in counters.select("counts").collect()) for counters in kept]
+    assert used[0] > 100
+    assert used[-1] < 10
+
+
+@pytest.mark.parametrize("most", [3, np.inf])
+def test_counts_of_many_slices_are_added_up(monkeypatch, most):
+    """A phrase found in many slices makes few rows, and none of its occurrences is lost."""
+    monkeypatch.setattr(collocations, "MERGED_AT_ONCE", 6)
+    draw = random.Random(2)
+    slices = [[(0, "en", draw.choice([b"a", b"b c", b"d", b"e", b"f"]), draw.randrange(1, 9)) for _ in range(3)] for _ in range(200)]
+    tables = (pa.table(dict(zip(["part", "group", "phrase", "times"], zip(*rows, strict=True), strict=True))) for rows in slices)
+    added = [row for table in collocations._added_up(tables, most) for row in table.to_pylist()]
+    total, expected = Counter(), Counter()
+    for row in added:
+        total[row["phrase"]] += row["times"]
+    for _, _, phrase, times in (row for rows in slices for row in rows):
+        expected[phrase] += times
+    assert total == expected
+    assert len(added) == 5 if most == np.inf else len(added) < 400
